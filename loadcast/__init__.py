@@ -1 +1,8 @@
 """Hourly electricity load forecasting over many series, on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few helpers that run in Python tasks travel with those tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

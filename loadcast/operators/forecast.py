@@ -12,8 +12,7 @@ from loadcast.operators.joins import lookup
 from loadcast.operators.lags import TABLE_HISTORY
 from loadcast.sinks.scratch import materialize
 
-_LAGS = {f"lag_{steps}h": steps for steps in TABLE_HISTORY.lags}
-_MEANS = {f"rolling_{size}h_mean": size for size in TABLE_HISTORY.means}
+_LAGS, _MEANS = TABLE_HISTORY.lag_columns, TABLE_HISTORY.mean_columns
 _KNOWN_AHEAD = tuple(name for name in FEATURES if name not in _LAGS and name not in _MEANS)
 
 

@@ -31,6 +31,14 @@ class History:
     column: str = LABEL
     prefix: str = ""
 
+    @property
+    def lag_columns(self) -> dict[str, int]:
+        return {f"{self.prefix}lag_{steps}h": steps for steps in self.lags}
+
+    @property
+    def mean_columns(self) -> dict[str, int]:
+        return {f"{self.prefix}rolling_{size}h_mean": size for size in self.means}
+
     @property
     def reach(self) -> int:
         """How many steps back the features look, and so how many later rows a reading can affect."""
@@ -51,7 +59,7 @@ class History:
         cheaper still, but one huge spike would cost every later mean its precision.
         """
         value = F.col(self.column)
-        columns = {f"{self.prefix}lag_{steps}h": self._earlier(value, steps, window) for steps in self.lags}
+        columns = {name: self._earlier(value, steps, window) for name, steps in self.lag_columns.items()}
         if not self.means:
             return frame.withColumns(columns)
 
@@ -63,7 +71,7 @@ class History:
             sums = (self._earlier(F.col("_stretch_sum"), self.shift + back, window) for back in range(0, size, stretch))
             return reduce(operator.add, sums) / size
 
-        means = {f"{self.prefix}rolling_{size}h_mean": mean(size) for size in self.means}
+        means = {name: mean(size) for name, size in self.mean_columns.items()}
         return frame.withColumns(columns).withColumns(means).drop("_stretch_sum")
 
     def _earlier(self, value: Column, steps: int, window: WindowSpec) -> Column:

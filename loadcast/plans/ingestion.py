@@ -191,7 +191,7 @@ def ingest_feeds(warehouse: Warehouse, data_dir: str) -> list[Absorbed]:
     warehouse.report(
         "hourly_ingest_run",
         {
-            feed.name: {"failed": repr(outcome)} if isinstance(outcome, Exception) else outcome.figures
+            feed.name: {"failed": str(outcome)} if isinstance(outcome, Exception) else outcome.figures
             for feed, outcome in zip(FEEDS, outcomes)
         },
     )

@@ -64,6 +64,24 @@ class OwnFolder(SharedPath):
         self._file_system.delete(self._path, True)
 
 
+class Journal:
+    """A folder of JSON documents that is only ever added to."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+
+    def append(self, document: Any) -> None:
+        (self._folder / f"{self._last_number() + 1:08d}.json").create_json(document)
+
+    def last(self) -> Any | None:
+        number = self._last_number()
+        return (self._folder / f"{number:08d}.json").read_json() if number else None
+
+    def _last_number(self) -> int:
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+
 def unique_name() -> str:
     """A name that no other call gives, and that sorts after those given earlier."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"

@@ -40,7 +40,6 @@ POOLED_RESULTS = TableSpec("registry/results", ("version",))
 # Serving.
 ACCEPTED_INSTANCES = TableSpec("serving/accepted_instances")
 REPLIES = TableSpec("serving/replies", ("request_id",), "received_at")
-POOLED_REPLIES = TableSpec("serving/pooled_replies", ("request_id",), "received_at")
 HOURLY_PREDICTIONS = TableSpec("serving/hourly_predictions", SERIES_HOUR, "period")
 DAY_AHEAD_FORECASTS = TableSpec("serving/day_ahead_forecasts")
 FORECAST_SHORTFALLS = TableSpec("serving/forecast_shortfalls")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from loadcast.functions.clock import utc_date, utc_month
 from loadcast.operators.latest import latest
-from loadcast.sinks.files import OwnFolder, SharedPath, unique_name
+from loadcast.sinks.files import Journal, OwnFolder, SharedPath, unique_name
 from loadcast.sinks.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -71,13 +71,11 @@ class Warehouse:
     def report(self, job: str, figures: dict[str, Any]) -> None:
         """Log what a run did and keep it as a JSON document under ``reports/<job>``."""
         log.info("%s: %s", job, figures)
-        (self.root / f"reports/{job}/{unique_name()}.json").create_json(figures)
+        Journal(self.root / f"reports/{job}").append(figures)
 
     def last_report(self, job: str) -> dict[str, Any] | None:
         """What the job's latest run reported, if it has run."""
-        folder = self.root / f"reports/{job}"
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return (folder / names[-1]).read_json() if names else None
+        return Journal(self.root / f"reports/{job}").last()
 
 
 class Table:
