@@ -47,14 +47,8 @@ def read_finite(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw bodies, ready for parsing.
-
-    Bodies compress so well that a few input splits can hold a lot of parsing work. They are dealt out to the idle
-    cores in that case; a table with enough splits is not shuffled.
-    """
-    deliveries = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return deliveries.repartition(cores) if deliveries.rdd.getNumPartitions() < cores else deliveries
+    """A table of raw bodies, ready for parsing."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +73,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def blank_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
     return frame.withColumns({name: finite(name) for name, kind in frame.dtypes if kind == "double"})
+
+
+def spread(deliveries: DataFrame) -> DataFrame:
+    """Deal a scan of raw bodies out to the cores that it would leave idle. One with enough splits isn't shuffled.
+
+    Bodies compress so well that a few input splits can hold a lot of parsing work.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    return deliveries.repartition(cores) if deliveries.rdd.getNumPartitions() < cores else deliveries

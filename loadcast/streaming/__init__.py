@@ -1 +1,6 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs over the files that land in the input tables.
+
+Readings may be revised or arrive at any time, so no watermark could bound a state store without dropping some. The
+state is therefore kept in warehouse tables, of which a micro-batch reads only the partitions that it touches. Every
+micro-batch is idempotent, so the one that a restart replays changes nothing.
+"""
