@@ -1,16 +1,14 @@
 """The rows on which pooled models, those that serve all series at once, are fitted and tested."""
 
-from collections import Counter
 from functools import reduce
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL
 from loadcast.models.moments import Moments, collect_moments
-from loadcast.operators.splits import TEST, TRAINING, split_at_shared_cutoffs
+from loadcast.operators.splits import TRAINING, SharedCutoffs
 
 
 class Dataset:
@@ -18,19 +16,16 @@ class Dataset:
 
     def __init__(self, features: DataFrame):
         self.spark = features.sparkSession
-        self._features = features
-        split = split_at_shared_cutoffs(features)
-        self._rows = split.where("usable").drop("usable")
-        outcome = F.when(F.col("usable"), F.col("split")).otherwise("unusable")
-        self._sizes = Counter(dict(split.groupBy(outcome).count().collect()))
+        self.cutoffs = SharedCutoffs.find(features)
+        self._rows = self.cutoffs.split(features).where("usable").drop("usable")
         self._moments: dict[str, Moments] | None = None
         self._moments_lock = Lock()
 
     def rows(self, *splits: str) -> DataFrame:
-        return self._rows.where(F.col("split").isin(*splits))
+        return self._rows.where(self.cutoffs.covers(*splits))
 
     def size(self, *splits: str) -> int:
-        return sum(self._sizes[split] for split in splits)
+        return sum(self.cutoffs.sizes[split] for split in splits)
 
     def moments(self, *splits: str) -> Moments:
         """The moments of the features and the label over these splits. The first call makes the one pass for all."""
@@ -40,12 +35,5 @@ class Dataset:
         return reduce(Moments.merge, (self._moments[split] for split in splits if self.size(split)))
 
     def input_example(self, n_rows: int = 5) -> list[dict[str, Any]]:
-        """The features of the earliest training rows."""
-        earliest = self.rows(*TRAINING).orderBy("period", "series_id").limit(n_rows)
-        return [row.asDict() for row in earliest.select(*FEATURES).collect()]
-
-    def figures(self) -> dict[str, int]:
-        """What became of the feature table's rows."""
-        n_rows = self._features.count()
-        sizes = {name: self._sizes[name] for name in ("unusable", *TRAINING, TEST)}
-        return {"feature_rows": n_rows, "lost_to_warmup": n_rows - self._sizes.total(), **sizes}
+        """The features of a few training rows."""
+        return [row.asDict() for row in self.rows(*TRAINING).select(*FEATURES).take(n_rows)]

@@ -24,6 +24,7 @@ from loadcast.functions.metrics import mape
 from loadcast.models.dataset import Dataset
 from loadcast.models.family import SEED, FittedModel, Params, Range, TunableFamily
 from loadcast.models.linear import scales
+from loadcast.models.moments import as_matrix
 from loadcast.operators.features import as_numbers
 from loadcast.operators.splits import TUNE_TRAIN, TUNE_VAL
 from loadcast.sinks.scratch import cached
@@ -78,7 +79,7 @@ class Basis:
 
         @F.arrow_udf("array<double>")
         def predict(inputs: pa.Array) -> pa.Array:
-            rows, answers = _as_matrix(inputs, len(self.features)), np.empty((len(inputs), len(models)))
+            rows, answers = as_matrix(inputs), np.empty((len(inputs), len(models)))
             for block in _blocks(len(rows)):
                 distances = self.squared_distances(rows[block], row_by_row)
                 for place, (gamma, weights) in enumerate(models):
@@ -239,13 +240,9 @@ def _sum_over_blocks(blocks: DataFrame, tasks: int, summarize: Callable[[np.ndar
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack rows into dense blocks once, so that the iterations don't convert them one by one."""
     for batch in batches:
-        rows = _as_matrix(batch.column(0), len(batch.column(0)[0]))
+        rows = as_matrix(batch.column(0))
         yield pa.RecordBatch.from_pydict({"block": [rows[block].tobytes() for block in _blocks(len(rows))]})
 
 
-def _as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
 def _blocks(n_rows: int) -> Iterator[slice]:
     return (slice(start, start + _BLOCK_ROWS) for start in range(0, n_rows, _BLOCK_ROWS))

@@ -10,10 +10,13 @@ from functools import reduce
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.operators.features import as_numbers
+
 # How many tasks share the merging of one group's summaries.
 _MERGE_TASKS = 64
 
@@ -64,50 +67,59 @@ class Moments:
 
 def moments_per_group(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row of packed ``moments`` per key, for any number of groups of any size. The columns hold no nulls."""
-    partial = _partly_merged(rows.select(key, *columns).sortWithinPartitions(key), key, columns)
+    partial = _partly_merged(rows.sortWithinPartitions(key), key, columns)
     return _merge_in_tasks(partial.repartition(key).sortWithinPartitions(key), key, columns)
 
 
 def collect_moments(rows: DataFrame, key: str, columns: Sequence[str]) -> dict[Any, Moments]:
     """The moments of each of a few groups, such as splits or calendar months. The columns hold no nulls."""
     merged: dict[Any, Moments] = {}
-    for group, packed in _partly_merged(rows.select(key, *columns), key, columns).collect():
+    for group, packed in _partly_merged(rows, key, columns).collect():
         _add(merged, group, Moments.from_bytes(columns, packed))
     return merged
 
 
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as the rows of a matrix."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
 def _partly_merged(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """At most ``_MERGE_TASKS`` summaries per key, however many tasks hold its rows."""
-    per_task = _fold(rows, key, lambda group: Moments.of(columns, group[list(columns)].to_numpy(float)))
+    per_task = _fold(rows.select(key, as_numbers(columns)), key, lambda arrays: Moments.of(columns, as_matrix(arrays)))
     salted = per_task.withColumn("salt", F.pmod(F.xxhash64("moments"), _MERGE_TASKS))
     return _merge_in_tasks(salted.repartition(key, "salt").sortWithinPartitions(key), key, columns)
 
 
 def _merge_in_tasks(summaries: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    def merge(group: pd.DataFrame) -> Moments:
-        return reduce(Moments.merge, (Moments.from_bytes(columns, packed) for packed in group["moments"]))
+    def merge(group: pa.Array) -> Moments:
+        return reduce(Moments.merge, (Moments.from_bytes(columns, packed) for packed in group.to_pylist()))
 
     return _fold(summaries, key, merge)
 
 
-def _fold(frame: DataFrame, key: str, summarize: Callable[[pd.DataFrame], Moments]) -> DataFrame:
-    """Reduce each task's rows, one Arrow batch at a time. If they are sorted by key, it gives one row per key."""
+def _fold(frame: DataFrame, key: str, summarize: Callable[[pa.Array], Moments]) -> DataFrame:
+    """Summarize the second column by the first within each task. Rows that are sorted by key give one row per key."""
 
-    def as_rows(groups: dict[Any, Moments]) -> pd.DataFrame:
-        return pd.DataFrame({key: list(groups), "moments": [moments.to_bytes() for moments in groups.values()]})
+    def as_rows(groups: dict[Any, Moments], key_type: pa.DataType) -> pa.RecordBatch:
+        packed = [moments.to_bytes() for moments in groups.values()]
+        return pa.RecordBatch.from_pydict({key: pa.array(list(groups), key_type), "moments": packed})
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[Any, Moments] = {}
         for batch in batches:
-            for group, rows in batch.groupby(key, sort=False):
+            keys, values, *_ = batch.sort_by(key).columns
+            runs = pc.run_end_encode(keys)
+            ends = runs.run_ends.to_pylist()
+            for group, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
                 if group not in groups and len(groups) >= _OPEN_GROUPS:
-                    yield as_rows(groups)
+                    yield as_rows(groups, keys.type)
                     groups = {}
-                _add(groups, group, summarize(rows))
+                _add(groups, group, summarize(values[start:end]))
         if groups:
-            yield as_rows(groups)
+            yield as_rows(groups, keys.type)
 
-    return frame.mapInPandas(fold, f"{key} {frame.schema[key].dataType.simpleString()}, moments binary")
+    return frame.mapInArrow(fold, f"{key} {frame.schema[key].dataType.simpleString()}, moments binary")
 
 
 def _add(groups: dict[Any, Moments], group: Any, moments: Moments) -> None:

@@ -92,7 +92,7 @@ def build_features(
     columns instead of twenty.
     """
     groups = groups or Groups.measure(demand, ["series_id"])
-    joined = groups.distinct(join_weather(demand, series, weather).select(*SERIES_HOUR, *READINGS), ["period"])
+    joined = groups.distinct(join_weather(demand, series, weather).select(*SERIES_HOUR, *READINGS))
     features = add_hour_features(history.add_to(joined, groups), zone, calendar, base_fahrenheit)
     return features.select(*FEATURE_TABLE_COLUMNS)
 

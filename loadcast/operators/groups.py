@@ -40,11 +40,10 @@ class Groups:
         oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
         return cls(tuple(keys), max_rows, None if oversized.isEmpty() else materialize(oversized))
 
-    def distinct(self, frame: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Keep one row per key and ``within`` columns, in the shuffle that a following window needs anyway."""
-        # Only where no group is oversized is it known that no row has so many copies that they must be merged first.
-        clustered = frame.repartition(*self.keys) if self.oversized is None else frame
-        return clustered.dropDuplicates([*self.keys, *within])
+    def distinct(self, frame: DataFrame) -> DataFrame:
+        """Drop the copies of rows, in the shuffle that following work per group needs anyway."""
+        # Merging copies ahead of the shuffle is wasted effort unless one row has very many, which the count rules out.
+        return (frame.repartition(*self.keys) if self.oversized is None else frame).distinct()
 
     def sliding(
         self,

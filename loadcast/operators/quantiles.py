@@ -1,6 +1,6 @@
 """Exact order statistics that never gather a group's values in one task, as ``percentile`` would."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +10,20 @@ from loadcast.operators.groups import Groups
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def values_at(
-    histogram: DataFrame, groups: Groups, value: str, places: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Per group, its size ``n`` and the values at given places of its sorted rows.
+def exact_quantiles(histogram: DataFrame, groups: Groups, value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per group, the sorted values interpolated linearly at ``share * (n - 1)`` for each named share.
 
-    ``histogram`` has one row per group and distinct non-null value, with its ``count``. Each entry of ``places`` names
-    an output column and maps the group's size to a place counted from 0.
+    ``histogram`` has one row per group and distinct non-null value, with its ``count``.
     """
     ranked = groups.running(histogram, [value], "sum", F.col("count"), "below", "n")
     first_place = F.coalesce("below", F.lit(0))
 
     def value_at(place: Column) -> Column:
-        return F.max(F.when((first_place <= place) & (place < first_place + F.col("count")), F.col(value)))
-
-    picks = [value_at(place(F.col("n"))).alias(name) for name, place in places.items()]
-    return ranked.groupBy(*groups.keys).agg(F.max("n").alias("n"), *picks)
+        return F.max(F.when(first_place <= place, F.col(value)))
 
+    def quantile(share: float) -> Column:
+        place = share * (F.col("n") - 1)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        return low + F.max(place % 1) * (high - low)
 
-def exact_quantiles(histogram: DataFrame, groups: Groups, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group, the sorted values interpolated linearly at ``share * (n - 1)`` for each named share."""
-    places, quantiles = {}, []
-    for name, share in shares.items():
-        places[f"{name}_low"] = lambda n, share=share: F.floor(share * (n - 1))
-        places[f"{name}_high"] = lambda n, share=share: F.ceil(share * (n - 1))
-        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
-        quantiles.append((low + (share * (F.col("n") - 1)) % 1 * (high - low)).alias(name))
-    return values_at(histogram, groups, value, places).select(*groups.keys, *quantiles)
+    return ranked.groupBy(*groups.keys).agg(*(quantile(share).alias(name) for name, share in shares.items()))

@@ -1,6 +1,8 @@
 """Chronological splits of the feature table. A random split would train a model on the future of its test rows."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from loadcast.columns import FEATURES, LABEL
 from loadcast.operators.features import has_all
 from loadcast.operators.groups import Groups
-from loadcast.operators.quantiles import values_at
+from loadcast.sinks.scratch import materialize, scratch_scope
 
 TUNE_TRAIN, TUNE_VAL, TEST = "tune_train", "tune_val", "test"
 TRAINING = (TUNE_TRAIN, TUNE_VAL)
@@ -53,19 +55,62 @@ def split_each_series(features: DataFrame, series: Groups, shares: Shares = DEFA
     return numbered.withColumns({"split": split, "usable": is_usable()}).drop("_row", "_rows")
 
 
-def split_at_shared_cutoffs(features: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
-    """The warm rows with ``split`` and ``usable``, all series cut at the same two instants. For pooled models.
+@dataclass(frozen=True)
+class SharedCutoffs:
+    """The two instants, in epoch microseconds, at which all series are cut. For pooled models.
 
-    The exact cutoffs come from the row counts per period rather than from sorting the table. That reads ``features``
-    ahead of the result, so it should be a written table.
+    ``sizes`` counts the usable rows of each split, the ``unusable`` ones and those ``lost_to_warmup``.
     """
-    warm = features.where(is_warm())
-    instant = F.unix_micros("period")
-    histogram = warm.groupBy(instant.alias("instant")).count().withColumn("pool", F.lit(0))
-    places = {"validation": shares.validation_from, "test": shares.test_from}
-    cutoffs = values_at(histogram, Groups.measure(histogram, ["pool"]), "instant", places).first()
-    validation_from, test_from = (cutoffs.validation, cutoffs.test) if cutoffs else (0, 0)
-    return warm.withColumns({"split": _split(instant, validation_from, test_from), "usable": is_usable()})
+
+    validation_from: int
+    test_from: int
+    sizes: dict[str, int]
+
+    @classmethod
+    def find(cls, features: DataFrame, shares: Shares = DEFAULT_SHARES) -> "SharedCutoffs":
+        """The exact cutoffs, from one pass that counts the rows per period instead of sorting them."""
+        with scratch_scope():
+            periods = materialize(
+                features.groupBy(F.lit("all").alias("pool"), F.unix_micros("period").alias("instant")).agg(
+                    F.count("*").alias("n_rows"),
+                    F.count_if(is_warm()).alias("n_warm"),
+                    F.count_if(is_usable()).alias("n_usable"),
+                )
+            )
+            ranked = Groups.measure(periods, ["pool"]).running(periods, ["instant"], "sum", F.col("n_warm"), "before", "n")
+            # A period goes to the split of its last row, since a cutoff within it applies to all its rows.
+            last_place, n = F.coalesce("before", F.lit(0)) + F.col("n_warm") - 1, F.col("n")
+            totals = ranked.groupBy(_split(last_place, shares.validation_from(n), shares.test_from(n)).alias("split"))
+            counts = (F.sum(name).alias(name) for name in ("n_rows", "n_warm", "n_usable"))
+            splits = totals.agg(F.min("instant").alias("start"), *counts).collect()
+
+        starts = {row.split: row.start for row in splits}
+        sizes = {
+            "lost_to_warmup": sum(row.n_rows - row.n_warm for row in splits),
+            "unusable": sum(row.n_warm - row.n_usable for row in splits),
+            **dict.fromkeys([*TRAINING, TEST], 0),
+            **{row.split: row.n_usable for row in splits},
+        }
+        test_from = starts.get(TEST, 0)
+        return cls(starts.get(TUNE_VAL, test_from), test_from, sizes)
+
+    def split(self, features: DataFrame) -> DataFrame:
+        """The warm rows with ``split`` and ``usable``."""
+        split = _split(F.unix_micros("period"), self.validation_from, self.test_from)
+        return features.where(is_warm()).withColumns({"split": split, "usable": is_usable()})
+
+    def covers(self, *splits: str) -> Column:
+        """Whether ``period`` lies in one of these splits, as ranges that Parquet can skip row groups by."""
+        past_tuning, past_training = (
+            F.col("period") >= F.timestamp_micros(F.lit(cutoff)) for cutoff in (self.validation_from, self.test_from)
+        )
+        spans = {TUNE_TRAIN: ~past_tuning, TUNE_VAL: past_tuning & ~past_training, TEST: past_training}
+        return reduce(operator.or_, (spans[split] for split in splits))
+
+
+def split_at_shared_cutoffs(features: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
+    """The warm rows with ``split`` and ``usable``. It reads ``features`` twice, so that should be a written table."""
+    return SharedCutoffs.find(features, shares).split(features)
 
 
 def _split(place: Column, validation_from: Column | int, test_from: Column | int) -> Column:

@@ -7,7 +7,6 @@ from loadcast.columns import FEATURES, LABEL, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import epoch_hour, utc_month
 from loadcast.operators import profile
 from loadcast.operators.features import add_local_time
-from loadcast.operators.groups import Groups
 from loadcast.operators.joins import lookup
 from loadcast.operators.series import daily_summary, gaps, outlier_side, peak_days, quartiles, with_empty_days
 from loadcast.plans.features import derive_features
@@ -15,7 +14,7 @@ from loadcast.sinks import layout
 from loadcast.sinks.scratch import cached, materialize
 from loadcast.sinks.warehouse import Warehouse
 from loadcast.sources.demand_csv import CSV_FIELDS, ECHOED_FIELDS, accepted_lines, export_lines
-from loadcast.sources.tables import read_deliveries, read_demand, read_finite, read_weather
+from loadcast.sources.tables import read_deliveries, read_demand, read_finite, read_series, read_weather
 
 DEMAND_TYPE_NAME = "Demand"
 
@@ -25,7 +24,7 @@ def explore_demand_history(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     It also writes a staged copy without the columns that only echo the request, and the daily means.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     is_demand = F.col("type_name") == DEMAND_TYPE_NAME
     rows = _history(spark, data_dir).select("file_id", *SERIES_HOUR, "value", is_demand.alias("is_demand"))
     with cached(rows):
@@ -111,16 +110,13 @@ def demand_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a series has no reading, be it for absent rows or for null values."""
-    stored = read_finite(spark, data_dir, "demand_hourly").select(*SERIES_HOUR, "value")
-    series = Groups.measure(stored, ["series_id"])
-    return gaps(series.distinct(stored, ["period"]), series)
+    return gaps(*read_series(spark, data_dir))
 
 
 def demand_outliers(spark: SparkSession, data_dir: str, ranges: float = 3.0) -> DataFrame:
     """The readings far outside their own series' interquartile range: spikes, zeros and sign errors."""
     stored = read_finite(spark, data_dir, "demand_hourly").select(*SERIES_HOUR, "value")
-    series = Groups.measure(stored, ["series_id"])
-    fences = quartiles(series.distinct(stored, ["period"]), series)
+    fences = quartiles(*read_series(spark, data_dir))
     sided = lookup(stored, fences, ["series_id"]).withColumn("side", outlier_side(ranges))
     return sided.where(F.col("side").isNotNull()).distinct()
 
@@ -150,4 +146,4 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_finite(spark, data_dir, "demand_hourly").where(F.col("value").isNotNull()).distinct()
+    return read_demand(spark, data_dir, "respondent").where(F.col("value").isNotNull())

@@ -20,10 +20,11 @@ from loadcast.operators.refresh import refreshed_rows, touched_rows
 from loadcast.operators.scaling import fit_scalers, standardize
 from loadcast.operators.splits import is_training, is_usable, is_warm, split_at_shared_cutoffs, split_each_series
 from loadcast.plans.ingestion import DEMAND_FEED, WEATHER_FEED, ingest_feeds
+from loadcast.session import together
 from loadcast.sinks import layout
 from loadcast.sinks.scratch import materialize, scratch_scope
 from loadcast.sinks.warehouse import Warehouse
-from loadcast.sources.tables import read_demand, read_finite, read_table, read_weather
+from loadcast.sources.tables import read_demand, read_finite, read_series, read_table, read_weather
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Groups]:
@@ -72,14 +73,15 @@ def refresh_features(warehouse: Warehouse, joined: DataFrame, partitions: Column
 
 def build_feature_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Join load to weather, derive the 22 features, write them as the feature table and return it."""
-    return write_features(Warehouse.for_input(spark, data_dir, warehouse_dir), data_dir)
+    return write_features(Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir)
 
 
 def refresh_features_incremental(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest both feeds, then refresh only the feature rows that the new readings reach, and return those rows."""
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
-    written_features(warehouse, data_dir)
-    demand, weather = ingest_feeds(warehouse, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    _, (demand, weather) = together(
+        spark, lambda: written_features(warehouse, data_dir), lambda: ingest_feeds(warehouse, data_dir)
+    )
     partitions = demand.partitions | weather.partitions
     joined = join_weather(
         DEMAND_FEED.readings(warehouse, partitions),
@@ -92,8 +94,8 @@ def refresh_features_incremental(spark: SparkSession, data_dir: str, warehouse_d
 def join_demand_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Align each series' load with its location's weather on the UTC hour, write the result and return it."""
     locations = read_table(spark, data_dir, "load_series")
-    joined = join_weather(read_demand(spark, data_dir), locations, read_weather(spark, data_dir))
-    table = Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.JOINED)
+    joined = join_weather(read_demand(spark, data_dir, "respondent"), locations, read_weather(spark, data_dir))
+    table = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.JOINED)
     return table.replace(joined.select(*SERIES_HOUR, "respondent", "location_id", LABEL, *WEATHER_VARIABLES))
 
 
@@ -153,7 +155,7 @@ def day_ahead_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def respondent_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the load zones into one hourly series per grid operator, and derive its lags and trailing means."""
     totals = materialize(
-        read_demand(spark, data_dir)
+        read_demand(spark, data_dir, "respondent")
         .groupBy("respondent", "period")
         .agg(F.count("value").alias("n_series"), F.sum("value").alias(LABEL))
     )
@@ -194,7 +196,7 @@ def shared_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The usable rows with their features as z-scores, by statistics of each series' training rows, which are saved."""
     rows = usable_series_rows(spark, data_dir)
-    table = Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.FEATURE_SCALERS)
+    table = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.FEATURE_SCALERS)
     scalers = table.replace(fit_scalers(rows.where(is_training()), ["series_id"]))
     return standardize(rows, scalers, ["series_id"]).select(*SERIES_HOUR, "split", LABEL, *FEATURES)
 
@@ -209,6 +211,5 @@ def _load_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_history(spark: SparkSession, data_dir: str, history: History) -> DataFrame:
-    demand = read_finite(spark, data_dir, "demand_hourly").select(*SERIES_HOUR, F.col("value").alias(LABEL))
-    series = Groups.measure(demand, ["series_id"])
-    return history.add_to(series.distinct(demand, ["period"]), series)
+    demand, series = read_series(spark, data_dir)
+    return history.add_to(demand.withColumnRenamed("value", LABEL), series)

@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.columns import SERIES_HOUR, WEATHER_VARIABLES
+from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import is_whole_hour
 from loadcast.operators.latest import latest
 from loadcast.plans.results import result_frame
-from loadcast.session import concurrently
+from loadcast.session import concurrently, together
 from loadcast.sinks import layout
 from loadcast.sinks.files import SharedPath
 from loadcast.sinks.scratch import cached, materialize, scratch_scope
@@ -81,31 +81,52 @@ class Feed:
         """Per key, the kept reading of the latest pull."""
         return latest(self.kept(judged), self.table.key, self.table.version)
 
-    def absorb(self, deliveries: DataFrame, warehouse: Warehouse) -> "Absorbed":
-        """Upsert a batch of deliveries into the open live table and quarantine what can't be stored."""
-        table = warehouse.table(self.table)
-        with scratch_scope(), cached(self.parse(deliveries)) as parsed:
+    def screen(self, deliveries: DataFrame, warehouse: Warehouse) -> "Screened":
+        """Parse a batch of deliveries once, quarantine what can't be stored, and pick the readings to store."""
+        with cached(self.parse(deliveries)) as parsed:
             judged = self.judge(parsed)
-            winners = materialize(self.winners(judged))
-            partitions = table.partitions_of(winners)
-            figures = _count_outcomes(parsed, judged, winners, table.read(partitions), self.table.key)
-
-            self.quarantine(parsed, warehouse)
-            if self.unresolved:
-                unresolved = judged.where(F.col("verdict") == "unresolved").withColumnsRenamed(
-                    {self.delivery_id: "source_id", "verdict": "reason"}
-                )
-                warehouse.table(self.unresolved).insert_new(unresolved.drop("period", "is_forecast", "clock"))
-            table.upsert(winners, partitions)
-        return Absorbed(figures, partitions)
+            winners, figures, *_ = together(
+                warehouse.spark,
+                lambda: materialize(self.winners(judged)),
+                lambda: _count_outcomes(parsed, judged),
+                lambda: self.quarantine(parsed, warehouse),
+                lambda: self._quarantine_unresolved(judged, warehouse),
+            )
+        return Screened(winners, figures)
 
     def ingest(self, warehouse: Warehouse, data_dir: str) -> "Absorbed":
-        """Absorb everything that has landed, and report it."""
-        self.open_table(warehouse, data_dir)
-        absorbed = self.absorb(read_deliveries(warehouse.spark, data_dir, self.landing), warehouse)
+        """Upsert everything that has landed into the live table, and report it."""
+        with scratch_scope():
+            table, screened = together(
+                warehouse.spark,
+                lambda: self.open_table(warehouse, data_dir),
+                lambda: self.screen(read_deliveries(warehouse.spark, data_dir, self.landing), warehouse),
+            )
+            absorbed = screened.upsert_into(table)
         warehouse.report(f"ingest_{self.name}", absorbed.figures)
         return absorbed
 
+    def _quarantine_unresolved(self, judged: DataFrame, warehouse: Warehouse) -> None:
+        if self.unresolved:
+            renamed = judged.withColumnsRenamed({self.delivery_id: "source_id", "verdict": "reason"})
+            unresolved = renamed.where(F.col("reason") == "unresolved").drop("period", "is_forecast", "clock")
+            warehouse.table(self.unresolved).insert_new(unresolved)
+
+
+@dataclass(frozen=True)
+class Screened:
+    """The winning readings of a batch of deliveries, materialized, and the counts of what led to them."""
+
+    winners: DataFrame
+    figures: dict[str, int]
+
+    def upsert_into(self, table: Table) -> "Absorbed":
+        spark, partitions = table.warehouse.spark, table.partitions_of(self.winners)
+        n_winners, n_before = together(spark, self.winners.count, table.read(partitions).count)
+        table.upsert(self.winners, partitions)
+        inserted = table.read(partitions).count() - n_before
+        return Absorbed({**self.figures, "inserted": inserted, "matched": n_winners - inserted}, partitions)
+
 
 @dataclass(frozen=True)
 class Absorbed:
@@ -147,7 +168,7 @@ def ingest_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     Pulls overlap by 48 hours, so late and revised readings repair what was stored. The latest pull wins, even with a
     missing value, and nothing is ever deleted.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     DEMAND_FEED.ingest(warehouse, data_dir)
     return DEMAND_FEED.readings(warehouse)
 
@@ -158,14 +179,14 @@ def ingest_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     Hours after a payload's pull are still a forecast and are never stored as observations. Local times that a clock
     change skips or repeats are set aside rather than guessed at.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     WEATHER_FEED.ingest(warehouse, data_dir)
     return WEATHER_FEED.readings(warehouse)
 
 
 def hourly_ingest_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The scheduled run: load both feeds side by side and return one row of counts for each."""
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     rows = [
         {"feed": feed.name, **absorbed.figures, "table_rows": feed.readings(warehouse).count()}
         for feed, absorbed in zip(FEEDS, ingest_feeds(warehouse, data_dir))
@@ -211,18 +232,15 @@ def backfill_demand(
 
     A file counts as a pull made when it was exported, so a backfill never undoes a later live reading.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
-    table = DEMAND_FEED.open_table(warehouse, data_dir)
-    with scratch_scope():
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+
+    def winners() -> DataFrame:
         lines = screened_export_lines(warehouse, data_dir).where((F.col("type") == DEMAND_TYPE) & _within(start, end))
-        winners = latest(
-            lines.select(*DEMAND_FEED.columns, "exported_at", "file_id"),
-            SERIES_HOUR,
-            ["exported_at", "file_id", "value", "respondent"],
-        )
-        provenance = winners.withColumnsRenamed({"exported_at": "pulled_at", "file_id": "source_id"})
-        table.upsert(provenance.withColumn("position", F.lit(0)), table.partitions_of(lines))
-    return DEMAND_FEED.readings(warehouse)
+        pulls = lines.withColumns({"pulled_at": F.col("exported_at"), "source_id": F.col("file_id"), "position": F.lit(0)})
+        readings = pulls.select(*DEMAND_FEED.columns, *layout.PROVENANCE)
+        return latest(readings, SERIES_HOUR, [*layout.PROVENANCE, "value", "respondent"])
+
+    return _backfill(DEMAND_FEED, winners, warehouse, data_dir)
 
 
 def backfill_weather(
@@ -236,12 +254,14 @@ def backfill_weather(
 
     Only whole hours that had passed when the grid was pulled are stored.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
-    table = WEATHER_FEED.open_table(warehouse, data_dir)
-    observed = is_whole_hour("period") & (F.col("period") <= F.col("pulled_at")) & _within(start, end)
-    points = screened_grid_points(warehouse, data_dir).where(observed).withColumnRenamed("grid_id", "source_id")
-    table.upsert(points.select(*WEATHER_FEED.columns, *layout.PROVENANCE))
-    return WEATHER_FEED.readings(warehouse)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+
+    def winners() -> DataFrame:
+        observed = is_whole_hour("period") & (F.col("period") <= F.col("pulled_at")) & _within(start, end)
+        points = screened_grid_points(warehouse, data_dir).where(observed).withColumnRenamed("grid_id", "source_id")
+        return latest(points.select(*WEATHER_FEED.columns, *layout.PROVENANCE), LOCATION_HOUR, list(layout.PROVENANCE))
+
+    return _backfill(WEATHER_FEED, winners, warehouse, data_dir)
 
 
 def screened_export_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -259,28 +279,29 @@ def screened_grid_points(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return grid_points(checked)
 
 
+def _backfill(feed: Feed, winners: Callable[[], DataFrame], warehouse: Warehouse, data_dir: str) -> DataFrame:
+    with scratch_scope():
+        table, batch = together(
+            warehouse.spark, lambda: feed.open_table(warehouse, data_dir), lambda: materialize(winners())
+        )
+        table.upsert(batch)
+    return feed.readings(warehouse)
+
+
 def _within(start: datetime, end: datetime) -> Column:
     """Whether ``period`` lies from ``start`` up to ``end``. A bound without a zone is in UTC."""
     start, end = (bound if bound.tzinfo else bound.replace(tzinfo=UTC) for bound in (start, end))
     return (F.col("period") >= start) & (F.col("period") < end)
 
 
-def _count_outcomes(
-    parsed: DataFrame, judged: DataFrame, winners: DataFrame, stored: DataFrame, key: tuple[str, ...]
-) -> dict[str, int]:
-    """Count what becomes of the deliveries, their readings and their keys, in one query."""
-    outcomes = (
-        parsed.select(F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
-        .union(judged.select(F.when(F.col("verdict") == "kept", "kept").otherwise("dropped")))
-        .union(winners.select(F.lit("won")))
-        .union(stored.join(winners, list(key), "left_semi").select(F.lit("matched")))
-    )
-    counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))
+def _count_outcomes(parsed: DataFrame, judged: DataFrame) -> dict[str, int]:
+    """Count what becomes of the deliveries and of their readings, in one query."""
+    deliveries = parsed.select(F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
+    readings = judged.select(F.when(F.col("verdict") == "kept", "kept").otherwise("dropped"))
+    counts = Counter(dict(deliveries.union(readings).groupBy("outcome").count().collect()))
     return {
         "landed": counts["accepted"] + counts["rejected"],
         "rejected": counts["rejected"],
         "pulled": counts["kept"] + counts["dropped"],
         "kept": counts["kept"],
-        "inserted": counts["won"] - counts["matched"],
-        "matched": counts["matched"],
     }

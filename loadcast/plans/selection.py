@@ -50,7 +50,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         F.when(~F.col("lacks_rmse"), F.col("rmse_rank") + 1).cast("int").alias("rmse_place"),
         (F.col("mape") - F.col("best_mape")).alias("mape_gap"),
     )
-    return Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.LEADERBOARD).replace(leaderboard)
+    return Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.LEADERBOARD).replace(leaderboard)
 
 
 def promote_champion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def promote_champion(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     alias = F.col("model_alias")
     moved = F.when(F.col("model_id") == F.col("champion_id"), PROD).when(alias != PROD, alias)
     updated = lookup(versions, decisions.select("series_id", "champion_id"), ["series_id"])
-    registry = Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.SERIES_REGISTRY)
+    registry = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_REGISTRY)
     registry.replace(updated.withColumn("model_alias", moved).select(*versions.columns))
     return decisions
 

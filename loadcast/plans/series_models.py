@@ -24,7 +24,7 @@ def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Fit least squares on each series' own training rows, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
     fitted = fit_each_series(rows.where(is_training()), lambda moments, _: least_squares(moments, SIGNIFICANT_FEATURES))
-    models = Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.SERIES_OLS).replace(fitted)
+    models = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_OLS).replace(fitted)
 
     varies = (F.min(LABEL) < F.max(LABEL)).alias("varies")
     return _with_test_errors(models, rows, *error_metrics("r2"), varies).select(
@@ -45,7 +45,7 @@ def refit_best_elastic_net(spark: SparkSession, data_dir: str, warehouse_dir: st
         lambda moments, series: elastic_net(moments, FEATURES, series["alpha"], series["l1_ratio"]),
         _best_penalties(spark, data_dir),
     )
-    models = Warehouse.for_input(spark, data_dir, warehouse_dir).table(layout.SERIES_ELASTIC_NETS).replace(fitted)
+    models = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_ELASTIC_NETS).replace(fitted)
     tested = _with_test_errors(models, rows)
     return tested.select("series_id", "trial_id", "alpha", "l1_ratio", "n_train", "n_test", *_ERRORS)
 

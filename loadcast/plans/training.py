@@ -55,10 +55,10 @@ class TrainingRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None):
         self.spark = spark
-        self.warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
         self.registry = ModelRegistry(self.warehouse)
         self.data = Dataset(written_features(self.warehouse, data_dir))
-        self.warehouse.report("training_rows", self.data.figures())
+        self.warehouse.report("training_rows", self.data.cutoffs.sizes)
 
     @property
     def can_fit(self) -> bool:

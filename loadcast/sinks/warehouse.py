@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadcast.functions.clock import utc_date, utc_month
-from loadcast.operators.latest import latest
+from loadcast.functions.clock import utc_date
 from loadcast.sinks.files import Journal, OwnFolder, SharedPath, unique_name
 from loadcast.sinks.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-Grain = Literal["day", "month"]
-
 PARTITION = "partition_date"
 
-# Daily partitions keep an hourly upsert to three days of data. Below this input size they would only make tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
+# The span of a partition, by the least input size that fills it with files worth opening. At scale it is a day, which
+# keeps an hourly upsert to three days of data.
+GRAIN_FROM_BYTES = {"day": 32 * 2**30, "month": 2**30, "year": 0}
+
+# The session setting that fixes the span instead, for a warehouse that starts small and will grow.
+PARTITION_GRAIN = "spark.loadcast.partitionGrain"
 
 
 @dataclass(frozen=True)
@@ -42,31 +43,26 @@ class TableSpec:
 class Warehouse:
     """A folder of tables, models and reports. It takes one writer per table at a time."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, grain: Grain = "month"):
-        """Open the warehouse at ``root``, or start one there. ``grain`` only applies to a new warehouse."""
+    def __init__(self, spark: SparkSession, root: str | None = None, sized_for: str | None = None):
+        """Open the warehouse at ``root``, or start one there or else under the shared folder.
+
+        The partitions of a new one suit the size of the input folder ``sized_for``; without it they span a day.
+        """
         self.spark = spark
         self.root = SharedPath(spark, root) if root else shared_folder(spark) / f"warehouse-{unique_name()}"
         settings = self.root / "_warehouse.json"
         if not settings.exists():
             if any(not name.startswith("_warehouse.json") for name in self.root.names()):
                 raise ValueError(f"{self.root.uri} holds other files; a new warehouse needs an empty folder")
-            settings.create_json({"grain": grain})
-        self.grain: Grain = settings.read_json()["grain"]
-
-    @classmethod
-    def for_input(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
-        """Open the warehouse at ``root``, or start one whose partitions suit the size of the input tables."""
-        if root and SharedPath(spark, root).names():
-            return cls(spark, root)
-        is_large = SharedPath(spark, data_dir).size() >= DAILY_PARTITIONS_FROM_BYTES
-        return cls(spark, root, "day" if is_large else "month")
+            settings.create_json({"grain": _choose_grain(spark, sized_for)})
+        self.grain: str = settings.read_json()["grain"]
 
     def table(self, spec: TableSpec) -> "Table":
         return Table(self, spec)
 
     def partition_of(self, instant: Column | str) -> Column:
-        """The partition that holds an instant: the first day of its UTC day or month."""
-        return utc_date(instant) if self.grain == "day" else utc_month(instant)
+        """The partition that holds an instant: the first day of its UTC day, month or year."""
+        return utc_date(instant) if self.grain == "day" else F.trunc(utc_date(instant), self.grain)
 
     def report(self, job: str, figures: dict[str, Any]) -> None:
         """Log what a run did and keep it as a JSON document under ``reports/<job>``."""
@@ -140,8 +136,8 @@ class Table:
     def upsert(self, batch: DataFrame, partitions: Column | None = None) -> None:
         """Replace the stored rows that share a key with the batch, insert the others and keep the rest.
 
-        In a versioned table the highest version of a key wins, whether stored or incoming, so neither replays nor the
-        order of batches matter. Otherwise the batch wins, and must hold each key once.
+        The batch holds each key once. In a versioned table a row only replaces one of a lower version, so neither
+        replays nor the order of batches matter.
 
         Only the partitions that the batch touches are read and rewritten. Parquet cannot swap several partitions at
         once, so their merged content is staged first: if the swap is cut short, the next write completes it.
@@ -149,15 +145,14 @@ class Table:
         its ``partitions_of`` already can pass them to save one pass.
         """
         self.recover()
-        if not self.spec.version:
-            self._require_unique_keys(batch)
+        self._require_unique_keys(batch)
         if not self.exists():
-            self._write(self._merge(batch.limit(0), batch), "overwrite")
+            self._write(batch, "overwrite")
             return
         staged = OwnFolder(self._staging, "upsert")
         stored = self.read(self.partitions_of(batch) if partitions is None else partitions)
         self._merge(stored, batch).write.parquet(staged.uri)
-        (staged / "_staged.json").create_json({})
+        (staged / "_staged.json").create_json(stored.schema.jsonValue())
         self._publish(staged)
         staged.discard()
 
@@ -170,9 +165,12 @@ class Table:
                 self._publish(staged)
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        key = list(self.spec.key)
         if self.spec.version:
-            return latest(stored.unionByName(batch), self.spec.key, self.spec.version)
-        return stored.join(batch, list(self.spec.key), "left_anti").unionByName(batch).select(*stored.columns)
+            version = F.struct(*self.spec.version)
+            contested = stored.join(batch.select(*key, version.alias("offered")), key)
+            batch = batch.join(contested.where(version >= F.col("offered")).select(*key), key, "left_anti")
+        return stored.join(batch, key, "left_anti").unionByName(batch).select(*stored.columns)
 
     def _require_unique_keys(self, batch: DataFrame) -> None:
         repeated = batch.groupBy(*self.spec.key).count().where("count > 1").first()
@@ -180,26 +178,34 @@ class Table:
             raise ValueError(f"the batch for {self.spec.name} repeats a key: {repeated.asDict()}")
 
     def _publish(self, staged: SharedPath) -> None:
-        self._write(self.warehouse.spark.read.parquet(staged.uri), "overwrite", overwrite="dynamic")
+        schema = StructType.fromJson((staged / "_staged.json").read_json())
+        self._write(self.warehouse.spark.read.schema(schema).parquet(staged.uri), "overwrite", overwrite="dynamic")
         (staged / "_published.json").create_json({})
 
     def _write(self, rows: DataFrame, mode: str, overwrite: Literal["static", "dynamic"] = "static") -> None:
         if self.spec.time is None:
             writer = rows.write
         else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks. Sorting by key
-            # lets readers of a few series skip most row groups.
-            writer = (
-                rows.withColumn(PARTITION, self.warehouse.partition_of(self.spec.time))
-                .hint("rebalance", PARTITION)
-                .sortWithinPartitions(PARTITION, *self.spec.key)
-                .write.partitionBy(PARTITION)
-                .option("partitionOverwriteMode", overwrite)
-            )
+            dated = rows.withColumn(PARTITION, self.warehouse.partition_of(self.spec.time))
+            if self.warehouse.grain != "year":
+                # Otherwise every task would open a file in each of many partitions. A large one still gets many tasks.
+                dated = dated.hint("rebalance", PARTITION)
+            # Sorting by key lets readers of a few series skip most row groups.
+            ordered = dated.sortWithinPartitions(PARTITION, *self.spec.key)
+            writer = ordered.write.partitionBy(PARTITION).option("partitionOverwriteMode", overwrite)
         writer.mode(mode).parquet(self.path.uri)
         if not self.exists():
             self._schema_file.create_json(rows.schema.jsonValue())
 
 
+def _choose_grain(spark: SparkSession, data_dir: str | None) -> str:
+    if chosen := spark.conf.get(PARTITION_GRAIN, None if data_dir else "day"):
+        if chosen not in GRAIN_FROM_BYTES:
+            raise ValueError(f"{PARTITION_GRAIN} must be one of {list(GRAIN_FROM_BYTES)}, not {chosen}")
+        return chosen
+    size = SharedPath(spark, data_dir).size()
+    return next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
+
+
 def _among(partitions: Sequence[date]) -> Column:
     return F.col(PARTITION).isin(*partitions) if partitions else F.lit(False)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.numbers import finite
+from loadcast.operators.groups import Groups
 
 SCHEMAS = {
     "load_series": "series_id bigint, series_name string, location_id bigint",
@@ -51,9 +52,19 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored load, one row per series and period."""
-    return read_finite(spark, data_dir, "demand_hourly").dropDuplicates(list(SERIES_HOUR))
+def read_demand(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The stored load's ``value`` and any ``more`` columns, one row per series and period."""
+    return read_series(spark, data_dir, *more)[0]
+
+
+def read_series(spark: SparkSession, data_dir: str, *more: str) -> tuple[DataFrame, Groups]:
+    """``read_demand``, and its series as measured groups.
+
+    Further work per series reuses the shuffle that drops the repeated rows.
+    """
+    stored = read_finite(spark, data_dir, "demand_hourly").select(*SERIES_HOUR, "value", *more)
+    series = Groups.measure(stored, ["series_id"])
+    return series.distinct(stored), series
 
 
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:

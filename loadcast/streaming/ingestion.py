@@ -12,7 +12,7 @@ def stream_ingest_demand(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert load pages as they land, and return the demand table. An old page that comes late undoes nothing."""
-    return _stream_feed(DEMAND_FEED, Warehouse.for_input(spark, data_dir, warehouse_dir), data_dir, pace)
+    return _stream_feed(DEMAND_FEED, Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir, pace)
 
 
 def stream_ingest_weather(
@@ -22,15 +22,15 @@ def stream_ingest_weather(
 
     What counts as a forecast depends on when a payload was pulled, never on when it arrives.
     """
-    return _stream_feed(WEATHER_FEED, Warehouse.for_input(spark, data_dir, warehouse_dir), data_dir, pace)
+    return _stream_feed(WEATHER_FEED, Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir, pace)
 
 
 def _stream_feed(feed: Feed, warehouse: Warehouse, data_dir: str, pace: Pace) -> DataFrame:
     name = f"stream_ingest_{feed.name}"
-    feed.open_table(warehouse, data_dir)
+    table = feed.open_table(warehouse, data_dir)
 
     def absorb(batch: DataFrame) -> None:
-        warehouse.report(name, feed.absorb(spread(batch), warehouse).figures)
+        warehouse.report(name, feed.screen(spread(batch), warehouse).upsert_into(table).figures)
 
     run_stream(name, stream_table(warehouse.spark, data_dir, feed.landing, pace.files_per_batch), absorb, warehouse, pace)
     return feed.readings(warehouse)

@@ -11,12 +11,13 @@ from loadcast.columns import LABEL, PREDICTION, SERIES_HOUR
 from loadcast.functions.clock import local_midnight, utc_date
 from loadcast.functions.metrics import r_squared, relative_to
 from loadcast.operators.joins import lookup
+from loadcast.operators.latest import latest
 from loadcast.operators.series import daily_summary
 from loadcast.plans.accuracy import pair_with_readings
 from loadcast.sinks import layout
 from loadcast.sinks.scratch import materialize
 from loadcast.sinks.warehouse import Warehouse
-from loadcast.sources.tables import blank_non_finite, read_demand, stream_table
+from loadcast.sources.tables import blank_non_finite, read_finite, stream_table
 from loadcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 _MODEL_DAY = ["model_id", "day_start"]
@@ -26,7 +27,7 @@ def stream_daily_demand(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each series' mean and peak load per UTC day current as readings arrive, and return that table."""
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     seen, daily = warehouse.table(layout.SEEN_READINGS), warehouse.table(layout.DAILY_DEMAND)
     series_day = ["series_id", "day_start"]
 
@@ -47,7 +48,7 @@ def stream_forecast_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each model's error metrics current as its forecasts arrive and get reissued, and return them."""
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     standing, daily, metrics = map(
         warehouse.table, (layout.LATEST_FORECASTS, layout.DAILY_ERRORS, layout.FORECAST_METRICS)
     )
@@ -55,10 +56,11 @@ def stream_forecast_metrics(
     def absorb(batch: DataFrame) -> None:
         touched = materialize(batch.select("model_id", _day_start()).distinct())
         partitions = daily.partitions_of(touched)
-        standing.upsert(batch, partitions)
+        standing.upsert(materialize(latest(batch, standing.spec.key, standing.spec.version)), partitions)
 
         forecasts = lookup(standing.read(partitions).select("*", _day_start()), touched, _MODEL_DAY, "left_semi")
-        pairs = pair_with_readings(forecasts, read_demand(spark, data_dir).where(_within_days(touched)))
+        demand = read_finite(spark, data_dir, "demand_hourly").where(_within_days(touched))
+        pairs = pair_with_readings(forecasts, demand.dropDuplicates(list(SERIES_HOUR)))
         # A day whose last pair was withdrawn keeps a row, without sums, so that its old sums are replaced.
         daily.upsert(materialize(touched.join(_daily_errors(pairs), _MODEL_DAY, "left")), partitions)
 

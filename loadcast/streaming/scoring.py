@@ -18,7 +18,7 @@ def stream_score_requests(
     A request that is delivered again finds its reply written already. A bad one is quarantined and stops nothing. The
     models are those in service when the stream starts.
     """
-    warehouse = Warehouse.for_input(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     models = models_in_service(spark, data_dir)
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)
     run_stream("stream_score_requests", requests, lambda batch: answer_requests(batch, models, warehouse), warehouse, pace)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from loadcast.sinks.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from loadcast.sinks.warehouse import Table, TableSpec, Warehouse
+from loadcast.sinks.warehouse import GRAIN_FROM_BYTES, PARTITION_GRAIN, Table, TableSpec, Warehouse
 from tests.support import frame, hour, rows_of
 
 PLAIN = TableSpec("plain", ("period",), "period")
@@ -29,7 +29,7 @@ def contents(table: Table) -> dict:
 
 @pytest.fixture
 def warehouse(spark, warehouse_dir) -> Warehouse:
-    return Warehouse(spark, warehouse_dir, grain="day")
+    return Warehouse(spark, warehouse_dir)
 
 
 @pytest.mark.parametrize("spec", [PLAIN, VERSIONED, UNPARTITIONED], ids=lambda spec: spec.name)
@@ -44,12 +44,12 @@ def test_an_upsert_replaces_inserts_and_keeps_and_can_be_replayed(spark, warehou
 
 def test_an_older_version_undoes_nothing(spark, warehouse):
     table = warehouse.table(VERSIONED)
-    table.upsert(days(spark, {1: 12}, version=2).union(days(spark, {1: 10}, version=0)))
+    table.upsert(days(spark, {1: 12}, version=2))
     table.upsert(days(spark, {1: 11, 2: 21}, version=1))
     assert contents(table) == {1: 12, 2: 21}
 
 
-def test_a_repeated_key_without_a_version_is_refused(spark, warehouse):
+def test_a_batch_that_repeats_a_key_is_refused(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.create_if_absent(days(spark, {1: 1}))
     with pytest.raises(ValueError, match="repeats a key"):
@@ -70,7 +70,8 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(spark, warehouse, w
 
 
 @pytest.mark.parametrize("spec", [VERSIONED, UNPARTITIONED], ids=lambda spec: spec.name)
-def test_an_upsert_that_stops_after_losing_rows_is_completed_by_the_next_write(spark, warehouse_dir, monkeypatch, spec):
+def test_the_next_write_completes_an_upsert_that_stopped_midway(spark, warehouse_dir, configure, monkeypatch, spec):
+    configure({PARTITION_GRAIN: "month"})
     table = Warehouse(spark, warehouse_dir).table(spec)
     table.create_if_absent(days(spark, {1: 10, 2: 20}))
 
@@ -106,10 +107,11 @@ def test_replacing_drops_stale_partitions_whatever_the_session_says(spark, wareh
 
 
 def test_a_large_input_gets_daily_partitions_for_good(spark, small_tables, warehouse_dir, monkeypatch):
-    assert Warehouse.for_input(spark, small_tables).grain == "month"
-    monkeypatch.setattr("loadcast.sinks.warehouse.DAILY_PARTITIONS_FROM_BYTES", 1)
-    assert Warehouse.for_input(spark, small_tables, warehouse_dir).grain == "day"
-    assert Warehouse(spark, warehouse_dir, grain="month").grain == "day"
+    assert Warehouse(spark, sized_for=small_tables).grain == "year"
+    with monkeypatch.context() as patch:
+        patch.setitem(GRAIN_FROM_BYTES, "day", 1)
+        assert Warehouse(spark, warehouse_dir, sized_for=small_tables).grain == "day"
+    assert Warehouse(spark, warehouse_dir, sized_for=small_tables).grain == "day"
 
 
 def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
