@@ -12,7 +12,7 @@ from loadcast.session import session_builder
 from loadcast.sinks.scratch import scratch_scope
 from loadcast.streaming.runner import Pace
 
-_OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat}
+_OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat, datetime | None: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -44,6 +44,11 @@ _FLATTEST_DIRECTION = 1e-7
 # The kinks of the loss are smoothed over this share of the label's deviation.
 _SMOOTHING = 1e-3
 
+# A quadratic bound still falls up to twice as far as its minimum. Going most of that way saves a third of the passes.
+_OVERSHOOT = 1.8
+
+_FAR = 1e100
+
 
 class KernelRegressionModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """The pipeline stage that holds a fitted kernel model, its scaling included."""
@@ -66,9 +71,11 @@ class Basis:
     landmarks: np.ndarray
 
     def squared_distances(self, rows: np.ndarray, product: Callable = np.inner) -> np.ndarray:
-        points = (rows - self.centers) / self.scales
-        lengths = (points**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
-        return np.nan_to_num(lengths - 2 * product(points, self.landmarks), nan=np.inf)
+        """From each row to each landmark, by one matrix product. Wild inputs are just far away and don't overflow."""
+        points = np.clip((rows - self.centers) / self.scales, -_FAR, _FAR)
+        left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+        right = np.column_stack([-2 * self.landmarks, np.ones(len(self.landmarks)), (self.landmarks**2).sum(axis=1)])
+        return product(left, right)
 
     def predictions(self, models: Sequence[tuple[float, np.ndarray]]) -> Column:
         """An array of one prediction per model, given as its gamma and its coefficients with the intercept last."""
@@ -112,12 +119,13 @@ class _Descent:
         return self.to_coefficients @ self.weights
 
     def advance(self, sums: np.ndarray) -> None:
-        """Move to the minimum of the quadratic bound whose ``_bound_sums`` the cluster has added up."""
+        """Descend the quadratic bound whose ``_bound_sums`` the cluster has added up."""
         cost, size = self.params["c"], len(self.to_coefficients)
         loss, pull, curvature = sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
         penalized = np.append(np.ones(len(self.weights) - 1), 0.0)
+        stride = _OVERSHOOT if self.objectives else 1.0
         self.objectives.append(penalized @ self.weights**2 / 2 + cost * loss)
-        self.weights = self.weights + np.linalg.solve(
+        self.weights = self.weights + stride * np.linalg.solve(
             np.diag(penalized) + cost * self.to_coefficients.T @ curvature @ self.to_coefficients,
             cost * self.to_coefficients.T @ pull - penalized * self.weights,
         )
@@ -204,9 +212,9 @@ def _bound_sums(
         rows = block.reshape(-1, len(basis.features) + 1)
         # A further distance of zero gives a kernel of one: the intercept's column.
         distances = np.pad(basis.squared_distances(rows[:, :-1]), ((0, 0), (0, 1)))
-        parts = []
+        kernels, parts = np.empty_like(distances), []
         for params, coefficients in states:
-            kernels = np.exp(-params["gamma"] * distances)
+            np.exp(np.multiply(distances, -params["gamma"], out=kernels), out=kernels)
             errors = rows[:, -1] - kernels @ coefficients
             from_kinks = errors + np.array([[-1.0], [1.0]]) * params["epsilon"]
             stiffness = 0.5 / np.maximum(np.abs(from_kinks), smoothing)

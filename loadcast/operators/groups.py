@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 
 from loadcast.sinks.scratch import materialize
 
-# The session setting for the most rows of one group that a task may hold. The default is eleven years of hours.
+# The session setting for the most rows of one group that a task should hold. The default is eleven years of hours.
 MAX_GROUP_ROWS = "spark.loadcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Only this many of the largest groups are cut. Any other holds under a ten-thousandth of the table, which is no more
+# than a core's share even on a large cluster, so it gains nothing from leaving the plain window.
+_MOST_OVERSIZED = 10_000
+
+_AGGREGATES = {"sum": F.sum, "min": F.min}
+_RANGE_COLUMNS = ("_range", "_id", "_first_id", "_carried", "_total")
+
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a table by non-null ``keys``. ``oversized`` lists those above ``max_rows``, if there are any."""
+    """The groups of a table by non-null ``keys``. ``oversized`` holds the key hashes of those above ``max_rows``."""
 
     keys: tuple[str, ...]
     max_rows: int
-    oversized: DataFrame | None
+    oversized: tuple[int, ...]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
@@ -37,13 +44,42 @@ class Groups:
         cheapest such frame: the raw table, not what is derived from it.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-        return cls(tuple(keys), max_rows, None if oversized.isEmpty() else materialize(oversized))
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > max_rows)
+        largest = sizes.orderBy(F.desc("count")).limit(_MOST_OVERSIZED).collect()
+        return cls(tuple(keys), max_rows, tuple(row.key_hash for row in largest))
 
     def distinct(self, frame: DataFrame) -> DataFrame:
-        """Drop the copies of rows, in the shuffle that following work per group needs anyway."""
-        # Merging copies ahead of the shuffle is wasted effort unless one row has very many, which the count rules out.
-        return (frame.repartition(*self.keys) if self.oversized is None else frame).distinct()
+        """Drop the copies of rows, in the shuffle that following work per group needs anyway.
+
+        Only in an oversized group can one row have so many copies that they must be merged ahead of the shuffle.
+        """
+        return self._by_size(frame, lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+
+    def numbered(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
+        """Add each row's place in its group, counted from 0, and the group's size."""
+
+        def whole(rows: DataFrame) -> DataFrame:
+            before, total = _before_and_total("sum", F.lit(1), self.keys, order)
+            return rows.withColumns({place: F.coalesce(before, F.lit(0)), size: total})
+
+        return self._by_size(frame, whole, lambda rows: self._numbered_in_ranges(rows, order, place, size))
+
+    def running(
+        self, frame: DataFrame, order: Sequence[str], how: Literal["sum", "min"], value: Column, before: str, total: str
+    ) -> DataFrame:
+        """Add the sum or minimum of ``value`` over the group's earlier rows (null for the first) and over all of it."""
+
+        def whole(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(dict(zip((before, total), _before_and_total(how, value, self.keys, order))))
+
+        def in_ranges(rows: DataFrame) -> DataFrame:
+            local, _ = _before_and_total(how, value, [*self.keys, "_range"], order)
+            carried = F.col("_carried")
+            both = F.least(carried, local) if how == "min" else carried + local
+            added = {before: F.coalesce(both, carried, local), total: F.col("_total")}
+            return self._ranges(rows, order, how, value).withColumns(added).drop(*_RANGE_COLUMNS)
+
+        return self._by_size(frame, whole, in_ranges)
 
     def sliding(
         self,
@@ -58,65 +94,50 @@ class Groups:
         ``order`` must be unique within a group. Each piece of an oversized group gets copies of the rows that it
         needs from its neighbours, and drops them afterwards.
         """
-        piece_rows = max(self.max_rows, behind, ahead)
 
         def whole(rows: DataFrame) -> DataFrame:
             return derive(rows, Window.partitionBy(*self.keys).orderBy(*order))
 
-        def in_pieces(rows: DataFrame) -> DataFrame:
-            def piece_of(offset: int) -> Column:
-                return F.floor((F.coalesce("_place", F.lit(0)) + offset) / piece_rows)
+        def piece_of(offset: int) -> Column:
+            return F.floor((F.col("_place") + offset) / max(self.max_rows, behind, ahead))
 
-            numbered = self._running_in_pieces(rows, order, "sum", F.lit(1), "_place", "_size")
+        def in_pieces(rows: DataFrame) -> DataFrame:
+            numbered = self._numbered_in_ranges(rows, order, "_place", "_size")
             copied = numbered.withColumn("_piece", F.explode(F.sequence(piece_of(-ahead), piece_of(behind))))
             derived = derive(copied, Window.partitionBy(*self.keys, "_piece").orderBy(*order))
             return derived.where(F.col("_piece") == piece_of(0)).drop("_piece", "_place", "_size")
 
         return self._by_size(frame, whole, in_pieces)
 
-    def running(
-        self, frame: DataFrame, order: Sequence[str], how: Literal["sum", "min"], value: Column, before: str, total: str
-    ) -> DataFrame:
-        """Add the sum or minimum of ``value`` over the group's earlier rows (null for the first) and over all of it."""
+    def _by_size(self, frame: DataFrame, ordinary: Step, oversized: Step) -> DataFrame:
+        """Treat the two kinds of group apart. The filters reach the scans, so chained steps handle each row once."""
+        if not self.oversized:
+            return ordinary(frame)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        is_oversized = F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key_hash}L' for key_hash in self.oversized)})")
+        return ordinary(frame.where(~is_oversized)).unionByName(oversized(frame.where(is_oversized)))
 
-        def whole(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(dict(zip((before, total), _before_and_total(how, value, self.keys, order))))
+    def _numbered_in_ranges(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
+        added = {place: F.coalesce("_carried", F.lit(0)) + F.col("_id") - F.col("_first_id"), size: F.col("_total")}
+        return self._ranges(frame, order, "sum", F.lit(1)).withColumns(added).drop(*_RANGE_COLUMNS)
 
-        return self._by_size(frame, whole, lambda rows: self._running_in_pieces(rows, order, how, value, before, total))
+    def _ranges(self, frame: DataFrame, order: Sequence[str], how: str, value: Column) -> DataFrame:
+        """The rows in sorted ranges, each with the aggregate that the group's earlier ranges carry into it.
 
-    def numbered(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
-        """Add each row's place in its group, counted from 0, and the group's size."""
-        counted = self.running(frame, order, "sum", F.lit(1), place, size)
-        return counted.withColumn(place, F.coalesce(place, F.lit(0)))
-
-    def _by_size(self, frame: DataFrame, whole: Step, in_pieces: Step) -> DataFrame:
-        if self.oversized is None:
-            return whole(frame)
-        ordinary, large = (frame.join(self.oversized, list(self.keys), how) for how in ("left_anti", "left_semi"))
-        return whole(ordinary).unionByName(in_pieces(large))
-
-    def _running_in_pieces(
-        self, frame: DataFrame, order: Sequence[str], how: str, value: Column, before: str, total: str
-    ) -> DataFrame:
-        """A two-level scan: within each sorted range of rows, plus what the earlier ranges carry into it.
-
-        Range partitioning balances any distribution. It samples, though, so the ranges are written down to give both
-        levels, and any retried task, the same ones.
+        Range partitioning balances any distribution. It samples, though, so the ranges are written down to give every
+        reader, and any retried task, the same ones.
         """
-        ranged = frame.repartitionByRange(*self.keys, *order).withColumn("_range", F.spark_partition_id())
-        ranged = materialize(ranged)
-        piece = (*self.keys, "_range")
-        carried_in, group_total = _before_and_total(how, F.col("_subtotal"), self.keys, ["_range"])
-        carried = (
-            ranged.groupBy(*piece)
-            .agg(_AGGREGATES[how](value).alias("_subtotal"))
-            .select(*piece, carried_in.alias("_carried"), group_total.alias("_total"))
+        columns, piece = (*self.keys, *order), (*self.keys, "_range")
+        ranged = materialize(
+            frame.repartitionByRange(*columns)
+            .sortWithinPartitions(*columns)
+            .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         )
-        local, _ = _before_and_total(how, value, piece, order)
-        joined = ranged.withColumn("_local", local).join(carried, list(piece))
-        both = F.least("_carried", "_local") if how == "min" else F.col("_carried") + F.col("_local")
-        combined = {before: F.coalesce(both, "_carried", "_local"), total: F.col("_total")}
-        return joined.withColumns(combined).drop("_range", "_local", "_carried", "_total")
+        subtotals = ranged.groupBy(*piece).agg(_AGGREGATES[how](value).alias("own"), F.min("_id").alias("_first_id"))
+        carried, total = _before_and_total(how, F.col("own"), self.keys, ["_range"])
+        summary = subtotals.select(*piece, "_first_id", carried.alias("_carried"), total.alias("_total"))
+        # The summary has at most one row per shuffle partition plus one per oversized group.
+        return ranged.join(F.broadcast(summary), list(piece))
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, place: str) -> DataFrame:
@@ -129,9 +150,6 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return frame.withColumn(place, number).where(F.col(place) <= n).withColumn(place, F.col(place) - 1)
 
 
-_AGGREGATES = {"sum": F.sum, "min": F.min}
-
-
 def _before_and_total(how: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
     window = Window.partitionBy(*keys).orderBy(*order)
     aggregate = _AGGREGATES[how](value)

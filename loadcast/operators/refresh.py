@@ -1,13 +1,13 @@
 """Recomputing just the feature rows that new or revised readings can reach."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, SERIES_HOUR
-from loadcast.functions.clock import add_hours
+from loadcast.functions.clock import add_hours, utc_date
 from loadcast.operators.features import READINGS, add_hour_features
 from loadcast.operators.groups import Groups
 from loadcast.operators.joins import lookup
@@ -21,8 +21,8 @@ _REACH = TABLE_HISTORY.reach
 # series and long outages.
 _NEAR_HOURS = 2 * _REACH
 
-# Reads at least the stored feature rows between two instants; None leaves that side open.
-StoredRows = Callable[[datetime | None, datetime | None], DataFrame]
+# Reads at least the stored feature rows from one UTC date through another.
+StoredRows = Callable[[date, date], DataFrame]
 
 
 def touched_rows(joined: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def _stored_around(touched: DataFrame, stored: StoredRows) -> DataFrame:
         .agg(F.min("period").alias("first"), F.max("period").alias("last"))
         .withColumns({"near_from": add_hours("first", -_NEAR_HOURS), "near_to": add_hours("last", _NEAR_HOURS)})
     )
-    start, end = _instants(spans.agg(F.min("near_from").alias("start"), F.max("near_to").alias("end")))
+    start, end = spans.agg(utc_date(F.min("near_from")), utc_date(F.max("near_to"))).first()
     if start is None:
         return touched
 
@@ -84,20 +84,13 @@ def _stored_around(touched: DataFrame, stored: StoredRows) -> DataFrame:
             F.when(F.col("later") < _REACH, F.col("near_to")).alias("after"),
         )
     )
-    before, after = _instants(short.agg(F.max("before").alias("before"), F.min("after").alias("after")))
+    before, after = short.agg(utc_date(F.max("before")), utc_date(F.min("after"))).first()
 
     around = near.select(*_COLUMNS)
     if before is not None:
-        far = lookup(stored(None, before), short, ["series_id"]).where(period < F.col("before"))
+        far = lookup(stored(date.min, before), short, ["series_id"]).where(period < F.col("before"))
         around = around.unionByName(far.select(*_COLUMNS))
     if after is not None:
-        far = lookup(stored(after, None), short, ["series_id"]).where(period > F.col("after"))
+        far = lookup(stored(after, date.max), short, ["series_id"]).where(period > F.col("after"))
         around = around.unionByName(far.select(*_COLUMNS))
     return around
-
-
-def _instants(single_row: DataFrame) -> list[datetime | None]:
-    """The timestamps of a one-row frame. Collected as they are, they would come in the local zone of this process."""
-    micros = single_row.select(*map(F.unix_micros, single_row.columns)).first()
-    epoch = datetime.fromtimestamp(0, UTC)
-    return [None if value is None else epoch + timedelta(microseconds=value) for value in micros]

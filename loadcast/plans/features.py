@@ -1,6 +1,6 @@
 """The feature table, its parts, and the splits that training uses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
@@ -23,7 +23,7 @@ from loadcast.plans.ingestion import DEMAND_FEED, WEATHER_FEED, ingest_feeds
 from loadcast.session import together
 from loadcast.sinks import layout
 from loadcast.sinks.scratch import materialize, scratch_scope
-from loadcast.sinks.warehouse import Warehouse
+from loadcast.sinks.warehouse import Partitions, Warehouse
 from loadcast.sources.tables import read_demand, read_finite, read_series, read_table, read_weather
 
 
@@ -57,7 +57,7 @@ def written_features(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return table.read() if table.exists() else write_features(warehouse, data_dir)
 
 
-def refresh_features(warehouse: Warehouse, joined: DataFrame, partitions: Column) -> DataFrame:
+def refresh_features(warehouse: Warehouse, joined: DataFrame, partitions: Partitions) -> DataFrame:
     """Bring the feature table in line with joined rows that lie in the given partitions; return the rewritten rows.
 
     What to refresh is found by comparing with the table itself, not from a log of changes. So a refresh that was cut

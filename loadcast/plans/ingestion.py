@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import is_whole_hour
 from loadcast.operators.latest import latest
-from loadcast.plans.results import result_frame
+from loadcast.sources.local import local_frame
 from loadcast.session import concurrently, together
 from loadcast.sinks import layout
 from loadcast.sinks.files import SharedPath
 from loadcast.sinks.scratch import cached, materialize, scratch_scope
-from loadcast.sinks.warehouse import Table, TableSpec, Warehouse
+from loadcast.sinks.warehouse import Partitions, Table, TableSpec, Warehouse
 from loadcast.sources.demand_csv import accepted_lines, export_lines
 from loadcast.sources.demand_pages import DEMAND_TYPE, judge_records, parse_pages
 from loadcast.sources.tables import SCHEMAS, read_deliveries, read_finite, read_table
@@ -53,13 +53,13 @@ class Feed:
         if SharedPath(spark, f"{data_dir}/{self.history}.parquet").exists():
             history = read_finite(spark, data_dir, self.history).distinct()
         else:
-            history = result_frame(spark, [], SCHEMAS[self.history])
+            history = local_frame(spark, [], SCHEMAS[self.history])
         table.create_if_absent(
             history.withColumns({name: F.lit(None).cast(kind) for name, kind in layout.PROVENANCE.items()})
         )
         return table
 
-    def readings(self, warehouse: Warehouse, partitions: Column | None = None) -> DataFrame:
+    def readings(self, warehouse: Warehouse, partitions: Partitions | None = None) -> DataFrame:
         """The live table without its provenance columns."""
         return warehouse.table(self.table).read(partitions).select(*self.columns)
 
@@ -94,13 +94,14 @@ class Feed:
             )
         return Screened(winners, figures)
 
-    def ingest(self, warehouse: Warehouse, data_dir: str) -> "Absorbed":
-        """Upsert everything that has landed into the live table, and report it."""
+    def ingest(self, warehouse: Warehouse, data_dir: str, landed_since: datetime | None = None) -> "Absorbed":
+        """Upsert what has landed, ever or since an instant, into the live table, and report it."""
+        deliveries = read_deliveries(warehouse.spark, data_dir, self.landing)
+        if landed_since:
+            deliveries = deliveries.where(F.col("landed_at") >= _with_zone(landed_since))
         with scratch_scope():
             table, screened = together(
-                warehouse.spark,
-                lambda: self.open_table(warehouse, data_dir),
-                lambda: self.screen(read_deliveries(warehouse.spark, data_dir, self.landing), warehouse),
+                warehouse.spark, lambda: self.open_table(warehouse, data_dir), lambda: self.screen(deliveries, warehouse)
             )
             absorbed = screened.upsert_into(table)
         warehouse.report(f"ingest_{self.name}", absorbed.figures)
@@ -130,10 +131,10 @@ class Screened:
 
 @dataclass(frozen=True)
 class Absorbed:
-    """What a batch of deliveries did: its counts, and a predicate for the table partitions that it touched."""
+    """What a batch of deliveries did: its counts, and the table partitions that it touched."""
 
     figures: dict[str, int]
-    partitions: Column
+    partitions: Partitions
 
 
 DEMAND_FEED = Feed(
@@ -184,17 +185,22 @@ def ingest_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return WEATHER_FEED.readings(warehouse)
 
 
-def hourly_ingest_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The scheduled run: load both feeds side by side and return one row of counts for each."""
+def hourly_ingest_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+) -> DataFrame:
+    """The scheduled run: load both feeds side by side and return one row of counts for each.
+
+    Give the start of the last successful run as ``landed_since`` to skip older deliveries. An overlap does no harm.
+    """
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     rows = [
         {"feed": feed.name, **absorbed.figures, "table_rows": feed.readings(warehouse).count()}
-        for feed, absorbed in zip(FEEDS, ingest_feeds(warehouse, data_dir))
+        for feed, absorbed in zip(FEEDS, ingest_feeds(warehouse, data_dir, landed_since))
     ]
-    return result_frame(spark, rows, "feed string, " + ", ".join(f"{name} bigint" for name in _RUN_FIGURES))
+    return local_frame(spark, rows, "feed string, " + ", ".join(f"{name} bigint" for name in _RUN_FIGURES))
 
 
-def ingest_feeds(warehouse: Warehouse, data_dir: str) -> list[Absorbed]:
+def ingest_feeds(warehouse: Warehouse, data_dir: str, landed_since: datetime | None = None) -> list[Absorbed]:
     """Ingest each of ``FEEDS`` as a task of its own.
 
     A task that fails neither blocks nor undoes the other. The run reports both outcomes and only then raises, so that
@@ -203,7 +209,7 @@ def ingest_feeds(warehouse: Warehouse, data_dir: str) -> list[Absorbed]:
 
     def attempt(feed: Feed) -> Absorbed | Exception:
         try:
-            return feed.ingest(warehouse, data_dir)
+            return feed.ingest(warehouse, data_dir, landed_since)
         except Exception as failure:
             log.exception("the %s feed failed", feed.name)
             return failure
@@ -289,9 +295,12 @@ def _backfill(feed: Feed, winners: Callable[[], DataFrame], warehouse: Warehouse
 
 
 def _within(start: datetime, end: datetime) -> Column:
-    """Whether ``period`` lies from ``start`` up to ``end``. A bound without a zone is in UTC."""
-    start, end = (bound if bound.tzinfo else bound.replace(tzinfo=UTC) for bound in (start, end))
-    return (F.col("period") >= start) & (F.col("period") < end)
+    return (F.col("period") >= _with_zone(start)) & (F.col("period") < _with_zone(end))
+
+
+def _with_zone(instant: datetime) -> datetime:
+    """An instant without a zone is in UTC, not in the zone of the machine that happens to run the job."""
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 def _count_outcomes(parsed: DataFrame, judged: DataFrame) -> dict[str, int]:

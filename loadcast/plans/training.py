@@ -20,7 +20,7 @@ from loadcast.models.tree_families import BoostedTrees, RandomForest
 from loadcast.operators.champions import PROD
 from loadcast.operators.splits import TEST, TRAINING, TUNE_TRAIN, TUNE_VAL
 from loadcast.plans.features import written_features
-from loadcast.plans.results import result_frame
+from loadcast.sources.local import local_frame
 from loadcast.session import concurrently
 from loadcast.sinks import layout
 from loadcast.sinks.files import unique_name
@@ -86,7 +86,7 @@ class TrainingRun:
             for trial in trials
         ]
         ddl = f"search_id string, family string, trial_number int, params string, {_TRIAL_COLUMNS}"
-        self.warehouse.table(layout.POOLED_TRIALS).insert_new(result_frame(self.spark, rows, ddl).coalesce(1))
+        self.warehouse.table(layout.POOLED_TRIALS).insert_new(local_frame(self.spark, rows, ddl).coalesce(1))
         return rows
 
     def fit(self, family: Family, params: Params | None = None) -> Fit:
@@ -119,7 +119,7 @@ class TrainingRun:
             }
 
         results = concurrently(self.spark, test, zip(versions, fits))
-        frame = result_frame(self.spark, results, f"{_COMPARED_COLUMNS}, fit_time_sec double, predict_time_sec double")
+        frame = local_frame(self.spark, results, f"{_COMPARED_COLUMNS}, fit_time_sec double, predict_time_sec double")
         self.warehouse.table(layout.POOLED_RESULTS).insert_new(frame.coalesce(1))
         return results
 
@@ -141,7 +141,7 @@ def train_compare_promote(
     run = TrainingRun(spark, data_dir, warehouse_dir)
     ddl = f"{_COMPARED_COLUMNS}, is_best boolean, promoted boolean"
     if not (run.can_search and run.data.size(TEST)):
-        return result_frame(spark, [], ddl)
+        return local_frame(spark, [], ddl)
     families = families or [LeastSquares(), ElasticNet(), RandomForest(), BoostedTrees(), KernelSVR()]
 
     def search_and_refit(family: Family) -> tuple[list[Trial], Fit]:
@@ -165,7 +165,7 @@ def train_compare_promote(
         "train_compare_promote", {"results": results, "best": best, "incumbent": incumbent, "promoted": promoted}
     )
     rows = [{**result, "is_best": result is best, "promoted": result is best and promoted} for result in results]
-    return result_frame(spark, rows, ddl)
+    return local_frame(spark, rows, ddl)
 
 
 def ols_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -201,7 +201,7 @@ def ols_significance(
     run = TrainingRun(spark, data_dir, warehouse_dir)
     rows = significance(run.data.moments(*TRAINING), FEATURES, level) if run.can_fit else []
     ddl = "feature string, status string, coefficient double, std_error double, t_value double, p_value double"
-    return result_frame(spark, rows, ddl)
+    return local_frame(spark, rows, ddl)
 
 
 def elastic_net_fit(
@@ -214,7 +214,7 @@ def elastic_net_fit(
         version = run.save(run.fit(ElasticNet(), {"alpha": alpha, "l1_ratio": l1_ratio}))
         saved = run.registry.describe(version)["details"]
         rows = [*saved["terms"], {"feature": "intercept", "center": 0.0, "scale": 1.0, "weight": saved["intercept"]}]
-    return result_frame(spark, rows, "feature string, center double, scale double, weight double")
+    return local_frame(spark, rows, "feature string, center double, scale double, weight double")
 
 
 def tune_elastic_net(
@@ -266,7 +266,7 @@ def tune_kernel_svr(
 def _forecast(run: TrainingRun, family: Family, params: Params | None) -> DataFrame:
     """The test rows' predictions by the model as saved and loaded again, which is the one that would serve."""
     if not run.can_fit:
-        return result_frame(run.spark, [], f"series_id bigint, period timestamp, {LABEL} double, {PREDICTION} double")
+        return local_frame(run.spark, [], f"series_id bigint, period timestamp, {LABEL} double, {PREDICTION} double")
     saved = run.registry.load(run.save(run.fit(family, params)))
     return saved.predict(run.data.rows(TEST)).select(*SERIES_HOUR, LABEL, PREDICTION)
 
@@ -282,7 +282,7 @@ def _tune(run: TrainingRun, family: TunableFamily, n_trials: int, ranges: Space
         rows = [{**row, **trial.params, **(tested if trial.is_best else {})} for row, trial in zip(logged, trials)]
     parameters = (f"{name} {'int' if isinstance(value, int) else 'double'}" for name, value in family.defaults.items())
     ddl = f"trial_number int, {', '.join(parameters)}, {_TRIAL_COLUMNS}, test_mape double, test_r2 double"
-    return result_frame(run.spark, rows, ddl)
+    return local_frame(run.spark, rows, ddl)
 
 
 def _best_params(trials: Sequence[Trial]) -> Params | None:

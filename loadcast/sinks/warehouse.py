@@ -1,9 +1,8 @@
 """The Parquet tables and run reports that the jobs maintain."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +12,15 @@ from pyspark.sql.types import StructType
 from loadcast.functions.clock import utc_date
 from loadcast.sinks.files import Journal, OwnFolder, SharedPath, unique_name
 from loadcast.sinks.scratch import shared_folder
+from loadcast.sources.local import local_frame
 
 log = logging.getLogger(__name__)
 
 PARTITION = "partition_date"
 
+# Partitions are named by their first day.
+Partitions = frozenset[date]
+
 # The span of a partition, by the least input size that fills it with files worth opening. At scale it is a day, which
 # keeps an hourly upsert to three days of data.
 GRAIN_FROM_BYTES = {"day": 32 * 2**30, "month": 2**30, "year": 0}
@@ -88,29 +91,25 @@ class Table:
     def exists(self) -> bool:
         return self._schema_file.exists()
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The table's rows; with a predicate on the ``PARTITION`` column, only those partitions are scanned."""
-        schema = StructType.fromJson(self._schema_file.read_json())
-        if self.spec.time is None:
-            return self.warehouse.spark.read.schema(schema).parquet(self.path.uri)
-        rows = self.warehouse.spark.read.schema(schema.add(PARTITION, "date")).parquet(self.path.uri)
-        return (rows if partitions is None else rows.where(partitions)).drop(PARTITION)
-
-    def read_span(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows of the partitions that overlap a span of time; None leaves that side open."""
-        overlaps = F.lit(True)
-        if start is not None:
-            overlaps &= F.col(PARTITION) >= self.warehouse.partition_of(F.lit(start))
-        if end is not None:
-            overlaps &= F.col(PARTITION) <= self.warehouse.partition_of(F.lit(end))
-        return self.read(overlaps)
-
-    def partitions_of(self, batch: DataFrame) -> Column | None:
-        """A predicate for ``read`` that selects the partitions into which the batch falls."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. The files of the others aren't even listed."""
+        spark, schema = self.warehouse.spark, StructType.fromJson(self._schema_file.read_json())
+        if partitions is None:
+            return spark.read.schema(schema).parquet(self.path.uri).drop(PARTITION)
+        folders = [f"{self.path.uri}/{PARTITION}={day}" for day in sorted(partitions & self._stored_partitions())]
+        return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema.toDDL())
+
+    def read_span(self, first: date, last: date) -> DataFrame:
+        """The rows of the partitions that may hold UTC dates from ``first`` through ``last``."""
+        stored = self._stored_partitions()
+        start = max((day for day in stored if day <= first), default=first)
+        return self.read(frozenset(day for day in stored if start <= day <= last))
+
+    def partitions_of(self, batch: DataFrame) -> Partitions | None:
+        """The partitions into which the batch falls; None for a table without partitions."""
         if self.spec.time is None:
             return None
-        dates = batch.select(self.warehouse.partition_of(self.spec.time)).distinct().collect()
-        return _among([row[0] for row in dates])
+        return frozenset(day for (day,) in batch.select(self.warehouse.partition_of(self.spec.time)).distinct().collect())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
@@ -133,7 +132,7 @@ class Table:
         stored = self.read(self.partitions_of(batch))
         self._write(batch.join(stored, list(self.spec.key), "left_anti"), "append")
 
-    def upsert(self, batch: DataFrame, partitions: Column | None = None) -> None:
+    def upsert(self, batch: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace the stored rows that share a key with the batch, insert the others and keep the rest.
 
         The batch holds each key once. In a versioned table a row only replaces one of a lower version, so neither
@@ -164,6 +163,10 @@ class Table:
                 log.warning("completing the interrupted upsert staged in %s", staged.uri)
                 self._publish(staged)
 
+    def _stored_partitions(self) -> Partitions:
+        folders = (name.partition("=") for name in self.path.names())
+        return frozenset(date.fromisoformat(day) for column, _, day in folders if column == PARTITION)
+
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         key = list(self.spec.key)
         if self.spec.version:
@@ -205,7 +208,3 @@ def _choose_grain(spark: SparkSession, data_dir: str | None) -> str:
         return chosen
     size = SharedPath(spark, data_dir).size()
     return next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
-
-
-def _among(partitions: Sequence[date]) -> Column:
-    return F.col(PARTITION).isin(*partitions) if partitions else F.lit(False)

@@ -1,4 +1,4 @@
-"""Summaries that a job has computed, as DataFrames."""
+"""DataFrames of the few rows that a job holds itself, such as its summary."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def result_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A handful of rows under a schema. Fields that a row lacks are null, and those that the schema lacks are ignored.
 
     Going through Arrow gives a local relation, whose size the planner knows and which needs no Python worker to read.

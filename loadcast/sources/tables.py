@@ -72,11 +72,10 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_finite(spark, data_dir, "weather_hourly").dropDuplicates(list(LOCATION_HOUR))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default a file stream silently skips files that were written over a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a folder or a pattern. The braces make a pattern, which matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

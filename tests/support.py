@@ -54,11 +54,12 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | dict], ddl: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, ddl))
 
 
-def land(data_dir: str, name: str, rows: Iterable[Sequence | dict] | pa.Table) -> None:
+def land(data_dir: str, name: str, rows: Iterable[Sequence | dict] | pa.Table) -> Path:
     """Add one file to an input table."""
-    folder = Path(data_dir, f"{name}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(rows, name), folder / f"{uuid.uuid4()}.parquet")
+    path = Path(data_dir, f"{name}.parquet", f"{uuid.uuid4()}.parquet")
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(rows, name), path)
+    return path
 
 
 def read_input(data_dir: str, name: str) -> pa.Table:

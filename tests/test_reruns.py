@@ -43,8 +43,9 @@ def test_a_failing_feed_is_reported_and_the_other_is_loaded(spark, data_dir, war
     assert "PATH_NOT_FOUND" in report["weather"]["failed"] and report["demand"]["inserted"] == 1
 
     land(data_dir, "weather_payloads", [])
-    retried = ingestion.hourly_ingest_run(spark, data_dir, warehouse_dir)
-    assert rows_of(retried, "feed", "inserted", "table_rows") == [("demand", 0, 1), ("weather", 0, 0)]
+    land(data_dir, "demand_pages", [page(2, hour(6), [record(hour(4), 7), record(hour(5), 8)])])
+    retried = ingestion.hourly_ingest_run(spark, data_dir, warehouse_dir, landed_since=hour(6))
+    assert rows_of(retried, "feed", "landed", "inserted", "table_rows") == [("demand", 1, 1, 2), ("weather", 0, 0, 0)]
 
 
 def test_a_backfill_keeps_to_its_range_and_undoes_no_later_pull(spark, data_dir, warehouse_dir):

@@ -34,8 +34,7 @@ def test_an_oversized_group_is_cut_into_bounded_pieces_with_the_same_results(ske
     whole = Groups.measure(skewed, ["key"])
     configure({MAX_GROUP_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     cut = Groups.measure(skewed, ["key"])
-    assert whole.oversized is None
-    assert [row.key for row in cut.oversized.collect()] == [0]
+    assert (len(whole.oversized), len(cut.oversized)) == (0, 1)
 
     pieces = cut.sliding(skewed, ["id"], derive, behind=40, ahead=3)
     assert pieces.agg(F.max("held")).first()[0] == 100 + 40 + 3

@@ -1,5 +1,6 @@
 """Upserts, their behaviour under interruption, and the care taken with other people's folders."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -65,7 +66,7 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(spark, warehouse, w
 
     table.upsert(days(spark, {2: 21}, version=1))
     assert untouched.read_text().startswith("not Parquet")
-    assert rows_of(table.read_span(hour(48), None), "value") == [(21,)]
+    assert rows_of(table.read_span(hour(48).date(), date.max), "value") == [(21,)]
     assert not list(Path(warehouse_dir, "_staging", "versioned").iterdir())
 
 
