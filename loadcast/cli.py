@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    command.add_argument("--output", help="a new folder for the result as Parquet; without it, its first rows are shown")
+    command.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
     for name, parameter in inspect.signature(job).parameters.items():
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "warehouse_dir":
@@ -54,4 +54,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--interval", help="keep running, with a batch every so often, such as '1 hour'")
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
         elif parameter.annotation in _OPTION_TYPES:
-            command.add_argument(flag, type=_OPTION_TYPES[parameter.annotation], default=default, help=f"default: {default}")
+            kind = _OPTION_TYPES[parameter.annotation]
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")

@@ -26,15 +26,6 @@ def array_at(body: Column, path: str) -> Column:
     return F.try_variant_get(F.try_parse_json(body), path, "array<string>")
 
 
-def once(expensive: Column) -> Column:
-    """Select an expression so that it is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that it pushes past the projection, which would parse a
-    body several times over. It cannot push a filter past the generator that produces the filtered column.
-    """
-    return F.explode(F.array(expensive))
-
-
 def _envelope(body: Column, schema: str) -> Column:
     """The parsed envelope as a one-element array, so that a lambda can look at it twice without parsing twice."""
     text = F.concat(F.lit('{"body":['), body, F.lit('],"closed":true}'))

@@ -65,10 +65,12 @@ _JOBS = (
     exploration.demand_outliers,
     exploration.seasonal_load_shape,
     exploration.feature_correlations,
+    exploration.pooled_feature_correlations,
     accuracy.naive_baseline_metrics,
     accuracy.forecast_metrics,
     accuracy.forecast_error_by_hour,
     accuracy.weather_forecast_error,
+    accuracy.forecast_weather_impact,
     selection.best_trials,
     selection.model_leaderboard,
     selection.promote_champion,

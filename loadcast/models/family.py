@@ -40,11 +40,11 @@ Space = Mapping[str, Range]
 def latin_hypercube(space: Space, n_points: int, seed: int) -> list[Params]:
     """Random parameter sets of which exactly one falls into each of ``n_points`` equal slices of every range."""
     generator = random.Random(seed)
-    columns = {
-        name: [values.at((part + generator.random()) / n_points) for part in generator.sample(range(n_points), n_points)]
-        for name, values in space.items()
-    }
-    return [{name: column[point] for name, column in columns.items()} for point in range(n_points)]
+    points: list[Params] = [{} for _ in range(n_points)]
+    for name, values in space.items():
+        for point, part in zip(points, generator.sample(range(n_points), n_points)):
+            point[name] = values.at((part + generator.random()) / n_points)
+    return points
 
 
 @dataclass(frozen=True)

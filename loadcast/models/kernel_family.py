@@ -192,7 +192,7 @@ class KernelSVR(TunableFamily):
         return basis, descents
 
     def _basis(self, data: Dataset, splits: Sequence[str]) -> Basis:
-        """The landmarks are the rows with the lowest key hashes: a uniform sample that no layout of the table changes."""
+        """The landmarks are the rows with the lowest key hashes: a uniform sample, whatever the table's layout."""
         inputs = data.moments(*splits).select(self.features)
         chosen = data.rows(*splits).orderBy(F.xxhash64(F.lit(SEED), *SERIES_HOUR)).limit(self.n_landmarks)
         landmarks = np.array(chosen.select(*self.features).collect(), dtype=float)

@@ -38,7 +38,10 @@ class LinearFit:
 
     def as_sql(self) -> str:
         """The prediction as a SQL expression over the feature columns."""
-        products = (f"{t.weight!r}D * (CAST(`{t.feature}` AS DOUBLE) - {t.center!r}D) / {t.scale!r}D" for t in self.terms)
+        products = (
+            f"{weight!r}D * (CAST(`{feature}` AS DOUBLE) - {center!r}D) / {scale!r}D"
+            for feature, center, scale, weight in self.terms
+        )
         return " + ".join([f"{self.intercept!r}D", *products])
 
     def as_record(self) -> dict[str, Any]:

@@ -37,7 +37,7 @@ def champions(versions: DataFrame) -> DataFrame:
 
 
 def as_slopes(models: DataFrame) -> DataFrame:
-    """Replace ``intercept`` and ``terms`` by an ``offset`` and ``slopes``, one per feature in the order of ``FEATURES``.
+    """Replace ``intercept`` and ``terms`` by an ``offset`` and ``slopes``, one for each of ``FEATURES`` in order.
 
     Matching terms to features by name then happens once per model instead of once per scored row.
     """

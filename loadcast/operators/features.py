@@ -17,9 +17,9 @@ from loadcast.operators.lags import TABLE_HISTORY, History
 READINGS = (LABEL, *WEATHER_VARIABLES)
 
 
-def join_weather(demand: DataFrame, series: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def join_weather(demand: DataFrame, locations: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Give each load hour the weather of its series' location. ``weather`` has one row per location and period."""
-    located = lookup(demand, series.select("series_id", "location_id"), ["series_id"], how)
+    located = lookup(demand, locations.select("series_id", "location_id"), ["series_id"], how)
     # Weather is a fact table too. It compresses so well that its file size would tempt the planner to broadcast it.
     return lookup(located, weather.hint("merge"), LOCATION_HOUR, how).withColumnRenamed("value", LABEL)
 
@@ -32,7 +32,8 @@ def add_local_time(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     clock = wall_clock("period", zone)
     dated = frame.withColumns({"local_date": clock_date(clock), "hour": clock_hour(clock)})
     weekday = F.weekday("local_date")
-    return dated.withColumns({"day_of_week": weekday, "month": F.month("local_date"), "is_weekend": weekday >= SATURDAY})
+    parts = {"day_of_week": weekday, "month": F.month("local_date"), "is_weekend": weekday >= SATURDAY}
+    return dated.withColumns(parts)
 
 
 def flag_holidays(frame: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -65,36 +66,38 @@ def add_weather_features(frame: DataFrame, base_fahrenheit: float = BASE_FAHRENH
     )
 
 
-def add_hour_features(
-    frame: DataFrame,
+def add_hour_features(frame: DataFrame) -> DataFrame:
+    """Add the feature table's features that follow from a row's own period and weather."""
+    return add_weather_features(add_calendar_features(frame))
+
+
+def add_features(
+    joined: DataFrame,
+    series: Groups | None = None,
+    history: History = TABLE_HISTORY,
     zone: str = LOCAL_ZONE,
     calendar: DataFrame | None = None,
     base_fahrenheit: float = BASE_FAHRENHEIT,
 ) -> DataFrame:
-    """Add all features that follow from a row's own period and weather."""
-    return add_weather_features(add_calendar_features(frame, zone, calendar), base_fahrenheit)
+    """Add every derived feature to one row of ``READINGS`` per series and period. By default there is one series.
+
+    The calendar and weather features come last, so the window's shuffle carries seven columns instead of twenty.
+    """
+    with_history = history.add_to(joined, series or Groups.measure(joined, []))
+    return add_weather_features(add_calendar_features(with_history, zone, calendar), base_fahrenheit)
 
 
 def build_features(
-    demand: DataFrame,
-    series: DataFrame,
-    weather: DataFrame,
-    groups: Groups | None = None,
-    history: History = TABLE_HISTORY,
-    zone: str = LOCAL_ZONE,
-    calendar: DataFrame | None = None,
-    base_fahrenheit: float = BASE_FAHRENHEIT,
+    demand: DataFrame, locations: DataFrame, weather: DataFrame, series: Groups | None = None
 ) -> DataFrame:
-    """The label and the 22 features of every load hour that has weather.
+    """The feature table: the label and the 22 features of every load hour that has weather.
 
-    ``demand`` may hold copies of a row; they are dropped in the shuffle that the lags need. ``groups`` are its series,
-    if the caller has measured them already. The calendar and weather features come last, so the shuffles carry seven
-    columns instead of twenty.
+    ``demand`` may hold copies of a row; they are dropped in the shuffle that the lags need. Pass its ``series`` if
+    they are measured already.
     """
-    groups = groups or Groups.measure(demand, ["series_id"])
-    joined = groups.distinct(join_weather(demand, series, weather).select(*SERIES_HOUR, *READINGS))
-    features = add_hour_features(history.add_to(joined, groups), zone, calendar, base_fahrenheit)
-    return features.select(*FEATURE_TABLE_COLUMNS)
+    series = series or Groups.measure(demand, ["series_id"])
+    joined = series.distinct(join_weather(demand, locations, weather).select(*SERIES_HOUR, *READINGS))
+    return add_features(joined, series).select(*FEATURE_TABLE_COLUMNS)
 
 
 def holiday_calendar(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -34,7 +34,8 @@ def recursive_forecast(joined: DataFrame, outlook: DataFrame, models: DataFrame,
     starts = materialize(recent.join(models, "series_id"))
 
     hours = starts.drop("readings").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
-    hours = lookup(hours.withColumn("period", add_hours("last_period", F.col("horizon"))), outlook, LOCATION_HOUR, "left")
+    hours = hours.withColumn("period", add_hours("last_period", F.col("horizon")))
+    hours = lookup(hours, outlook, LOCATION_HOUR, "left")
     known_part = F.struct("horizon", linear_sum(_KNOWN_AHEAD).alias("value"))
     known_parts = add_hour_features(hours).groupBy("series_id").agg(
         F.sort_array(F.collect_list(known_part))["value"].alias("known_parts")

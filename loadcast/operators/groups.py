@@ -30,7 +30,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a table by non-null ``keys``. ``oversized`` holds the key hashes of those above ``max_rows``."""
+    """The groups of a table by non-null ``keys``; without keys the table is one group.
+
+    ``oversized`` holds the key hashes of the groups above ``max_rows``.
+    """
 
     keys: tuple[str, ...]
     max_rows: int
@@ -44,7 +47,7 @@ class Groups:
         cheapest such frame: the raw table, not what is derived from it.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > max_rows)
+        sizes = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count().where(F.col("count") > max_rows)
         largest = sizes.orderBy(F.desc("count")).limit(_MOST_OVERSIZED).collect()
         return cls(tuple(keys), max_rows, tuple(row.key_hash for row in largest))
 
@@ -53,7 +56,11 @@ class Groups:
 
         Only in an oversized group can one row have so many copies that they must be merged ahead of the shuffle.
         """
-        return self._by_size(frame, lambda rows: rows.repartition(*self.keys).distinct(), lambda rows: rows.distinct())
+
+        def clustered(rows: DataFrame) -> DataFrame:
+            return (rows.repartition(*self.keys) if self.keys else rows).distinct()
+
+        return self._by_size(frame, clustered, lambda rows: rows.distinct())
 
     def numbered(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
         """Add each row's place in its group, counted from 0, and the group's size."""
@@ -113,8 +120,8 @@ class Groups:
         """Treat the two kinds of group apart. The filters reach the scans, so chained steps handle each row once."""
         if not self.oversized:
             return ordinary(frame)
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        is_oversized = F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key_hash}L' for key_hash in self.oversized)})")
+        listed = ", ".join(f"{key_hash}L" for key_hash in self.oversized)
+        is_oversized = F.expr(f"{_key_hash(self.keys)} IN ({listed})")
         return ordinary(frame.where(~is_oversized)).unionByName(oversized(frame.where(is_oversized)))
 
     def _numbered_in_ranges(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
@@ -150,6 +157,10 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return frame.withColumn(place, number).where(F.col(place) <= n).withColumn(place, F.col(place) - 1)
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
+
+
 def _before_and_total(how: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
     window = Window.partitionBy(*keys).orderBy(*order)
     aggregate = _AGGREGATES[how](value)

@@ -60,7 +60,8 @@ def gaps(readings: DataFrame, series: Groups) -> DataFrame:
     hours = readings.where(is_whole_hour("period")).withColumn("hour", epoch_hour("period"))
     numbered = series.numbered(hours, ["hour"], "place", "size")
     place = F.col("place")
-    steps = F.array(F.when(place == 0, -1), F.when(F.col("value").isNotNull(), 0), F.when(place == F.col("size") - 1, 1))
+    is_first, is_last = place == 0, place == F.col("size") - 1
+    steps = F.array(F.when(is_first, -1), F.when(F.col("value").isNotNull(), 0), F.when(is_last, 1))
     step = F.col("step")
     posts = (
         numbered.withColumn("step", F.explode(steps))

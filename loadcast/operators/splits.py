@@ -77,7 +77,8 @@ class SharedCutoffs:
                     F.count_if(is_usable()).alias("n_usable"),
                 )
             )
-            ranked = Groups.measure(periods, ["pool"]).running(periods, ["instant"], "sum", F.col("n_warm"), "before", "n")
+            pool = Groups.measure(periods, ["pool"])
+            ranked = pool.running(periods, ["instant"], "sum", F.col("n_warm"), "before", "n")
             # A period goes to the split of its last row, since a cutoff within it applies to all its rows.
             last_place, n = F.coalesce("before", F.lit(0)) + F.col("n_warm") - 1, F.col("n")
             totals = ranked.groupBy(_split(last_place, shares.validation_from(n), shares.test_from(n)).alias("split"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from loadcast.columns import LABEL, LOCATION_HOUR, PREDICTION, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import HOUR_SECONDS
-from loadcast.functions.metrics import METRICS, error_metrics
-from loadcast.operators.features import add_local_time, has_all
+from loadcast.functions.metrics import METRICS, error_metrics, mape
+from loadcast.operators.champions import champions, linear_sum
+from loadcast.operators.features import add_local_time, add_weather_features, has_all
 from loadcast.operators.joins import lookup
 from loadcast.operators.latest import latest
-from loadcast.operators.splits import is_training, split_each_series
+from loadcast.operators.splits import is_training, is_usable, split_each_series
 from loadcast.plans.features import derive_features
 from loadcast.plans.feeds import parse_weather_arrays
 from loadcast.sources.tables import read_demand, read_finite, read_table, read_weather
@@ -48,7 +49,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lead = F.ceil((F.unix_micros("period") - F.unix_micros("pulled_at")) / (HOUR_SECONDS * 1_000_000))
     variables = (
-        F.struct(F.lit(name).alias("variable"), F.col(f"observed.{name}").alias("stored"), F.col(name).alias("forecast"))
+        F.struct(F.lit(name).alias("variable"), F.col("observed")[name].alias("stored"), F.col(name).alias("forecast"))
         for name in WEATHER_VARIABLES
     )
     pairs = lookup(issued, observed.hint("merge"), LOCATION_HOUR).select(
@@ -61,6 +62,33 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how much accuracy its model in service loses when it gets forecast instead of observed weather.
+
+    Every usable hour that the feed forecast in full is predicted twice: with the stored weather, as in training, and
+    with the earliest forecast for it. ``mean_shift`` is the mean distance between the two predictions, in MWh.
+    """
+    issued = parse_weather_arrays(spark, data_dir).where(F.col("is_forecast") & has_all(WEATHER_VARIABLES))
+    earliest_pull = F.struct(-F.unix_micros("pulled_at"), "payload_id", "position")
+    outlook = issued.groupBy(*LOCATION_HOUR).agg(F.max_by(F.struct(*WEATHER_VARIABLES), earliest_pull).alias("outlook"))
+
+    features, _ = derive_features(spark, data_dir)
+    located = lookup(features.where(is_usable()), read_table(spark, data_dir, "load_series"), ["series_id"])
+    models = champions(read_table(spark, data_dir, "model_versions"))
+    forecast_hours = lookup(located, outlook, LOCATION_HOUR)
+    observed = lookup(forecast_hours, models, ["series_id"]).withColumn("observed", linear_sum())
+    swapped = add_weather_features(observed.withColumns({name: F.col("outlook")[name] for name in WEATHER_VARIABLES}))
+    return (
+        swapped.withColumn("forecast", linear_sum())
+        .groupBy("series_id", "model_id")
+        .agg(
+            F.count("*").alias("n"),
+            *(mape(F.col(LABEL), F.col(kind)).alias(f"{kind}_weather_mape") for kind in ("observed", "forecast")),
+            F.avg(F.abs(F.col("forecast") - F.col("observed"))).alias("mean_shift"),
+        )
+    )
+
+
 def pair_with_readings(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
     """The forecasts that hold a prediction and meet a reading. ``demand`` has one row per series and period."""
     readings = demand.select(*SERIES_HOUR, F.col("value").alias(LABEL))

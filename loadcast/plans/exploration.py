@@ -141,6 +141,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.correlations(features, ["series_id"], FEATURES, LABEL)
 
 
+def pooled_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each feature moves with the load over all series at once, which is what a pooled model sees."""
+    features, _ = derive_features(spark, data_dir)
+    return profile.correlations(features, [], FEATURES, LABEL)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_lines(export_lines(read_deliveries(spark, data_dir, "demand_exports")))
 

@@ -147,7 +147,8 @@ def demand_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load upsert: the hours that it would insert, and the stored values that it would change."""
     winners = DEMAND_FEED.winners(judge_records(landed_pages(spark, data_dir))).withColumnRenamed("value", "new_value")
     stored = read_finite(spark, data_dir, "demand_hourly").select(*SERIES_HOUR, F.col("value").alias("old_value"))
-    paired = winners.join(stored.distinct().withColumn("change", F.lit("update")).hint("merge"), list(SERIES_HOUR), "left")
+    updatable = stored.dropDuplicates(list(SERIES_HOUR)).withColumn("change", F.lit("update"))
+    paired = winners.join(updatable.hint("merge"), list(SERIES_HOUR), "left")
     changed = paired.where(F.col("change").isNull() | ~F.col("old_value").eqNullSafe(F.col("new_value")))
     return changed.fillna({"change": "insert"}).select(
         *SERIES_HOUR, "change", "old_value", "new_value", F.col("source_id").alias("page_id"), "pulled_at"

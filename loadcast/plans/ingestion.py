@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import is_whole_hour
 from loadcast.operators.latest import latest
-from loadcast.sources.local import local_frame
 from loadcast.session import concurrently, together
 from loadcast.sinks import layout
 from loadcast.sinks.files import SharedPath
@@ -20,6 +19,7 @@ from loadcast.sinks.scratch import cached, materialize, scratch_scope
 from loadcast.sinks.warehouse import Partitions, Table, TableSpec, Warehouse
 from loadcast.sources.demand_csv import accepted_lines, export_lines
 from loadcast.sources.demand_pages import DEMAND_TYPE, judge_records, parse_pages
+from loadcast.sources.local import local_frame
 from loadcast.sources.tables import SCHEMAS, read_deliveries, read_finite, read_table
 from loadcast.sources.weather_grids import check_grids, grid_points
 from loadcast.sources.weather_payloads import judge_hours, parse_payloads
@@ -101,7 +101,9 @@ class Feed:
             deliveries = deliveries.where(F.col("landed_at") >= _with_zone(landed_since))
         with scratch_scope():
             table, screened = together(
-                warehouse.spark, lambda: self.open_table(warehouse, data_dir), lambda: self.screen(deliveries, warehouse)
+                warehouse.spark,
+                lambda: self.open_table(warehouse, data_dir),
+                lambda: self.screen(deliveries, warehouse),
             )
             absorbed = screened.upsert_into(table)
         warehouse.report(f"ingest_{self.name}", absorbed.figures)
@@ -242,8 +244,8 @@ def backfill_demand(
 
     def winners() -> DataFrame:
         lines = screened_export_lines(warehouse, data_dir).where((F.col("type") == DEMAND_TYPE) & _within(start, end))
-        pulls = lines.withColumns({"pulled_at": F.col("exported_at"), "source_id": F.col("file_id"), "position": F.lit(0)})
-        readings = pulls.select(*DEMAND_FEED.columns, *layout.PROVENANCE)
+        pulls = lines.withColumnsRenamed({"exported_at": "pulled_at", "file_id": "source_id"})
+        readings = pulls.withColumn("position", F.lit(0)).select(*DEMAND_FEED.columns, *layout.PROVENANCE)
         return latest(readings, SERIES_HOUR, [*layout.PROVENANCE, "value", "respondent"])
 
     return _backfill(DEMAND_FEED, winners, warehouse, data_dir)

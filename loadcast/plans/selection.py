@@ -69,7 +69,7 @@ def promote_champion(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def promotion_decisions(versions: DataFrame) -> DataFrame:
-    """Per series: the latest run's best model, the one in service, and the champion. Only a strictly lower MAPE wins."""
+    """Per series: the latest run's best model, the one in service, and the champion. A tie changes nothing."""
     mape = F.col("mape")
     # Flipping the bits of the run id puts the latest run first.
     rank = F.struct(F.bitwise_not("run_id"), mape.isNull(), mape, *_TIE_BREAK)

@@ -38,7 +38,7 @@ def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def refit_best_elastic_net(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refit each series' elastic net with its best logged parameters, write the models, and return their test errors."""
+    """Refit each series' elastic net with its best logged penalty, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
     fitted = fit_each_series(
         rows.where(is_training()),

@@ -109,7 +109,8 @@ class Table:
         """The partitions into which the batch falls; None for a table without partitions."""
         if self.spec.time is None:
             return None
-        return frozenset(day for (day,) in batch.select(self.warehouse.partition_of(self.spec.time)).distinct().collect())
+        days = batch.select(self.warehouse.partition_of(self.spec.time)).distinct()
+        return frozenset(day for (day,) in days.collect())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""

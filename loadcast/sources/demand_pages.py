@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.clock import add_hours, floor_hour, parse_utc_hour
-from loadcast.functions.json_bodies import array_at, is_complete_json, once, parse_body
+from loadcast.functions.evaluation import once
+from loadcast.functions.json_bodies import array_at, is_complete_json, parse_body
 from loadcast.functions.numbers import parse_decimal
 
 PAGE_BODY = """struct<response: struct<

@@ -57,7 +57,8 @@ def fetch_pages(
 
     unfinished = parse_pages(first).where(F.col("reason").isNull() & (F.col("total") > page_length))
     offsets = F.sequence(F.lit(page_length), F.col("total") - 1, F.lit(page_length)).cast("array<int>")
-    later = _fetched(unfinished.withColumn("page_offset", F.explode(offsets)).select(*asked.columns), fetch, connections)
+    remaining = unfinished.withColumn("page_offset", F.explode(offsets)).select(*asked.columns)
+    later = _fetched(remaining, fetch, connections)
 
     pull = ("series_id", "respondent", "pulled_at")
     pages = first.union(later).withColumns({"pull_id": F.xxhash64(*pull), "page_id": F.xxhash64(*pull, "page_offset")})

@@ -12,7 +12,8 @@ from loadcast.functions.clock import (
     parse_wall_clock,
     to_instant,
 )
-from loadcast.functions.json_bodies import array_at, is_complete_json, once, parse_body
+from loadcast.functions.evaluation import once
+from loadcast.functions.json_bodies import array_at, is_complete_json, parse_body
 
 _ARRAYS = ("time", *WEATHER_VARIABLES)
 

@@ -32,5 +32,6 @@ def _stream_feed(feed: Feed, warehouse: Warehouse, data_dir: str, pace: Pace) ->
     def absorb(batch: DataFrame) -> None:
         warehouse.report(name, feed.screen(spread(batch), warehouse).upsert_into(table).figures)
 
-    run_stream(name, stream_table(warehouse.spark, data_dir, feed.landing, pace.files_per_batch), absorb, warehouse, pace)
+    deliveries = stream_table(warehouse.spark, data_dir, feed.landing, pace.files_per_batch)
+    run_stream(name, deliveries, absorb, warehouse, pace)
     return feed.readings(warehouse)

@@ -1,5 +1,7 @@
 """Prediction requests, answered as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.columns import PREDICTION
@@ -21,6 +23,7 @@ def stream_score_requests(
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     models = models_in_service(spark, data_dir)
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)
-    run_stream("stream_score_requests", requests, lambda batch: answer_requests(batch, models, warehouse), warehouse, pace)
+    answer = partial(answer_requests, models=models, warehouse=warehouse)
+    run_stream("stream_score_requests", requests, answer, warehouse, pace)
     answers = reply_rows(warehouse.table(layout.REPLIES).read())
     return answers.select("request_id", "position", "series_id", "received_at", "model_id", PREDICTION)

@@ -101,7 +101,8 @@ def _pages() -> list:
 
     def part(page_id: int, pull_id: int, offset: int, size: int, total, length: int = 2) -> dict:
         records = [record(hour(offset + n), n) for n in range(size)]
-        return page(page_id, hour(9), records, total, series_id=50, pull_id=pull_id, page_offset=offset, page_length=length)
+        asked = {"series_id": 50, "pull_id": pull_id, "page_offset": offset, "page_length": length}
+        return page(page_id, hour(9), records, total, **asked)
 
     pages += [part(200, 200, 0, 2, "5"), part(201, 200, 2, 1, 5), part(202, 200, 2, 2, 5), part(203, 200, 4, 1, 5)]
     pages += [part(204, 200, 3, 2, 5), part(205, 200, 6, 2, 5), part(206, 200, -2, 2, 5)]

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -35,6 +36,21 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -46,7 +62,8 @@ def hour(number: float) -> datetime:
 
 def arrow_table(rows: Iterable[Sequence | dict], ddl: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(ddl, ddl)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | dict], ddl: str) -> DataFrame:
@@ -77,7 +94,8 @@ def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """The rows in a canonical order, with timestamps as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    exact_first = sorted((f for f in fields if not pa.types.is_nested(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    sortable = [field for field in fields if not pa.types.is_nested(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(f.name, "ascending") for f in exact_first]).to_pandas()
 
 

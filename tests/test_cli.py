@@ -25,5 +25,6 @@ def test_options_reach_the_job_and_the_result_is_written(spark, small_tables, tm
 
 
 def test_a_stream_catches_up_and_shows_its_table(spark, small_tables, warehouse_dir, capsys):
-    main(["stream_daily_demand", "--data-dir", small_tables, "--warehouse-dir", warehouse_dir, "--files-per-batch", "1"])
+    folders = ["--data-dir", small_tables, "--warehouse-dir", warehouse_dir]
+    main(["stream_daily_demand", *folders, "--files-per-batch", "1"])
     assert "max_value" in capsys.readouterr().out

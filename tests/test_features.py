@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, WEATHER_VARIABLES
-from loadcast.operators.groups import Groups
+from loadcast.operators.features import READINGS, add_features
+from loadcast.operators.groups import MAX_GROUP_ROWS, Groups
 from loadcast.operators.lags import CLOCK_HISTORY, DAY_AHEAD_HISTORY, TABLE_HISTORY, History
 from loadcast.operators.splits import split_at_shared_cutoffs, split_each_series
 from loadcast.plans.serving import recursive_day_ahead_forecast
@@ -19,7 +20,8 @@ from tests.support import by_sql, frame, hour, rows_of
 
 
 def history_of(spark, values, history: History) -> list[tuple]:
-    rows = frame(spark, [(1, hour(n), v) for n, v in enumerate(values)], f"series_id int, period timestamp, {LABEL} double")
+    readings = [(1, hour(n), value) for n, value in enumerate(values)]
+    rows = frame(spark, readings, f"series_id int, period timestamp, {LABEL} double")
     return [row[3:] for row in rows_of(history.add_to(rows, Groups.measure(rows, ["series_id"])))]
 
 
@@ -39,8 +41,20 @@ def test_even_a_huge_reading_affects_only_the_rows_within_reach(spark, history,
     assert history.reach == last
 
 
+def test_one_long_series_needs_no_key_and_can_have_its_own_zone_calendar_and_base(spark, configure):
+    configure({MAX_GROUP_ROWS: "200"})
+    ddl = "period timestamp, " + ", ".join(f"{name} double" for name in READINGS)
+    joined = frame(spark, [(hour(n), n, 10, 0, 0, 0) for n in range(700)], ddl)
+    calendar = frame(spark, [(hour(600).date(),)], "holiday_date date")
+    features = add_features(joined, zone="Asia/Tokyo", calendar=calendar, base_fahrenheit=60)
+    assert rows_of(features, LABEL, "rolling_168h_mean", "hour", "is_holiday", "heating_degree_hours") == [
+        (n, n - 84.5 if n >= 168 else None, (n + 9) % 24, 591 <= n < 615, 10) for n in range(700)
+    ]
+
+
 def warm_features(spark, lengths: dict[int, int]):
-    rows = frame(spark, [(s, hour(n)) for s, size in lengths.items() for n in range(size)], "series_id int, period timestamp")
+    hours = [(series, hour(n)) for series, length in lengths.items() for n in range(length)]
+    rows = frame(spark, hours, "series_id int, period timestamp")
     return rows.withColumns(dict.fromkeys([LABEL, *FEATURES], F.lit(1.0)))
 
 
@@ -84,7 +98,8 @@ def features_by_hand(period, weather, readings: list[float], holidays: set) -> d
     local, fahrenheit = period.astimezone(ZoneInfo("America/New_York")), weather.temperature_2m * 9 / 5 + 32
     values = [getattr(weather, name) for name in WEATHER_VARIABLES]
     values += [local.hour, local.weekday(), local.month, local.weekday() >= 5, local.date() in holidays]
-    values += [wave(math.tau * turn) for turn in (local.hour / 24, local.weekday() / 7) for wave in (math.sin, math.cos)]
+    turns = (local.hour / 24, local.weekday() / 7)
+    values += [wave(math.tau * turn) for turn in turns for wave in (math.sin, math.cos)]
     values += [weather.rain > 0, weather.snowfall > 0, max(65 - fahrenheit, 0), max(fahrenheit - 65, 0)]
     values += [readings[-24], readings[-48], readings[-168], sum(readings[-24:]) / 24, sum(readings[-168:]) / 168]
     return dict(zip(FEATURES, values))

@@ -44,7 +44,8 @@ def independent(rows: pd.DataFrame, names) -> list[str]:
     kept = []
     for name in [*(name for name in names if name != "temperature_2m"), "temperature_2m"]:
         others, column = design(rows, kept), rows[name].to_numpy()
-        if np.ptp(column) > 1e-9 and np.var(column - others @ np.linalg.lstsq(others, column)[0]) >= 1e-9 * column.var():
+        residual = column - others @ np.linalg.lstsq(others, column)[0]
+        if np.ptp(column) > 1e-9 and residual.var() >= 1e-9 * column.var():
             kept.append(name)
     return kept
 
@@ -65,7 +66,8 @@ def coordinate_descent(rows: pd.DataFrame, alpha: float, l1_ratio: float):
         earlier = weights.copy()
         for j in range(len(weights)):
             pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
-            weights[j] = math.copysign(max(abs(pull) - alpha * l1_ratio, 0), pull) / (gram[j, j] + alpha * (1 - l1_ratio))
+            shrunk = math.copysign(max(abs(pull) - alpha * l1_ratio, 0), pull)
+            weights[j] = shrunk / (gram[j, j] + alpha * (1 - l1_ratio))
         change = np.abs(weights - earlier).max()
     return center, scale, weights
 
@@ -110,7 +112,8 @@ def test_significance(spark, tables):
 
     left_out = {name: "dependent" if train[name].nunique() > 1 else "constant" for name in set(FEATURES) - set(kept)}
     expected = [(name, status, None, None, None, None) for name, status in left_out.items()]
-    for name, coefficient, error in zip(["intercept", *kept], coefficients, np.sqrt(variance * (inverse**2).sum(axis=1))):
+    errors = np.sqrt(variance * (inverse**2).sum(axis=1))
+    for name, coefficient, error in zip(["intercept", *kept], coefficients, errors):
         p_value = student_t_tails(coefficient / error, freedom)
         status = "significant" if p_value < 0.05 else "not_significant"
         expected.append((name, status, coefficient, error, coefficient / error, p_value))

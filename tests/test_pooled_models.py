@@ -144,7 +144,8 @@ def test_sampled_shapley_values_against_all_feature_orders(spark, formula, n_wal
 
     orders = list(permutations("abcd"))
     blends = [baseline | {name: row[name] for name in order[:size]} for order in orders for size in range(5)]
-    numbered = frame(spark, [{"n": n, **blend} for n, blend in enumerate(blends)], "n int, a double, b double, c double, d double")
+    ddl = "n int, a double, b double, c double, d double"
+    numbered = frame(spark, [{"n": n, **blend} for n, blend in enumerate(blends)], ddl)
     gains = np.diff(np.array(rows_of(model.predict(numbered), "n", PREDICTION))[:, 1].reshape(-1, 5))
     exact = [np.mean([gain[order.index(name)] for order, gain in zip(orders, gains)]) for name in "abcd"]
 

@@ -58,5 +58,6 @@ def test_the_exact_profile_of_empty_and_single_valued_columns(spark):
 
 
 def test_only_columns_in_which_all_rows_agree_are_dropped(spark):
-    rows = frame(spark, [("D", None, "a", 1), ("D", None, None, 2)], "same string, empty string, mixed string, value int")
+    ddl = "same string, empty string, mixed string, value int"
+    rows = frame(spark, [("D", None, "a", 1), ("D", None, None, 2)], ddl)
     assert drop_constant_columns(rows).columns == ["mixed", "value"]

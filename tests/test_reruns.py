@@ -72,7 +72,8 @@ def test_the_live_path_can_be_restarted_between_stages(spark, odd_tables, wareho
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(serving, "models_in_service", stop)
         serving.feeds_to_predictions(spark, odd_tables, warehouse_dir)
-    assert_same(serving.feeds_to_predictions(spark, odd_tables, warehouse_dir), by_sql(odd_tables, "feeds_to_predictions"))
+    predictions = serving.feeds_to_predictions(spark, odd_tables, warehouse_dir)
+    assert_same(predictions, by_sql(odd_tables, "feeds_to_predictions"))
 
     warehouse = Warehouse(spark, warehouse_dir)
     counts = warehouse.last_report("feeds_to_predictions").values()

@@ -40,7 +40,7 @@ def test_an_oversized_group_is_cut_into_bounded_pieces_with_the_same_results(ske
     assert pieces.agg(F.max("held")).first()[0] == 100 + 40 + 3
     assert_same(pieces.drop("held"), whole.sliding(skewed, ["id"], derive, behind=40, ahead=3).drop("held"))
     for how in ("sum", "min"):
-        assert_same(*(groups.running(skewed, ["id"], how, F.col("value"), "before", "total") for groups in (cut, whole)))
+        assert_same(*(each.running(skewed, ["id"], how, F.col("value"), "before", "total") for each in (cut, whole)))
     assert_same(*(groups.numbered(skewed, ["value", "id"], "place", "size") for groups in (cut, whole)))
 
 
@@ -54,13 +54,14 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(skewed, conf
         }
     )
     means = skewed.groupBy("key").agg(F.avg("value").alias("mean"))
-    spreads = lookup(skewed, means, ["key"]).groupBy("key").agg(F.sum(F.abs(F.col("value") - F.col("mean")) * F.col("id")))
+    spreads = lookup(skewed, means, ["key"]).groupBy("key").agg(F.expr("sum(abs(value - mean) * id)"))
     spreads.collect()
     assert "skew=true" in plan_of(spreads)
 
 
 def test_first_rows_are_limited_before_the_shuffle(skewed):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(first_rows(skewed, ["key"], ["id"], 168, "place")))
+    plan = plan_of(first_rows(skewed, ["key"], ["id"], 168, "place"))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["demand_lag_features", "clock_lag_features", "demand_gaps", "calendar_features"])

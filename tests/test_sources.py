@@ -1,4 +1,4 @@
-"""Parsers and the paged feed. All bodies and lines here are made up for the tests, and many are corrupted on purpose."""
+"""Parsers and the paged feed. All bodies and lines here are made up for the tests, many corrupted on purpose."""
 
 import csv
 import io
@@ -56,7 +56,8 @@ def test_malformed_lines_and_grids_are_quarantined_once(spark, odd_tables, wareh
     warehouse = Warehouse(spark, warehouse_dir)
     line_faults = ["bad_time", *["bad_quoting"] * 3, *["field_count"] * 2, *["bad_time"] * 2]
     grid_faults = ["wrong_length", *["bad_axis"] * 4, "missing_array", "wrong_length"]
-    assert rows_of(warehouse.table(layout.REFUSED_LINES).read(), "line_number", "reason") == [*enumerate(line_faults, 11)]
+    refused_lines = warehouse.table(layout.REFUSED_LINES).read()
+    assert rows_of(refused_lines, "line_number", "reason") == [*enumerate(line_faults, 11)]
     assert rows_of(warehouse.table(layout.REFUSED_GRIDS).read(), "grid_id", "reason") == [*enumerate(grid_faults, 15)]
 
 
@@ -95,7 +96,8 @@ def test_a_paged_pull_lands_every_record_and_survives_a_failing_page(spark, data
         records = [{"period": f"{h:%Y-%m-%dT%H}", "type": asked.type, "value": h.hour} for h in wanted]
         return json.dumps({"response": {"total": str(len(hours)), "data": records}})
 
-    pulls = frame(spark, [(n, "Q", hour(9.5)) for n in (1, 2, 3)], "series_id long, respondent string, pulled_at timestamp")
+    ddl = "series_id long, respondent string, pulled_at timestamp"
+    pulls = frame(spark, [(series, "Q", hour(9.5)) for series in (1, 2, 3)], ddl)
     pages = fetch_pages(pulls, fetch, page_length=2, lookback_hours=4, connections=2)
     assert rows_of(pages, "series_id", "page_offset") == [(1, 0), (1, 2), (1, 4), (2, 0), (2, 2), (2, 4), (3, 0)]
 
