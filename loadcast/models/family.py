@@ -63,7 +63,10 @@ class FittedModel:
 
 
 class Family(ABC):
-    """A kind of regression model over the pooled series."""
+    """A kind of regression model over the pooled series.
+
+    ``defaults`` are the parameters of a fit without a search, and ``space`` the ranges that a search draws from.
+    """
 
     name: ClassVar[str]
     features: ClassVar[tuple[str, ...]] = FEATURES

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from threading import BoundedSemaphore
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
@@ -170,6 +171,9 @@ class RandomForest(TreeEnsemble):
     _SHARDS = 5
     _FEWEST_SHARD_ROWS = 1000
 
+    # MLlib caches its own binned copy of a grove's rows, so memory is bounded by growing one grove per shard at a time.
+    _growing = BoundedSemaphore(_SHARDS)
+
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
         with self._vectors(data, splits, concurrent_fits=self._SHARDS) as training:
             groves = self._grow(training, data.size(*splits), params)
@@ -200,7 +204,8 @@ class RandomForest(TreeEnsemble):
                 # MLlib seeds each task with the seed plus the task's number, so the groves' seeds lie far apart.
                 seed=SEED + grove * 2**20,
             )
-            return regressor.fit(training.where(F.pmod("row_hash", n_shards) == grove % n_shards))
+            with self._growing:
+                return regressor.fit(training.where(F.pmod("row_hash", n_shards) == grove % n_shards))
 
         return concurrently(training.sparkSession, grow, range(n_groves))
 
