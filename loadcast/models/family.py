@@ -38,12 +38,12 @@ Space = Mapping[str, Range]
 
 
 def latin_hypercube(space: Space, n_points: int, seed: int) -> list[Params]:
-    """Random parameter sets of which exactly one falls into each of ``n_points`` equal slices of every range."""
+    """Parameter sets that take the middle of each of ``n_points`` equal slices of every range, paired at random."""
     generator = random.Random(seed)
     points: list[Params] = [{} for _ in range(n_points)]
     for name, values in space.items():
         for point, part in zip(points, generator.sample(range(n_points), n_points)):
-            point[name] = values.at((part + generator.random()) / n_points)
+            point[name] = values.at((part + 0.5) / n_points)
     return points
 
 

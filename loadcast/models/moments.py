@@ -87,7 +87,7 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
 def _partly_merged(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """At most ``_MERGE_TASKS`` summaries per key, however many tasks hold its rows."""
     per_task = _fold(rows.select(key, as_numbers(columns)), key, lambda arrays: Moments.of(columns, as_matrix(arrays)))
-    salted = per_task.withColumn("salt", F.pmod(F.xxhash64("moments"), _MERGE_TASKS))
+    salted = per_task.withColumn("salt", F.spark_partition_id() % _MERGE_TASKS)
     return _merge_in_tasks(salted.repartition(key, "salt").sortWithinPartitions(key), key, columns)
 
 

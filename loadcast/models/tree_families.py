@@ -27,14 +27,14 @@ from loadcast.sinks.scratch import cached, shared_folder
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 1_000_000
 
 # How many ensemble sizes are tried for each combination of the other parameters.
-_SIZES_PER_SHAPE = 4
+_SIZES_PER_SHAPE = 5
 
 
 class TreeEnsemble(TunableFamily):
     """An ensemble whose first trees are an ensemble too, so that trials that differ only in size share one fit.
 
-    Every level of every tree costs a pass over its rows. A search therefore keeps ``n_estimators * max_depth`` within
-    ``level_budget`` as far as the ranges allow: it compares many shallow trees with fewer deep ones at equal cost.
+    Every level of every tree costs a pass over its rows. A search therefore keeps ``n_estimators * (max_depth + 1)``
+    within ``level_budget`` where the ranges allow: it compares many shallow trees with fewer deep ones at equal cost.
     Pass ``math.inf`` to search the ranges to their far corners.
     """
 
@@ -49,11 +49,12 @@ class TreeEnsemble(TunableFamily):
         n_sizes = min(_SIZES_PER_SHAPE, (trees.high - trees.low) // self.size_step + 1)
         fewest = trees.low + (n_sizes - 1) * self.size_step
 
-        affordable = replace(depths, high=_clamp(self.level_budget / fewest, depths.low, depths.high))
+        affordable = replace(depths, high=_clamp(self.level_budget / fewest - 1, depths.low, depths.high))
         shape_space = {name: values for name, values in space.items() if name != "n_estimators"}
         candidates = []
         for shape in latin_hypercube(shape_space | {"max_depth": affordable}, math.ceil(n_trials / n_sizes), seed):
-            steps = (_clamp(self.level_budget / shape["max_depth"], fewest, trees.high) - trees.low) // self.size_step
+            most = _clamp(self.level_budget / (shape["max_depth"] + 1), fewest, trees.high)
+            steps = (most - trees.low) // self.size_step
             for size in range(n_sizes):
                 extra_trees = steps * size // max(n_sizes - 1, 1) * self.size_step
                 candidates.append({"n_estimators": trees.low + extra_trees, **shape})
@@ -117,8 +118,8 @@ class BoostedTrees(TreeEnsemble):
         "subsample": Range(0.5, 1.0),
         "colsample": Range(0.5, 1.0),
     }
-    default_level_budget = 600
-    size_step = 5
+    default_level_budget = 650
+    size_step = 2
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
         with self._vectors(data, splits, concurrent_fits=1) as training:
@@ -165,7 +166,7 @@ class RandomForest(TreeEnsemble):
         "min_samples_leaf": Range(1, 10),
         "max_features": Range(0.3, 1.0),
     }
-    default_level_budget = 1600
+    default_level_budget = 1800
     size_step = 20
 
     _SHARDS = 5

@@ -112,7 +112,15 @@ def holiday_calendar(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def has_all(names: Sequence[str] = FEATURES) -> Column:
+def has_all_features() -> Column:
+    """Whether no feature of a feature table row is null.
+
+    Only weather and history can be missing. Testing the others too would make Catalyst derive them again in the filter.
+    """
+    return has_all([*WEATHER_VARIABLES, *TABLE_HISTORY.lag_columns, *TABLE_HISTORY.mean_columns])
+
+
+def has_all(names: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 

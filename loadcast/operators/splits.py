@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.columns import FEATURES, LABEL
-from loadcast.operators.features import has_all
+from loadcast.columns import LABEL
+from loadcast.operators.features import has_all, has_all_features
 from loadcast.operators.groups import Groups
 from loadcast.sinks.scratch import materialize, scratch_scope
 
@@ -40,7 +40,7 @@ def is_warm() -> Column:
 
 def is_usable() -> Column:
     """Whether a feature row has its label and every feature, as fitting and testing require."""
-    return has_all([LABEL, *FEATURES])
+    return F.col(LABEL).isNotNull() & has_all_features()
 
 
 def is_training() -> Column:

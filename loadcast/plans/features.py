@@ -1,5 +1,7 @@
 """The feature table, its parts, and the splits that training uses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return write_features(Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir)
 
 
-def refresh_features_incremental(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refresh_features_incremental(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+) -> DataFrame:
     """Ingest both feeds, then refresh only the feature rows that the new readings reach, and return those rows."""
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     _, (demand, weather) = together(
-        spark, lambda: written_features(warehouse, data_dir), lambda: ingest_feeds(warehouse, data_dir)
+        spark, lambda: written_features(warehouse, data_dir), lambda: ingest_feeds(warehouse, data_dir, landed_since)
     )
     partitions = demand.partitions | weather.partitions
     joined = join_weather(

@@ -1,4 +1,8 @@
-"""Loading the two feeds into the live tables: the hourly runs and the bulk backfills."""
+"""Loading the two feeds into the live tables: the hourly runs and the bulk backfills.
+
+A run takes every delivery in the landing tables. Give it the start of its last successful run as ``landed_since`` to
+skip the older ones; an overlap does no harm.
+"""
 
 import logging
 from collections import Counter
@@ -165,35 +169,36 @@ WEATHER_FEED = Feed(
 FEEDS = (DEMAND_FEED, WEATHER_FEED)
 
 
-def ingest_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_demand(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+) -> DataFrame:
     """Upsert the landed load pages into the demand table and return the table.
 
     Pulls overlap by 48 hours, so late and revised readings repair what was stored. The latest pull wins, even with a
     missing value, and nothing is ever deleted.
     """
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    DEMAND_FEED.ingest(warehouse, data_dir)
+    DEMAND_FEED.ingest(warehouse, data_dir, landed_since)
     return DEMAND_FEED.readings(warehouse)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_weather(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+) -> DataFrame:
     """Upsert the landed weather payloads into the weather table and return the table.
 
     Hours after a payload's pull are still a forecast and are never stored as observations. Local times that a clock
     change skips or repeats are set aside rather than guessed at.
     """
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    WEATHER_FEED.ingest(warehouse, data_dir)
+    WEATHER_FEED.ingest(warehouse, data_dir, landed_since)
     return WEATHER_FEED.readings(warehouse)
 
 
 def hourly_ingest_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
 ) -> DataFrame:
-    """The scheduled run: load both feeds side by side and return one row of counts for each.
-
-    Give the start of the last successful run as ``landed_since`` to skip older deliveries. An overlap does no harm.
-    """
+    """The scheduled run: load both feeds side by side and return one row of counts for each."""
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     rows = [
         {"feed": feed.name, **absorbed.figures, "table_rows": feed.readings(warehouse).count()}

@@ -52,6 +52,11 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction requests, repeats included, ready for parsing."""
+    return spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
+
+
 def read_demand(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """The stored load's ``value`` and any ``more`` columns, one row per series and period."""
     return read_series(spark, data_dir, *more)[0]
@@ -85,10 +90,11 @@ def blank_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite(name) for name, kind in frame.dtypes if kind == "double"})
 
 
-def spread(deliveries: DataFrame) -> DataFrame:
+def spread(deliveries: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan of raw bodies out to the cores that it would leave idle. One with enough splits isn't shuffled.
 
-    Bodies compress so well that a few input splits can hold a lot of parsing work.
+    Bodies compress so well that a few input splits can hold a lot of parsing work. Dealing by ``keys`` saves a later
+    step on those keys its shuffle.
     """
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return deliveries.repartition(cores) if deliveries.rdd.getNumPartitions() < cores else deliveries
+    return deliveries.repartition(cores, *keys) if deliveries.rdd.getNumPartitions() < cores else deliveries

@@ -1,14 +1,12 @@
 """Prediction requests, answered as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.columns import PREDICTION
 from loadcast.plans.serving import answer_requests, models_in_service, reply_rows
 from loadcast.sinks import layout
 from loadcast.sinks.warehouse import Warehouse
-from loadcast.sources.tables import stream_table
+from loadcast.sources.tables import spread, stream_table
 from loadcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -23,7 +21,10 @@ def stream_score_requests(
     warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
     models = models_in_service(spark, data_dir)
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)
-    answer = partial(answer_requests, models=models, warehouse=warehouse)
+
+    def answer(batch: DataFrame) -> None:
+        answer_requests(spread(batch, "request_id"), models, warehouse)
+
     run_stream("stream_score_requests", requests, answer, warehouse, pace)
     answers = reply_rows(warehouse.table(layout.REPLIES).read())
     return answers.select("request_id", "position", "series_id", "received_at", "model_id", PREDICTION)

@@ -130,7 +130,7 @@ def test_candidates_are_distinct_repeatable_and_within_their_ranges(family, n_tr
 
 @pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
 def test_the_level_budget_bounds_a_search_and_can_be_lifted(kind):
-    levels = [params["n_estimators"] * params["max_depth"] for params in kind().candidates(kind.space, 20, SEED)]
+    levels = [each["n_estimators"] * (each["max_depth"] + 1) for each in kind().candidates(kind.space, 20, SEED)]
     assert max(levels) <= kind.default_level_budget
     corner = {name: kind.space[name].high for name in ("n_estimators", "max_depth")}
     assert any(corner.items() <= params.items() for params in kind(math.inf).candidates(kind.space, 400, SEED))
