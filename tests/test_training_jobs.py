@@ -16,7 +16,7 @@ from loadcast.models.tree_families import BoostedTrees, RandomForest
 from loadcast.plans import training
 from loadcast.sinks import layout
 from loadcast.sinks.warehouse import Warehouse
-from tests.support import assert_same, by_sql, rows_of, to_pandas
+from tests.support import assert_same, by_sql, hour, land, rows_of, to_pandas
 
 FEW_TREES = {"n_estimators": Range(3, 23), "max_depth": Range(3, 4)}
 
@@ -75,6 +75,15 @@ def test_five_families_are_compared_and_the_best_is_promoted(spark, small_tables
     assert json.loads(results[0].params) == {"n_features": 18}
 
 
+def test_less_than_a_week_of_history_trains_nothing(spark, data_dir, warehouse_dir):
+    land(data_dir, "load_series", [(1, None, 1)])
+    land(data_dir, "demand_hourly", [(1, "Q", hour(n), 10.0 + n) for n in range(100)])
+    land(data_dir, "weather_hourly", [(1, hour(n), 5.0, 0.0, 0.0, 0.0) for n in range(100)])
+    for name in ("ols_forecast", "elastic_net_fit", "ols_significance", "tune_boosted_trees", "train_compare_promote"):
+        assert JOBS[name](spark, data_dir, warehouse_dir).isEmpty()
+    assert Warehouse(spark, warehouse_dir).last_report("training_rows")["lost_to_warmup"] == 100
+
+
 def test_the_alias_moves_only_on_a_strict_win(spark, small_tables, warehouse_dir):
     def train(incumbent_mape: float) -> list[tuple]:
         twins = [LeastSquares(), LeastSquares()]
