@@ -1,16 +1,31 @@
 """The corpus jobs: each applies one operator to a whole table under ``data_dir``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm.corpus import read_corpus_table
+from loadcast.llm.cotraining import classify_quality
 from loadcast.llm.decontamination import find_leaks
 from loadcast.llm.lm_scoring import every_tenth, score_documents
 from loadcast.llm.quality_rules import judge_quality
+from loadcast.llm.repeats import remove_repeats
 from loadcast.llm.secret_scan import BASE_RULES, find_secrets
+from loadcast.llm.sentence_pieces import PieceModel, encode_documents
 from loadcast.llm.simhash import near_duplicate_groups
+from loadcast.llm.token_counts import ByteVocabulary, count_tokens
 from loadcast.sources.tables import spread
 
+# The vocabulary files that the jobs take from the folder in $TOKENIZER_DIR, unless they are given a path.
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learnt from the labelled ones by co-training."""
+    return classify_quality(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end`` lists that reveal none of them.
@@ -44,16 +59,41 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_documents(spark, data_dir))
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's four best SentencePiece segmentations, and whether the best decodes to its text."""
+    return encode_documents(_documents(spark, data_dir), PieceModel.load(model_path or tokenizer_file(PIECE_MODEL)))
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models of nine tenths of the corpus."""
     return score_documents(_documents(spark, data_dir), held_out=every_tenth())
 
 
+def sentence_token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and how they fall to its sentences."""
+    return count_tokens(_documents(spark, data_dir), ByteVocabulary.load(ranks_path or tokenizer_file(BYTE_RANKS)))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which ones where."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs, benchmark)
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))

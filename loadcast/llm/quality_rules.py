@@ -1,5 +1,6 @@
 """Rejecting documents that are too short, repeat themselves, or have an unusual perplexity for their language."""
 
+import string
 from collections import Counter
 from dataclasses import dataclass
 
@@ -20,8 +21,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
-# Log10 perplexities are counted in bins this fine to find their quartiles.
-_BINS_PER_UNIT = 10_000
+_PUNCTUATION = string.punctuation.encode()
+
+# Log10 perplexities are counted in bins of this relative width to find their quartiles.
+_BIN_WIDTH = 0.0005
 
 
 @dataclass(frozen=True)
@@ -30,21 +33,24 @@ class QualityRules:
 
     A language's band reaches ``fence`` interquartile ranges of log10 perplexity beyond its quartiles. Unlike fixed
     percentiles, that rejects next to nothing from a clean corpus. The range counts as ``min_spread`` at least, so that
-    a mass of copies can't close the band around itself.
+    a mass of copies can't close the band around itself. A mean over few words is noisy, so for a text of n words the
+    reach grows by the root of 1 + ``noisy_words`` / n.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 5
     fence: float = 3.0
-    min_spread: float = 0.02
+    min_spread: float = 0.15
+    noisy_words: int = 80
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's word statistics, its perplexity with its language's band, and whether it is ``kept``.
 
-    A Kneser-Ney model per ``lang`` is counted on all documents and gives the perplexity per byte. Above the band a text
-    is noise or in another language; below it, boilerplate. ``reason`` names the first rule that a document fails.
+    A Kneser-Ney model per ``lang`` is counted on all documents. ``log_perplexity`` is the log10 of its perplexity per
+    word, where a text's end counts as a word and mere punctuation doesn't. Above the band a text is noise or in another
+    language; below it, boilerplate. ``reason`` names the first rule that a document fails.
 
     A null language is one of its own. An empty or null text has no words and fails. A perplexity right on a bound
     passes. Repeated rows count as often as they occur and get the same verdict.
@@ -80,23 +86,26 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = materialize(_measure(docs, KneserNey(rules.order)).withColumn("base_failed", short | repetitive))
-    bands = materialize(_bands(measured.where(~F.col("base_failed")), rules))
+    quartiles = materialize(_quartiles(measured.where(~F.col("base_failed"))))
+    spread = F.greatest(F.col("third") - F.col("first"), F.lit(rules.min_spread))
+    reach = rules.fence * spread * F.sqrt(1 + rules.noisy_words / (F.col("n_words") + 1))
+    lower, upper = F.col("first") - reach, F.col("third") + reach
     reason = (
         F.when(short, "too_short")
         .when(repetitive, "repetitive")
-        .when(F.col("log_perplexity") < F.col("lower"), "low_perplexity")
-        .when(F.col("log_perplexity") > F.col("upper"), "high_perplexity")
+        .when(F.col("log_perplexity") < lower, "low_perplexity")
+        .when(F.col("log_perplexity") > upper, "high_perplexity")
     )
-    return measured.join(broadcast_if_small(bands), "language", "left").select(
+    return measured.join(broadcast_if_small(quartiles), "language", "left").select(
         "key",
         "key.doc_id",
         *COUNTS,
         "base_failed",
         reason.isNull().alias("kept"),
         reason.alias("reason"),
-        F.pow(10.0, "log_perplexity").alias("perplexity"),
-        F.pow(10.0, "lower").alias("min_perplexity"),
-        F.pow(10.0, "upper").alias("max_perplexity"),
+        "log_perplexity",
+        lower.alias("band_lower"),
+        upper.alias("band_upper"),
     )
 
 
@@ -104,7 +113,8 @@ def _measure(docs: DataFrame, estimator: KneserNey) -> DataFrame:
     def measure(chunk: pa.RecordBatch, model: HashArrays) -> pa.RecordBatch:
         texts = as_bytes(chunk["text"])
         counts = np.array([word_counts(text) for text in texts], np.int64).T
-        log_perplexity = -estimator.log10_probabilities(chunk, model) / [len(text) + 1 for text in texts]
+        lengths = [len(text.translate(None, _PUNCTUATION).split()) + 1 for text in texts]
+        log_perplexity = -estimator.log10_probabilities(chunk, model) / lengths
         return with_columns(chunk, "text", dict(zip(COUNTS, counts)) | {"log_perplexity": log_perplexity})
 
     rows = docs.select(row_key(docs, "lang").alias("key"), F.xxhash64("lang").alias("language"), whole_text())
@@ -113,16 +123,14 @@ def _measure(docs: DataFrame, estimator: KneserNey) -> DataFrame:
     return map_with_model(rows, fit_kneser_ney(rows, estimator), estimator.keys_needed, measure, schema)
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's bounds on log10 perplexity, from a histogram of all its documents."""
-    bins = measured.groupBy("language", F.round(F.col("log_perplexity") * _BINS_PER_UNIT).alias("bin")).count()
+def _quartiles(measured: DataFrame) -> DataFrame:
+    """Each language's ``first`` and ``third`` quartile of log10 perplexity, from a histogram of all its documents."""
+    nearest_bin = F.round(F.log1p("log_perplexity") / _BIN_WIDTH) * _BIN_WIDTH
+    bins = measured.groupBy("language", F.expm1(nearest_bin).alias("bin")).count()
     language = Window.partitionBy("language")
     ranked = bins.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
 
     def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("share") >= share, F.col("bin"))) / _BINS_PER_UNIT
+        return F.min(F.when(F.col("share") >= share, F.col("bin")))
 
-    reach = rules.fence * F.greatest(quantile(0.75) - quantile(0.25), F.lit(rules.min_spread))
-    return ranked.groupBy("language").agg(
-        (quantile(0.25) - reach).alias("lower"), (quantile(0.75) + reach).alias("upper")
-    )
+    return ranked.groupBy("language").agg(quantile(0.25).alias("first"), quantile(0.75).alias("third"))
