@@ -96,7 +96,8 @@ class Segmenter:
         open_words = [np.sort(a + np.argsort(losses[a:b], kind="stable")[: n_best - 1]) for a, b in pairwise(bounds)]
         paths = lattice.best_paths([numbers[chosen] for chosen in open_words], n_best)
         alternatives = [
-            _as_edits(found, places[chosen].tolist(), score) for found, chosen, score in zip(paths, open_words, scores)
+            _as_edits(found, (places[chosen] - places[first]).tolist(), score)
+            for found, chosen, first, score in zip(paths, open_words, bounds, scores)
         ]
         ids = pa.ListArray.from_arrays(places[bounds].astype(np.int32), spelt.values)
         columns = [ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)]
