@@ -82,16 +82,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining =
 
 
 def pseudo_labels(rows: DataFrame, models: dict[str, Logistic], confidence: float) -> DataFrame:
-    """The rows with the ``label`` of each ``teacher`` view that is sure of it, unless the other is sure of the reverse."""
+    """The rows with the ``label`` of each ``teacher`` view that is sure of it. Of two that disagree, the surer."""
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             log_odds = _log_odds(batch, models)
-            is_sure, is_good = sigmoid(np.abs(log_odds)) >= confidence, log_odds > 0
-            disputed = is_sure.all(axis=1) & (is_good[:, 0] != is_good[:, 1])
-            for view, sure, good in zip(VIEWS, is_sure.T, is_good.T):
+            certainty, is_good = sigmoid(np.abs(log_odds)), log_odds > 0
+            prevails = is_good == (log_odds.sum(axis=1, keepdims=True) > 0)
+            for view, teaches, good in zip(VIEWS, (prevails & (certainty >= confidence)).T, is_good.T):
                 labelled = batch.append_column("label", pa.array(good.astype(np.int32)))
-                yield labelled.append_column("teacher", pa.repeat(view, len(batch))).filter(sure & ~disputed)
+                yield labelled.append_column("teacher", pa.repeat(view, len(batch))).filter(teaches)
 
     schema = "content binary, page binary, draw long, label int, teacher string"
     return rows.select(*VIEWS, "draw").mapInArrow(teach, schema)
