@@ -1,7 +1,6 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman 1998) over bytes, one per language.
 
-Bytes need no vocabulary or word boundaries, and a model of them can't learn a document by heart. So it can judge the
-corpus that it was counted on, without favouring texts for having copies.
+Bytes need no vocabulary or word boundaries, and their distinct grams grow far more slowly than a corpus does.
 """
 
 from collections.abc import Iterator

@@ -48,9 +48,10 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's word statistics, its perplexity with its language's band, and whether it is ``kept``.
 
-    A Kneser-Ney model per ``lang`` is counted on all documents. ``log_perplexity`` is the log10 of its perplexity per
-    word, where a text's end counts as a word and mere punctuation doesn't. Above the band a text is noise or in another
-    language; below it, boilerplate. ``reason`` names the first rule that a document fails.
+    All documents are counted into Kneser-Ney models, two per ``lang``. A hash of its text puts a document in one, and
+    the other scores it, so that neither it nor its copies vouch for it. ``log_perplexity`` is the log10 of the
+    perplexity per word, where a text's end counts as a word and mere punctuation doesn't. Above the band a text is
+    noise or in another language; below it, boilerplate. ``reason`` names the first rule that a document fails.
 
     A null language is one of its own. An empty or null text has no words and fails. A perplexity right on a bound
     passes. Repeated rows count as often as they occur and get the same verdict.
@@ -96,7 +97,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .when(F.col("log_perplexity") < lower, "low_perplexity")
         .when(F.col("log_perplexity") > upper, "high_perplexity")
     )
-    return measured.join(broadcast_if_small(quartiles), "language", "left").select(
+    return measured.join(broadcast_if_small(quartiles), "band", "left").select(
         "key",
         "key.doc_id",
         *COUNTS,
@@ -117,20 +118,25 @@ def _measure(docs: DataFrame, estimator: KneserNey) -> DataFrame:
         log_perplexity = -estimator.log10_probabilities(chunk, model) / lengths
         return with_columns(chunk, "text", dict(zip(COUNTS, counts)) | {"log_perplexity": log_perplexity})
 
-    rows = docs.select(row_key(docs, "lang").alias("key"), F.xxhash64("lang").alias("language"), whole_text())
+    def with_model(other: bool) -> DataFrame:
+        half = (F.xxhash64(whole_text()) < 0) != other
+        keys = row_key(docs, "lang").alias("key"), F.xxhash64("lang").alias("band")
+        return docs.select(*keys, F.xxhash64("lang", half).alias("language"), whole_text())
+
     counts = ", ".join(f"{name} long" for name in COUNTS)
-    schema = f"key struct<doc_id long, content long>, language long, {counts}, log_perplexity double"
-    return map_with_model(rows, fit_kneser_ney(rows, estimator), estimator.keys_needed, measure, schema)
+    schema = f"key struct<doc_id long, content long>, band long, language long, {counts}, log_perplexity double"
+    models = fit_kneser_ney(with_model(other=False), estimator)
+    return map_with_model(with_model(other=True), models, estimator.keys_needed, measure, schema)
 
 
 def _quartiles(measured: DataFrame) -> DataFrame:
     """Each language's ``first`` and ``third`` quartile of log10 perplexity, from a histogram of all its documents."""
     nearest_bin = F.round(F.log1p("log_perplexity") / _BIN_WIDTH) * _BIN_WIDTH
-    bins = measured.groupBy("language", F.expm1(nearest_bin).alias("bin")).count()
-    language = Window.partitionBy("language")
+    bins = measured.groupBy("band", F.expm1(nearest_bin).alias("bin")).count()
+    language = Window.partitionBy("band")
     ranked = bins.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
 
     def quantile(share: float) -> Column:
         return F.min(F.when(F.col("share") >= share, F.col("bin")))
 
-    return ranked.groupBy("language").agg(quantile(0.25).alias("first"), quantile(0.75).alias("third"))
+    return ranked.groupBy("band").agg(quantile(0.25).alias("first"), quantile(0.75).alias("third"))
