@@ -22,6 +22,9 @@ _SPARK_SEED = 42
 # The text that shares one extract of a model too large to broadcast.
 _BLOCK_BYTES = 8 * 2**20
 
+# A task stops remembering derived values once it has this many.
+_MOST_DERIVED = 2**20
+
 
 def hash_longs(*columns: np.ndarray | int) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for these long columns, so that tasks can look up keys that SQL made."""
@@ -36,12 +39,13 @@ def hash_longs(*columns: np.ndarray | int) -> np.ndarray:
     return state.view(np.int64)
 
 
-@dataclass(frozen=True)
+@dataclass
 class HashArrays:
     """A model's ``keys`` in ascending order, and each of its value columns in the same order."""
 
     keys: np.ndarray
     values: dict[str, np.ndarray]
+    _derived: "HashArrays | None" = None
 
     @classmethod
     def of(cls, entries: pa.Table) -> "HashArrays":
@@ -60,6 +64,17 @@ class HashArrays:
         found = self.keys[places] == keys
         return [np.where(found, self.values[name][places].astype(float), value) for name, value in defaults.items()]
 
+    def derive(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Values that follow from the model, by distinct keys. ``compute`` gets a mask of those not asked for before."""
+        known = self._derived or HashArrays(np.empty(0, np.int64), {"value": np.empty(0)})
+        (values,) = known.find(keys, value=np.nan)
+        is_new = np.isnan(values)
+        values[is_new] = compute(is_new)
+        if len(known.keys) < _MOST_DERIVED:
+            merged = np.append(known.keys, keys[is_new]), np.append(known.values["value"], values[is_new])
+            self._derived = HashArrays.of(pa.table(list(merged), ["key", "value"]))
+        return values
+
 
 def map_with_model(
     rows: DataFrame,
@@ -79,8 +94,9 @@ def map_with_model(
     shared = rows.sparkSession.sparkContext.broadcast(vars(HashArrays.of(model.toArrow())))
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = HashArrays(**shared.value)
         for chunk in chunks(batches):
-            yield score(chunk, HashArrays(**shared.value))
+            yield score(chunk, arrays)
 
     return rows.mapInArrow(score_all, schema)
 

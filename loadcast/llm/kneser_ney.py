@@ -44,13 +44,16 @@ class KneserNey:
     def log10_probabilities(self, chunk: pa.RecordBatch, model: HashArrays) -> np.ndarray:
         """Of each text with its end. In a language that the model hasn't seen, all bytes are equally likely."""
 
-        def of_grams(language: int, grams: np.ndarray) -> np.ndarray:
+        def interpolate(language: int, grams: np.ndarray) -> np.ndarray:
             probability = np.full(len(grams), 1 / ALPHABET)
             for gram_keys, context_keys in self._keys(language, grams):
                 (kept,), (set_aside,) = model.find(gram_keys, weight=0.0), model.find(context_keys, weight=1.0)
                 probability = kept + set_aside * probability
             return np.log10(probability)
 
+        def of_grams(language: int, grams: np.ndarray) -> np.ndarray:
+            return model.derive(hash_longs(language, grams), lambda is_new: interpolate(language, grams[is_new]))
+
         totals = np.zeros(len(chunk))
         for language, rows, texts in _by_language(chunk):
             totals[rows] = sum_over_grams(texts, self.order, partial(of_grams, language))

@@ -13,8 +13,9 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from loadcast.llm.batches import offsets_of, ranges, run_starts, starts_character
+from loadcast.llm.batches import offsets_of, ranges, starts_character
 
 # Scores are whole numbers of millionths, so that equal paths tie exactly.
 SCORE_UNIT = 1e-6
@@ -58,21 +59,22 @@ class PieceTrie:
 
     def edges(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
         """The begin, end and id of every piece in words that each end in ``_WORD_END``, shorter pieces first."""
-        bounds = np.flatnonzero(starts_character(data)).astype(np.int32)
-        widths = np.zeros(len(data), np.int32)
+        bounds = np.flatnonzero(starts_character(data))
+        widths = np.zeros(len(data), np.int8)
         widths[bounds[:-1]] = np.diff(bounds)
         widths[data == _WORD_END] = 0
         lacks_piece = widths > 0
 
-        found = []
-        begins = np.flatnonzero(widths).astype(np.int32)
-        nodes, length = np.zeros(len(begins), np.int32), 0
+        found, begins = [], np.flatnonzero(widths)
+        nodes, length = np.zeros(len(begins), int), 0
         while len(begins):
-            nodes = self.children[nodes, data[begins + length]]
-            begins, nodes, length = begins[nodes > 0], nodes[nodes > 0], length + 1
+            nodes = self.children.take(nodes << 8 | data[length:][begins])
+            alive = np.flatnonzero(nodes > 0)
+            begins, nodes, length = begins[alive], nodes[alive].astype(int), length + 1
             pieces = self.pieces[nodes]
-            matched = begins[pieces >= 0]
-            found.append((matched, matched + length, pieces[pieces >= 0]))
+            whole = np.flatnonzero(pieces >= 0)
+            matched = begins[whole]
+            found.append((matched, matched + length, pieces[whole]))
             lacks_piece[matched[widths[matched] == length]] = False
 
         missing = np.flatnonzero(lacks_piece)
@@ -81,7 +83,7 @@ class PieceTrie:
         else:
             places = ranges(missing, widths[missing])
             fallback = places, places + 1, self.byte_pieces[data[places]]
-        return tuple(np.concatenate(column, dtype=np.int32) for column in zip(fallback, *found))
+        return tuple(np.concatenate(column) for column in zip(fallback, *found))
 
 
 class Lattice:
@@ -91,10 +93,11 @@ class Lattice:
     ``least_losses`` by how much its second best path is worse.
     """
 
-    def __init__(self, words: Sequence[bytes], trie: PieceTrie):
-        self._bounds = offsets_of([len(word) + 1 for word in words])
+    def __init__(self, words: pa.Array, trie: PieceTrie):
+        ended = pc.binary_join_element_wise(words.cast(pa.binary()), b"", bytes([_WORD_END]))
+        self._bounds = offsets_of(pc.binary_length(ended).to_numpy())
         self._last_nodes = self._bounds[1:] - 1
-        data = np.frombuffer(bytes([_WORD_END]).join([*words, b""]), np.uint8)
+        data = np.frombuffer(ended.buffers()[2] or b"", np.uint8, self._bounds[-1])
         self._begins, self._ends, self._ids = trie.edges(data)
         self._scores = trie.scores[self._ids]
 
@@ -121,19 +124,16 @@ class Lattice:
 
     def best_paths(self, phrases: Sequence[Sequence[int]], n: int) -> list[list[tuple[int, list[list[int]]]]]:
         """For each phrase of word numbers its ``n`` best paths in order, as the score and each word's ids."""
-        is_used = np.zeros(len(self._last_nodes), bool)
-        is_used[[word for phrase in phrases for word in phrase]] = True
-        used = np.flatnonzero(np.repeat(is_used, np.diff(self._bounds))[self._ends])
-        columns = self._begins[used], self._ids[used], self._scores[used], self._forward[self._begins[used]]
+        columns = self._begins, self._ids, self._scores, self._forward[self._begins]
         entering = defaultdict(list)
-        for end, edge in zip(self._ends[used].tolist(), zip(*(column.tolist() for column in columns))):
+        for end, edge in zip(self._ends.tolist(), zip(*(column.tolist() for column in columns))):
             entering[end].append(edge)
         return [self._search(phrase, entering, n) if len(phrase) else [(0, [])] for phrase in phrases]
 
     def _viterbi(self, depths: np.ndarray) -> np.ndarray:
         forward = np.where(depths == 0, 0, np.iinfo(np.int64).min)
-        order = np.argsort(depths[self._ends], kind="stable")
-        for edges in np.split(order, run_starts(depths[self._ends[order]])[1:]):
+        reached = depths[self._ends]
+        for edges in np.split(np.argsort(reached, kind="stable"), np.cumsum(np.bincount(reached))):
             np.maximum.at(forward, self._ends[edges], forward[self._begins[edges]] + self._scores[edges])
         return forward
 

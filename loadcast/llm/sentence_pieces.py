@@ -21,7 +21,8 @@ N_BEST = 4
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁".encode()
 
-_CHUNK_BYTES = 2 * 2**20
+# The more text is taken at once, the fewer of its words are distinct. Their lattices are small enough to stay in cache.
+_CHUNK_BYTES, _LATTICE_BYTES = 8 * 2**20, 2**16
 
 _EDIT = pa.struct({"at": pa.int32(), "replaces": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -88,13 +89,16 @@ class Segmenter:
 
     def encode(self, texts: Sequence[bytes], n_best: int) -> pa.StructArray:
         words, bounds = self._words([self._processor.normalize(text).replace(_SPACE_MARK, b" ") for text in texts])
-        lattice, numbers = Lattice(as_bytes(words.dictionary), self._trie), words.indices.to_numpy()
-        spelt = lattice.best_ids.take(numbers)
-        places, losses = spelt.offsets.to_numpy(), lattice.least_losses[numbers]
-        scores = np.diff(offsets_of(lattice.best_scores[numbers])[bounds])
-
-        open_words = [np.sort(a + np.argsort(losses[a:b], kind="stable")[: n_best - 1]) for a, b in pairwise(bounds)]
-        paths = lattice.best_paths([numbers[chosen] for chosen in open_words], n_best)
+        best_ids, best_scores, least_losses = self._best_spellings(words.dictionary)
+        numbers = words.indices.to_numpy()
+        spelt = best_ids.take(numbers)
+        places, losses = spelt.offsets.to_numpy(), least_losses[numbers]
+        scores = np.diff(offsets_of(best_scores[numbers])[bounds])
+
+        open_words = [first + _least(losses[first:end], n_best - 1) for first, end in pairwise(bounds)]
+        searched = np.unique(numbers[np.concatenate(open_words)])
+        phrases = [searched.searchsorted(numbers[chosen]) for chosen in open_words]
+        paths = Lattice(words.dictionary.take(searched), self._trie).best_paths(phrases, n_best)
         alternatives = [
             _as_edits(found, (places[chosen] - places[first]).tolist(), score)
             for found, chosen, first, score in zip(paths, open_words, bounds, scores)
@@ -103,6 +107,12 @@ class Segmenter:
         columns = [ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)]
         return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"])
 
+    def _best_spellings(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        parts = [words[some] for some in slices(pc.binary_length(words).to_numpy(), _LATTICE_BYTES)]
+        lattices = (Lattice(part, self._trie) for part in parts or [words])
+        ids, scores, losses = zip(*((each.best_ids, each.best_scores, each.least_losses) for each in lattices))
+        return pa.concat_arrays(ids), np.concatenate(scores), np.concatenate(losses)
+
     def _words(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words, each with the spaces before it, and the bounds of each text among them."""
         joined, text_bounds = b"".join(texts), offsets_of([len(text) for text in texts])
@@ -156,7 +166,7 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
             sizes = lists.value_lengths().fill_null(0).to_numpy()
-            yield from (spell(lists[rows]) for rows in slices(sizes, _CHUNK_BYTES))
+            yield from (spell(lists[rows]) for rows in slices(sizes, 2**20))
 
     return decode((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))
 
@@ -184,6 +194,14 @@ def segmentations(encodings: DataFrame) -> DataFrame:
     return encodings.select("doc_id", F.posexplode(ranked).alias("rank", "path")).select("doc_id", "rank", "path.*")
 
 
+def _least(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of so many least values in ascending order, the earliest among equals."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    low = np.flatnonzero(values <= np.partition(values, count)[count])
+    return np.sort(low[np.argsort(values[low], kind="stable")[:count]])
+
+
 def _as_edits(paths: list[tuple[int, list[list[int]]]], places: list[int], text_score: int) -> list[tuple]:
     """The paths through some words of a text, all but the first, as changes to the text's best path."""
     (best_score, best), *others = paths

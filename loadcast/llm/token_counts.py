@@ -135,11 +135,17 @@ def allocate_tokens(
     first, last = ends.searchsorted(section_starts, "right"), starts.searchsorted(section_ends)
     sizes = np.where(section_ends > section_starts, last - first, 0)
     tokens, sections = ranges(first, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    owners, n_claims = np.empty(len(starts), int), np.bincount(tokens, minlength=len(starts))
+    owners[tokens] = sections
+
+    contested = np.flatnonzero(n_claims[tokens] > 1)
+    tokens, sections = tokens[contested], sections[contested]
     low, high = np.maximum(starts[tokens], section_starts[sections]), np.minimum(ends[tokens], section_ends[sections])
     rank = {"largest_overlap": low - high, "first_character": low, "last_character": -high}[allocation]
     order = np.lexsort((rank, tokens))
     winners = order[run_starts(tokens[order])]
-    return tokens[winners], sections[winners]
+    owners[tokens[winners]] = sections[winners]
+    return np.flatnonzero(n_claims), owners[n_claims > 0]
 
 
 def _count_chunk(chunk: pa.RecordBatch, encoder: OffsetEncoder, allocation: Allocation) -> pa.RecordBatch:
@@ -171,7 +177,7 @@ def _count_chunk(chunk: pa.RecordBatch, encoder: OffsetEncoder, allocation: Allo
 def _sentences(texts: Sequence[str]) -> pa.ListArray:
     starts, ends, sizes = [], [], []
     for text in texts:
-        bounds = [0, *(found.end() for found in _SENTENCE_END.finditer(text))]
+        bounds = [0, *map(re.Match.end, _SENTENCE_END.finditer(text))]
         if bounds[-1] < len(text):
             bounds.append(len(text))
         starts += bounds[:-1]

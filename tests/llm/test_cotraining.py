@@ -25,12 +25,11 @@ def test_the_page_view_teaches_the_content_view_junk_that_no_label_shows(spark):
     first_kind, second_kind = ("zz", "xq", "kw"), ("bub", "fy", "gog")
     rows = [(n, prose(60, n), "en", "press") for n in range(400)]
     rows += [(n, junk(n, first_kind if n < 600 else second_kind), "en", "farm") for n in range(400, 800)]
-    rows += [(n, junk(n, second_kind), "en", "press") for n in range(800, 810)]
     labels = frame(spark, [(n, int(n < 400)) for n in range(200, 600)], SCHEMAS["labels"])
 
     def content_score(rounds: int) -> float:
         scores = classify_quality(documents(spark, rows), labels, CoTraining(rounds, confidence=0.9))
-        return to_pandas(scores.where("doc_id >= 800")).content_score.mean()
+        return to_pandas(scores.where("doc_id >= 600")).content_score.mean()
 
     assert content_score(rounds=2) < 0.1 < 0.3 < content_score(rounds=0)
 

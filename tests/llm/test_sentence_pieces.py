@@ -1,6 +1,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,7 +31,7 @@ def every_spelling(text: bytes, spellings: dict[bytes, int]) -> Iterator[list[in
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text("abé", min_size=1, max_size=6).map(str.encode), min_size=1, max_size=3), st.integers(1, 9))
 def test_the_search_gives_the_best_of_all_paths_in_order(words, n):
-    lattice = Lattice(words, PieceTrie.of(SPELLINGS, SCORES, None, 0))
+    lattice = Lattice(pa.array(words), PieceTrie.of(SPELLINGS, SCORES, None, 0))
     paths = [[]]
     for word in words:
         paths = [[*path, ids] for path in paths for ids in every_spelling(word, SPELLINGS | {"é".encode(): 0})]
