@@ -40,7 +40,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 5
-    fence: float = 3.0
+    fence: float = 4.0
     min_spread: float = 0.15
     noisy_words: int = 80
 
