@@ -12,7 +12,8 @@ from loadcast.session import session_builder
 from loadcast.sinks.scratch import scratch_scope
 from loadcast.streaming.runner import Pace
 
-_OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat, datetime | None: datetime.fromisoformat}
+_PLAIN_TYPES = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
+_OPTION_TYPES = _PLAIN_TYPES | {kind | None: parse for kind, parse in _PLAIN_TYPES.items()}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,6 +54,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "pace":
             command.add_argument("--interval", help="keep running, with a batch every so often, such as '1 hour'")
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
-        elif parameter.annotation in _OPTION_TYPES:
+        elif parameter.annotation is bool:
+            command.add_argument(flag, action="store_true")
+        elif parameter.annotation in _OPTION_TYPES and name != "data_dir":
             kind = _OPTION_TYPES[parameter.annotation]
             command.add_argument(flag, type=kind, default=default, help=f"default: {default}")

@@ -1,10 +1,12 @@
 """Strict parsing of JSON bodies.
 
 ``from_json`` alone takes single quotes and ``NaN``, and stops reading after the first value, so it would accept a body
-with an error page appended. Here the body is parsed inside an envelope that only closes properly if the body is exactly
-one complete JSON value.
+with an error page appended. Here the body is parsed as the middle element of an array, between two seals that hold its
+own hash. No body can forge those, so the array has that form only if the body is exactly one complete JSON value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,13 +14,19 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 
 def parse_body(body: Column, schema: str) -> Column:
-    """The body as a value of the DDL type ``schema``; null unless it is complete JSON that fits the type."""
-    return F.transform(_envelope(body, schema), lambda parsed: F.when(_is_sound(parsed), F.get(parsed["body"], 0)))[0]
+    """The body as a value of ``schema``, a DDL ``struct<...>``; null unless it is complete JSON that fits the type."""
+    element = schema.replace("struct<", "struct<_seal: bigint, ", 1)
+
+    def content(parsed: Column) -> Column:
+        is_sound = _is_sound(parsed, lambda seal: seal["_seal"] == F.xxhash64(body))
+        return F.when(is_sound, F.get(parsed["body"], 1).dropFields("_seal"))
+
+    return F.transform(_envelope(body, element), content)[0]
 
 
 def is_complete_json(body: Column) -> Column:
     """Whether the body is exactly one JSON value, of whatever shape."""
-    return F.exists(_envelope(body, "string"), _is_sound)
+    return F.exists(_envelope(body, "string"), lambda parsed: _is_sound(parsed, lambda seal: seal == _seal(body)))
 
 
 def array_at(body: Column, path: str) -> Column:
@@ -26,12 +34,17 @@ def array_at(body: Column, path: str) -> Column:
     return F.try_variant_get(F.try_parse_json(body), path, "array<string>")
 
 
-def _envelope(body: Column, schema: str) -> Column:
+def _seal(body: Column) -> Column:
+    return F.concat(F.lit('{"_seal":'), F.xxhash64(body).cast("string"), F.lit("}"))
+
+
+def _envelope(body: Column, element: str) -> Column:
     """The parsed envelope as a one-element array, so that a lambda can look at it twice without parsing twice."""
-    text = F.concat(F.lit('{"body":['), body, F.lit('],"closed":true}'))
-    return F.array(F.from_json(text, f"body array<{schema}>, closed boolean, corrupt string", _STRICT))
+    text = F.concat(F.lit('{"body":['), _seal(body), F.lit(","), body, F.lit(","), _seal(body), F.lit("]}"))
+    return F.array(F.from_json(text, f"body array<{element}>, corrupt string", _STRICT))
 
 
-def _is_sound(parsed: Column) -> Column:
-    sound = parsed["corrupt"].isNull() & parsed["closed"] & (F.array_size(parsed["body"]) == 1)
-    return F.coalesce(sound, F.lit(False))
+def _is_sound(parsed: Column, is_seal: Callable[[Column], Column]) -> Column:
+    elements = parsed["body"]
+    is_sealed = (F.array_size(elements) == 3) & is_seal(F.get(elements, 0)) & is_seal(F.get(elements, 2))
+    return F.coalesce(parsed["corrupt"].isNull() & is_sealed, F.lit(False))

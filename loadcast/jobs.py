@@ -12,6 +12,7 @@ from loadcast.plans import (
     series_models,
     serving,
     training,
+    upkeep,
 )
 from loadcast.streaming import features as live_features
 from loadcast.streaming import ingestion as live_ingestion
@@ -22,6 +23,7 @@ _JOBS = (
     ingestion.ingest_demand,
     ingestion.ingest_weather,
     ingestion.hourly_ingest_run,
+    ingestion.pull_and_upsert_demand,
     ingestion.backfill_demand,
     ingestion.backfill_weather,
     feeds.scan_demand_pulls,
@@ -38,6 +40,9 @@ _JOBS = (
     feeds.missed_pulls,
     features.build_feature_table,
     features.refresh_features_incremental,
+    upkeep.backfill_ingest_refresh,
+    upkeep.feeds_to_features,
+    upkeep.feeds_to_regional_features,
     features.join_demand_weather,
     features.weather_join_coverage,
     features.us_holiday_calendar,
@@ -76,6 +81,8 @@ _JOBS = (
     selection.promote_champion,
     selection.champion_history,
     serving.score_requests,
+    serving.score_pooled,
+    lifecycle.promote_and_serve,
     serving.feeds_to_predictions,
     serving.validate_requests,
     serving.champion_attribution,
@@ -84,6 +91,7 @@ _JOBS = (
     live_ingestion.stream_ingest_weather,
     live_features.stream_feature_table,
     live_scoring.stream_score_requests,
+    live_scoring.stream_score_pooled,
     live_monitoring.stream_daily_demand,
     live_monitoring.stream_forecast_metrics,
     series_models.ols_per_series,
@@ -92,6 +100,9 @@ _JOBS = (
     backtests.day_ahead_leakage_check,
     backtests.nonlinear_model_attribution,
     training.train_compare_promote,
+    series_models.retrain_series_models,
+    lifecycle.challenge_series_champions,
+    training.train_on_table,
     training.ols_forecast,
     training.ols_significance,
     training.elastic_net_fit,

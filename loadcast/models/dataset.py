@@ -1,28 +1,51 @@
 """The rows on which pooled models, those that serve all series at once, are fitted and tested."""
 
+from collections.abc import Callable
 from functools import reduce
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from loadcast.columns import FEATURES, LABEL
+from loadcast.columns import LABEL, PREDICTION, SERIES_HOUR
 from loadcast.models.moments import Moments, collect_moments
 from loadcast.operators.splits import TRAINING, SharedCutoffs
+from loadcast.sinks.warehouse import PARTITION
+
+# The columns of a feature table that are no features. Some loaders keep what they couldn't parse as rescued data.
+NOT_FEATURES = (*SERIES_HOUR, LABEL, "_rescued_data", PARTITION)
+
+# The columns that training and prediction add.
+_RESERVED = ("split", "usable", "features", PREDICTION)
 
 
 class Dataset:
-    """The usable rows of a written feature table, split at shared cutoffs, and the summaries that fits share."""
+    """The usable rows of a written feature table, split at shared cutoffs, and the summaries that fits share.
+
+    Every other column than ``NOT_FEATURES`` is a feature. If the rows still have the column that partitions them, pass
+    the warehouse's ``partition_of``, and a split reads only its own partitions.
+    """
 
-    def __init__(self, features: DataFrame):
-        self.spark = features.sparkSession
-        self.cutoffs = SharedCutoffs.find(features)
-        self._rows = self.cutoffs.split(features).where("usable").drop("usable")
+    def __init__(self, table: DataFrame, partition_of: Callable[[Column], Column] | None = None):
+        self.spark = table.sparkSession
+        self.input_schema = _feature_types(table)
+        self.features = tuple(self.input_schema)
+        self.cutoffs = SharedCutoffs.find(table, features=self.features)
+        self._rows = self.cutoffs.split(table).where("usable").drop("usable")
+        self._partition_of = partition_of
         self._moments: dict[str, Moments] | None = None
         self._moments_lock = Lock()
 
     def rows(self, *splits: str) -> DataFrame:
-        return self._rows.where(self.cutoffs.covers(*splits))
+        rows = self._rows.where(self.cutoffs.covers(*splits))
+        start, end = self.cutoffs.span(*splits)
+        if self._partition_of and start is not None:
+            rows = rows.where(F.col(PARTITION) >= self._partition_of(start))
+        if self._partition_of and end is not None:
+            rows = rows.where(F.col(PARTITION) <= self._partition_of(end))
+        return rows.drop(PARTITION)
 
     def size(self, *splits: str) -> int:
         return sum(self.cutoffs.sizes[split] for split in splits)
@@ -31,9 +54,27 @@ class Dataset:
         """The moments of the features and the label over these splits. The first call makes the one pass for all."""
         with self._moments_lock:
             if self._moments is None:
-                self._moments = collect_moments(self.rows(*TRAINING), "split", [*FEATURES, LABEL])
+                self._moments = collect_moments(self.rows(*TRAINING), "split", [*self.features, LABEL])
         return reduce(Moments.merge, (self._moments[split] for split in splits if self.size(split)))
 
     def input_example(self, n_rows: int = 5) -> list[dict[str, Any]]:
-        """The features of a few training rows."""
-        return [row.asDict() for row in self.rows(*TRAINING).select(*FEATURES).take(n_rows)]
+        """The features of the first training rows, by period and then series."""
+        first = self.rows(*TRAINING).orderBy("period", "series_id").limit(n_rows)
+        return [row.asDict() for row in first.select(*self.features).collect()]
+
+    def sample(self, n_rows: int, seed: int, *splits: str) -> list[dict[str, Any]]:
+        """The features of the rows with the lowest key hashes: a uniform sample, whatever the table's layout."""
+        chosen = self.rows(*splits).orderBy(F.xxhash64(F.lit(seed), *SERIES_HOUR)).limit(n_rows)
+        return [row.asDict() for row in chosen.select(*self.features).collect()]
+
+
+def _feature_types(table: DataFrame) -> dict[str, str]:
+    types = {}
+    for field in table.drop(*NOT_FEATURES).schema:
+        kind = field.dataType.simpleString()
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            raise ValueError(f"the feature {field.name} must be a number or a flag, not {kind}")
+        if field.name in _RESERVED or set(field.name) & set(".`"):
+            raise ValueError(f"a feature can't be named {field.name}")
+        types[field.name] = kind if kind in ("boolean", "int") else "double"
+    return types

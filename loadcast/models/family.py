@@ -10,7 +10,7 @@ from typing import Any, ClassVar
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from loadcast.columns import FEATURE_TYPES, FEATURES, PREDICTION
+from loadcast.columns import PREDICTION
 from loadcast.models.dataset import Dataset
 
 SEED = 42
@@ -59,6 +59,8 @@ class FittedModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows, batch or streaming, with a ``prediction``. Their input columns hold no nulls."""
+        if missing := [name for name in self.input_schema if name not in rows.columns]:
+            raise ValueError(f"the {self.family} model needs the features {missing}")
         return self.pipeline.transform(rows).select(*rows.columns, PREDICTION)
 
 
@@ -69,7 +71,6 @@ class Family(ABC):
     """
 
     name: ClassVar[str]
-    features: ClassVar[tuple[str, ...]] = FEATURES
     defaults: ClassVar[Params]
     space: ClassVar[Space] = {}
 
@@ -77,8 +78,12 @@ class Family(ABC):
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
         """Fit one model on the rows of these splits."""
 
-    def fitted(self, params: Params, stages: list, details: dict[str, Any] | None = None) -> FittedModel:
-        input_schema = {name: FEATURE_TYPES[name] for name in self.features}
+    def features_of(self, data: Dataset) -> tuple[str, ...]:
+        """Those of the table's features that the family uses."""
+        return data.features
+
+    def fitted(self, data: Dataset, params: Params, stages: list, details: dict[str, Any] | None = None) -> FittedModel:
+        input_schema = {name: data.input_schema[name] for name in self.features_of(data)}
         return FittedModel(self.name, dict(params), input_schema, PipelineModel(stages), details or {})
 
 

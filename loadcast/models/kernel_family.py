@@ -19,7 +19,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.columns import LABEL, PREDICTION, SERIES_HOUR
+from loadcast.columns import LABEL, PREDICTION
 from loadcast.functions.metrics import mape
 from loadcast.models.dataset import Dataset
 from loadcast.models.family import SEED, FittedModel, Params, Range, TunableFamily
@@ -137,7 +137,8 @@ class _Descent:
 class KernelSVR(TunableFamily):
     """Minimizes ``|w| ** 2 / 2 + c * sum(max(0, |error| - epsilon))`` under the kernel ``exp(-gamma * distance ** 2)``.
 
-    A fit ends once an iteration changes that objective by less than the share ``tolerance``.
+    A fit ends once an iteration changes that objective by less than the share ``tolerance``. One that is still
+    moving after ``max_iterations`` is saved with ``converged`` false among its details.
     """
 
     name = "kernel_svr"
@@ -148,18 +149,19 @@ class KernelSVR(TunableFamily):
         "gamma": Range(0.0001, 1.0, log=True),
     }
 
-    def __init__(self, n_landmarks: int = 128, tolerance: float = 1e-4, max_iterations: int = 50):
+    def __init__(self, n_landmarks: int = 128, tolerance: float = 1e-4, max_iterations: int = 200):
         self.n_landmarks = n_landmarks
         self.tolerance = tolerance
         self.max_iterations = max_iterations
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
         basis, (descent,) = self._descend(data, splits, [params])
-        scaling = {"features": list(self.features), "centers": basis.centers.tolist(), "scales": basis.scales.tolist()}
+        scaling = {"features": list(data.features), "centers": basis.centers.tolist(), "scales": basis.scales.tolist()}
         kernels = {"landmarks": basis.landmarks.tolist(), "coefficients": descent.coefficients.tolist()}
         stage = KernelRegressionModel()
         stage.set(stage.expansion, {**scaling, **kernels, "gamma": params["gamma"]})
-        return self.fitted(params, [stage], {**scaling, "objectives": descent.objectives})
+        progress = {"objectives": descent.objectives, "converged": descent.has_settled(self.tolerance)}
+        return self.fitted(data, params, [stage], scaling | progress)
 
     def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
         basis, descents = self._descend(data, [TUNE_TRAIN], candidates)
@@ -175,7 +177,7 @@ class KernelSVR(TunableFamily):
 
         cores = data.spark.sparkContext.defaultParallelism
         tasks = max(min(cores, label.n // _FEWEST_TASK_ROWS), label.n // _MOST_TASK_ROWS + 1)
-        rows = data.rows(*splits).select(as_numbers([*self.features, LABEL])).repartition(tasks)
+        rows = data.rows(*splits).select(as_numbers([*data.features, LABEL])).repartition(tasks)
         with cached(rows.mapInArrow(_pack_blocks, "block binary")) as blocks:
             for iteration in range(self.max_iterations):
                 moving = [descent for descent in descents if not descent.has_settled(self.tolerance)]
@@ -192,11 +194,10 @@ class KernelSVR(TunableFamily):
         return basis, descents
 
     def _basis(self, data: Dataset, splits: Sequence[str]) -> Basis:
-        """The landmarks are the rows with the lowest key hashes: a uniform sample, whatever the table's layout."""
-        inputs = data.moments(*splits).select(self.features)
-        chosen = data.rows(*splits).orderBy(F.xxhash64(F.lit(SEED), *SERIES_HOUR)).limit(self.n_landmarks)
-        landmarks = np.array(chosen.select(*self.features).collect(), dtype=float)
-        return Basis(self.features, inputs.mean, scales(inputs), (landmarks - inputs.mean) / scales(inputs))
+        """The landmarks are a uniform sample of the rows."""
+        inputs = data.moments(*splits).select(data.features)
+        landmarks = np.array([list(row.values()) for row in data.sample(self.n_landmarks, SEED, *splits)], dtype=float)
+        return Basis(data.features, inputs.mean, scales(inputs), (landmarks - inputs.mean) / scales(inputs))
 
 
 def _bound_sums(

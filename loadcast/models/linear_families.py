@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from loadcast.columns import LABEL, PREDICTION, SIGNIFICANT_FEATURES
+from loadcast.columns import INSIGNIFICANT_FEATURES, LABEL, PREDICTION, SIGNIFICANT_FEATURES
 from loadcast.functions.metrics import mape
 from loadcast.models.dataset import Dataset
 from loadcast.models.family import Family, FittedModel, Params, Range, TunableFamily
@@ -17,11 +17,14 @@ class LeastSquares(Family):
     """Ordinary least squares on the significant features."""
 
     name = "ols"
-    features = SIGNIFICANT_FEATURES
     defaults = {"n_features": len(SIGNIFICANT_FEATURES)}
 
+    def features_of(self, data: Dataset) -> tuple[str, ...]:
+        return tuple(name for name in data.features if name not in INSIGNIFICANT_FEATURES)
+
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
-        return _as_model(self, params, least_squares(data.moments(*splits), self.features))
+        features = self.features_of(data)
+        return _as_model(self, data, {"n_features": len(features)}, least_squares(data.moments(*splits), features))
 
 
 class ElasticNet(TunableFamily):
@@ -32,13 +35,13 @@ class ElasticNet(TunableFamily):
     space = {"alpha": Range(1e-4, 100.0, log=True), "l1_ratio": Range(0.0, 1.0)}
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
-        return _as_model(self, params, elastic_net(data.moments(*splits), self.features, **params))
+        return _as_model(self, data, params, elastic_net(data.moments(*splits), data.features, **params))
 
     def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
-        fits = [elastic_net(data.moments(TUNE_TRAIN), self.features, **params) for params in candidates]
+        fits = [elastic_net(data.moments(TUNE_TRAIN), data.features, **params) for params in candidates]
         return list(data.rows(TUNE_VAL).agg(*(mape(F.col(LABEL), F.expr(fit.as_sql())) for fit in fits)).first())
 
 
-def _as_model(family: Family, params: Params, fit: LinearFit) -> FittedModel:
+def _as_model(family: Family, data: Dataset, params: Params, fit: LinearFit) -> FittedModel:
     stage = SQLTransformer(statement=f"SELECT *, {fit.as_sql()} AS {PREDICTION} FROM __THIS__")
-    return family.fitted(params, [stage], fit.as_record())
+    return family.fitted(data, params, [stage], fit.as_record())

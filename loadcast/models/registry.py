@@ -1,5 +1,6 @@
 """Saved pooled models: numbered versions and movable aliases, in the warehouse."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -69,6 +70,15 @@ class ModelRegistry:
         """Point the alias at a version. Its earlier holders stay on record."""
         Journal(self._root / f"aliases/{alias}").append({"version": holder.version, "mape": holder.mape})
 
+    def promote(self, alias: str, challenger: Holder, unopposed_below: float = math.inf) -> bool:
+        """Move the alias if the MAPE is strictly below its holder's, or below ``unopposed_below`` for lack of one."""
+        holder = self.holder(alias)
+        to_beat = holder.mape if holder and holder.mape is not None else unopposed_below
+        wins = challenger.mape is not None and challenger.mape < to_beat
+        if wins:
+            self.set_alias(alias, challenger)
+        return wins
+
     def holder(self, alias: str) -> Holder | None:
         entry = Journal(self._root / f"aliases/{alias}").last()
         return Holder(**entry) if entry else None

@@ -1,108 +1,55 @@
 """Random forests and boosted trees on MLlib's distributed tree learner."""
 
 import math
-from abc import abstractmethod
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
-from threading import BoundedSemaphore
-from typing import ClassVar
+from functools import reduce
+from typing import TypeVar
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.columns import LABEL, PREDICTION, SERIES_HOUR
-from loadcast.functions.metrics import mape, relative_to
+from loadcast.functions.metrics import mape
 from loadcast.models.dataset import Dataset
-from loadcast.models.family import SEED, FittedModel, Params, Range, Space, TunableFamily, latin_hypercube
+from loadcast.models.family import SEED, FittedModel, Params, Range, TunableFamily
 from loadcast.operators.splits import TUNE_TRAIN, TUNE_VAL
 from loadcast.session import concurrently
-from loadcast.sinks.scratch import cached, shared_folder
+from loadcast.sinks.scratch import cached, materialize, scratch_scope, shared_folder
 
-# Trees are grown in hundreds of short jobs. Smaller tasks would be all overhead, and larger ones slow to retry.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 10_000, 1_000_000
+Outcome = TypeVar("Outcome")
 
-# How many ensemble sizes are tried for each combination of the other parameters.
-_SIZES_PER_SHAPE = 5
+MAX_BINS = 32
+
+# Trees are grown in thousands of short jobs. Smaller tasks would be all overhead and larger ones slow to retry, so tasks
+# first grow in number, then in size, then in number again.
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _MANY_TASKS = 100_000, 2_000_000, 1000
 
 
 class TreeEnsemble(TunableFamily):
-    """An ensemble whose first trees are an ensemble too, so that trials that differ only in size share one fit.
+    """Trees whose splits are chosen among ``max_bins`` quantiles of each feature. A deep tree's cost grows with those.
 
-    Every level of every tree costs a pass over its rows. A search therefore keeps ``n_estimators * (max_depth + 1)``
-    within ``level_budget`` where the ranges allow: it compares many shallow trees with fewer deep ones at equal cost.
-    Pass ``math.inf`` to search the ranges to their far corners.
+    Sizes and depths are searched on a log scale, since a step matters by its ratio: 100 more trees change a small
+    ensemble far more than a large one.
     """
 
-    default_level_budget: ClassVar[float]
-    size_step: ClassVar[int]
-
-    def __init__(self, level_budget: float | None = None):
-        self.level_budget = level_budget or self.default_level_budget
-
-    def candidates(self, space: Space, n_trials: int, seed: int) -> list[Params]:
-        trees, depths = space["n_estimators"], space["max_depth"]
-        n_sizes = min(_SIZES_PER_SHAPE, (trees.high - trees.low) // self.size_step + 1)
-        fewest = trees.low + (n_sizes - 1) * self.size_step
-
-        affordable = replace(depths, high=_clamp(self.level_budget / fewest - 1, depths.low, depths.high))
-        shape_space = {name: values for name, values in space.items() if name != "n_estimators"}
-        candidates = []
-        for shape in latin_hypercube(shape_space | {"max_depth": affordable}, math.ceil(n_trials / n_sizes), seed):
-            most = _clamp(self.level_budget / (shape["max_depth"] + 1), fewest, trees.high)
-            steps = (most - trees.low) // self.size_step
-            for size in range(n_sizes):
-                extra_trees = steps * size // max(n_sizes - 1, 1) * self.size_step
-                candidates.append({"n_estimators": trees.low + extra_trees, **shape})
-        return candidates[:n_trials]
-
-    def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
-        def shape_of(params: Params) -> tuple:
-            return tuple(item for item in params.items() if item[0] != "n_estimators")
-
-        sizes = defaultdict(list)
-        for params in candidates:
-            sizes[shape_of(params)].append(params["n_estimators"])
-
-        with (
-            self._vectors(data, [TUNE_TRAIN], len(sizes)) as training,
-            self._vectors(data, [TUNE_VAL], len(sizes)) as validation,
-        ):
-
-            def evaluate(shape: tuple) -> dict[int, float]:
-                largest = {**dict(shape), "n_estimators": max(sizes[shape])}
-                return self._errors_by_size(training, data.size(TUNE_TRAIN), validation, largest, sizes[shape])
-
-            errors = dict(zip(sizes, concurrently(data.spark, evaluate, sizes)))
-        return [errors[shape_of(params)][params["n_estimators"]] for params in candidates]
-
-    @abstractmethod
-    def _errors_by_size(
-        self, training: DataFrame, n_rows: int, validation: DataFrame, params: Params, sizes: Sequence[int]
-    ) -> dict[int, float]:
-        """Fit one ensemble and give the validation MAPE of its first trees, for each of these numbers of trees."""
-
-    def _assembler(self) -> VectorAssembler:
-        return VectorAssembler(inputCols=list(self.features), outputCol="features")
+    def __init__(self, max_bins: int = MAX_BINS):
+        self.max_bins = max_bins
 
     @contextmanager
-    def _vectors(self, data: Dataset, splits: Sequence[str], concurrent_fits: int) -> Iterator[DataFrame]:
-        """The rows as cached feature vectors, in enough tasks for the fits that share them to fill the cluster.
+    def _vectors(self, data: Dataset, splits: Sequence[str]) -> Iterator[DataFrame]:
+        """All rows of the splits as cached feature vectors.
 
-        MLlib draws its samples by position within each task. Placing and sorting the rows by their keys makes a fit
-        independent of how the table was laid out, and gives a task that is retried the same rows in the same order.
+        MLlib draws its samples by position within each task. So the rows alone decide the tasks and their order. A fit
+        is then the same on any cluster and layout, and a task that is retried draws what it drew before.
         """
         shared_folder(data.spark)
-        n_rows, cores = data.size(*splits), data.spark.sparkContext.defaultParallelism
-        busy_tasks = min(math.ceil(cores / concurrent_fits), n_rows // _FEWEST_TASK_ROWS)
-        tasks = max(busy_tasks, n_rows // _MOST_TASK_ROWS + 1)
+        n_rows = data.size(*splits)
+        tasks = max(min(math.ceil(n_rows / _SMALL_TASK_ROWS), _MANY_TASKS), math.ceil(n_rows / _LARGE_TASK_ROWS), 1)
         rows = data.rows(*splits).repartition(tasks, *SERIES_HOUR).sortWithinPartitions(*SERIES_HOUR)
-        row_hash = F.xxhash64(*SERIES_HOUR).alias("row_hash")
-        with cached(self._assembler().transform(rows).select("features", LABEL, row_hash)) as vectors:
+        with cached(_assembler(data).transform(rows).select(*SERIES_HOUR, "features", LABEL)) as vectors:
             yield vectors
 
 
@@ -112,115 +59,115 @@ class BoostedTrees(TreeEnsemble):
     name = "boosted_trees"
     defaults = {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.2, "subsample": 1.0, "colsample": 1.0}
     space = {
-        "n_estimators": Range(100, 500),
-        "max_depth": Range(3, 12),
+        "n_estimators": Range(100, 500, log=True),
+        "max_depth": Range(3, 12, log=True),
         "learning_rate": Range(0.005, 0.3, log=True),
         "subsample": Range(0.5, 1.0),
         "colsample": Range(0.5, 1.0),
     }
-    default_level_budget = 650
-    size_step = 2
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
-        with self._vectors(data, splits, concurrent_fits=1) as training:
-            return self.fitted(params, [self._assembler(), self._boost(training, params)])
-
-    def _errors_by_size(
-        self, training: DataFrame, n_rows: int, validation: DataFrame, params: Params, sizes: Sequence[int]
-    ) -> dict[int, float]:
-        # MLlib gives the weighted mean absolute error after each tree. Under these weights it is a multiple of MAPE.
-        weighted = validation.withColumn("weight", 1 / relative_to(F.col(LABEL)))
-        mean_weight = weighted.agg(F.avg("weight")).first()[0]
-        errors = self._boost(training, params).evaluateEachIteration(weighted, "absolute")
-        return {size: errors[size - 1] * mean_weight for size in sizes}
+        with self._vectors(data, splits) as training:
+            return self.fitted(data, params, [_assembler(data), self._boost(training, params)])
+
+    def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
+        with self._vectors(data, [TUNE_TRAIN]) as training, self._vectors(data, [TUNE_VAL]) as validation:
+
+            def evaluate(params: Params) -> float:
+                scored = self._boost(training, params).transform(validation)
+                return scored.agg(mape(F.col(LABEL), F.col(PREDICTION))).first()[0]
+
+            return _longest_first(data, evaluate, candidates)
 
     def _boost(self, training: DataFrame, params: Params) -> GBTRegressionModel:
         regressor = GBTRegressor(
             labelCol=LABEL,
-            weightCol="weight",
             lossType="squared",
             maxIter=params["n_estimators"],
             maxDepth=params["max_depth"],
+            maxBins=self.max_bins,
             # A learning rate is the share of the residual that a tree removes; MLlib fits twice the residual.
             stepSize=params["learning_rate"] / 2,
             subsamplingRate=params["subsample"],
             featureSubsetStrategy=_feature_share(params["colsample"]),
             seed=SEED,
         )
-        return regressor.fit(training.withColumn("weight", F.lit(1.0)))
+        return regressor.fit(training)
 
 
 class RandomForest(TreeEnsemble):
-    """A random forest whose trees each bootstrap from a fifth of the rows. Together they use every row.
+    """A random forest in which every tree bootstraps from all rows.
 
-    MLlib routes every row through every tree at every level, whether or not the tree sampled it. So the forest is
-    grown as *groves*, small MLlib forests that take turns over five disjoint shards of the rows. That is a fifth of the
-    work, and it decorrelates the trees further.
+    It is grown as *groves*, small MLlib forests with seeds of their own. That bounds the memory for growing, and lets a
+    search keep a grove's predictions and let go of its trees.
     """
 
     name = "random_forest"
     defaults = {"n_estimators": 100, "max_depth": 8, "min_samples_leaf": 5, "max_features": 0.5}
     space = {
-        "n_estimators": Range(100, 500),
-        "max_depth": Range(3, 20),
+        "n_estimators": Range(100, 500, log=True),
+        "max_depth": Range(3, 20, log=True),
         "min_samples_leaf": Range(1, 10),
         "max_features": Range(0.3, 1.0),
     }
-    default_level_budget = 1800
-    size_step = 20
 
-    _SHARDS = 5
-    _FEWEST_SHARD_ROWS = 1000
+    def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
+        with self._vectors(data, splits) as training:
+            groves = concurrently(data.spark, lambda grove: self._grow(training, grove), _groves_of(params))
+        total = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
+        vote = SQLTransformer(statement=f"SELECT *, ({total}) / {params['n_estimators']} AS {PREDICTION} FROM __THIS__")
+        return self.fitted(data, params, [_assembler(data), *groves, vote])
 
-    # MLlib caches its own binned copy of a grove's rows, so memory is bounded by growing one grove per shard at a time.
-    _growing = BoundedSemaphore(_SHARDS)
+    def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
+        groves = [{**grove, "trial": trial} for trial, params in enumerate(candidates) for grove in _groves_of(params)]
+        with self._vectors(data, [TUNE_TRAIN]) as training, self._vectors(data, [TUNE_VAL]) as validation, scratch_scope():
+
+            def votes_of(grove: Params) -> DataFrame:
+                model = self._grow(training, grove)
+                share = grove["n_estimators"] / candidates[grove["trial"]]["n_estimators"]
+                vote = {"trial": F.lit(grove["trial"]), "vote": share * F.col(model.getPredictionCol())}
+                return materialize(model.transform(validation).withColumns(vote).select(*SERIES_HOUR, LABEL, *vote))
+
+            votes = reduce(DataFrame.union, _longest_first(data, votes_of, groves))
+            predictions = votes.groupBy("trial", *SERIES_HOUR, LABEL).agg(F.sum("vote").alias(PREDICTION))
+            errors = predictions.groupBy("trial").agg(mape(F.col(LABEL), F.col(PREDICTION))).collect()
+        return [error for _, error in sorted(errors)]
+
+    def _grow(self, training: DataFrame, grove: Params) -> RandomForestRegressionModel:
+        regressor = RandomForestRegressor(
+            labelCol=LABEL,
+            predictionCol=f"_grove_{grove['number']}",
+            numTrees=grove["n_estimators"],
+            maxDepth=grove["max_depth"],
+            maxBins=self.max_bins,
+            minInstancesPerNode=grove["min_samples_leaf"],
+            featureSubsetStrategy=_feature_share(grove["max_features"]),
+            # Several groves grow at once, and each holds this much of statistics per task.
+            maxMemoryInMB=64,
+            # MLlib seeds each task with the seed plus the task's number, so the groves' seeds lie far apart.
+            seed=SEED + grove["number"] * 2**20,
+        )
+        return regressor.fit(training)
 
-    def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
-        with self._vectors(data, splits, concurrent_fits=self._SHARDS) as training:
-            groves = self._grow(training, data.size(*splits), params)
-        vote = SQLTransformer(statement=f"SELECT *, {_mean_of(groves)} AS {PREDICTION} FROM __THIS__")
-        return self.fitted(params, [self._assembler(), *groves, vote])
-
-    def _errors_by_size(
-        self, training: DataFrame, n_rows: int, validation: DataFrame, params: Params, sizes: Sequence[int]
-    ) -> dict[int, float]:
-        groves = self._grow(training, n_rows, params)
-        votes = (F.expr(_mean_of(groves[: math.ceil(size / self.size_step)])) for size in sizes)
-        errors = PipelineModel(groves).transform(validation).agg(*(mape(F.col(LABEL), vote) for vote in votes))
-        return dict(zip(sizes, errors.first()))
-
-    def _grow(self, training: DataFrame, n_rows: int, params: Params) -> list[RandomForestRegressionModel]:
-        """Groves of ``size_step`` trees. The first takes any remainder, so sizes a step apart share their groves."""
-        n_groves = math.ceil(params["n_estimators"] / self.size_step)
-        n_shards = _clamp(n_rows / self._FEWEST_SHARD_ROWS, 1, min(self._SHARDS, n_groves))
-
-        def grow(grove: int) -> RandomForestRegressionModel:
-            regressor = RandomForestRegressor(
-                labelCol=LABEL,
-                predictionCol=f"grove_{grove}",
-                numTrees=self.size_step if grove else params["n_estimators"] - (n_groves - 1) * self.size_step,
-                maxDepth=params["max_depth"],
-                minInstancesPerNode=params["min_samples_leaf"],
-                featureSubsetStrategy=_feature_share(params["max_features"]),
-                # MLlib seeds each task with the seed plus the task's number, so the groves' seeds lie far apart.
-                seed=SEED + grove * 2**20,
-            )
-            with self._growing:
-                return regressor.fit(training.where(F.pmod("row_hash", n_shards) == grove % n_shards))
-
-        return concurrently(training.sparkSession, grow, range(n_groves))
-
-
-def _mean_of(groves: Sequence[RandomForestRegressionModel]) -> str:
-    """The mean over all trees of these groves, as SQL over their prediction columns."""
-    total = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
-    return f"({total}) / {sum(grove.getNumTrees for grove in groves)}"
+
+def _groves_of(params: Params) -> list[Params]:
+    """A forest's parameters for each of its groves, which hold fewer trees the deeper those are."""
+    n_trees = params["n_estimators"]
+    n_groves = math.ceil(n_trees / (13 if params["max_depth"] > 6 else 50))
+    return [{**params, "number": n, "n_estimators": len(range(n, n_trees, n_groves))} for n in range(n_groves)]
+
+
+def _longest_first(data: Dataset, action: Callable[[Params], Outcome], fits: Sequence[Params]) -> list[Outcome]:
+    """Run fits side by side in an order that leaves no long one for last, and give their outcomes as listed."""
+    order = sorted(range(len(fits)), key=lambda place: -fits[place]["n_estimators"] * fits[place]["max_depth"])
+    outcomes = dict(zip(order, concurrently(data.spark, lambda place: action(fits[place]), order)))
+    return [outcomes[place] for place in range(len(fits))]
+
+
+def _assembler(data: Dataset) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(data.features), outputCol="features")
 
 
 def _feature_share(share: float) -> str:
     """MLlib reads ``"1"`` as one feature and ``"1.0"`` as all of them."""
     return repr(float(share))
-
-
-def _clamp(value: float, low: int, high: int) -> int:
-    return math.floor(max(low, min(high, value)))

@@ -36,6 +36,11 @@ def champions(versions: DataFrame) -> DataFrame:
     return as_slopes(newest.where(finite("intercept").isNotNull() & F.forall("terms", is_sound)))
 
 
+def beats(challenger_mape: Column, incumbent_mape: Column) -> Column:
+    """The promotion rule: a strictly lower error, or no error to beat."""
+    return incumbent_mape.isNull() | (challenger_mape < incumbent_mape)
+
+
 def as_slopes(models: DataFrame) -> DataFrame:
     """Replace ``intercept`` and ``terms`` by an ``offset`` and ``slopes``, one for each of ``FEATURES`` in order.
 
@@ -60,9 +65,9 @@ def linear_sum(features: Sequence[str] = FEATURES) -> Column:
     return F.expr(" + ".join(["`offset`", *products]))
 
 
-def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("series_id",), how: str = "inner") -> DataFrame:
     """The rows that have a model, with its ``prediction`` and its other columns. ``models`` has one row per key."""
-    return lookup(rows, models, keys).withColumn(PREDICTION, linear_sum()).drop("offset", "slopes")
+    return lookup(rows, models, keys, how).withColumn(PREDICTION, linear_sum()).drop("offset", "slopes")
 
 
 def with_baselines(rows: DataFrame, models: DataFrame) -> DataFrame:

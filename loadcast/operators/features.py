@@ -1,6 +1,7 @@
 """From load and weather to the feature table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,36 @@ from loadcast.operators.lags import TABLE_HISTORY, History
 READINGS = (LABEL, *WEATHER_VARIABLES)
 
 
+@dataclass(frozen=True)
+class Locale:
+    """Where the series lie, and the temperature from which their degree hours are counted.
+
+    ``series_zones`` may give some series a ``time_zone`` of their own, in one row each. The others follow ``zone``.
+    """
+
+    zone: str = LOCAL_ZONE
+    base_fahrenheit: float = BASE_FAHRENHEIT
+    series_zones: DataFrame | None = None
+
+    def with_zone(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``time_zone``."""
+        if self.series_zones is None:
+            return frame.withColumn("time_zone", F.lit(self.zone))
+        return lookup(frame, self.series_zones, ["series_id"], "left").fillna({"time_zone": self.zone})
+
+
+NEW_YORK = Locale()
+
+
 def join_weather(demand: DataFrame, locations: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Give each load hour the weather of its series' location. ``weather`` has one row per location and period."""
     located = lookup(demand, locations.select("series_id", "location_id"), ["series_id"], how)
     # Weather is a fact table too. It compresses so well that its file size would tempt the planner to broadcast it.
-    return lookup(located, weather.hint("merge"), LOCATION_HOUR, how).withColumnRenamed("value", LABEL)
+    # The period spreads even a hot location, so the plain keys do, and they reuse the shuffle that drops repeated rows.
+    return located.join(weather.hint("merge"), list(LOCATION_HOUR), how).withColumnRenamed("value", LABEL)
 
 
-def add_local_time(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def add_local_time(frame: DataFrame, zone: Column | str = LOCAL_ZONE) -> DataFrame:
     """Add ``local_date``, ``hour``, ``day_of_week`` (Monday is 0), ``month`` and ``is_weekend`` for ``period``.
 
     They are local because load follows people's clocks, not UTC.
@@ -44,7 +67,9 @@ def flag_holidays(frame: DataFrame, calendar: DataFrame | None = None) -> DataFr
     return lookup(frame, days_off, ["local_date"], "left").fillna({"is_holiday": False})
 
 
-def add_calendar_features(frame: DataFrame, zone: str = LOCAL_ZONE, calendar: DataFrame | None = None) -> DataFrame:
+def add_calendar_features(
+    frame: DataFrame, zone: Column | str = LOCAL_ZONE, calendar: DataFrame | None = None
+) -> DataFrame:
     """Add the nine calendar features. Sines and cosines put 23:00 next to midnight and Sunday next to Monday."""
     cyclical = {}
     for name, cycle in (("hour", 24), ("day_of_week", 7)):
@@ -66,9 +91,10 @@ def add_weather_features(frame: DataFrame, base_fahrenheit: float = BASE_FAHRENH
     )
 
 
-def add_hour_features(frame: DataFrame) -> DataFrame:
+def add_hour_features(frame: DataFrame, locale: Locale = NEW_YORK) -> DataFrame:
     """Add the feature table's features that follow from a row's own period and weather."""
-    return add_weather_features(add_calendar_features(frame))
+    dated = add_calendar_features(locale.with_zone(frame), F.col("time_zone")).drop("time_zone")
+    return add_weather_features(dated, locale.base_fahrenheit)
 
 
 def add_features(
@@ -88,7 +114,7 @@ def add_features(
 
 
 def build_features(
-    demand: DataFrame, locations: DataFrame, weather: DataFrame, series: Groups | None = None
+    demand: DataFrame, locations: DataFrame, weather: DataFrame, series: Groups | None = None, locale: Locale = NEW_YORK
 ) -> DataFrame:
     """The feature table: the label and the 22 features of every load hour that has weather.
 
@@ -97,7 +123,7 @@ def build_features(
     """
     series = series or Groups.measure(demand, ["series_id"])
     joined = series.distinct(join_weather(demand, locations, weather).select(*SERIES_HOUR, *READINGS))
-    return add_features(joined, series).select(*FEATURE_TABLE_COLUMNS)
+    return add_hour_features(TABLE_HISTORY.add_to(joined, series), locale).select(*FEATURE_TABLE_COLUMNS)
 
 
 def holiday_calendar(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -122,7 +148,7 @@ def has_all_features() -> Column:
 
 def has_all(names: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
 
 
 def as_numbers(names: Sequence[str] = FEATURES) -> Column:

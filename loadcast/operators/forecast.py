@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadcast.columns import FEATURES, LABEL, LOCATION_HOUR
 from loadcast.functions.clock import add_hours
 from loadcast.operators.champions import linear_sum
-from loadcast.operators.features import add_hour_features
+from loadcast.operators.features import NEW_YORK, Locale, add_hour_features
 from loadcast.operators.groups import first_rows
 from loadcast.operators.joins import lookup
 from loadcast.operators.lags import TABLE_HISTORY
@@ -16,7 +16,9 @@ _LAGS, _MEANS = TABLE_HISTORY.lag_columns, TABLE_HISTORY.mean_columns
 _KNOWN_AHEAD = tuple(name for name in FEATURES if name not in _LAGS and name not in _MEANS)
 
 
-def recursive_forecast(joined: DataFrame, outlook: DataFrame, models: DataFrame, horizons: int) -> DataFrame:
+def recursive_forecast(
+    joined: DataFrame, outlook: DataFrame, models: DataFrame, horizons: int, locale: Locale = NEW_YORK
+) -> DataFrame:
     """Per series with a model, its ``last_period`` and its ``predictions`` for the hours that follow it.
 
     ``joined`` holds the series' past load hours with their ``location_id``, and ``outlook`` the weather to assume per
@@ -37,7 +39,7 @@ def recursive_forecast(joined: DataFrame, outlook: DataFrame, models: DataFrame,
     hours = hours.withColumn("period", add_hours("last_period", F.col("horizon")))
     hours = lookup(hours, outlook, LOCATION_HOUR, "left")
     known_part = F.struct("horizon", linear_sum(_KNOWN_AHEAD).alias("value"))
-    known_parts = add_hour_features(hours).groupBy("series_id").agg(
+    known_parts = add_hour_features(hours, locale).groupBy("series_id").agg(
         F.sort_array(F.collect_list(known_part))["value"].alias("known_parts")
     )
 

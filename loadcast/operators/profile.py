@@ -11,6 +11,7 @@ from loadcast.operators.joins import lookup
 from loadcast.operators.quantiles import QUARTILES, exact_quantiles
 from loadcast.operators.scaling import CONSTANT_BELOW
 from loadcast.sinks.scratch import materialize
+from loadcast.sources.local import local_frame
 
 # The rank of an approximate quantile is off by at most n divided by this.
 QUANTILE_ACCURACY = 4000
@@ -50,7 +51,7 @@ def drop_constant_columns(frame: DataFrame) -> DataFrame:
     return frame.drop(*(row.column_name for row in constant))
 
 
-def exact_profile(counts: DataFrame) -> DataFrame:
+def exact_profile(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact counts, range, mean, sample deviation and quartiles of each column in ``value_counts`` output."""
     counts = materialize(counts)
     value = F.col("value")
@@ -72,7 +73,7 @@ def exact_profile(counts: DataFrame) -> DataFrame:
         .agg(F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("stddev"))
     )
     quartiles = exact_quantiles(present, Groups.measure(present, ["column_name"]), "value", QUARTILES)
-    return totals.join(spread, "column_name", "left").join(quartiles, "column_name", "left")
+    return _for_each(columns, totals.join(spread, "column_name", "left").join(quartiles, "column_name", "left"))
 
 
 def approximate_profile(frame: DataFrame, columns: Sequence[str], decimals: int = 6) -> DataFrame:
@@ -91,7 +92,7 @@ def approximate_profile(frame: DataFrame, columns: Sequence[str], decimals: int
         F.stddev_samp(value).alias("stddev"),
         *approximate_quantiles(value, QUARTILES),
     )
-    return profile.withColumn("column_name", name_at("place", columns)).select(*PROFILE_COLUMNS, *QUARTILES)
+    return _for_each(columns, profile.withColumn("column_name", name_at("place", columns)))
 
 
 def approximate_quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
@@ -114,3 +115,10 @@ def correlations(frame: DataFrame, keys: Sequence[str], features: Sequence[str],
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     measured = pairs.groupBy(*keys, "place").agg(F.count("x").alias("n"), F.when(varies, bounded).alias("correlation"))
     return measured.select(*keys, name_at("place", features).alias("feature"), "n", "correlation")
+
+
+def _for_each(columns: Sequence[str], profile: DataFrame) -> DataFrame:
+    """A row for every column. Those of an empty table have counts of zero and no statistics."""
+    names = local_frame(profile.sparkSession, [{"column_name": name} for name in columns], "column_name string")
+    listed = names.join(profile, "column_name", "left").fillna(0, ["n", "n_null", "n_distinct"])
+    return listed.select(*PROFILE_COLUMNS, *QUARTILES)

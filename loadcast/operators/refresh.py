@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, SERIES_HOUR
 from loadcast.functions.clock import add_hours, utc_date
-from loadcast.operators.features import READINGS, add_hour_features
+from loadcast.operators.features import READINGS, Locale, add_hour_features
 from loadcast.operators.groups import Groups
 from loadcast.operators.joins import lookup
 from loadcast.operators.lags import TABLE_HISTORY
@@ -33,17 +33,29 @@ def touched_rows(joined: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(old.hint("merge"), [*same_key, same_readings], "left_anti")
 
 
-def refreshed_rows(touched: DataFrame, stored: StoredRows) -> DataFrame:
+def period_spans(rows: DataFrame) -> DataFrame:
+    """Each series' ``first`` and ``last`` period."""
+    return rows.groupBy("series_id").agg(F.min("period").alias("first"), F.max("period").alias("last"))
+
+
+def widened_spans(spans: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``period_spans`` of the touched series, once the touched rows are stored too."""
+    known = spans.join(period_spans(touched), "series_id", "left_semi")
+    ends = known.select("series_id", F.explode(F.array("first", "last")).alias("period"))
+    return period_spans(ends.union(touched.select(*SERIES_HOUR)))
+
+
+def refreshed_rows(touched: DataFrame, stored: StoredRows, stored_spans: DataFrame, locale: Locale) -> DataFrame:
     """The new feature rows of the ``touched`` rows and of the stored rows whose lags and means they reach.
 
     ``touched`` is read several times and should be materialized. The result flags its own rows as ``touched``.
     """
-    around = _stored_around(touched, stored).join(touched, list(SERIES_HOUR), "left_anti")
+    around = _stored_around(touched, stored, stored_spans).join(touched, list(SERIES_HOUR), "left_anti")
     rows = materialize(
         around.withColumn("touched", F.lit(False)).unionByName(touched.withColumn("touched", F.lit(True)))
     )
     derived = Groups.measure(rows, ["series_id"]).sliding(rows, ["period"], _derive, _REACH)
-    return add_hour_features(derived.where("reached")).select(*SERIES_HOUR, "touched", LABEL, *FEATURES)
+    return add_hour_features(derived.where("reached"), locale).select(*SERIES_HOUR, "touched", LABEL, *FEATURES)
 
 
 def _derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -53,18 +65,15 @@ def _derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return TABLE_HISTORY.over(rows.withColumn("reached", last_touched >= oldest_in_reach), window)
 
 
-def _stored_around(touched: DataFrame, stored: StoredRows) -> DataFrame:
+def _stored_around(touched: DataFrame, stored: StoredRows, stored_spans: DataFrame) -> DataFrame:
     """Per touched series, the stored rows within its touched span and at least ``_REACH`` on each side, if it has any.
 
-    Those are taken from the partitions near the span. Only the series that fall short there are looked up in the rest
-    of the table, so an hourly refresh shuffles a few weeks of rows and not the whole history.
+    Those are taken from the partitions near the span. Only a series that falls short there, and whose stored span goes
+    further, is looked up in the rest of that span. So a new series reads nothing old.
     """
     period = F.col("period")
-    spans = materialize(
-        touched.groupBy("series_id")
-        .agg(F.min("period").alias("first"), F.max("period").alias("last"))
-        .withColumns({"near_from": add_hours("first", -_NEAR_HOURS), "near_to": add_hours("last", _NEAR_HOURS)})
-    )
+    margins = {"near_from": add_hours("first", -_NEAR_HOURS), "near_to": add_hours("last", _NEAR_HOURS)}
+    spans = materialize(period_spans(touched).withColumns(margins))
     start, end = spans.agg(utc_date(F.min("near_from")), utc_date(F.max("near_to"))).first()
     if start is None:
         return touched
@@ -74,23 +83,22 @@ def _stored_around(touched: DataFrame, stored: StoredRows) -> DataFrame:
     found = near.groupBy("series_id").agg(
         F.count_if(period < F.col("first")).alias("earlier"), F.count_if(period > F.col("last")).alias("later")
     )
-    # For a series that falls short on a side, the instant beyond which it needs the rest of its rows.
-    short = materialize(
-        spans.join(found, "series_id", "left")
-        .fillna(0, ["earlier", "later"])
-        .select(
-            "series_id",
-            F.when(F.col("earlier") < _REACH, F.col("near_from")).alias("before"),
-            F.when(F.col("later") < _REACH, F.col("near_to")).alias("after"),
-        )
-    )
-    before, after = short.agg(utc_date(F.max("before")), utc_date(F.min("after"))).first()
+    known = stored_spans.withColumnsRenamed({"first": "oldest", "last": "newest"})
+
+    def rest(n_found: str, goes_further: Column, first: Column, last: Column) -> Column:
+        return F.when((F.zeroifnull(n_found) < _REACH) & goes_further, F.struct(first.alias("first"), last.alias("last")))
+
+    oldest, newest, near_from, near_to = map(F.col, ("oldest", "newest", "near_from", "near_to"))
+    rests = {
+        "before": rest("earlier", oldest < near_from, oldest, F.least(newest, near_from)),
+        "after": rest("later", newest > near_to, F.greatest(oldest, near_to), newest),
+    }
+    short = materialize(spans.join(known, "series_id").join(found, "series_id", "left").withColumns(rests))
+    extents = short.agg(*(F.array(utc_date(F.min(f"{side}.first")), utc_date(F.max(f"{side}.last"))) for side in rests))
 
     around = near.select(*_COLUMNS)
-    if before is not None:
-        far = lookup(stored(date.min, before), short, ["series_id"]).where(period < F.col("before"))
-        around = around.unionByName(far.select(*_COLUMNS))
-    if after is not None:
-        far = lookup(stored(after, date.max), short, ["series_id"]).where(period > F.col("after"))
-        around = around.unionByName(far.select(*_COLUMNS))
+    for side, is_beyond, (first_day, last_day) in zip(rests, (period < near_from, period > near_to), extents.first()):
+        if first_day is not None:
+            far = lookup(stored(first_day, last_day), short.where(F.col(side).isNotNull()), ["series_id"])
+            around = around.unionByName(far.where(is_beyond).select(*_COLUMNS))
     return around

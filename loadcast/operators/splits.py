@@ -1,13 +1,14 @@
 """Chronological splits of the feature table. A random split would train a model on the future of its test rows."""
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.columns import LABEL
+from loadcast.columns import FEATURES, LABEL
 from loadcast.operators.features import has_all, has_all_features
 from loadcast.operators.groups import Groups
 from loadcast.sinks.scratch import materialize, scratch_scope
@@ -33,9 +34,9 @@ class Shares:
 DEFAULT_SHARES = Shares()
 
 
-def is_warm() -> Column:
-    """Whether a feature row has a full week of history behind it."""
-    return has_all(["lag_168h", "rolling_168h_mean"])
+def is_warm(features: Sequence[str] = FEATURES) -> Column:
+    """Whether a row has a full week of history behind it, as far as its ``features`` tell."""
+    return has_all([name for name in ("lag_168h", "rolling_168h_mean") if name in features])
 
 
 def is_usable() -> Column:
@@ -65,16 +66,19 @@ class SharedCutoffs:
     validation_from: int
     test_from: int
     sizes: dict[str, int]
+    features: Sequence[str]
 
     @classmethod
-    def find(cls, features: DataFrame, shares: Shares = DEFAULT_SHARES) -> "SharedCutoffs":
+    def find(
+        cls, table: DataFrame, shares: Shares = DEFAULT_SHARES, features: Sequence[str] = FEATURES
+    ) -> "SharedCutoffs":
         """The exact cutoffs, from one pass that counts the rows per period instead of sorting them."""
         with scratch_scope():
             periods = materialize(
-                features.groupBy(F.lit("all").alias("pool"), F.unix_micros("period").alias("instant")).agg(
+                table.groupBy(F.lit("all").alias("pool"), F.unix_micros("period").alias("instant")).agg(
                     F.count("*").alias("n_rows"),
-                    F.count_if(is_warm()).alias("n_warm"),
-                    F.count_if(is_usable()).alias("n_usable"),
+                    F.count_if(is_warm(features)).alias("n_warm"),
+                    F.count_if(has_all([LABEL, *features])).alias("n_usable"),
                 )
             )
             pool = Groups.measure(periods, ["pool"])
@@ -93,12 +97,19 @@ class SharedCutoffs:
             **{row.split: row.n_usable for row in splits},
         }
         test_from = starts.get(TEST, 0)
-        return cls(starts.get(TUNE_VAL, test_from), test_from, sizes)
+        return cls(starts.get(TUNE_VAL, test_from), test_from, sizes, features)
 
-    def split(self, features: DataFrame) -> DataFrame:
+    def split(self, table: DataFrame) -> DataFrame:
         """The warm rows with ``split`` and ``usable``."""
         split = _split(F.unix_micros("period"), self.validation_from, self.test_from)
-        return features.where(is_warm()).withColumns({"split": split, "usable": is_usable()})
+        usable = has_all([LABEL, *self.features])
+        return table.where(is_warm(self.features)).withColumns({"split": split, "usable": usable})
+
+    def span(self, *splits: str) -> tuple[Column | None, Column | None]:
+        """The instants at which the first of these splits begins and the last ends; None where that is open."""
+        edges = [None, *(F.timestamp_micros(F.lit(cutoff)) for cutoff in (self.validation_from, self.test_from)), None]
+        places = [(*TRAINING, TEST).index(split) for split in splits]
+        return edges[min(places)], edges[max(places) + 1]
 
     def covers(self, *splits: str) -> Column:
         """Whether ``period`` lies in one of these splits, as ranges that Parquet can skip row groups by."""

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from loadcast.columns import LABEL, LOCATION_HOUR, PREDICTION, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import HOUR_SECONDS
 from loadcast.functions.metrics import METRICS, error_metrics, mape
-from loadcast.operators.champions import champions, linear_sum
+from loadcast.models.series_registry import SeriesRegistry
+from loadcast.operators.champions import linear_sum
 from loadcast.operators.features import add_local_time, add_weather_features, has_all
 from loadcast.operators.joins import lookup
 from loadcast.operators.latest import latest
 from loadcast.operators.splits import is_training, is_usable, split_each_series
 from loadcast.plans.features import derive_features
 from loadcast.plans.feeds import parse_weather_arrays
+from loadcast.sinks.warehouse import Warehouse
 from loadcast.sources.tables import read_demand, read_finite, read_table, read_weather
 
 
@@ -52,7 +54,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(name).alias("variable"), F.col("observed")[name].alias("stored"), F.col(name).alias("forecast"))
         for name in WEATHER_VARIABLES
     )
-    pairs = lookup(issued, observed.hint("merge"), LOCATION_HOUR).select(
+    pairs = issued.join(observed.hint("merge"), list(LOCATION_HOUR)).select(
         lead.cast("int").alias("lead_hours"), F.inline(F.array(*variables))
     )
     return (
@@ -62,7 +64,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_weather_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per series, how much accuracy its model in service loses when it gets forecast instead of observed weather.
 
     Every usable hour that the feed forecast in full is predicted twice: with the stored weather, as in training, and
@@ -74,7 +76,7 @@ def forecast_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     features, _ = derive_features(spark, data_dir)
     located = lookup(features.where(is_usable()), read_table(spark, data_dir, "load_series"), ["series_id"])
-    models = champions(read_table(spark, data_dir, "model_versions"))
+    models = SeriesRegistry(Warehouse(spark, warehouse_dir), data_dir).in_service()
     forecast_hours = lookup(located, outlook, LOCATION_HOUR)
     observed = lookup(forecast_hours, models, ["series_id"]).withColumn("observed", linear_sum())
     swapped = add_weather_features(observed.withColumns({name: F.col("outlook")[name] for name in WEATHER_VARIABLES}))
@@ -92,7 +94,7 @@ def forecast_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_with_readings(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
     """The forecasts that hold a prediction and meet a reading. ``demand`` has one row per series and period."""
     readings = demand.select(*SERIES_HOUR, F.col("value").alias(LABEL))
-    return lookup(forecasts, readings.hint("merge"), SERIES_HOUR).where(has_all([LABEL, PREDICTION]))
+    return forecasts.join(readings.hint("merge"), list(SERIES_HOUR)).where(has_all([LABEL, PREDICTION]))
 
 
 def _logged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

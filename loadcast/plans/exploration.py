@@ -24,7 +24,7 @@ def explore_demand_history(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     It also writes a staged copy without the columns that only echo the request, and the daily means.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     is_demand = F.col("type_name") == DEMAND_TYPE_NAME
     rows = _history(spark, data_dir).select("file_id", *SERIES_HOUR, "value", is_demand.alias("is_demand"))
     with cached(rows):
@@ -85,7 +85,7 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact counts, range, mean, deviation and quartiles of the stored load and of each weather variable."""
     demand = profile.value_counts(read_demand(spark, data_dir), ["value"])
     weather = profile.value_counts(read_weather(spark, data_dir), WEATHER_VARIABLES)
-    return profile.exact_profile(demand.unionByName(weather))
+    return profile.exact_profile(demand.unionByName(weather), ["value", *WEATHER_VARIABLES])
 
 
 def profile_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """The feature table, its parts, and the splits that training uses."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
-from loadcast.functions.clock import local_date
+from loadcast.functions.clock import LOCAL_ZONE, local_date
 from loadcast.operators.features import (
     add_calendar_features,
     add_weather_features,
@@ -18,15 +16,16 @@ from loadcast.operators.features import (
 )
 from loadcast.operators.groups import Groups, first_rows
 from loadcast.operators.lags import CLOCK_HISTORY, DAY_AHEAD_HISTORY, TABLE_HISTORY, History
-from loadcast.operators.refresh import refreshed_rows, touched_rows
 from loadcast.operators.scaling import fit_scalers, standardize
 from loadcast.operators.splits import is_training, is_usable, is_warm, split_at_shared_cutoffs, split_each_series
-from loadcast.plans.ingestion import DEMAND_FEED, WEATHER_FEED, ingest_feeds
-from loadcast.session import together
+from loadcast.plans.feature_table import FeatureTable
+from loadcast.plans.ingestion import ingest_feeds
 from loadcast.sinks import layout
-from loadcast.sinks.scratch import materialize, scratch_scope
-from loadcast.sinks.warehouse import Partitions, Warehouse
+from loadcast.sinks.scratch import materialize
+from loadcast.sinks.warehouse import Warehouse
+from loadcast.sources.demand_pages import LOOKBACK_HOURS
 from loadcast.sources.tables import read_demand, read_finite, read_series, read_table, read_weather
+from loadcast.sources.weather_payloads import PAST_DAYS
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Groups]:
@@ -37,69 +36,49 @@ def derive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grou
     return build_features(demand, locations, read_weather(spark, data_dir), series), series
 
 
-def write_features(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Replace the feature table with the features of the stored input tables, and return it."""
-    with scratch_scope():
-        features, _ = derive_features(warehouse.spark, data_dir)
-        return warehouse.table(layout.FEATURE_TABLE).replace(features)
-
-
-def write_live_features(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Replace the feature table with the features of the warehouse's live tables, and return it."""
-    locations = read_table(warehouse.spark, data_dir, "load_series")
-    with scratch_scope():
-        features = build_features(DEMAND_FEED.readings(warehouse), locations, WEATHER_FEED.readings(warehouse))
-        return warehouse.table(layout.FEATURE_TABLE).replace(features)
-
-
-def written_features(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The warehouse's feature table, built from the stored input tables if there is none yet."""
-    table = warehouse.table(layout.FEATURE_TABLE)
-    table.recover()
-    return table.read() if table.exists() else write_features(warehouse, data_dir)
-
-
-def refresh_features(warehouse: Warehouse, joined: DataFrame, partitions: Partitions) -> DataFrame:
-    """Bring the feature table in line with joined rows that lie in the given partitions; return the rewritten rows.
+def build_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    zone: str | None = None,
+    base_fahrenheit: float | None = None,
+) -> DataFrame:
+    """Join load to weather, derive the 22 features, write them as the feature table and return it.
 
-    What to refresh is found by comparing with the table itself, not from a log of changes. So a refresh that was cut
-    short is completed by the next one, and a repeated one does nothing.
+    Once the warehouse has live tables it builds from those, so ingested and backfilled hours are kept. It remembers the
+    series' ``zone`` and the base of the degree hours for later builds and refreshes; they start as New York and 65.
     """
-    table = warehouse.table(layout.FEATURE_TABLE)
-    table.recover()
-    touched = materialize(touched_rows(joined, table.read(partitions)))
-    refreshed = materialize(refreshed_rows(touched, table.read_span))
-    table.upsert(refreshed.drop("touched"))
-    return refreshed
-
-
-def build_feature_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Join load to weather, derive the 22 features, write them as the feature table and return it."""
-    return write_features(Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir)
+    features = FeatureTable(Warehouse(spark, warehouse_dir), data_dir)
+    changes = {"zone": zone, "base_fahrenheit": base_fahrenheit}
+    features.change_locale(**{name: value for name, value in changes.items() if value is not None})
+    rows = features.rebuild()
+    features.spans()
+    return rows
 
 
 def refresh_features_incremental(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    lookback_hours: int = LOOKBACK_HOURS,
+    past_days: int = PAST_DAYS,
+    feed_zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Ingest both feeds, then refresh only the feature rows that the new readings reach, and return those rows."""
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    _, (demand, weather) = together(
-        spark, lambda: written_features(warehouse, data_dir), lambda: ingest_feeds(warehouse, data_dir, landed_since)
-    )
-    partitions = demand.partitions | weather.partitions
-    joined = join_weather(
-        DEMAND_FEED.readings(warehouse, partitions),
-        read_table(spark, data_dir, "load_series"),
-        WEATHER_FEED.readings(warehouse, partitions),
-    )
-    return refresh_features(warehouse, joined, partitions)
+    """Ingest both feeds, then refresh only the feature rows that changed readings reach, and return those rows.
+
+    That includes the readings that a backfill or any other job has changed since the last refresh.
+    """
+    features = FeatureTable(Warehouse(spark, warehouse_dir), data_dir)
+    features.build_if_absent()
+    ingest_feeds(features.warehouse, data_dir, lookback_hours, past_days, feed_zone)
+    return features.catch_up()
 
 
 def join_demand_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Align each series' load with its location's weather on the UTC hour, write the result and return it."""
     locations = read_table(spark, data_dir, "load_series")
     joined = join_weather(read_demand(spark, data_dir, "respondent"), locations, read_weather(spark, data_dir))
-    table = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.JOINED)
+    table = Warehouse(spark, warehouse_dir).table(layout.JOINED)
     return table.replace(joined.select(*SERIES_HOUR, "respondent", "location_id", LABEL, *WEATHER_VARIABLES))
 
 
@@ -200,7 +179,7 @@ def shared_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The usable rows with their features as z-scores, by statistics of each series' training rows, which are saved."""
     rows = usable_series_rows(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.FEATURE_SCALERS)
+    table = Warehouse(spark, warehouse_dir).table(layout.FEATURE_SCALERS)
     scalers = table.replace(fit_scalers(rows.where(is_training()), ["series_id"]))
     return standardize(rows, scalers, ["series_id"]).select(*SERIES_HOUR, "split", LABEL, *FEATURES)
 

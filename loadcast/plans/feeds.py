@@ -43,18 +43,18 @@ def parse_weather_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_weather_grids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per point of every weather grid whose arrays fit its time axis. The other grids are quarantined."""
-    return screened_grid_points(Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir).drop("pulled_at")
+    return screened_grid_points(Warehouse(spark, warehouse_dir), data_dir).drop("pulled_at")
 
 
 def read_demand_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One typed row per sound line of the CSV load history. Malformed lines are quarantined."""
-    lines = screened_export_lines(Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir)
+    lines = screened_export_lines(Warehouse(spark, warehouse_dir), data_dir)
     return lines.select("file_id", "series_id", *CSV_FIELDS)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every landed delivery that ingestion refuses, and return them with the reason and the raw body."""
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
 
     def quarantine(feed: Feed) -> DataFrame:
         return feed.quarantine(feed.parse(read_deliveries(spark, data_dir, feed.landing)), warehouse)
@@ -69,7 +69,7 @@ def scan_demand_pulls(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     The first page announces the total, which fixes the offsets to expect. The records of the expected pages are
     written to the ``pull_records`` table, where ``page_offset`` and ``position`` order them within their pull.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     accepted = landed_pages(spark, data_dir).where(F.col("reason").isNull())
     pages = materialize(latest(accepted, ["pull_id", "page_offset"], ["page_id"]))
 

@@ -1,39 +1,44 @@
 """Loading the two feeds into the live tables: the hourly runs and the bulk backfills.
 
-A run takes every delivery in the landing tables. Give it the start of its last successful run as ``landed_since`` to
-skip the older ones; an overlap does no harm.
+A run takes the landed files that no earlier run has absorbed, so its cost follows what is new. With ``replay`` it takes
+all of them again, which changes nothing unless its options differ.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
-from loadcast.functions.clock import is_whole_hour
+from loadcast.functions.clock import LOCAL_ZONE, is_whole_hour
+from loadcast.operators.joins import lookup
 from loadcast.operators.latest import latest
 from loadcast.session import concurrently, together
 from loadcast.sinks import layout
 from loadcast.sinks.files import SharedPath
+from loadcast.sinks.layout import BACKFILL_TIER, FEED_TIER
 from loadcast.sinks.scratch import cached, materialize, scratch_scope
-from loadcast.sinks.warehouse import Partitions, Table, TableSpec, Warehouse
-from loadcast.sources.demand_csv import accepted_lines, export_lines
-from loadcast.sources.demand_pages import DEMAND_TYPE, judge_records, parse_pages
+from loadcast.sinks.warehouse import Table, TableSpec, Warehouse
+from loadcast.sources.demand_csv import accepted_lines, export_lines, read_csv_folder
+from loadcast.sources.demand_pages import DEMAND_TYPE, LOOKBACK_HOURS, judge_records, parse_pages
+from loadcast.sources.landing import NewFiles
 from loadcast.sources.local import local_frame
+from loadcast.sources.paged_feed import PageSource, fetch_pulls, landed_source
 from loadcast.sources.tables import SCHEMAS, read_deliveries, read_finite, read_table
 from loadcast.sources.weather_grids import check_grids, grid_points
-from loadcast.sources.weather_payloads import judge_hours, parse_payloads
+from loadcast.sources.weather_payloads import PAST_DAYS, judge_hours, parse_payloads
 
 log = logging.getLogger(__name__)
 
 BACKFILL_START = datetime(2024, 11, 1, tzinfo=UTC)
 BACKFILL_END = datetime(2025, 11, 1, tzinfo=UTC)
 
-_RUN_FIGURES = ("landed", "rejected", "pulled", "kept", "inserted", "matched", "table_rows")
+_FIGURES = ("landed", "rejected", "pulled", "kept", "inserted", "matched")
 
 
 @dataclass(frozen=True)
@@ -58,14 +63,18 @@ class Feed:
             history = read_finite(spark, data_dir, self.history).distinct()
         else:
             history = local_frame(spark, [], SCHEMAS[self.history])
-        table.create_if_absent(
-            history.withColumns({name: F.lit(None).cast(kind) for name, kind in layout.PROVENANCE.items()})
-        )
+        table.create_if_absent(self.stamped(history))
         return table
 
-    def readings(self, warehouse: Warehouse, partitions: Partitions | None = None) -> DataFrame:
+    def stamped(self, readings: DataFrame, tier: int | None = None, **provenance: str) -> DataFrame:
+        """The readings as the live table holds them. ``provenance`` gives SQL for the parts of it that they have."""
+        given = {"tier": F.lit(tier)} | {name: F.expr(sql) for name, sql in provenance.items()}
+        columns = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in layout.PROVENANCE.items())
+        return readings.select(*self.columns, *columns)
+
+    def readings(self, warehouse: Warehouse) -> DataFrame:
         """The live table without its provenance columns."""
-        return warehouse.table(self.table).read(partitions).select(*self.columns)
+        return warehouse.table(self.table).read().select(*self.columns)
 
     def quarantine(self, parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add the refused ones of these parsed deliveries to the feed's quarantine table, and return that table."""
@@ -78,8 +87,8 @@ class Feed:
 
     def kept(self, judged: DataFrame) -> DataFrame:
         """The judged readings that pass the feed's filters, with their provenance."""
-        kept = judged.where(F.col("verdict") == "kept").withColumnRenamed(self.delivery_id, "source_id")
-        return kept.select(*self.columns, *layout.PROVENANCE)
+        kept = judged.where(F.col("verdict") == "kept")
+        return self.stamped(kept, FEED_TIER, pulled_at="pulled_at", source_id=self.delivery_id, position="position")
 
     def winners(self, judged: DataFrame) -> DataFrame:
         """Per key, the kept reading of the latest pull."""
@@ -98,20 +107,20 @@ class Feed:
             )
         return Screened(winners, figures)
 
-    def ingest(self, warehouse: Warehouse, data_dir: str, landed_since: datetime | None = None) -> "Absorbed":
-        """Upsert what has landed, ever or since an instant, into the live table, and report it."""
-        deliveries = read_deliveries(warehouse.spark, data_dir, self.landing)
-        if landed_since:
-            deliveries = deliveries.where(F.col("landed_at") >= _with_zone(landed_since))
+    def ingest(self, warehouse: Warehouse, data_dir: str, replay: bool = False) -> dict[str, int]:
+        """Upsert the newly landed files into the live table, and report and return the counts."""
+        files, figures = NewFiles(warehouse, data_dir, self.landing, replay), dict.fromkeys(_FIGURES, 0)
         with scratch_scope():
             table, screened = together(
                 warehouse.spark,
                 lambda: self.open_table(warehouse, data_dir),
-                lambda: self.screen(deliveries, warehouse),
+                lambda: self.screen(files.read(), warehouse) if files else None,
             )
-            absorbed = screened.upsert_into(table)
-        warehouse.report(f"ingest_{self.name}", absorbed.figures)
-        return absorbed
+            if screened:
+                figures = screened.upsert_into(table)
+                files.mark_absorbed()
+        warehouse.report(f"ingest_{self.name}", figures)
+        return figures
 
     def _quarantine_unresolved(self, judged: DataFrame, warehouse: Warehouse) -> None:
         if self.unresolved:
@@ -127,20 +136,8 @@ class Screened:
     winners: DataFrame
     figures: dict[str, int]
 
-    def upsert_into(self, table: Table) -> "Absorbed":
-        spark, partitions = table.warehouse.spark, table.partitions_of(self.winners)
-        n_winners, n_before = together(spark, self.winners.count, table.read(partitions).count)
-        table.upsert(self.winners, partitions)
-        inserted = table.read(partitions).count() - n_before
-        return Absorbed({**self.figures, "inserted": inserted, "matched": n_winners - inserted}, partitions)
-
-
-@dataclass(frozen=True)
-class Absorbed:
-    """What a batch of deliveries did: its counts, and the table partitions that it touched."""
-
-    figures: dict[str, int]
-    partitions: Partitions
+    def upsert_into(self, table: Table) -> dict[str, int]:
+        return self.figures | vars(table.upsert(self.winners))
 
 
 DEMAND_FEED = Feed(
@@ -169,63 +166,97 @@ WEATHER_FEED = Feed(
 FEEDS = (DEMAND_FEED, WEATHER_FEED)
 
 
+def demand_feed(lookback_hours: int) -> Feed:
+    """The load feed, keeping the records of so many hours before each pull."""
+    return replace(DEMAND_FEED, judge=partial(judge_records, lookback_hours=lookback_hours))
+
+
+def weather_feed(past_days: int, feed_zone: str) -> Feed:
+    """The weather feed with its times in this zone, keeping so many of the zone's days before each pull's own."""
+    return replace(WEATHER_FEED, judge=partial(judge_hours, zone=feed_zone, past_days=past_days))
+
+
 def ingest_demand(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    lookback_hours: int = LOOKBACK_HOURS,
+    replay: bool = False,
 ) -> DataFrame:
     """Upsert the landed load pages into the demand table and return the table.
 
     Pulls overlap by 48 hours, so late and revised readings repair what was stored. The latest pull wins, even with a
     missing value, and nothing is ever deleted.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    DEMAND_FEED.ingest(warehouse, data_dir, landed_since)
+    warehouse = Warehouse(spark, warehouse_dir)
+    demand_feed(lookback_hours).ingest(warehouse, data_dir, replay)
     return DEMAND_FEED.readings(warehouse)
 
 
 def ingest_weather(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    past_days: int = PAST_DAYS,
+    feed_zone: str = LOCAL_ZONE,
+    replay: bool = False,
 ) -> DataFrame:
     """Upsert the landed weather payloads into the weather table and return the table.
 
     Hours after a payload's pull are still a forecast and are never stored as observations. Local times that a clock
     change skips or repeats are set aside rather than guessed at.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    WEATHER_FEED.ingest(warehouse, data_dir, landed_since)
+    warehouse = Warehouse(spark, warehouse_dir)
+    weather_feed(past_days, feed_zone).ingest(warehouse, data_dir, replay)
     return WEATHER_FEED.readings(warehouse)
 
 
 def hourly_ingest_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landed_since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    lookback_hours: int = LOOKBACK_HOURS,
+    past_days: int = PAST_DAYS,
+    feed_zone: str = LOCAL_ZONE,
+    replay: bool = False,
 ) -> DataFrame:
     """The scheduled run: load both feeds side by side and return one row of counts for each."""
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    outcomes = ingest_feeds(warehouse, data_dir, lookback_hours, past_days, feed_zone, replay)
     rows = [
-        {"feed": feed.name, **absorbed.figures, "table_rows": feed.readings(warehouse).count()}
-        for feed, absorbed in zip(FEEDS, ingest_feeds(warehouse, data_dir, landed_since))
+        {"feed": feed.name, **figures, "table_rows": feed.readings(warehouse).count()}
+        for feed, figures in zip(FEEDS, outcomes)
     ]
-    return local_frame(spark, rows, "feed string, " + ", ".join(f"{name} bigint" for name in _RUN_FIGURES))
+    counts = ", ".join(f"{name} bigint" for name in (*_FIGURES, "table_rows"))
+    return local_frame(spark, rows, f"feed string, {counts}")
 
 
-def ingest_feeds(warehouse: Warehouse, data_dir: str, landed_since: datetime | None = None) -> list[Absorbed]:
-    """Ingest each of ``FEEDS`` as a task of its own.
+def ingest_feeds(
+    warehouse: Warehouse,
+    data_dir: str,
+    lookback_hours: int = LOOKBACK_HOURS,
+    past_days: int = PAST_DAYS,
+    feed_zone: str = LOCAL_ZONE,
+    replay: bool = False,
+) -> list[dict[str, int]]:
+    """Ingest each of ``FEEDS`` as a task of its own, and return their counts.
 
     A task that fails neither blocks nor undoes the other. The run reports both outcomes and only then raises, so that
     a scheduler sees the failure and retries.
     """
 
-    def attempt(feed: Feed) -> Absorbed | Exception:
+    def attempt(feed: Feed) -> dict[str, int] | Exception:
         try:
-            return feed.ingest(warehouse, data_dir, landed_since)
+            return feed.ingest(warehouse, data_dir, replay)
         except Exception as failure:
             log.exception("the %s feed failed", feed.name)
             return failure
 
-    outcomes = concurrently(warehouse.spark, attempt, FEEDS)
+    outcomes = concurrently(warehouse.spark, attempt, [demand_feed(lookback_hours), weather_feed(past_days, feed_zone)])
     warehouse.report(
         "hourly_ingest_run",
         {
-            feed.name: {"failed": str(outcome)} if isinstance(outcome, Exception) else outcome.figures
+            feed.name: {"failed": str(outcome)} if isinstance(outcome, Exception) else outcome
             for feed, outcome in zip(FEEDS, outcomes)
         },
     )
@@ -234,23 +265,60 @@ def ingest_feeds(warehouse: Warehouse, data_dir: str, landed_since: datetime | N
     return outcomes
 
 
+def pull_and_upsert_demand(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pulls: DataFrame | None = None,
+    source: PageSource | None = None,
+    lookback_hours: int = LOOKBACK_HOURS,
+) -> DataFrame:
+    """Fetch pulls page by page, upsert those that arrive whole, and return the table with each reading's ``pull_id``.
+
+    A pull that breaks off stores nothing, not even its good pages, and is listed in ``quarantine/pulls``. Pass the
+    ``pulls`` to make and a ``live_source`` to call the feed. Without them the landed pages are replayed.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = DEMAND_FEED.open_table(warehouse, data_dir)
+    if pulls is None:
+        asked = read_table(spark, data_dir, "demand_pages").select("pull_id", "series_id", "respondent", "pulled_at")
+        pulls = latest(asked, ["pull_id"], ["pulled_at", "series_id", "respondent"])
+
+    with scratch_scope():
+        fetched = fetch_pulls(pulls, source or landed_source(read_deliveries(spark, data_dir, "demand_pages")))
+        whole = lookup(fetched.pages, fetched.pulls.where("succeeded"), ["pull_id"], "left_semi")
+        records = materialize(judge_records(parse_pages(whole), lookback_hours))
+        place = "shiftleft(bigint(page_offset), 32) + position"
+        provenance = {"pulled_at": "pulled_at", "source_id": "pull_id", "position": place, "pull_id": "pull_id"}
+        readings = DEMAND_FEED.stamped(records.where(F.col("verdict") == "kept"), FEED_TIER, **provenance)
+        upserted = table.upsert(materialize(latest(readings, table.spec.key, table.spec.version)))
+
+        failed = fetched.pulls.where("NOT succeeded").drop("succeeded")
+        warehouse.table(layout.FAILED_PULLS).insert_new(failed)
+        counts = {"pulls": fetched.pulls.count(), "failed_pulls": failed.count(), "pulled": records.count()}
+    warehouse.report("pull_and_upsert_demand", counts | vars(upserted))
+    return table.read().select(*DEMAND_FEED.columns, "pull_id")
+
+
 def backfill_demand(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
     start: datetime = BACKFILL_START,
     end: datetime = BACKFILL_END,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Upsert the CSV load history from ``start`` up to ``end`` into the demand table and return the table.
 
-    A file counts as a pull made when it was exported, so a backfill never undoes a later live reading.
+    The files are those under ``csv_dir``, laid out as ``read_csv_folder`` says, or else the rows of the exports table.
+    The latest export wins, but a backfill never undoes a reading of the live feed, whichever job ran first.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
 
     def winners() -> DataFrame:
-        lines = screened_export_lines(warehouse, data_dir).where((F.col("type") == DEMAND_TYPE) & _within(start, end))
-        pulls = lines.withColumnsRenamed({"exported_at": "pulled_at", "file_id": "source_id"})
-        readings = pulls.withColumn("position", F.lit(0)).select(*DEMAND_FEED.columns, *layout.PROVENANCE)
+        lines = screened_export_lines(warehouse, data_dir, csv_dir)
+        wanted = lines.where((F.col("type") == DEMAND_TYPE) & _within(start, end))
+        readings = DEMAND_FEED.stamped(wanted, BACKFILL_TIER, pulled_at="exported_at", source_id="file_id")
         return latest(readings, SERIES_HOUR, [*layout.PROVENANCE, "value", "respondent"])
 
     return _backfill(DEMAND_FEED, winners, warehouse, data_dir)
@@ -267,19 +335,22 @@ def backfill_weather(
 
     Only whole hours that had passed when the grid was pulled are stored.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
 
     def winners() -> DataFrame:
         observed = is_whole_hour("period") & (F.col("period") <= F.col("pulled_at")) & _within(start, end)
-        points = screened_grid_points(warehouse, data_dir).where(observed).withColumnRenamed("grid_id", "source_id")
-        return latest(points.select(*WEATHER_FEED.columns, *layout.PROVENANCE), LOCATION_HOUR, list(layout.PROVENANCE))
+        points = screened_grid_points(warehouse, data_dir).where(observed)
+        provenance = {"pulled_at": "pulled_at", "source_id": "grid_id", "position": "position"}
+        return latest(WEATHER_FEED.stamped(points, BACKFILL_TIER, **provenance), LOCATION_HOUR, list(layout.PROVENANCE))
 
     return _backfill(WEATHER_FEED, winners, warehouse, data_dir)
 
 
-def screened_export_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def screened_export_lines(warehouse: Warehouse, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Parse the CSV exports once, quarantine their malformed lines and return the typed rows of the others."""
-    parsed = materialize(export_lines(read_deliveries(warehouse.spark, data_dir, "demand_exports")))
+    spark = warehouse.spark
+    exports = read_csv_folder(spark, csv_dir) if csv_dir else read_deliveries(spark, data_dir, "demand_exports")
+    parsed = materialize(export_lines(exports))
     refused = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_number", "series_id", "reason", "line")
     warehouse.table(layout.REFUSED_LINES).insert_new(refused)
     return accepted_lines(parsed)

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.functions.metrics import METRICS
-from loadcast.operators.champions import PROD
+from loadcast.models.series_registry import SeriesRegistry
+from loadcast.operators.champions import PROD, beats
 from loadcast.operators.groups import Groups
-from loadcast.operators.joins import lookup
 from loadcast.sinks import layout
+from loadcast.sinks.scratch import materialize
 from loadcast.sinks.warehouse import Warehouse
-from loadcast.sources.tables import blank_non_finite, read_finite, read_table
+from loadcast.sources.tables import blank_non_finite, read_finite
 
 _RUN = ("series_id", "run_id")
 
@@ -50,21 +51,18 @@ def model_leaderboard(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         F.when(~F.col("lacks_rmse"), F.col("rmse_rank") + 1).cast("int").alias("rmse_place"),
         (F.col("mape") - F.col("best_mape")).alias("mape_gap"),
     )
-    return Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.LEADERBOARD).replace(leaderboard)
+    return Warehouse(spark, warehouse_dir).table(layout.LEADERBOARD).replace(leaderboard)
 
 
 def promote_champion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decide for every series whether its latest run's best model goes into service, and return the decisions.
 
-    The updated registry is written with every version, and with the ``prod`` alias on the champions alone.
+    The updated registry is written with every version, and with the ``prod`` alias on the champions alone. Every job
+    that predicts from this warehouse uses it from then on.
     """
-    versions = read_table(spark, data_dir, "model_versions")
-    decisions = promotion_decisions(versions)
-    alias = F.col("model_alias")
-    moved = F.when(F.col("model_id") == F.col("champion_id"), PROD).when(alias != PROD, alias)
-    updated = lookup(versions, decisions.select("series_id", "champion_id"), ["series_id"])
-    registry = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_REGISTRY)
-    registry.replace(updated.withColumn("model_alias", moved).select(*versions.columns))
+    registry = SeriesRegistry(Warehouse(spark, warehouse_dir), data_dir)
+    decisions = materialize(promotion_decisions(registry.versions().where("series_id IS NOT NULL")))
+    registry.move_aliases(decisions)
     return decisions
 
 
@@ -80,7 +78,7 @@ def promotion_decisions(versions: DataFrame) -> DataFrame:
         F.max(F.when(F.col("model_alias") == PROD, model)).alias("incumbent"),
     )
     challenger, incumbent = F.col("challenger"), F.col("incumbent")
-    promoted = challenger.isNotNull() & _beats(challenger["mape"], incumbent["mape"])
+    promoted = challenger.isNotNull() & beats(challenger["mape"], incumbent["mape"])
     return contests.select(
         *_RUN,
         challenger["model_id"].alias("challenger_id"),
@@ -99,7 +97,7 @@ def champion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.min(F.struct("mape", *_TIE_BREAK, "family")).alias("best")
     run_winners = models.groupBy(*_RUN).agg(best).select(*_RUN, "best.*")
     replayed = series.running(run_winners, ["run_id"], "min", F.col("mape"), "to_beat", "lowest")
-    promoted = replayed.where(_beats(F.col("mape"), F.col("to_beat")))
+    promoted = replayed.where(beats(F.col("mape"), F.col("to_beat")))
 
     def succession(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(
@@ -113,7 +111,3 @@ def champion_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_finite(spark, data_dir, "model_versions").where(F.col("mape").isNotNull()).drop("terms")
-
-
-def _beats(challenger_mape: Column, incumbent_mape: Column) -> Column:
-    return incumbent_mape.isNull() | (challenger_mape < incumbent_mape)

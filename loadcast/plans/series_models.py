@@ -1,21 +1,28 @@
 """Fitting and testing a linear model of its own for every series."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, SIGNIFICANT_FEATURES
 from loadcast.functions.json_bodies import parse_body
-from loadcast.functions.metrics import error_metrics
+from loadcast.functions.metrics import METRICS, error_metrics
 from loadcast.functions.numbers import parse_decimal
-from loadcast.models.linear import elastic_net, least_squares
-from loadcast.models.per_series import fit_each_series
-from loadcast.operators.champions import as_slopes, predict
+from loadcast.models.family import SEED, latin_hypercube
+from loadcast.models.linear import LinearFit, elastic_net, least_squares
+from loadcast.models.linear_families import ElasticNet, LeastSquares
+from loadcast.models.moments import Moments
+from loadcast.models.per_series import MIN_TRAINING_ROWS, fit_each_series
+from loadcast.models.series_registry import SeriesRegistry
+from loadcast.operators.champions import as_slopes, beats, predict
 from loadcast.operators.latest import latest
-from loadcast.operators.splits import is_training
+from loadcast.operators.splits import TEST, TUNE_TRAIN, TUNE_VAL, is_training
 from loadcast.plans.features import usable_series_rows
 from loadcast.plans.selection import best_trials
+from loadcast.plans.training import N_TRIALS
 from loadcast.sinks import layout
+from loadcast.sinks.scratch import materialize
 from loadcast.sinks.warehouse import Warehouse
+from loadcast.sources.tables import read_table
 
 _ERRORS = ("rmse", "mae", "mape")
 
@@ -23,8 +30,8 @@ _ERRORS = ("rmse", "mae", "mape")
 def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit least squares on each series' own training rows, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
-    fitted = fit_each_series(rows.where(is_training()), lambda moments, _: least_squares(moments, SIGNIFICANT_FEATURES))
-    models = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_OLS).replace(fitted)
+    fitted = fit_each_series(rows.where(is_training()), _solve)
+    models = Warehouse(spark, warehouse_dir).table(layout.SERIES_OLS).replace(fitted)
 
     varies = (F.min(LABEL) < F.max(LABEL)).alias("varies")
     return _with_test_errors(models, rows, *error_metrics("r2"), varies).select(
@@ -40,16 +47,81 @@ def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def refit_best_elastic_net(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refit each series' elastic net with its best logged penalty, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
-    fitted = fit_each_series(
-        rows.where(is_training()),
-        lambda moments, series: elastic_net(moments, FEATURES, series["alpha"], series["l1_ratio"]),
-        _best_penalties(spark, data_dir),
-    )
-    models = Warehouse(spark, warehouse_dir, sized_for=data_dir).table(layout.SERIES_ELASTIC_NETS).replace(fitted)
+    fitted = fit_each_series(rows.where(is_training()), _solve, _best_penalties(spark, data_dir))
+    models = Warehouse(spark, warehouse_dir).table(layout.SERIES_ELASTIC_NETS).replace(fitted)
     tested = _with_test_errors(models, rows)
     return tested.select("series_id", "trial_id", "alpha", "l1_ratio", "n_train", "n_test", *_ERRORS)
 
 
+def retrain_series_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_trials: int = N_TRIALS
+) -> DataFrame:
+    """Fit least squares and a tuned elastic net for each series, register both, and promote the better if it wins.
+
+    The model in service is scored on the same test rows, since its logged error comes from other ones. Returns both
+    models of every series with a week of training rows and a row in each split. The other series keep their alias and
+    are listed in ``series_models/too_few_rows``. All trials of all series share one pass to fit and one to validate.
+    """
+    warehouse, rows = Warehouse(spark, warehouse_dir), usable_series_rows(spark, data_dir)
+    registry = SeriesRegistry(warehouse, data_dir)
+    run_id = registry.next_id("run_id")
+
+    counts = {split: F.count_if(F.col("split") == split) for split in (TUNE_TRAIN, TUNE_VAL, TEST)}
+    n_train = counts[TUNE_TRAIN] + counts[TUNE_VAL]
+    has_enough = (n_train >= MIN_TRAINING_ROWS) & (F.least(*counts.values()) > 0)
+    trained = materialize(rows.groupBy("series_id").agg(has_enough.alias("enough")).where("enough").select("series_id"))
+    too_short = read_table(spark, data_dir, "load_series").select("series_id").join(trained, "series_id", "left_anti")
+    n_too_short = warehouse.table(layout.UNTRAINED_SERIES).replace(too_short).count()
+
+    trials = materialize(_search_each_series(rows, trained, n_trials).withColumn("run_id", F.lit(run_id).cast("long")))
+    warehouse.table(layout.SERIES_TRIALS).upsert(trials)
+    best = F.min(F.struct("val_mape", "trial_number", "alpha", "l1_ratio")).alias("best")
+    tuned = trials.groupBy("series_id").agg(best).select("series_id", F.lit(ElasticNet.name).alias("family"), "best.*")
+    settings = tuned.unionByName(trained.withColumn("family", F.lit(LeastSquares.name)), allowMissingColumns=True)
+    models = materialize(fit_each_series(rows.where(is_training()), _solve, settings))
+
+    judged = materialize(_against_incumbents(models, rows.where(~is_training()), registry))
+    registry.add_run(run_id, judged)
+    figures = {"run_id": run_id, "too_few_rows": n_too_short, "promoted": judged.where("promoted").count()}
+    warehouse.report("retrain_series_models", figures)
+    fit = ("series_id", "family", "n_train", "n_test", "alpha", "l1_ratio", "val_mape")
+    return judged.select(*fit, *_ERRORS, "is_best", "incumbent_id", "incumbent_mape", "promoted")
+
+
+def _solve(moments: Moments, series: dict) -> LinearFit:
+    """An elastic net if the series' row has a penalty, and least squares otherwise."""
+    if series.get("alpha") is None:
+        return least_squares(moments, SIGNIFICANT_FEATURES)
+    return elastic_net(moments, FEATURES, series["alpha"], series["l1_ratio"])
+
+
+def _search_each_series(rows: DataFrame, series: DataFrame, n_trials: int) -> DataFrame:
+    """Each series' ``val_mape`` for every penalty of one search."""
+    candidates = latin_hypercube(ElasticNet.space, n_trials, SEED)
+    penalties = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in each.items())) for each in candidates))
+    settings = series.select("series_id", F.posexplode(penalties).alias("trial_number", "penalty"))
+    settings = settings.select("series_id", "trial_number", "penalty.*")
+    fits = materialize(as_slopes(fit_each_series(rows.where(F.col("split") == TUNE_TRAIN), _solve, settings, min_rows=1)))
+    scored = predict(rows.where(F.col("split") == TUNE_VAL), fits)
+    return scored.groupBy(*settings.columns).agg(*error_metrics("mape")).withColumnRenamed("mape", "val_mape")
+
+
+def _against_incumbents(models: DataFrame, test_rows: DataFrame, registry: SeriesRegistry) -> DataFrame:
+    """The models with their test errors and that of their series' champion, which of them ``is_best``, and if it wins."""
+    contenders = as_slopes(models.select("series_id", "family", "intercept", "terms")).unionByName(
+        registry.in_service().select("series_id", F.lit("incumbent").alias("family"), "offset", "slopes")
+    )
+    scored = predict(test_rows, contenders).groupBy("series_id", "family")
+    mape, is_incumbent, series = F.col("mape"), F.col("family") == "incumbent", Window.partitionBy("series_id")
+    place = F.row_number().over(series.orderBy(is_incumbent, mape, F.col("family") != LeastSquares.name))
+    errors = scored.agg(F.count("*").alias("n_test"), *error_metrics(*METRICS)).withColumns(
+        {"is_best": place == 1, "incumbent_mape": F.max(F.when(is_incumbent, mape)).over(series)}
+    )
+    holders = registry.holders().select("series_id", F.col("model_id").alias("incumbent_id"))
+    judged = models.join(errors, ["series_id", "family"]).join(holders, "series_id", "left")
+    return judged.withColumn("promoted", F.col("is_best") & beats(mape, F.col("incumbent_mape")))
+
+
 def _best_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty of each series' latest successful search, if it has the ridge part that makes the fit unique."""
     searches = best_trials(spark, data_dir).where((F.col("family") == "elastic_net") & F.col("trial_id").isNotNull())

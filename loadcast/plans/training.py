@@ -16,17 +16,19 @@ from loadcast.models.kernel_family import KernelSVR
 from loadcast.models.linear import significance
 from loadcast.models.linear_families import ElasticNet, LeastSquares
 from loadcast.models.registry import Holder, ModelRegistry
-from loadcast.models.tree_families import BoostedTrees, RandomForest
+from loadcast.models.tree_families import MAX_BINS, BoostedTrees, RandomForest
 from loadcast.operators.champions import PROD
 from loadcast.operators.splits import TEST, TRAINING, TUNE_TRAIN, TUNE_VAL
-from loadcast.plans.features import written_features
+from loadcast.plans.feature_table import FeatureTable
 from loadcast.session import concurrently
 from loadcast.sinks import layout
 from loadcast.sinks.files import unique_name
 from loadcast.sinks.warehouse import Warehouse
 from loadcast.sources.local import local_frame
+from loadcast.sources.tables import blank_non_finite
 
 N_TRIALS = 20
+FAMILIES = {kind.name: kind for kind in (LeastSquares, ElasticNet, RandomForest, BoostedTrees, KernelSVR)}
 
 # The MAPE that a model must beat to go into service while no registered model is.
 INCUMBENT_MAPE = 0.08
@@ -51,13 +53,18 @@ class Fit:
 
 
 class TrainingRun:
-    """The steps that the training jobs are made of, on one warehouse's feature table and registry."""
+    """The steps that the training jobs are made of, on one warehouse's registry and feature table, or a user's table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: DataFrame | None = None):
         self.spark = spark
-        self.warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir)
         self.registry = ModelRegistry(self.warehouse)
-        self.data = Dataset(written_features(self.warehouse, data_dir))
+        if table is None:
+            features = FeatureTable(self.warehouse, data_dir)
+            features.build_if_absent()
+            self.data = Dataset(features.table.scan(), self.warehouse.partition_of)
+        else:
+            self.data = Dataset(table)
         self.warehouse.report("training_rows", self.data.cutoffs.sizes)
 
     @property
@@ -123,6 +130,32 @@ class TrainingRun:
         self.warehouse.table(layout.POOLED_RESULTS).insert_new(frame.coalesce(1))
         return results
 
+    def compare_and_promote(
+        self, families: Sequence[Family] | None, n_trials: int, incumbent_mape: float = INCUMBENT_MAPE
+    ) -> list[dict[str, Any]]:
+        """Search, refit and register each family, by default all five, and offer the best for the ``prod`` alias."""
+        if not (self.can_search and self.data.size(TEST)):
+            return []
+        families = families or [kind() for kind in FAMILIES.values()]
+
+        def search_and_refit(family: Family) -> tuple[list[Trial], Fit]:
+            trials = self.search(family, n_trials) if isinstance(family, TunableFamily) else []
+            return trials, self.fit(family, _best_params(trials))
+
+        searches, fits = zip(*concurrently(self.spark, search_and_refit, families))
+        for family, trials in zip(families, searches):
+            if trials:
+                self.log_trials(family, trials)
+        results = self.register(fits)
+
+        best = min(results, key=lambda result: (result["mape"], result["version"]))
+        incumbent = vars(self.registry.holder(PROD) or Holder(None, incumbent_mape))
+        promoted = self.registry.promote(PROD, Holder(best["version"], best["mape"]), incumbent_mape)
+        self.warehouse.report(
+            "train_compare_promote", {"results": results, "best": best, "incumbent": incumbent, "promoted": promoted}
+        )
+        return [{**result, "is_best": result is best, "promoted": result is best and promoted} for result in results]
+
 
 def train_compare_promote(
     spark: SparkSession,
@@ -138,34 +171,27 @@ def train_compare_promote(
     The ``prod`` alias moves only if the best MAPE is strictly below its holder's, or below ``incumbent_mape`` while it
     has none. Returns one row per family, or none if there are too few rows to train and test on.
     """
-    run = TrainingRun(spark, data_dir, warehouse_dir)
-    ddl = f"{_COMPARED_COLUMNS}, is_best boolean, promoted boolean"
-    if not (run.can_search and run.data.size(TEST)):
-        return local_frame(spark, [], ddl)
-    families = families or [LeastSquares(), ElasticNet(), RandomForest(), BoostedTrees(), KernelSVR()]
-
-    def search_and_refit(family: Family) -> tuple[list[Trial], Fit]:
-        trials = run.search(family, n_trials) if isinstance(family, TunableFamily) else []
-        return trials, run.fit(family, _best_params(trials))
-
-    searches, fits = zip(*concurrently(spark, search_and_refit, families))
-    for family, trials in zip(families, searches):
-        if trials:
-            run.log_trials(family, trials)
-    results = run.register(fits)
-
-    best = min(results, key=lambda result: (result["mape"], result["version"]))
-    holder = run.registry.holder(PROD)
-    to_beat = holder.mape if holder and holder.mape is not None else incumbent_mape
-    promoted = best["mape"] < to_beat
-    if promoted:
-        run.registry.set_alias(PROD, Holder(best["version"], best["mape"]))
-    incumbent = {"version": holder and holder.version, "mape": to_beat}
-    run.warehouse.report(
-        "train_compare_promote", {"results": results, "best": best, "incumbent": incumbent, "promoted": promoted}
-    )
-    rows = [{**result, "is_best": result is best, "promoted": result is best and promoted} for result in results]
-    return local_frame(spark, rows, ddl)
+    rows = TrainingRun(spark, data_dir, warehouse_dir).compare_and_promote(families, n_trials, incumbent_mape)
+    return local_frame(spark, rows, f"{_COMPARED_COLUMNS}, is_best boolean, promoted boolean")
+
+
+def train_on_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    table: str = "features",
+    family: str = ElasticNet.name,
+    params: Params | None = None,
+) -> DataFrame:
+    """Fit and save a model on whichever feature columns ``<table>.parquet`` holds, and predict the held-out hours.
+
+    Every column but ``series_id``, ``period``, ``demand_mwh`` and ``_rescued_data`` is a feature, and must be a number
+    or a flag. The saved model requires just those. ``family`` is the name of one of the five.
+    """
+    if family not in FAMILIES:
+        raise ValueError(f"the family must be one of {list(FAMILIES)}, not {family}")
+    rows = blank_non_finite(spark.read.parquet(f"{data_dir}/{table}.parquet"))
+    return _forecast(TrainingRun(spark, data_dir, warehouse_dir, rows), FAMILIES[family](), params)
 
 
 def ols_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -174,17 +200,25 @@ def ols_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def random_forest_forecast(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, params: Params | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    params: Params | None = None,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Fit and save a random forest, and predict the held-out hours."""
-    return _forecast(TrainingRun(spark, data_dir, warehouse_dir), RandomForest(), params)
+    return _forecast(TrainingRun(spark, data_dir, warehouse_dir), RandomForest(max_bins), params)
 
 
 def boosted_trees_forecast(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, params: Params | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    params: Params | None = None,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Fit and save gradient-boosted trees, and predict the held-out hours."""
-    return _forecast(TrainingRun(spark, data_dir, warehouse_dir), BoostedTrees(), params)
+    return _forecast(TrainingRun(spark, data_dir, warehouse_dir), BoostedTrees(max_bins), params)
 
 
 def kernel_svr_forecast(
@@ -234,10 +268,10 @@ def tune_random_forest(
     warehouse_dir: str | None = None,
     n_trials: int = N_TRIALS,
     ranges: Space | None = None,
-    level_budget: float = RandomForest.default_level_budget,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Search the random forest's size and shape on the validation split, then refit, save and test the best."""
-    return _tune(TrainingRun(spark, data_dir, warehouse_dir), RandomForest(level_budget), n_trials, ranges)
+    return _tune(TrainingRun(spark, data_dir, warehouse_dir), RandomForest(max_bins), n_trials, ranges)
 
 
 def tune_boosted_trees(
@@ -246,10 +280,10 @@ def tune_boosted_trees(
     warehouse_dir: str | None = None,
     n_trials: int = N_TRIALS,
     ranges: Space | None = None,
-    level_budget: float = BoostedTrees.default_level_budget,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Search the boosted trees' size, rate and sampling on the validation split, then refit, save and test the best."""
-    return _tune(TrainingRun(spark, data_dir, warehouse_dir), BoostedTrees(level_budget), n_trials, ranges)
+    return _tune(TrainingRun(spark, data_dir, warehouse_dir), BoostedTrees(max_bins), n_trials, ranges)
 
 
 def tune_kernel_svr(

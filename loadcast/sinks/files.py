@@ -29,10 +29,6 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in this file or under this folder; 0 if it is absent."""
-        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def read_json(self) -> Any:
         stream = self._file_system.open(self._path)
         try:
@@ -70,16 +66,22 @@ class Journal:
     def __init__(self, folder: SharedPath):
         self._folder = folder
 
+    def __len__(self) -> int:
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
     def append(self, document: Any) -> None:
-        (self._folder / f"{self._last_number() + 1:08d}.json").create_json(document)
+        self._entry(len(self) + 1).create_json(document)
 
     def last(self) -> Any | None:
-        number = self._last_number()
-        return (self._folder / f"{number:08d}.json").read_json() if number else None
+        return self._entry(number).read_json() if (number := len(self)) else None
 
-    def _last_number(self) -> int:
-        stems = (name.removesuffix(".json") for name in self._folder.names())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+    def after(self, n_seen: int) -> list[Any]:
+        """The documents that follow the first so many."""
+        return [self._entry(number + 1).read_json() for number in range(n_seen, len(self))]
+
+    def _entry(self, number: int) -> SharedPath:
+        return self._folder / f"{number:08d}.json"
 
 
 def unique_name() -> str:

@@ -3,9 +3,11 @@
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR
 from loadcast.sinks.warehouse import TableSpec
 
-# Where a stored reading came from: when it was pulled, in which delivery and at which place in it. The columns are
-# null for the rows that a table started with, so any delivered reading outranks those.
-PROVENANCE = {"pulled_at": "timestamp", "source_id": "bigint", "position": "int"}
+# Where a stored reading came from, in the order in which that ranks it: by a backfill or the live feed, when it was
+# pulled, in which delivery, at which place in it and, if fetched here, in which pull. The columns are null for the rows
+# that a table started with, so any other reading outranks those.
+PROVENANCE = {"tier": "int", "pulled_at": "timestamp", "source_id": "bigint", "position": "bigint", "pull_id": "bigint"}
+BACKFILL_TIER, FEED_TIER = 1, 2
 
 # Live tables.
 DEMAND = TableSpec("demand", SERIES_HOUR, "period", tuple(PROVENANCE))
@@ -13,6 +15,10 @@ WEATHER = TableSpec("weather", LOCATION_HOUR, "period", tuple(PROVENANCE))
 PULL_RECORDS = TableSpec("pull_records")
 JOINED = TableSpec("demand_with_weather", SERIES_HOUR, "period")
 FEATURE_TABLE = TableSpec("features", SERIES_HOUR, "period")
+SERIES_ZONES = TableSpec("settings/series_zones")
+
+# Inside the feature table's folder, where readers overlook it and it lasts no longer than the rows that it describes.
+FEATURE_SPANS = TableSpec("features/_index/spans", ("series_id",))
 
 # Refused input, with the reason and the raw content, for repair and replay.
 REFUSED_PAGES = TableSpec("quarantine/demand_pages", ("source_id",), "pulled_at")
@@ -20,6 +26,7 @@ REFUSED_PAYLOADS = TableSpec("quarantine/weather_payloads", ("source_id",), "pul
 UNRESOLVED_HOURS = TableSpec("quarantine/weather_hours", ("source_id", "position"), "pulled_at")
 REFUSED_GRIDS = TableSpec("quarantine/weather_grids", ("grid_id",))
 REFUSED_LINES = TableSpec("quarantine/export_lines", ("file_id", "line_number"))
+FAILED_PULLS = TableSpec("quarantine/pulls", ("pull_id",))
 REFUSED_REQUESTS = TableSpec("quarantine/requests", ("request_id",), "received_at")
 
 # Exploration.
@@ -30,7 +37,9 @@ HISTORY_DAILY_MEANS = TableSpec("exploration/daily_means")
 FEATURE_SCALERS = TableSpec("series_models/scalers")
 SERIES_OLS = TableSpec("series_models/ols")
 SERIES_ELASTIC_NETS = TableSpec("series_models/elastic_net")
-SERIES_REGISTRY = TableSpec("series_models/registry")
+SERIES_REGISTRY = TableSpec("series_models/registry", ("model_id",))
+SERIES_TRIALS = TableSpec("series_models/trials", ("series_id", "run_id", "trial_number"))
+UNTRAINED_SERIES = TableSpec("series_models/too_few_rows")
 LEADERBOARD = TableSpec("series_models/leaderboard")
 CHAMPION_CONTRIBUTIONS = TableSpec("attribution/champions")
 POOLED_CONTRIBUTIONS = TableSpec("attribution/pooled_models")
@@ -48,7 +57,7 @@ FORECAST_SHORTFALLS = TableSpec("serving/forecast_shortfalls")
 SEEN_READINGS = TableSpec("monitoring/seen_readings", SERIES_HOUR, "period")
 DAILY_DEMAND = TableSpec("monitoring/daily_demand", ("series_id", "day"), "day_start")
 LATEST_FORECASTS = TableSpec("monitoring/latest_forecasts", ("model_id", "period"), "period", ("issued_at",))
-DAILY_ERRORS = TableSpec("monitoring/daily_errors", ("model_id", "day_start"), "day_start")
-FORECAST_METRICS = TableSpec("monitoring/forecast_metrics", ("model_id",))
+DAILY_ERRORS = TableSpec("monitoring/daily_errors", ("model_id", "day_start"), buckets=16)
+FORECAST_METRICS = TableSpec("monitoring/forecast_metrics", ("model_id",), buckets=16)
 STREAMED_DEMAND = TableSpec("feature_inputs/demand", SERIES_HOUR, "period")
 STREAMED_WEATHER = TableSpec("feature_inputs/weather", LOCATION_HOUR, "period")

@@ -1,11 +1,12 @@
 """The Parquet tables and run reports that the jobs maintain."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,17 +17,17 @@ from loadcast.sources.local import local_frame
 
 log = logging.getLogger(__name__)
 
-PARTITION = "partition_date"
+PARTITION, BUCKET = "partition_date", "bucket"
 
-# Partitions are named by their first day.
-Partitions = frozenset[date]
+# Partitions are named by their first day, or by the number of their bucket.
+Partitions = frozenset[date | int]
 
-# The span of a partition, by the least input size that fills it with files worth opening. At scale it is a day, which
-# keeps an hourly upsert to three days of data.
-GRAIN_FROM_BYTES = {"day": 32 * 2**30, "month": 2**30, "year": 0}
-
-# The session setting that fixes the span instead, for a warehouse that starts small and will grow.
+# The session setting for the span of a new warehouse's partitions. It decides what a write rewrites, never a result.
 PARTITION_GRAIN = "spark.loadcast.partitionGrain"
+DEFAULT_GRAIN = "month"
+
+# How a date is moved to the first day of its partition.
+_FIRST_DAY = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
 
 
 @dataclass(frozen=True)
@@ -34,30 +35,39 @@ class TableSpec:
     """How a warehouse table is identified and laid out.
 
     ``key`` identifies a row. ``time`` is the timestamp column that partitions the table; the key must determine it.
-    ``version`` lists the columns that order the revisions of a key, if the table keeps track of them.
+    ``version`` lists the columns that order the revisions of a key, if the table keeps track of them. A table without
+    a time may be split into ``buckets`` by a hash of its first key column.
     """
 
     name: str
     key: tuple[str, ...] = ()
     time: str | None = None
     version: tuple[str, ...] = ()
+    buckets: int = 0
+
+
+@dataclass(frozen=True)
+class Upserted:
+    """How many of a batch's keys were new, and how many were stored already."""
+
+    inserted: int
+    matched: int
 
 
 class Warehouse:
     """A folder of tables, models and reports. It takes one writer per table at a time."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, sized_for: str | None = None):
-        """Open the warehouse at ``root``, or start one there or else under the shared folder.
-
-        The partitions of a new one suit the size of the input folder ``sized_for``; without it they span a day.
-        """
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Open the warehouse at ``root``, or start one there or else under the shared folder."""
         self.spark = spark
         self.root = SharedPath(spark, root) if root else shared_folder(spark) / f"warehouse-{unique_name()}"
         settings = self.root / "_warehouse.json"
         if not settings.exists():
             if any(not name.startswith("_warehouse.json") for name in self.root.names()):
                 raise ValueError(f"{self.root.uri} holds other files; a new warehouse needs an empty folder")
-            settings.create_json({"grain": _choose_grain(spark, sized_for)})
+            if (grain := spark.conf.get(PARTITION_GRAIN, DEFAULT_GRAIN)) not in _FIRST_DAY:
+                raise ValueError(f"{PARTITION_GRAIN} must be one of {list(_FIRST_DAY)}, not {grain}")
+            settings.create_json({"grain": grain})
         self.grain: str = settings.read_json()["grain"]
 
     def table(self, spec: TableSpec) -> "Table":
@@ -67,6 +77,9 @@ class Warehouse:
         """The partition that holds an instant: the first day of its UTC day, month or year."""
         return utc_date(instant) if self.grain == "day" else F.trunc(utc_date(instant), self.grain)
 
+    def partitions_holding(self, days: Iterable[date]) -> Partitions:
+        return frozenset(day.replace(**_FIRST_DAY[self.grain]) for day in days)
+
     def report(self, job: str, figures: dict[str, Any]) -> None:
         """Log what a run did and keep it as a JSON document under ``reports/<job>``."""
         log.info("%s: %s", job, figures)
@@ -78,12 +91,17 @@ class Warehouse:
 
 
 class Table:
-    """A plain, optionally partitioned Parquet table that any Spark reader can open."""
+    """A plain, optionally partitioned Parquet table that any Spark reader can open.
+
+    ``changes`` has an entry for each upsert that changed a table with a time: the UTC days of the changed rows.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
         self.path = warehouse.root / spec.name
+        self.changes = Journal(warehouse.root / f"_changes/{spec.name}")
+        self._column = PARTITION if spec.time else BUCKET if spec.buckets else None
         # Written after the first data, so a table whose creation was cut short still counts as absent.
         self._schema_file = self.path / "_schema.json"
         self._staging = warehouse.root / f"_staging/{spec.name}"
@@ -91,26 +109,38 @@ class Table:
     def exists(self) -> bool:
         return self._schema_file.exists()
 
+    def scan(self) -> DataFrame:
+        """The table's rows with the column that partitions them, by which a filter skips whole folders."""
+        schema = self._schema()
+        if self._column:
+            schema = schema.add(StructType.fromDDL(f"{self._column} {'date' if self.spec.time else 'int'}")[0])
+        return self.warehouse.spark.read.schema(schema).parquet(self.path.uri)
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. The files of the others aren't even listed."""
-        spark, schema = self.warehouse.spark, StructType.fromJson(self._schema_file.read_json())
+        if self._column is None:
+            return self.scan()
         if partitions is None:
-            return spark.read.schema(schema).parquet(self.path.uri).drop(PARTITION)
-        folders = [f"{self.path.uri}/{PARTITION}={day}" for day in sorted(partitions & self._stored_partitions())]
+            return self.scan().drop(self._column)
+        spark, schema = self.warehouse.spark, self._schema()
+        folders = [f"{self.path.uri}/{self._column}={name}" for name in sorted(partitions & self._stored_partitions())]
         return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema.toDDL())
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these UTC days."""
+        days = sorted(days)
+        return self.read(self.warehouse.partitions_holding(days)).where(utc_date(self.spec.time).isin(days))
+
     def read_span(self, first: date, last: date) -> DataFrame:
         """The rows of the partitions that may hold UTC dates from ``first`` through ``last``."""
-        stored = self._stored_partitions()
-        start = max((day for day in stored if day <= first), default=first)
-        return self.read(frozenset(day for day in stored if start <= day <= last))
+        (start,) = self.warehouse.partitions_holding([first])
+        return self.read(frozenset(day for day in self._stored_partitions() if start <= day <= last))
 
     def partitions_of(self, batch: DataFrame) -> Partitions | None:
         """The partitions into which the batch falls; None for a table without partitions."""
-        if self.spec.time is None:
+        if self._column is None:
             return None
-        days = batch.select(self.warehouse.partition_of(self.spec.time)).distinct()
-        return frozenset(day for (day,) in days.collect())
+        return frozenset(name for (name,) in batch.select(self._partition()).distinct().collect())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
@@ -133,28 +163,42 @@ class Table:
         stored = self.read(self.partitions_of(batch))
         self._write(batch.join(stored, list(self.spec.key), "left_anti"), "append")
 
-    def upsert(self, batch: DataFrame, partitions: Partitions | None = None) -> None:
+    def upsert(self, batch: DataFrame) -> Upserted:
         """Replace the stored rows that share a key with the batch, insert the others and keep the rest.
 
         The batch holds each key once. In a versioned table a row only replaces one of a lower version, so neither
         replays nor the order of batches matter.
 
-        Only the partitions that the batch touches are read and rewritten. Parquet cannot swap several partitions at
-        once, so their merged content is staged first: if the swap is cut short, the next write completes it.
-        The batch is read more than once, so cache or materialize one that is costly to compute. A caller that has
-        its ``partitions_of`` already can pass them to save one pass.
+        Only the partitions that the batch touches are read, and only those in which a row changes are rewritten.
+        Parquet cannot swap several partitions at once, so their merged content is staged first: if the swap is cut
+        short, the next write completes it. The batch is read twice, so materialize one that is costly to compute.
         """
         self.recover()
-        self._require_unique_keys(batch)
+        n_keys, partitions = self._survey(batch)
         if not self.exists():
             self._write(batch, "overwrite")
-            return
-        staged = OwnFolder(self._staging, "upsert")
-        stored = self.read(self.partitions_of(batch) if partitions is None else partitions)
-        self._merge(stored, batch).write.parquet(staged.uri)
-        (staged / "_staged.json").create_json(stored.schema.jsonValue())
-        self._publish(staged)
+            return Upserted(n_keys, 0)
+        if not n_keys:
+            return Upserted(0, 0)
+
+        stored, staged, seen = self.read(partitions), OwnFolder(self._staging, "upsert"), Observation()
+        day = utc_date(self.spec.time) if self.spec.time else F.lit(None)
+        merged = self._merge(stored, batch).observe(
+            seen,
+            F.count_if("_is_new").alias("inserted"),
+            F.collect_set(F.when(F.col("_is_changed"), self._partition().cast("string"))).alias("partitions"),
+            F.collect_set(F.when(F.col("_is_changed"), day.cast("string"))).alias("days"),
+        )
+        merged.select(*stored.columns).write.parquet(staged.uri)
+        outcome = seen.get
+        if outcome["partitions"]:
+            if outcome["days"]:
+                self.changes.append(sorted(outcome["days"]))
+            manifest = {"schema": stored.schema.jsonValue(), "partitions": outcome["partitions"]}
+            (staged / "_staged.json").create_json(manifest)
+            self._publish(staged)
         staged.discard()
+        return Upserted(outcome["inserted"], n_keys - outcome["inserted"])
 
     def recover(self) -> None:
         """Complete an upsert that was cut short. Every write does this first; so must a writer before it reads."""
@@ -164,48 +208,58 @@ class Table:
                 log.warning("completing the interrupted upsert staged in %s", staged.uri)
                 self._publish(staged)
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._schema_file.read_json())
+
+    def _partition(self) -> Column:
+        """Each row's partition. A table without any counts as one bucket."""
+        if self.spec.time:
+            return self.warehouse.partition_of(self.spec.time)
+        return F.pmod(F.hash(self.spec.key[0]), max(self.spec.buckets, 1))
+
     def _stored_partitions(self) -> Partitions:
-        folders = (name.partition("=") for name in self.path.names())
-        return frozenset(date.fromisoformat(day) for column, _, day in folders if column == PARTITION)
+        folders, parse = (name.partition("=") for name in self.path.names()), date.fromisoformat if self.spec.time else int
+        return frozenset(parse(name) for column, _, name in folders if column == self._column)
+
+    def _survey(self, batch: DataFrame) -> tuple[int, Partitions]:
+        """The number of the batch's keys and its partitions, in the one pass that checks that no key repeats."""
+        keys = batch.groupBy(*self.spec.key, self._partition().alias("_partition")).count()
+        repeated = F.max(F.when(F.col("count") > 1, F.to_json(F.struct(*self.spec.key))))
+        n_keys, partitions, example = keys.agg(F.count("*"), F.collect_set("_partition"), repeated).first()
+        if example:
+            raise ValueError(f"the batch for {self.spec.name} repeats a key: {example}")
+        return n_keys, frozenset(partitions)
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        key = list(self.spec.key)
-        if self.spec.version:
-            version = F.struct(*self.spec.version)
-            contested = stored.join(batch.select(*key, version.alias("offered")), key)
-            batch = batch.join(contested.where(version >= F.col("offered")).select(*key), key, "left_anti")
-        return stored.join(batch, key, "left_anti").unionByName(batch).select(*stored.columns)
-
-    def _require_unique_keys(self, batch: DataFrame) -> None:
-        repeated = batch.groupBy(*self.spec.key).count().where("count > 1").first()
-        if repeated:
-            raise ValueError(f"the batch for {self.spec.name} repeats a key: {repeated.asDict()}")
+        """The rows that the partitions should hold, with ``_is_new`` and ``_is_changed``, from a single join."""
+        key, old, new = list(self.spec.key), F.col("old"), F.col("new")
+        values = F.struct(*(name for name in stored.columns if name not in key))
+        paired = stored.select(*key, values.alias("old")).join(batch.select(*key, values.alias("new")), key, "full")
+
+        def version(row: Column) -> Column:
+            return F.struct(*(row[name].alias(name) for name in self.spec.version))
+
+        supersedes = version(new) > version(old) if self.spec.version else new != old
+        is_changed = old.isNull() | (new.isNotNull() & supersedes)
+        flags = old.isNull().alias("_is_new"), is_changed.alias("_is_changed")
+        return paired.select(*key, *flags, F.when(is_changed, new).otherwise(old).alias("_row")).select("*", "_row.*")
 
     def _publish(self, staged: SharedPath) -> None:
-        schema = StructType.fromJson((staged / "_staged.json").read_json())
-        self._write(self.warehouse.spark.read.schema(schema).parquet(staged.uri), "overwrite", overwrite="dynamic")
+        manifest = (staged / "_staged.json").read_json()
+        rows = self.warehouse.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(staged.uri)
+        changed = rows.where(self._partition().cast("string").isin(manifest["partitions"]))
+        self._write(changed, "overwrite", overwrite="dynamic")
         (staged / "_published.json").create_json({})
 
     def _write(self, rows: DataFrame, mode: str, overwrite: Literal["static", "dynamic"] = "static") -> None:
-        if self.spec.time is None:
+        if self._column is None:
             writer = rows.write
         else:
-            dated = rows.withColumn(PARTITION, self.warehouse.partition_of(self.spec.time))
-            if self.warehouse.grain != "year":
-                # Otherwise every task would open a file in each of many partitions. A large one still gets many tasks.
-                dated = dated.hint("rebalance", PARTITION)
+            # Otherwise every task would open a file in each of many partitions. A large one still gets many tasks.
+            placed = rows.withColumn(self._column, self._partition()).hint("rebalance", self._column)
             # Sorting by key lets readers of a few series skip most row groups.
-            ordered = dated.sortWithinPartitions(PARTITION, *self.spec.key)
-            writer = ordered.write.partitionBy(PARTITION).option("partitionOverwriteMode", overwrite)
+            ordered = placed.sortWithinPartitions(self._column, *self.spec.key)
+            writer = ordered.write.partitionBy(self._column).option("partitionOverwriteMode", overwrite)
         writer.mode(mode).parquet(self.path.uri)
         if not self.exists():
             self._schema_file.create_json(rows.schema.jsonValue())
-
-
-def _choose_grain(spark: SparkSession, data_dir: str | None) -> str:
-    if chosen := spark.conf.get(PARTITION_GRAIN, None if data_dir else "day"):
-        if chosen not in GRAIN_FROM_BYTES:
-            raise ValueError(f"{PARTITION_GRAIN} must be one of {list(GRAIN_FROM_BYTES)}, not {chosen}")
-        return chosen
-    size = SharedPath(spark, data_dir).size()
-    return next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)

@@ -1,8 +1,9 @@
-"""Pulling a paged load feed from the executors. The caller supplies the transport."""
+"""Pulling a paged load feed from the executors. The caller supplies the source of the pages."""
 
 import logging
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,12 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadcast.functions.clock import format_hour
+from loadcast.operators.joins import lookup
+from loadcast.operators.latest import latest
 from loadcast.sinks.scratch import materialize
 from loadcast.sources.demand_pages import DEMAND_TYPE, LOOKBACK_HOURS, parse_pages, pull_window
 from loadcast.sources.tables import SCHEMAS
 
 PAGE_LENGTH = 5000
 
+# Each wave of requests reaches this many times as far into a pull as the pages that have arrived.
+_WAVE_GROWTH = 64
+
+_PAGE = ["pull_id", "page_offset"]
+
+# Takes pulls' rows with a ``page_offset``, and gives at most one row of the landing table's form for each.
+PageSource = Callable[[DataFrame], DataFrame]
+
 
 class PageRequest(NamedTuple):
     """One page to ask the feed for. The facets and the hours, both ends included, are for the feed to filter by."""
@@ -30,42 +41,51 @@ class PageRequest(NamedTuple):
     page_length: int
 
 
-def fetch_pages(
-    pulls: DataFrame,
+class Fetched(NamedTuple):
+    """The ``pages`` as answered, and the ``pulls`` with ``pages_expected``, ``pages_read`` and ``succeeded``."""
+
+    pages: DataFrame
+    pulls: DataFrame
+
+
+def fetch_pulls(pulls: DataFrame, source: PageSource) -> Fetched:
+    """Fetch every page of each pull (``pull_id``, ``series_id``, ``respondent``, ``pulled_at``).
+
+    The first pages are fetched together and announce the totals. The others follow in growing waves, each for the pulls
+    that have lost no page so far, so a broken feed or an absurd total costs few requests. Answers are written down at
+    once, since the feed may not repeat them.
+    """
+
+    def good(pages: DataFrame) -> DataFrame:
+        return parse_pages(pages).where(F.col("reason").isNull())
+
+    waves = [materialize(source(pulls.withColumn("page_offset", F.lit(0))))]
+    announced = good(waves[0]).where("total IS NOT NULL AND page_length > 0")
+    expected = F.greatest(F.expr("(total + page_length - 1) DIV page_length"), F.lit(1)).alias("pages_expected")
+    progress = pulls.join(announced.select("pull_id", "page_length", expected), "pull_id", "left")
+    progress = materialize(progress.withColumn("pages_read", F.col("pages_expected").isNotNull().cast("long")))
+
+    asked = 1
+    while not (going := progress.where((F.col("pages_read") == asked) & (F.col("pages_expected") > asked))).isEmpty():
+        numbers = F.sequence(F.lit(asked), F.least("pages_expected", F.lit(asked * _WAVE_GROWTH)) - 1)
+        offsets = F.transform(numbers, lambda number: (number * F.col("page_length")).try_cast("int"))
+        waves.append(materialize(source(going.select(*pulls.columns, F.explode(F.array_compact(offsets)).alias(_PAGE[1])))))
+        arrived = progress.join(good(waves[-1]).groupBy("pull_id").count(), "pull_id", "left")
+        progress = materialize(arrived.withColumn("pages_read", F.col("pages_read") + F.zeroifnull("count")).drop("count"))
+        asked *= _WAVE_GROWTH
+
+    outcomes = progress.drop("page_length").withColumn("succeeded", F.expr("pages_read <=> pages_expected"))
+    return Fetched(reduce(DataFrame.unionByName, waves), outcomes)
+
+
+def live_source(
     fetch: Callable[[PageRequest], str],
     page_length: int = PAGE_LENGTH,
     lookback_hours: int = LOOKBACK_HOURS,
     connections: int = 8,
-) -> DataFrame:
-    """Fetch every page of each pull (``series_id``, ``respondent``, ``pulled_at``), as rows for the landing table.
+) -> PageSource:
+    """Pages from calling ``fetch``, in at most ``connections`` tasks at a time. An ``OSError`` leaves no body."""
 
-    The first pages are fetched together and announce the totals; then all later pages are. At most ``connections``
-    tasks call ``fetch`` at a time. A call that fails with an ``OSError`` lands without a body: ingestion quarantines
-    it, and the next pull's lookback heals it. Answers are written down at once, since the feed may not repeat them.
-    """
-    start, end = (format_hour(F.unix_seconds(hour)) for hour in pull_window(lookback_hours))
-    asked = pulls.select("series_id", "respondent", "pulled_at").withColumns(
-        {
-            "type": F.lit(DEMAND_TYPE),
-            "start": start,
-            "end": end,
-            "page_offset": F.lit(0),
-            "page_length": F.lit(page_length),
-        }
-    )
-    first = _fetched(asked, fetch, connections)
-
-    unfinished = parse_pages(first).where(F.col("reason").isNull() & (F.col("total") > page_length))
-    offsets = F.sequence(F.lit(page_length), F.col("total") - 1, F.lit(page_length)).cast("array<int>")
-    remaining = unfinished.withColumn("page_offset", F.explode(offsets)).select(*asked.columns)
-    later = _fetched(remaining, fetch, connections)
-
-    pull = ("series_id", "respondent", "pulled_at")
-    pages = first.union(later).withColumns({"pull_id": F.xxhash64(*pull), "page_id": F.xxhash64(*pull, "page_offset")})
-    return pages.select(*StructType.fromDDL(SCHEMAS["demand_pages"]).names)
-
-
-def _fetched(asked: DataFrame, fetch: Callable[[PageRequest], str], connections: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, fields in enumerate(batch.select(PageRequest._fields).to_pylist()):
@@ -78,5 +98,22 @@ def _fetched(asked: DataFrame, fetch: Callable[[PageRequest], str], connections:
                 row = batch.slice(place, 1).append_column("body", pa.array([body], pa.string()))
                 yield row.append_column("landed_at", landed_at)
 
-    schema = f"{asked.schema.toDDL()}, body string, landed_at timestamp"
-    return materialize(asked.repartition(connections).mapInArrow(answer, schema))
+    def source(wanted: DataFrame) -> DataFrame:
+        start, end = (format_hour(F.unix_seconds(hour)) for hour in pull_window(lookback_hours))
+        request = {"type": F.lit(DEMAND_TYPE), "start": start, "end": end, "page_length": F.lit(page_length)}
+        asked = wanted.withColumns({**request, "page_id": F.xxhash64(*_PAGE)}).repartition(connections)
+        answered = asked.mapInArrow(answer, f"{asked.schema.toDDL()}, body string, landed_at timestamp")
+        return answered.select(*StructType.fromDDL(SCHEMAS["demand_pages"]).names)
+
+    return source
+
+
+def landed_source(pages: DataFrame) -> PageSource:
+    """Pages from a landing table: for each pull and offset the last good one that was delivered."""
+
+    def source(wanted: DataFrame) -> DataFrame:
+        delivered = lookup(pages, wanted.select(*_PAGE), _PAGE, "left_semi").withColumn("answer", F.col("body"))
+        good = parse_pages(delivered).where(F.col("reason").isNull()).withColumn("body", F.col("answer"))
+        return latest(good.select(*pages.columns), _PAGE, ["page_id"])
+
+    return source

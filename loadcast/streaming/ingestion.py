@@ -2,27 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.plans.ingestion import DEMAND_FEED, WEATHER_FEED, Feed
+from loadcast.functions.clock import LOCAL_ZONE
+from loadcast.plans.ingestion import Feed, demand_feed, weather_feed
 from loadcast.sinks.warehouse import Warehouse
+from loadcast.sources.demand_pages import LOOKBACK_HOURS
 from loadcast.sources.tables import spread, stream_table
+from loadcast.sources.weather_payloads import PAST_DAYS
 from loadcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def stream_ingest_demand(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Upsert load pages as they land, and return the demand table. An old page that comes late undoes nothing."""
-    return _stream_feed(DEMAND_FEED, Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir, pace)
+    return _stream_feed(demand_feed(lookback_hours), Warehouse(spark, warehouse_dir), data_dir, pace)
 
 
 def stream_ingest_weather(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    past_days: int = PAST_DAYS,
+    feed_zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Upsert weather payloads as they land, and return the weather table.
 
     What counts as a forecast depends on when a payload was pulled, never on when it arrives.
     """
-    return _stream_feed(WEATHER_FEED, Warehouse(spark, warehouse_dir, sized_for=data_dir), data_dir, pace)
+    return _stream_feed(weather_feed(past_days, feed_zone), Warehouse(spark, warehouse_dir), data_dir, pace)
 
 
 def _stream_feed(feed: Feed, warehouse: Warehouse, data_dir: str, pace: Pace) -> DataFrame:
@@ -30,7 +42,7 @@ def _stream_feed(feed: Feed, warehouse: Warehouse, data_dir: str, pace: Pace) ->
     table = feed.open_table(warehouse, data_dir)
 
     def absorb(batch: DataFrame) -> None:
-        warehouse.report(name, feed.screen(spread(batch), warehouse).upsert_into(table).figures)
+        warehouse.report(name, feed.screen(spread(batch), warehouse).upsert_into(table))
 
     deliveries = stream_table(warehouse.spark, data_dir, feed.landing, pace.files_per_batch)
     run_stream(name, deliveries, absorb, warehouse, pace)

@@ -27,7 +27,7 @@ def stream_daily_demand(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each series' mean and peak load per UTC day current as readings arrive, and return that table."""
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     seen, daily = warehouse.table(layout.SEEN_READINGS), warehouse.table(layout.DAILY_DEMAND)
     series_day = ["series_id", "day_start"]
 
@@ -37,7 +37,7 @@ def stream_daily_demand(
         touched = batch.select("series_id", _day_start()).distinct()
         readings = lookup(seen.read(partitions).select("*", _day_start()), touched, series_day, "left_semi")
         days = daily_summary(readings, series_day, F.count("*").alias("n_hours"), F.max("value").alias("max_value"))
-        daily.upsert(materialize(days), partitions)
+        daily.upsert(materialize(days))
 
     arrivals = stream_table(spark, data_dir, "demand_hourly", pace.files_per_batch).select(*SERIES_HOUR, "value")
     run_stream("stream_daily_demand", blank_non_finite(arrivals), absorb, warehouse, pace)
@@ -48,24 +48,26 @@ def stream_forecast_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each model's error metrics current as its forecasts arrive and get reissued, and return them."""
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     standing, daily, metrics = map(
         warehouse.table, (layout.LATEST_FORECASTS, layout.DAILY_ERRORS, layout.FORECAST_METRICS)
     )
 
     def absorb(batch: DataFrame) -> None:
         touched = materialize(batch.select("model_id", _day_start()).distinct())
-        partitions = daily.partitions_of(touched)
-        standing.upsert(materialize(latest(batch, standing.spec.key, standing.spec.version)), partitions)
+        issued = materialize(latest(batch, standing.spec.key, standing.spec.version))
+        partitions = standing.partitions_of(issued)
+        standing.upsert(issued)
 
         forecasts = lookup(standing.read(partitions).select("*", _day_start()), touched, _MODEL_DAY, "left_semi")
         demand = read_finite(spark, data_dir, "demand_hourly").where(_within_days(touched))
         pairs = pair_with_readings(forecasts, demand.dropDuplicates(list(SERIES_HOUR)))
         # A day whose last pair was withdrawn keeps a row, without sums, so that its old sums are replaced.
-        daily.upsert(materialize(touched.join(_daily_errors(pairs), _MODEL_DAY, "left")), partitions)
+        daily.upsert(materialize(touched.join(_daily_errors(pairs), _MODEL_DAY, "left")))
 
         models = touched.select("model_id").distinct()
-        metrics.upsert(materialize(_merged_metrics(lookup(daily.read(), models, ["model_id"], "left_semi"))))
+        their_days = lookup(daily.read(daily.partitions_of(models)), models, ["model_id"], "left_semi")
+        metrics.upsert(materialize(_merged_metrics(their_days)))
 
     arrivals = blank_non_finite(stream_table(spark, data_dir, "forecast_log", pace.files_per_batch))
     run_stream("stream_forecast_metrics", arrivals, absorb, warehouse, pace)

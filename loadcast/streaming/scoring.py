@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.columns import PREDICTION
-from loadcast.plans.serving import answer_requests, models_in_service, reply_rows
+from loadcast.models.series_registry import SeriesRegistry
+from loadcast.plans.serving import answer_requests, pooled_answers, pooled_service, reply_rows
 from loadcast.sinks import layout
 from loadcast.sinks.warehouse import Warehouse
+from loadcast.sources.requests import check_requests
 from loadcast.sources.tables import spread, stream_table
 from loadcast.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -18,13 +20,24 @@ def stream_score_requests(
     A request that is delivered again finds its reply written already. A bad one is quarantined and stops nothing. The
     models are those in service when the stream starts.
     """
-    warehouse = Warehouse(spark, warehouse_dir, sized_for=data_dir)
-    models = models_in_service(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    models = SeriesRegistry(warehouse, data_dir).in_service()
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)
 
     def answer(batch: DataFrame) -> None:
-        answer_requests(spread(batch, "request_id"), models, warehouse)
+        answer_requests(check_requests(spread(batch, "request_id")), warehouse, models)
 
     run_stream("stream_score_requests", requests, answer, warehouse, pace)
     answers = reply_rows(warehouse.table(layout.REPLIES).read())
     return answers.select("request_id", "position", "series_id", "received_at", "model_id", PREDICTION)
+
+
+def stream_score_pooled(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, pace: Pace = CATCH_UP, strict: bool = False
+) -> DataFrame:
+    """``score_pooled`` as requests arrive. It serves the version in service at its start; a restart sees a promotion."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    answer = pooled_service(warehouse, strict)
+    requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)
+    run_stream("stream_score_pooled", requests, lambda batch: answer(spread(batch, "request_id")), warehouse, pace)
+    return pooled_answers(warehouse)

@@ -114,6 +114,21 @@ def assert_same(result: DataFrame | pd.DataFrame, expected: DataFrame | pd.DataF
     pd.testing.assert_frame_equal(result, expected, check_exact=False, rtol=1e-12, atol=tolerance)
 
 
+def mape_by_series(rows: pd.DataFrame) -> dict[int, float]:
+    errors = (rows.demand_mwh - rows.prediction).abs() / rows.demand_mwh.abs().clip(lower=2.0**-52)
+    return errors.groupby(rows.series_id).mean().dropna().to_dict()
+
+
+def champion_mapes(data_dir: str, rows: pd.DataFrame) -> dict[int, float]:
+    """The error of each usable champion of the input over its series' feature rows, term by term."""
+    predictions = pd.Series(float("nan"), rows.index)
+    for series_id, terms in by_sql(data_dir, "champion_terms").groupby("series_id"):
+        own = rows[rows.series_id == series_id]
+        products = (t.weight * (own[t.feature].astype(float) - t.center) / t.scale for t in terms.dropna().itertuples())
+        predictions[own.index] = terms.intercept.iloc[0] + sum(products)
+    return mape_by_series(rows.assign(prediction=predictions))
+
+
 def record(period: datetime | str | None, value, **fields) -> dict:
     text = f"{period:%Y-%m-%dT%H}" if isinstance(period, datetime) else period
     return {"period": text, "respondent": "QAAA", "type": "D", "value": value, **fields}

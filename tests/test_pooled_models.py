@@ -1,12 +1,13 @@
 """The tree and kernel families, their searches, the registry and the attribution of their predictions."""
 
-import math
 from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES, LABEL, PREDICTION, SERIES_HOUR
@@ -19,6 +20,7 @@ from loadcast.models.linear_families import ElasticNet, LeastSquares
 from loadcast.models.registry import ModelRegistry
 from loadcast.models.tree_families import BoostedTrees, RandomForest
 from loadcast.operators.splits import TEST, TRAINING, TUNE_TRAIN, TUNE_VAL
+from loadcast.plans.backtests import rank_features
 from loadcast.sinks.scratch import materialize
 from loadcast.sinks.warehouse import Warehouse
 from tests.support import frame, hour, rows_of
@@ -129,11 +131,54 @@ def test_candidates_are_distinct_repeatable_and_within_their_ranges(family, n_tr
 
 
 @pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
-def test_the_level_budget_bounds_a_search_and_can_be_lifted(kind):
-    levels = [each["n_estimators"] * (each["max_depth"] + 1) for each in kind().candidates(kind.space, 20, SEED)]
-    assert max(levels) <= kind.default_level_budget
-    corner = {name: kind.space[name].high for name in ("n_estimators", "max_depth")}
-    assert any(corner.items() <= params.items() for params in kind(math.inf).candidates(kind.space, 400, SEED))
+def test_the_default_trials_span_every_range_and_all_differ_in_shape(kind):
+    candidates = kind().candidates(kind.space, 20, SEED)
+    for name, values in kind.space.items():
+        tried, tenth = [params[name] for params in candidates], (values.high - values.low) / 10
+        assert min(tried) <= values.low + tenth and max(tried) >= values.high - tenth
+    assert len({tuple((params | {"n_estimators": 0}).values()) for params in candidates}) == 20
+
+
+def test_every_tree_of_a_forest_draws_from_all_rows_on_any_number_of_cores(spark, data, monkeypatch):
+    fits, predictions = [], []
+
+    def record(self, rows, fit=RandomForestRegressor.fit):
+        fits.append((self.getNumTrees(), rows.count()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", record)
+    monkeypatch.setattr("loadcast.models.tree_families._SMALL_TASK_ROWS", 1000)
+    far_out = data.rows(TEST).withColumn("lag_24h", (F.col("lag_24h") - 1000) * 50)
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = RandomForest().fit(data, TRAINING, RandomForest.defaults | {"n_estimators": 15})
+        predictions.append([value for *_, value in rows_of(model.predict(far_out), *SERIES_HOUR, PREDICTION)])
+    assert sorted(fits) == [(n_trees, data.size(*TRAINING)) for n_trees in (7, 7, 8, 8)]
+    assert predictions[0] == pytest.approx(predictions[1], rel=1e-9)
+    lowest, highest = data.rows(*TRAINING).agg(F.min(LABEL), F.max(LABEL)).first()
+    assert lowest <= min(predictions[0]) < max(predictions[0]) <= highest
+
+
+def test_the_input_example_is_the_first_rows_by_time(data):
+    first = rows_of(data.rows(*TRAINING), "period", "series_id", "lag_24h")[:5]
+    assert [row["lag_24h"] for row in data.input_example()] == [lag for *_, lag in first]
+
+
+def test_a_kernel_model_records_whether_it_converged(data):
+    fits = (KernelSVR(max_iterations=limit).fit(data, TRAINING, KernelSVR.defaults) for limit in (2, 200))
+    assert [model.details["converged"] for model in fits] == [False, True]
+
+
+def test_the_default_walks_rank_the_same_features_first_under_two_seeds(data):
+    model = KernelSVR().fit(data, TRAINING, SMALL_MODELS[-1][1])
+    rankings = []
+    for seed in (1, 2):
+        explained = shapley_values(data.rows(TEST), model, data.sample(256, seed, *TRAINING), seed=seed)
+        ranked = rank_features(explained.withColumn("family", F.lit(model.family)))
+        rankings.append(rows_of(ranked, "place", "feature", "mean_abs_contribution", "std_error")[:2])
+    for (_, feature, size, error), (_, same_feature, other_size, _) in zip(*rankings):
+        assert feature == same_feature and 0 < error < 0.05 * size and size == pytest.approx(other_size, rel=0.1)
+    assert [feature for _, feature, *_ in rankings[0]] == ["temperature_2m", "lag_24h"]
 
 
 @pytest.mark.parametrize(("formula", "n_walks", "tolerance"), [("a * b + 3 * c", 1, 1e-12), ("a * b * c", 3000, 0.1)])
@@ -150,6 +195,6 @@ def test_sampled_shapley_values_against_all_feature_orders(spark, formula, n_wal
     exact = [np.mean([gain[order.index(name)] for order, gain in zip(orders, gains)]) for name in "abcd"]
 
     rows = numbered.where("n = 4").withColumns({"series_id": F.lit(1), "period": F.lit(hour(0))})
-    sampled = shapley_values(rows, model, baseline, n_walks).first()
+    sampled = shapley_values(rows, model, [baseline], n_walks).first()
     assert [sampled[name] for name in "abcd"] == pytest.approx(exact, abs=tolerance)
     assert sum(sampled[name] for name in "abcd") == pytest.approx(sampled.prediction - sampled.baseline)

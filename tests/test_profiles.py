@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 
 from loadcast.operators.profile import drop_constant_columns, exact_profile, value_counts
-from loadcast.plans.exploration import demand_distribution_approx, profile_features_approx
-from tests.support import by_sql, frame, rows_of
+from loadcast.plans.exploration import demand_distribution_approx, profile_features_approx, profile_readings
+from tests.support import by_sql, frame, hour, land, rows_of
 
 TABLES = ["medium_tables", "odd_tables"]
 
@@ -50,13 +50,22 @@ def test_the_load_distribution_is_within_its_error_bounds(spark, request, tables
 
 def test_the_exact_profile_of_empty_and_single_valued_columns(spark):
     columns = frame(spark, [(None, None, 0.0), (None, 4.0, -0.0)], "empty double, single double, zeros double")
-    assert rows_of(exact_profile(value_counts(columns, columns.columns))) == [
+    assert rows_of(exact_profile(value_counts(columns, columns.columns), columns.columns)) == [
         ("empty", 0, 2, 0, *[None] * 7),
         ("single", 1, 1, 1, 4, 4, 4, None, 4, 4, 4),
         ("zeros", 2, 0, 1, *[0] * 7),
     ]
 
 
+def test_every_column_of_an_empty_table_has_its_row(spark, data_dir):
+    land(data_dir, "load_series", [(1, None, 1)])
+    land(data_dir, "demand_hourly", [(1, "Q", hour(0), 4.0)])
+    land(data_dir, "weather_hourly", [])
+    nothing = (0, 0, 0, *[None] * 7)
+    assert [row[1:] for row in rows_of(profile_readings(spark, data_dir))] == [*[nothing] * 4, (1, 0, 1, 4, 4, 4, None, 4, 4, 4)]
+    assert [row[1:] for row in rows_of(profile_features_approx(spark, data_dir))] == [nothing] * 23
+
+
 def test_only_columns_in_which_all_rows_agree_are_dropped(spark):
     ddl = "same string, empty string, mixed string, value int"
     rows = frame(spark, [("D", None, "a", 1), ("D", None, None, 2)], ddl)

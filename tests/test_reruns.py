@@ -1,11 +1,13 @@
 """Jobs on a lasting warehouse: what they write beside their result, and what running them again does."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadcast.columns import FEATURES
+from loadcast.models.series_registry import SeriesRegistry
 from loadcast.plans import features, ingestion, serving
 from loadcast.plans.exploration import explore_demand_history
 from loadcast.plans.feeds import feed_quarantine
@@ -16,9 +18,9 @@ from tests.odd_tables import CSV_HEADER, LONG
 from tests.support import assert_same, by_sql, hour, land, page, read_input, record, rows_of
 
 
-def test_a_second_hourly_run_inserts_nothing_and_quarantines_nothing_twice(spark, odd_tables, warehouse_dir):
+def test_a_replayed_hourly_run_inserts_nothing_and_quarantines_nothing_twice(spark, odd_tables, warehouse_dir):
     first = ingestion.hourly_ingest_run(spark, odd_tables, warehouse_dir)
-    second = ingestion.hourly_ingest_run(spark, odd_tables, warehouse_dir)
+    second = ingestion.hourly_ingest_run(spark, odd_tables, warehouse_dir, replay=True)
     assert_same(second, first.withColumns({"matched": F.expr("matched + inserted"), "inserted": F.expr("0L")}))
 
     warehouse = Warehouse(spark, warehouse_dir)
@@ -33,6 +35,19 @@ def test_a_second_hourly_run_inserts_nothing_and_quarantines_nothing_twice(spark
     assert warehouse.last_report("ingest_demand")["pulled"] == len(by_sql(odd_tables, "parse_demand_records"))
 
 
+def test_a_run_with_nothing_new_writes_nothing_and_a_late_file_is_still_absorbed(spark, data_dir, warehouse_dir):
+    def run() -> tuple:
+        table = ingestion.ingest_demand(spark, data_dir, warehouse_dir)
+        return Warehouse(spark, warehouse_dir).last_report("ingest_demand")["landed"], rows_of(table, "value")
+
+    land(data_dir, "demand_pages", [page(9, hour(900), [record(hour(899), 7)]), page(8, hour(900), "cut off")])
+    assert run() == (2, [(7,)])
+    files = set(Path(warehouse_dir).rglob("*.parquet"))
+    assert run() == (0, [(7,)]) and set(Path(warehouse_dir).rglob("*.parquet")) == files
+    os.utime(land(data_dir, "demand_pages", [page(1, hour(5), [record(hour(4), 8)])]), (1e9, 1e9))
+    assert run() == (1, [(7,), (8,)]) and set(Path(warehouse_dir).rglob("*.parquet")) > files
+
+
 def test_a_failing_feed_is_reported_and_the_other_is_loaded(spark, data_dir, warehouse_dir):
     land(data_dir, "demand_pages", [page(1, hour(5), [record(hour(4), 7)])])
     with pytest.raises(ExceptionGroup):
@@ -44,17 +59,17 @@ def test_a_failing_feed_is_reported_and_the_other_is_loaded(spark, data_dir, war
 
     land(data_dir, "weather_payloads", [])
     land(data_dir, "demand_pages", [page(2, hour(6), [record(hour(4), 7), record(hour(5), 8)])])
-    retried = ingestion.hourly_ingest_run(spark, data_dir, warehouse_dir, landed_since=hour(6))
+    retried = ingestion.hourly_ingest_run(spark, data_dir, warehouse_dir)
     assert rows_of(retried, "feed", "landed", "inserted", "table_rows") == [("demand", 1, 1, 2), ("weather", 0, 0, 0)]
 
 
-def test_a_backfill_keeps_to_its_range_and_undoes_no_later_pull(spark, data_dir, warehouse_dir):
+def test_a_backfill_keeps_to_its_range_and_undoes_no_pulled_reading(spark, data_dir, warehouse_dir):
     lines = [f"{hour(n):%Y-%m-%dT%H},QAAA,,D,,{n}," for n in range(5)]
     land(data_dir, "demand_exports", [(1, 1, hour(10), "\n".join([CSV_HEADER, *lines]))])
     land(data_dir, "demand_pages", [page(1, hour(9), [record(hour(1), 91)]), page(2, hour(11), [record(hour(2), 92)])])
     ingestion.ingest_demand(spark, data_dir, warehouse_dir)
     table = ingestion.backfill_demand(spark, data_dir, warehouse_dir, hour(1).replace(tzinfo=None), hour(4))
-    assert rows_of(table, "period", "value") == [(hour(1), 1), (hour(2), 92), (hour(3), 3)]
+    assert rows_of(table, "period", "value") == [(hour(1), 91), (hour(2), 92), (hour(3), 3)]
 
 
 def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, odd_tables, warehouse_dir):
@@ -62,7 +77,7 @@ def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, odd_tables, wareh
     assert features.refresh_features_incremental(spark, odd_tables, warehouse_dir).isEmpty()
     warehouse = Warehouse(spark, warehouse_dir)
     refreshed = rows_of(warehouse.table(layout.FEATURE_TABLE).read())
-    assert refreshed == rows_of(features.write_live_features(warehouse, odd_tables))
+    assert refreshed == rows_of(features.build_feature_table(spark, odd_tables, warehouse_dir))
 
 
 def test_the_live_path_can_be_restarted_between_stages(spark, odd_tables, warehouse_dir, monkeypatch):
@@ -70,7 +85,7 @@ def test_the_live_path_can_be_restarted_between_stages(spark, odd_tables, wareho
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(serving, "models_in_service", stop)
+        patch.setattr(SeriesRegistry, "in_service", stop)
         serving.feeds_to_predictions(spark, odd_tables, warehouse_dir)
     predictions = serving.feeds_to_predictions(spark, odd_tables, warehouse_dir)
     assert_same(predictions, by_sql(odd_tables, "feeds_to_predictions"))
@@ -92,8 +107,8 @@ def test_every_request_gets_either_one_reply_or_one_refusal(spark, odd_tables, w
 
 
 def test_deciding_again_on_the_updated_registry_promotes_nothing(spark, odd_tables, warehouse_dir):
-    promote_champion(spark, odd_tables, warehouse_dir)
     decisions = promote_champion(spark, odd_tables, warehouse_dir)
+    assert promote_champion(spark, odd_tables, warehouse_dir).where("promoted").isEmpty()
     registry = Warehouse(spark, warehouse_dir).table(layout.SERIES_REGISTRY).read()
 
     assert registry.count() == read_input(odd_tables, "model_versions").num_rows
@@ -107,7 +122,7 @@ def test_a_rows_contributions_add_up_to_its_prediction(spark, odd_tables, wareho
     serving.champion_attribution(spark, odd_tables, warehouse_dir)
     written = Warehouse(spark, warehouse_dir).table(layout.CHAMPION_CONTRIBUTIONS).read()
     rows = features.build_feature_table(spark, odd_tables).dropna(subset=list(FEATURES))
-    predicted = serving.predict(rows, serving.models_in_service(spark, odd_tables))
+    predicted = serving.predict(rows, SeriesRegistry(Warehouse(spark), odd_tables).in_service())
     summed = written.selectExpr("series_id", "period", f"baseline + {' + '.join(FEATURES)} AS prediction")
     assert_same(summed, predicted.select(*summed.columns))
 

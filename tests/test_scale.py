@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from loadcast.jobs import JOBS
 from loadcast.operators.groups import MAX_GROUP_ROWS, Groups, first_rows
 from loadcast.operators.joins import lookup
+from loadcast.operators.splits import TEST, TUNE_TRAIN
+from loadcast.plans.features import derive_features
+from loadcast.plans.training import TrainingRun
 from tests.support import assert_same
 
 
@@ -80,3 +83,17 @@ def test_the_feature_path_stays_in_the_jvm_and_off_single_tasks(spark, small_tab
 def test_an_accepted_body_is_parsed_once(spark, small_tables, name):
     plan = plan_of(JOBS[name](spark, small_tables))
     assert len(re.findall(r"from_csv|from_json\(StructField\(body,ArrayType\(StructType", plan)) == 1
+
+
+def test_a_fact_table_is_deduplicated_and_joined_in_one_shuffle(spark, small_tables):
+    features, metrics = plan_of(derive_features(spark, small_tables)[0]), plan_of(JOBS["forecast_metrics"](spark, small_tables))
+    # One for each side of the join.
+    assert len(re.findall(r"Exchange hashpartitioning\(location_id#\d+L, period", features)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(series_id#\d+L, period", metrics)) == 2
+
+
+def test_a_split_reads_only_its_own_partitions(spark, small_tables):
+    data = TrainingRun(spark, small_tables, None).data
+    for split, comparison in ((TUNE_TRAIN, "<="), (TEST, ">=")):
+        assert re.search(rf"PartitionFilters: \[[^\]]*partition_date#\d+ {comparison} 2025", plan_of(data.rows(split)))
+        assert data.rows(split).count() == data.size(split)

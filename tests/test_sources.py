@@ -10,15 +10,18 @@ from hypothesis import strategies as st
 
 from loadcast.columns import FEATURE_TYPES
 from loadcast.plans.feeds import expand_weather_grids, read_demand_csv, scan_demand_pulls
+from loadcast.plans.ingestion import backfill_demand, pull_and_upsert_demand
 from loadcast.plans.serving import validate_requests
 from loadcast.sinks import layout
 from loadcast.sinks.warehouse import Warehouse
-from loadcast.sources.demand_csv import CSV_FIELDS, accepted_lines, export_lines, read_csv_files
+from loadcast.sources.demand_csv import CSV_FIELDS, accepted_lines, export_lines, read_csv_folder
 from loadcast.sources.demand_pages import parse_pages
-from loadcast.sources.paged_feed import fetch_pages
+from loadcast.sources.paged_feed import fetch_pulls, live_source
+from loadcast.sources.requests import check_requests
 from loadcast.sources.weather_grids import check_grids, grid_points
+from loadcast.sources.weather_payloads import parse_payloads
 from tests.odd_tables import CSV_HEADER
-from tests.support import frame, hour, page, rows_of, utc
+from tests.support import frame, hour, instance, land, page, payload, record, request, rows_of, utc
 
 single_line_text = st.text(st.sampled_from('ab ,"\\\'#é\t;'), max_size=8)
 
@@ -35,12 +38,15 @@ def test_csv_text_survives_writing_and_parsing(spark, texts, quote_all):
     assert rows_of(parsed, *CSV_FIELDS) == expected
 
 
-def test_csv_files_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\r\n2025-01-06T01,Q,,D,,7,\r\n\r\nbroken\r\n")
-    assert rows_of(read_csv_files(spark, str(tmp_path)), "period", "value", "reason") == [
-        (None, None, "field_count"),
-        (hour(1), 7.0, None),
-    ]
+def test_a_backfill_reads_csv_files_from_a_folder(spark, data_dir, warehouse_dir, tmp_path):
+    (folder := tmp_path / "exports").mkdir()
+    assert read_csv_folder(spark, str(folder)).isEmpty()
+    for file_id, exported_us, lines in [(1, 9, "2025-01-06T01,Q,,D,,7,\r\n\r\nbroken\r\n"), (2, 5, "2025-01-06T01,Q,,D,,8,")]:
+        (place := folder / f"file_id={file_id}/series_id={2**40}/exported_us={exported_us}").mkdir(parents=True)
+        (place / "export.csv").write_text(f"{CSV_HEADER}\r\n{lines}")
+    assert rows_of(backfill_demand(spark, data_dir, warehouse_dir, csv_dir=str(folder))) == [(2**40, "Q", hour(1), 7.0)]
+    refused = Warehouse(spark, warehouse_dir).table(layout.REFUSED_LINES).read()
+    assert rows_of(refused, "file_id", "line_number", "reason") == [(1, 4, "field_count")]
 
 
 def test_a_very_long_csv_field_is_kept_whole(spark):
@@ -73,6 +79,18 @@ def test_lenient_json_dialects_are_not_json(spark):
     assert rows_of(parse_pages(pages), "reason") == [("not_json",)] * 3
 
 
+def test_a_body_cannot_pass_by_closing_or_reopening_what_it_is_parsed_in(spark):
+    # These corruptions are made up for the test.
+    forgeries = ['%s],"x":[1', '1],"body":[%s', '1],"body":[{"_seal":0},%s', '%s,{"_seal":0}]}', "%s,{}", "%s]}"]
+    for table, good, judge, refusal in [
+        ("demand_pages", page(0, hour(0), []), lambda rows: parse_pages(rows).select("reason"), "not_json"),
+        ("weather_payloads", payload(0, hour(0), []), lambda rows: parse_payloads(rows).select("reason"), "not_json"),
+        ("scoring_requests", request(0, [instance()]), lambda rows: check_requests(rows).select("status"), "bad_body"),
+    ]:
+        rows = [good | {"request_id": n, "body": forged % good["body"]} for n, forged in enumerate(forgeries)]
+        assert rows_of(judge(frame(spark, rows, table))) == [(refusal,)] * len(forgeries)
+
+
 def test_accepted_instances_are_typed_rows_in_feature_order(spark, odd_tables, warehouse_dir):
     statuses = validate_requests(spark, odd_tables, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -93,12 +111,13 @@ def test_a_paged_pull_lands_every_record_and_survives_a_failing_page(spark, data
         start, end = (datetime.fromisoformat(text) for text in (asked.start, asked.end))
         hours = [start + timedelta(hours=n) for n in range((end - start) // timedelta(hours=1) + 1)]
         wanted = hours[asked.page_offset : asked.page_offset + asked.page_length]
-        records = [{"period": f"{h:%Y-%m-%dT%H}", "type": asked.type, "value": h.hour} for h in wanted]
+        records = [{**asked._asdict(), "period": f"{h:%Y-%m-%dT%H}", "value": h.hour} for h in wanted]
         return json.dumps({"response": {"total": str(len(hours)), "data": records}})
 
-    ddl = "series_id long, respondent string, pulled_at timestamp"
-    pulls = frame(spark, [(series, "Q", hour(9.5)) for series in (1, 2, 3)], ddl)
-    pages = fetch_pages(pulls, fetch, page_length=2, lookback_hours=4, connections=2)
+    ddl = "pull_id long, series_id long, respondent string, pulled_at timestamp"
+    pulls = frame(spark, [(series, series, "Q", hour(9.5)) for series in (1, 2, 3)], ddl)
+    source = live_source(fetch, page_length=2, lookback_hours=4, connections=2)
+    pages = fetch_pulls(pulls, source).pages
     assert rows_of(pages, "series_id", "page_offset") == [(1, 0), (1, 2), (1, 4), (2, 0), (2, 2), (2, 4), (3, 0)]
 
     pages.write.parquet(f"{data_dir}/demand_pages.parquet")
@@ -106,3 +125,16 @@ def test_a_paged_pull_lands_every_record_and_survives_a_failing_page(spark, data
     assert rows_of(scans, "n_records", "complete") == [(0, False), (3, False), (5, True)]
     delivered = Warehouse(spark, warehouse_dir).table(layout.PULL_RECORDS).read().where("series_id = 1")
     assert [row[-1] for row in rows_of(delivered, "page_offset", "position", "value")] == [5, 6, 7, 8, 9]
+
+    stored = pull_and_upsert_demand(spark, data_dir, warehouse_dir, pulls, source)
+    assert rows_of(stored, "pull_id", "value") == [(1, value) for value in range(5, 10)]
+    assert rows_of(Warehouse(spark, warehouse_dir).table(layout.FAILED_PULLS).read(), "pull_id") == [(2,), (3,)]
+
+
+def test_a_long_pull_takes_several_waves_and_an_absurd_total_only_one(spark, data_dir, warehouse_dir):
+    long = [page(n, hour(9), [record(hour(9), n)], 70, pull_id=1, page_offset=n, page_length=1) for n in range(70)]
+    land(data_dir, "demand_pages", [*long, page(99, hour(10), [record(hour(9), -1)], 10**17, page_length=1)])
+    for _ in range(2):
+        assert rows_of(pull_and_upsert_demand(spark, data_dir, warehouse_dir), "value", "pull_id") == [(69, 1)]
+    report = Warehouse(spark, warehouse_dir).last_report("pull_and_upsert_demand")
+    assert report == {"pulls": 2, "failed_pulls": 1, "pulled": 70, "inserted": 0, "matched": 1}

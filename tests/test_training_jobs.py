@@ -13,10 +13,11 @@ from loadcast.models.kernel_family import KernelSVR
 from loadcast.models.linear_families import ElasticNet, LeastSquares
 from loadcast.models.registry import ModelRegistry
 from loadcast.models.tree_families import BoostedTrees, RandomForest
+from loadcast.operators.splits import TEST
 from loadcast.plans import training
 from loadcast.sinks import layout
 from loadcast.sinks.warehouse import Warehouse
-from tests.support import assert_same, by_sql, hour, land, rows_of, to_pandas
+from tests.support import assert_same, by_sql, champion_mapes, hour, land, mape_by_series, rows_of, to_pandas
 
 FEW_TREES = {"n_estimators": Range(3, 23), "max_depth": Range(3, 4)}
 
@@ -108,11 +109,18 @@ def test_the_boosted_model_answers_every_valid_request_whatever_its_spelling(spa
     assert warehouse.table(layout.REFUSED_REQUESTS).read().count() == (requests.status != "ok").sum()
 
 
+def test_the_boosted_model_mostly_answers_near_yesterdays_load(spark, medium_tables):
+    answers = to_pandas(JOBS["score_requests_boosted"](spark, medium_tables))
+    assert ((answers[PREDICTION] - answers.lag_24h).abs() <= 0.15 * answers.lag_24h.abs()).mean() >= 0.5
+
+
 def test_the_life_cycle_serves_each_series_with_the_better_model(spark, small_tables, warehouse_dir):
     answers = JOBS["retrain_and_serve"](spark, small_tables, warehouse_dir, families=[LeastSquares()])
     pooled = ModelRegistry(Warehouse(spark, warehouse_dir)).load_alias("prod")
-    own_is_better = by_sql(small_tables, "alias_holders").query("mape <= @pooled.mape").model_id
-    own = by_sql(small_tables, "score_requests").query("model_id in @own_is_better")
+    tested = to_pandas(pooled.model.predict(training.TrainingRun(spark, small_tables, warehouse_dir).data.rows(TEST)))
+    own_errors = champion_mapes(small_tables, tested)
+    beaten = [series for series, error in mape_by_series(tested).items() if error < own_errors.get(series, 0)]
+    own = by_sql(small_tables, "score_requests").query("series_id not in @beaten")
     assert answers.where("model_id IS NOT NULL").count() == len(own)
 
     sent = by_sql(small_tables, "request_values").pivot(index=["request_id", "position"], columns="feature", values="x")

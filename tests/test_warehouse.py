@@ -8,12 +8,13 @@ from urllib.parse import urlparse
 import pytest
 
 from loadcast.sinks.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from loadcast.sinks.warehouse import GRAIN_FROM_BYTES, PARTITION_GRAIN, Table, TableSpec, Warehouse
+from loadcast.sinks.warehouse import PARTITION_GRAIN, Table, TableSpec, Upserted, Warehouse
 from tests.support import frame, hour, rows_of
 
 PLAIN = TableSpec("plain", ("period",), "period")
 VERSIONED = TableSpec("versioned", ("period",), "period", ("version",))
 UNPARTITIONED = TableSpec("unpartitioned", ("period",))
+BUCKETED = TableSpec("bucketed", ("period",), buckets=4)
 
 
 def days(spark, values: dict, version: int | None = None):
@@ -29,11 +30,12 @@ def contents(table: Table) -> dict:
 
 
 @pytest.fixture
-def warehouse(spark, warehouse_dir) -> Warehouse:
+def warehouse(spark, warehouse_dir, configure) -> Warehouse:
+    configure({PARTITION_GRAIN: "day"})
     return Warehouse(spark, warehouse_dir)
 
 
-@pytest.mark.parametrize("spec", [PLAIN, VERSIONED, UNPARTITIONED], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [PLAIN, VERSIONED, UNPARTITIONED, BUCKETED], ids=lambda spec: spec.name)
 def test_an_upsert_replaces_inserts_and_keeps_and_can_be_replayed(spark, warehouse, spec):
     table = warehouse.table(spec)
     table.create_if_absent(days(spark, {1: 10, 2: 20, 3: 30}))
@@ -50,6 +52,17 @@ def test_an_older_version_undoes_nothing(spark, warehouse):
     assert contents(table) == {1: 12, 2: 21}
 
 
+def test_an_upsert_counts_its_keys_and_rewrites_and_logs_only_what_changes(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    table.create_if_absent(days(spark, {1: 10, 2: None, 3: 30}))
+    before = set(table.read().inputFiles())
+    assert table.upsert(days(spark, {1: 10, 2: None, 3: 31, 4: 40})) == Upserted(inserted=1, matched=3)
+    after = set(table.read().inputFiles())
+    assert (len(before & after), len(after)) == (2, 4)
+    assert table.upsert(days(spark, {3: 31})) == Upserted(inserted=0, matched=1)
+    assert set(table.read().inputFiles()) == after and table.changes.after(0) == [["2025-01-09", "2025-01-10"]]
+
+
 def test_a_batch_that_repeats_a_key_is_refused(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.create_if_absent(days(spark, {1: 1}))
@@ -107,12 +120,10 @@ def test_replacing_drops_stale_partitions_whatever_the_session_says(spark, wareh
     assert contents(table) == {2: 20}
 
 
-def test_a_large_input_gets_daily_partitions_for_good(spark, small_tables, warehouse_dir, monkeypatch):
-    assert Warehouse(spark, sized_for=small_tables).grain == "year"
-    with monkeypatch.context() as patch:
-        patch.setitem(GRAIN_FROM_BYTES, "day", 1)
-        assert Warehouse(spark, warehouse_dir, sized_for=small_tables).grain == "day"
-    assert Warehouse(spark, warehouse_dir, sized_for=small_tables).grain == "day"
+def test_only_the_setting_chooses_the_grain_and_a_warehouse_keeps_its_own(spark, warehouse_dir, configure):
+    assert Warehouse(spark, warehouse_dir).grain == "month"
+    configure({PARTITION_GRAIN: "day"})
+    assert (Warehouse(spark).grain, Warehouse(spark, warehouse_dir).grain) == ("day", "month")
 
 
 def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
