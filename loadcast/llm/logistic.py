@@ -33,8 +33,9 @@ class Logistic:
         while True:
             predicted = sigmoid(design @ theta)
             gradient = design.T @ (predicted - targets) + penalty * (theta - center)
-            scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(theta)), gradient)
+            roots = np.sqrt(predicted * (1 - predicted))[:, None]
+            blocks = (rows * root for rows, root in zip(np.array_split(design, 16), np.array_split(roots, 16)))
+            step = np.linalg.solve(sum(block.T @ block for block in blocks) + penalty * np.eye(len(theta)), gradient)
             current = loss(theta)
             while loss(theta - step) > current:
                 step /= 2
