@@ -22,13 +22,15 @@ N_BEST = 4
 _SPACE_MARK = "▁".encode()
 
 # The more text is taken at once, the fewer of its words are distinct. Their lattices are small enough to stay in cache.
-_CHUNK_BYTES, _LATTICE_BYTES = 8 * 2**20, 2**16
+_CHUNK_BYTES, _LATTICE_BYTES = 6 * 2**20, 2**16
+_SPELT_AT_ONCE = 2**18
 
 _EDIT = pa.struct({"at": pa.int32(), "replaces": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = (
     "ids array<int>, score double, "
-    "alternatives array<struct<score double, edits array<struct<at int, replaces int, ids array<int>>>>>"
+    "alternatives array<struct<score double, edits array<struct<at int, replaces int, ids array<int>>>>>, "
+    "round_trip boolean"
 )
 
 
@@ -41,7 +43,7 @@ class PieceModel:
     """
 
     serialized: bytes
-    surfaces: list[bytes]
+    surfaces: pa.Array
     scores: np.ndarray
     spellings: dict[bytes, int]
     byte_pieces: np.ndarray | None
@@ -72,7 +74,16 @@ class PieceModel:
         scores[[processor.unk_id(), *byte_pieces.values()]] = scores[list(spellings.values())].min() - 10
         fallback = np.array([byte_pieces[byte] for byte in range(256)]) if byte_pieces else None
         adds_space = processor.normalize(b"a").startswith(_SPACE_MARK)
-        return cls(serialized, surfaces, scores, spellings, fallback, processor.unk_id(), adds_space)
+        return cls(serialized, pa.array(surfaces), scores, spellings, fallback, processor.unk_id(), adds_space)
+
+    def spell(self, lists: pa.ListArray) -> Iterator[bytes]:
+        """The bytes that each list of ids stands for."""
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        for rows in slices(sizes, _SPELT_AT_ONCE):
+            ids = lists[rows].flatten().fill_null(self.unknown).to_numpy()
+            pieces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown))
+            texts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes[rows]).astype(np.int32), pieces), b"")
+            yield from (text.removeprefix(b" " * self.adds_space) for text in texts.to_pylist())
 
 
 class Segmenter:
@@ -83,6 +94,7 @@ class Segmenter:
     """
 
     def __init__(self, model: PieceModel):
+        self._model = model
         self._processor = SentencePieceProcessor(model_proto=model.serialized)
         self._trie = PieceTrie.of(model.spellings, model.scores, model.byte_pieces, model.unknown)
         self._has_words = not any(b" " in spelling.lstrip(b" ") for spelling in model.spellings)
@@ -104,8 +116,9 @@ class Segmenter:
             for found, chosen, first, score in zip(paths, open_words, bounds, scores)
         ]
         ids = pa.ListArray.from_arrays(places[bounds].astype(np.int32), spelt.values)
-        columns = [ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)]
-        return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"])
+        round_trips = [back == text for back, text in zip(self._model.spell(ids), texts)]
+        columns = [ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES), round_trips]
+        return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives", "round_trip"])
 
     def _best_spellings(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         parts = [words[some] for some in slices(pc.binary_length(words).to_numpy(), _LATTICE_BYTES)]
@@ -132,7 +145,8 @@ def encoded(text: Column | str, model: PieceModel, n_best: int = N_BEST) -> Colu
 
     Alternatives differ in a few pieces, so each is its ``score`` and ``edits``: ``ids`` that stand in for as many of
     the best ids as it ``replaces``, from place ``at`` on. ``segmentations`` spells them out. Ties are broken alike on
-    every run. An empty or null text has no ids, score 0 and no alternative.
+    every run. ``round_trip`` tells whether decoding the ids gives the text back. An empty or null text has no ids,
+    score 0 and no alternative.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -153,30 +167,18 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     A null array gives an empty text, an id that is null or not in the model reads as the unknown piece, and byte pieces
     that form no character give U+FFFD.
     """
-    surfaces, unknown, adds_space = pa.array(model.surfaces, pa.binary()), model.unknown, model.adds_space
-
-    def spell(lists: pa.ListArray) -> pa.Array:
-        pieces = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = np.where((pieces >= 0) & (pieces < len(surfaces)), pieces, unknown)
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, surfaces.take(pieces)), b"").to_pylist()
-        return pa.array([text.removeprefix(b" " * adds_space).decode(errors="replace") for text in texts], pa.string())
 
     @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in columns:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            yield from (spell(lists[rows]) for rows in slices(sizes, 2**20))
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([text.decode(errors="replace") for text in model.spell(lists)], pa.string())
 
     return decode((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = N_BEST) -> DataFrame:
-    """Each ``doc_id`` with its ``n_pieces``, the fields of ``encoded``, and whether decoding gives its text back."""
-    coded = docs.select("doc_id", F.xxhash64(whole_text()).alias("hash"), encoded("text", model, n_best).alias("code"))
-    round_trip = F.xxhash64(decoded("code.ids", model)) == F.col("hash")
-    n_pieces = F.size("code.ids").cast("long")
-    return coded.select("doc_id", n_pieces.alias("n_pieces"), "code.*", round_trip.alias("round_trip"))
+    """Each ``doc_id`` with its ``n_pieces`` and the fields of ``encoded``. Nothing is shuffled."""
+    coded = docs.select("doc_id", encoded("text", model, n_best).alias("code"))
+    return coded.select("doc_id", F.size("code.ids").cast("long").alias("n_pieces"), "code.*")
 
 
 def segmentations(encodings: DataFrame) -> DataFrame:
