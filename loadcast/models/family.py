@@ -94,6 +94,9 @@ class TunableFamily(Family):
     over the data, which is what a trial costs on a cluster.
     """
 
+    # Decides how the values of the ranges are paired.
+    search_seed: ClassVar[int] = SEED
+
     def candidates(self, space: Space, n_trials: int, seed: int) -> list[Params]:
         return latin_hypercube(space, n_trials, seed)
 

@@ -18,7 +18,7 @@ from loadcast.sources.tables import read_table
 
 
 class SeriesRegistry:
-    """It starts as the input's ``model_versions``. Once a job has changed it, the warehouse's copy is the only one read.
+    """It starts as the input's ``model_versions``. Once a job has changed it, only the warehouse's copy is read.
 
     A model for all series is one row without a ``series_id``. A series that it serves gets a version without terms,
     whose ``shared_model_id`` points to that row. No version is ever removed.
@@ -36,9 +36,9 @@ class SeriesRegistry:
         return given.withColumn("shared_model_id", F.lit(None).cast("long"))
 
     def holders(self) -> DataFrame:
-        """Each series' newest version with the alias, usable or not, with the id and terms of any model it points to."""
+        """Each series' newest version with the alias, usable or not, or else the model that it points to."""
         versions, model = self.versions(), F.struct("model_id", "intercept", "terms")
-        shared = versions.where("series_id IS NULL").select(F.col("model_id").alias("shared_model_id"), model.alias("to"))
+        shared = versions.where("series_id IS NULL").select(F.expr("model_id AS shared_model_id"), model.alias("to"))
         own = latest(versions.where(F.col("model_alias") == PROD), ["series_id"], ["model_id"])
         resolved = lookup(own, shared, ["shared_model_id"], "left").withColumn("model", F.coalesce("to", model))
         return resolved.select("series_id", "model_alias", "model.*")
@@ -46,7 +46,7 @@ class SeriesRegistry:
     def in_service(self) -> DataFrame:
         """The usable ``holders``, materialized so that the planner knows whether they are few enough to broadcast.
 
-        A series whose holder has no sound linear terms has no model in service. The one that it replaced never stands in.
+        A series whose holder has no sound linear terms has none in service. The model it replaced never stands in.
         """
         return materialize(champions(self.holders() if self._table.exists() else self.versions()))
 

@@ -23,8 +23,8 @@ Outcome = TypeVar("Outcome")
 
 MAX_BINS = 32
 
-# Trees are grown in thousands of short jobs. Smaller tasks would be all overhead and larger ones slow to retry, so tasks
-# first grow in number, then in size, then in number again.
+# Trees are grown in thousands of short jobs. Smaller tasks would be all overhead and larger ones slow to retry, so
+# tasks first grow in number, then in size, then in number again.
 _SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _MANY_TASKS = 100_000, 2_000_000, 1000
 
 
@@ -35,6 +35,10 @@ class TreeEnsemble(TunableFamily):
     ensemble far more than a large one.
     """
 
+    # Every seed tries the same values of each range. This one doesn't pair the greatest depth with the smallest leaves,
+    # a forest that takes gigabytes even for a few series.
+    search_seed = 40
+
     def __init__(self, max_bins: int = MAX_BINS):
         self.max_bins = max_bins
 
@@ -120,7 +124,11 @@ class RandomForest(TreeEnsemble):
 
     def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
         groves = [{**grove, "trial": trial} for trial, params in enumerate(candidates) for grove in _groves_of(params)]
-        with self._vectors(data, [TUNE_TRAIN]) as training, self._vectors(data, [TUNE_VAL]) as validation, scratch_scope():
+        with (
+            self._vectors(data, [TUNE_TRAIN]) as training,
+            self._vectors(data, [TUNE_VAL]) as validation,
+            scratch_scope(),
+        ):
 
             def votes_of(grove: Params) -> DataFrame:
                 model = self._grow(training, grove)

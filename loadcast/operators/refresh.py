@@ -86,7 +86,8 @@ def _stored_around(touched: DataFrame, stored: StoredRows, stored_spans: DataFra
     known = stored_spans.withColumnsRenamed({"first": "oldest", "last": "newest"})
 
     def rest(n_found: str, goes_further: Column, first: Column, last: Column) -> Column:
-        return F.when((F.zeroifnull(n_found) < _REACH) & goes_further, F.struct(first.alias("first"), last.alias("last")))
+        span = F.struct(first.alias("first"), last.alias("last"))
+        return F.when((F.zeroifnull(n_found) < _REACH) & goes_further, span)
 
     oldest, newest, near_from, near_to = map(F.col, ("oldest", "newest", "near_from", "near_to"))
     rests = {

@@ -1,6 +1,6 @@
 """Choosing among each series' logged trials and registered models."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.functions.metrics import METRICS

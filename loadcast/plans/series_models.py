@@ -101,13 +101,14 @@ def _search_each_series(rows: DataFrame, series: DataFrame, n_trials: int) -> Da
     penalties = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in each.items())) for each in candidates))
     settings = series.select("series_id", F.posexplode(penalties).alias("trial_number", "penalty"))
     settings = settings.select("series_id", "trial_number", "penalty.*")
-    fits = materialize(as_slopes(fit_each_series(rows.where(F.col("split") == TUNE_TRAIN), _solve, settings, min_rows=1)))
+    tuning_rows = rows.where(F.col("split") == TUNE_TRAIN)
+    fits = materialize(as_slopes(fit_each_series(tuning_rows, _solve, settings, min_rows=1)))
     scored = predict(rows.where(F.col("split") == TUNE_VAL), fits)
     return scored.groupBy(*settings.columns).agg(*error_metrics("mape")).withColumnRenamed("mape", "val_mape")
 
 
 def _against_incumbents(models: DataFrame, test_rows: DataFrame, registry: SeriesRegistry) -> DataFrame:
-    """The models with their test errors and that of their series' champion, which of them ``is_best``, and if it wins."""
+    """The models with their own and their champion's test errors, which of them ``is_best``, and if that wins."""
     contenders = as_slopes(models.select("series_id", "family", "intercept", "terms")).unionByName(
         registry.in_service().select("series_id", F.lit("incumbent").alias("family"), "offset", "slopes")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.columns import FEATURES, LABEL, PREDICTION, SERIES_HOUR
 from loadcast.functions.metrics import METRICS, error_metrics
 from loadcast.models.dataset import Dataset
-from loadcast.models.family import SEED, Family, FittedModel, Params, Space, TunableFamily
+from loadcast.models.family import Family, FittedModel, Params, Space, TunableFamily
 from loadcast.models.kernel_family import KernelSVR
 from loadcast.models.linear import significance
 from loadcast.models.linear_families import ElasticNet, LeastSquares
@@ -53,7 +53,7 @@ class Fit:
 
 
 class TrainingRun:
-    """The steps that the training jobs are made of, on one warehouse's registry and feature table, or a user's table."""
+    """The steps of the training jobs, on one warehouse's registry and its feature table or a user's own."""
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: DataFrame | None = None):
         self.spark = spark
@@ -79,7 +79,7 @@ class TrainingRun:
         """Try parameter sets on the validation split. ``ranges`` replace those of the family's own space."""
         if unknown := set(ranges or ()) - set(family.space):
             raise ValueError(f"{family.name} has no parameters {sorted(unknown)}")
-        candidates = family.candidates({**family.space, **(ranges or {})}, n_trials, SEED)
+        candidates = family.candidates({**family.space, **(ranges or {})}, n_trials, family.search_seed)
         errors = family.validation_errors(self.data, candidates)
         best = errors.index(min(errors))
         return [Trial(number, *outcome, number == best) for number, outcome in enumerate(zip(candidates, errors))]

@@ -218,7 +218,8 @@ class Table:
         return F.pmod(F.hash(self.spec.key[0]), max(self.spec.buckets, 1))
 
     def _stored_partitions(self) -> Partitions:
-        folders, parse = (name.partition("=") for name in self.path.names()), date.fromisoformat if self.spec.time else int
+        folders = (name.partition("=") for name in self.path.names())
+        parse = date.fromisoformat if self.spec.time else int
         return frozenset(parse(name) for column, _, name in folders if column == self._column)
 
     def _survey(self, batch: DataFrame) -> tuple[int, Partitions]:

@@ -69,9 +69,11 @@ def fetch_pulls(pulls: DataFrame, source: PageSource) -> Fetched:
     while not (going := progress.where((F.col("pages_read") == asked) & (F.col("pages_expected") > asked))).isEmpty():
         numbers = F.sequence(F.lit(asked), F.least("pages_expected", F.lit(asked * _WAVE_GROWTH)) - 1)
         offsets = F.transform(numbers, lambda number: (number * F.col("page_length")).try_cast("int"))
-        waves.append(materialize(source(going.select(*pulls.columns, F.explode(F.array_compact(offsets)).alias(_PAGE[1])))))
+        wanted = going.select(*pulls.columns, F.explode(F.array_compact(offsets)).alias("page_offset"))
+        waves.append(materialize(source(wanted)))
         arrived = progress.join(good(waves[-1]).groupBy("pull_id").count(), "pull_id", "left")
-        progress = materialize(arrived.withColumn("pages_read", F.col("pages_read") + F.zeroifnull("count")).drop("count"))
+        pages_read = F.col("pages_read") + F.zeroifnull("count")
+        progress = materialize(arrived.withColumn("pages_read", pages_read).drop("count"))
         asked *= _WAVE_GROWTH
 
     outcomes = progress.drop("page_length").withColumn("succeeded", F.expr("pages_read <=> pages_expected"))

@@ -35,7 +35,7 @@ def stream_score_requests(
 def stream_score_pooled(
     spark: SparkSession, data_dir: str, warehouse_dir: str, pace: Pace = CATCH_UP, strict: bool = False
 ) -> DataFrame:
-    """``score_pooled`` as requests arrive. It serves the version in service at its start; a restart sees a promotion."""
+    """``score_pooled`` as requests arrive, by the version in service at its start. A restart sees a promotion."""
     warehouse = Warehouse(spark, warehouse_dir)
     answer = pooled_service(warehouse, strict)
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch)

@@ -132,7 +132,7 @@ def test_candidates_are_distinct_repeatable_and_within_their_ranges(family, n_tr
 
 @pytest.mark.parametrize("kind", [RandomForest, BoostedTrees])
 def test_the_default_trials_span_every_range_and_all_differ_in_shape(kind):
-    candidates = kind().candidates(kind.space, 20, SEED)
+    candidates = kind().candidates(kind.space, 20, kind.search_seed)
     for name, values in kind.space.items():
         tried, tenth = [params[name] for params in candidates], (values.high - values.low) / 10
         assert min(tried) <= values.low + tenth and max(tried) >= values.high - tenth

@@ -62,7 +62,8 @@ def test_every_column_of_an_empty_table_has_its_row(spark, data_dir):
     land(data_dir, "demand_hourly", [(1, "Q", hour(0), 4.0)])
     land(data_dir, "weather_hourly", [])
     nothing = (0, 0, 0, *[None] * 7)
-    assert [row[1:] for row in rows_of(profile_readings(spark, data_dir))] == [*[nothing] * 4, (1, 0, 1, 4, 4, 4, None, 4, 4, 4)]
+    readings = rows_of(profile_readings(spark, data_dir))
+    assert [row[1:] for row in readings] == [*[nothing] * 4, (1, 0, 1, 4, 4, 4, None, 4, 4, 4)]
     assert [row[1:] for row in rows_of(profile_features_approx(spark, data_dir))] == [nothing] * 23
 
 

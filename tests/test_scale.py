@@ -86,7 +86,8 @@ def test_an_accepted_body_is_parsed_once(spark, small_tables, name):
 
 
 def test_a_fact_table_is_deduplicated_and_joined_in_one_shuffle(spark, small_tables):
-    features, metrics = plan_of(derive_features(spark, small_tables)[0]), plan_of(JOBS["forecast_metrics"](spark, small_tables))
+    features = plan_of(derive_features(spark, small_tables)[0])
+    metrics = plan_of(JOBS["forecast_metrics"](spark, small_tables))
     # One for each side of the join.
     assert len(re.findall(r"Exchange hashpartitioning\(location_id#\d+L, period", features)) == 2
     assert len(re.findall(r"Exchange hashpartitioning\(series_id#\d+L, period", metrics)) == 2

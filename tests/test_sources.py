@@ -41,7 +41,8 @@ def test_csv_text_survives_writing_and_parsing(spark, texts, quote_all):
 def test_a_backfill_reads_csv_files_from_a_folder(spark, data_dir, warehouse_dir, tmp_path):
     (folder := tmp_path / "exports").mkdir()
     assert read_csv_folder(spark, str(folder)).isEmpty()
-    for file_id, exported_us, lines in [(1, 9, "2025-01-06T01,Q,,D,,7,\r\n\r\nbroken\r\n"), (2, 5, "2025-01-06T01,Q,,D,,8,")]:
+    files = [(1, 9, "2025-01-06T01,Q,,D,,7,\r\n\r\nbroken\r\n"), (2, 5, "2025-01-06T01,Q,,D,,8,")]
+    for file_id, exported_us, lines in files:
         (place := folder / f"file_id={file_id}/series_id={2**40}/exported_us={exported_us}").mkdir(parents=True)
         (place / "export.csv").write_text(f"{CSV_HEADER}\r\n{lines}")
     assert rows_of(backfill_demand(spark, data_dir, warehouse_dir, csv_dir=str(folder))) == [(2**40, "Q", hour(1), 7.0)]

@@ -61,7 +61,8 @@ def test_other_zones_lookbacks_and_base_hold_from_the_feeds_to_later_refreshes(s
     local_times = ["2025-01-07T23:00", "2025-01-08T00:00", "2025-01-08T01:00"]
     land(data_dir, "load_series", [(1, None, 1), (2, None, 2)])
     land(data_dir, "weather_payloads", [payload(n, hour(40), local_times, n, temperature_2m=[10] * 3) for n in (1, 2)])
-    land(data_dir, "demand_pages", [page(n, hour(40), [record(hour(39), 5), record(hour(40), 6)], series_id=n) for n in (1, 2)])
+    records = [record(hour(39), 5), record(hour(40), 6)]
+    land(data_dir, "demand_pages", [page(n, hour(40), records, series_id=n) for n in (1, 2)])
     zones = frame(spark, [(2, "Asia/Kolkata")], "location_id bigint, time_zone string")
     options = {"lookback_hours": 0, "past_days": 0, "feed_zone": "Asia/Tokyo", "zone": "Asia/Tokyo"}
     columns = ("series_id", "period", "hour", "day_of_week", "heating_degree_hours")
