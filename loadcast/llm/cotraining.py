@@ -43,7 +43,7 @@ class CoTraining:
 def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """Each document's probability of being good by either view and by both, and whether it is ``kept``.
 
-    ``labels`` gives some ``doc_id`` a ``quality`` of 0 or 1. A hash of the id gives each labelled document its ``role``:
+    ``labels`` gives some ``doc_id`` a ``quality`` of 0 or 1. A hash of the id gives each of those its ``role``:
     seven tenths ``train``, two ``calibrate``, and one is ``held_out`` from everything, to measure accuracy on. Each
     view is calibrated by Platt scaling, and a last such fit weighs the two against each other.
 

@@ -65,7 +65,7 @@ class HashArrays:
         return [np.where(found, self.values[name][places].astype(float), value) for name, value in defaults.items()]
 
     def derive(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Values that follow from the model, by distinct keys. ``compute`` gets a mask of those not asked for before."""
+        """Values that follow from the model, by distinct keys. ``compute`` gets a mask of the new ones."""
         known = self._derived or HashArrays(np.empty(0, np.int64), {"value": np.empty(0)})
         (values,) = known.find(keys, value=np.nan)
         is_new = np.isnan(values)

@@ -34,7 +34,9 @@ _PIECE_BITS = 11
 _ROWS_AT_ONCE = 2**18
 
 
-def near_links(points: DataFrame, radius: int, n_partitions: int | None = None, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_links(
+    points: DataFrame, radius: int, n_partitions: int | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Links of ``node`` to a smaller ``root`` that connect just what all pairs within ``radius`` bits would connect.
 
     ``points`` is a stored table of distinct ``fingerprint`` values. Each is filed once per partition, and probes the
@@ -204,7 +206,8 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each crowded bucket into a grid, in which every probe meets every filed fingerprint in exactly one tile."""
     is_probe = F.col("is_probe")
     grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / tile_rows).alias("rows"), F.ceil(F.count_if(is_probe) / tile_rows).alias("columns")
+        F.ceil(F.count_if(~is_probe) / tile_rows).alias("rows"),
+        F.ceil(F.count_if(is_probe) / tile_rows).alias("columns"),
     )
     crowded = materialize(grids.where(F.greatest("rows", "columns") > 1))
 

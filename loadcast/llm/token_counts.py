@@ -62,7 +62,7 @@ class OffsetEncoder:
         self._widths[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
 
     def spans(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every token's text, start and end, counted through all texts. It spans each character that it has a byte of."""
+        """Each token's text, start and end, counted through all texts. It spans any character it has a byte of."""
         ids = [self._encode(text.decode()) for text in texts]
         bounds = offsets_of(self._widths[np.concatenate(ids)])
         begun = np.cumsum(starts_character(np.frombuffer(b"".join(texts), np.uint8)), dtype=np.int32)
@@ -119,8 +119,9 @@ def count_field_tokens(
     """``count_tokens`` of the fields joined by the separator, with a section per field. A null field is empty."""
     values, sections, start = [whole_text(F.col(field).cast("string")) for field in fields], [], F.lit(0)
     for field, value in zip(fields, values):
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), (start + F.length(value)).alias("end")))
-        start = start + F.length(value) + len(separator)
+        end = start + F.length(value)
+        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        start = end + len(separator)
     joined = records.select("doc_id", F.concat_ws(separator, *values).alias("text"), F.array(*sections).alias("fields"))
     return count_tokens(joined, vocabulary, F.col("fields"), allocation)
 

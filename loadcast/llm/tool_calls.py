@@ -110,7 +110,8 @@ def _schedule() -> Column:
             return F.arrays_overlap(call["depends_on"], state["waiting"]["id"]).eqNullSafe(True)
 
         ready = F.filter(state["waiting"], lambda call: ~waits(call))["number"]
-        return F.struct(F.concat(state["done"], ready).alias("done"), F.filter(state["waiting"], waits).alias("waiting"))
+        waiting = F.filter(state["waiting"], waits)
+        return F.struct(F.concat(state["done"], ready).alias("done"), waiting.alias("waiting"))
 
     start = F.struct(F.array().cast("array<int>").alias("done"), numbered.alias("waiting"))
     return F.aggregate("tool_calls", start, release, lambda state: state["done"])
@@ -140,7 +141,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     return (
         joined.groupBy("conversation", "place.moment")
         .agg(steps.alias("steps"))
-        .select("conversation", "moment", F.col("steps.entry").alias("calls"), F.flatten("steps.problems").alias("call_problems"))
+        .selectExpr("conversation", "moment", "steps.entry AS calls", "flatten(steps.problems) AS call_problems")
     )
 
 

@@ -34,7 +34,8 @@ def by_every_window(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     leaks = []
     for doc_id, text, *_ in rows:
         text = words(text)
-        present = {shingle for width in {min(len(item), 5) for _, item in worded} for shingle in shingles(text, len(text), width)}
+        widths = {min(len(item), 5) for _, item in worded}
+        present = {shingle for width in widths for shingle in shingles(text, len(text), width)}
         for item_id, item in worded:
             own = bag(item, len(item))
             windows = [bag(text[at : at + len(item)], len(item)) for at in range(len(text))] if present & {*own} else []
@@ -88,8 +89,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, search)
     filed = [draw.getrandbits(64) for _ in range(20)]
     flips = (draw.sample(range(64), search.radius + draw.randint(-3, 1)) for _ in range(600))
     asked = [draw.choice(filed) ^ sum(1 << bit for bit in bits) for bits in flips]
+    ddl = "int, size int, fingerprint long"
     queries, indexed = (
-        frame(spark, [(n, n % 2, value - 2**63) for n, value in enumerate(values)], f"{name} int, size int, fingerprint long")
+        frame(spark, [(n, n % 2, value - 2**63) for n, value in enumerate(values)], f"{name} {ddl}")
         for name, values in (("query", asked), ("item", filed))
     )
     pairs = ((q, i, (a ^ b).bit_count()) for q, a in enumerate(asked) for i, b in enumerate(filed) if q % 2 == i % 2)

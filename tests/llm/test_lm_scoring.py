@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from loadcast.llm.context_tree import ContextTree, fit_context_tree

@@ -41,5 +41,6 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, odd_docs, no_d
         assert result.count() == odd_docs.count()
     else:
         assert result.columns == odd_docs.columns
-        assert {row for row in rows_of(odd_docs) if row[0] in (None, 8, 10)} <= {*rows_of(result)} <= {*rows_of(odd_docs)}
+        given = set(rows_of(odd_docs))
+        assert {row for row in given if row[0] in (None, 8, 10)} <= set(rows_of(result)) <= given
     assert materialize(stage(spark, no_docs, corpus_dir)).count() == 0

@@ -96,7 +96,8 @@ def test_each_language_has_its_own_two_bounds(spark):
 
 def test_odd_rows_are_judged_alike_without_any_broadcast(odd_docs, configure):
     report = judge_quality(odd_docs)
-    assert rows_of(report, "doc_id", *COUNTS, "base_failed") == in_order((row[0], *plain_counts(row[1])) for row in ODD_ROWS)
+    expected = in_order((row[0], *plain_counts(row[1])) for row in ODD_ROWS)
+    assert rows_of(report, "doc_id", *COUNTS, "base_failed") == expected
     configure({MAX_BROADCAST_BYTES: "0"})
     assert_same(judge_quality(odd_docs), report)
     kept = drop_low_quality(odd_docs)

@@ -46,7 +46,8 @@ def test_the_alternatives_of_a_text_are_the_best_of_all_its_segmentations(spark,
     text = "to be  or not in an inn"
     every = every_spelling(f" {text}".encode(), piece_model.spellings)
     expected = sorted((piece_model.scores[ids].sum() for ids in every), reverse=True)[:5]
-    rows = rows_of(segmentations(encode_documents(documents(spark, [(1, text)]), piece_model, 5)), "rank", "score", "ids")
+    encodings = encode_documents(documents(spark, [(1, text)]), piece_model, 5)
+    rows = rows_of(segmentations(encodings), "rank", "score", "ids")
     assert [score for _, score, _ in rows] == pytest.approx(expected, abs=1e-4)
     assert [piece_model.scores[ids].sum() for *_, ids in rows] == pytest.approx(expected, abs=1e-4)
     assert SentencePieceProcessor(model_proto=piece_model.serialized).decode([ids for *_, ids in rows]) == [text] * 5
@@ -64,7 +65,8 @@ def test_with_its_own_scores_a_model_segments_as_the_unigram_library_does(piece_
 
 def test_the_library_decodes_every_segmentation_and_needs_no_fewer_pieces(spark, small_tables, piece_model):
     texts = {doc_id: text for doc_id, text, *_ in sample_rows(small_tables)}
-    library, encodings = SentencePieceProcessor(model_proto=piece_model.serialized), piece_encodings(spark, small_tables)
+    library = SentencePieceProcessor(model_proto=piece_model.serialized)
+    encodings = piece_encodings(spark, small_tables)
     rows = rows_of(segmentations(encodings), "doc_id", "ids")
     assert len({(doc_id, tuple(ids)) for doc_id, ids in rows}) == 4 * len(texts)
     assert all(library.decode(ids) == texts[doc_id] for doc_id, ids in rows)

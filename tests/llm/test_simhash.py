@@ -40,7 +40,8 @@ def clustered(n_points: int, n_centers: int, most_flips: int) -> list[int]:
 def test_the_report_equals_all_pairs(spark, medium_tables):
     rows = sorted(sample_rows(medium_tables))
     prints = [plain_fingerprint(row[1]) for row in rows]
-    expected = [(row[0], f"{value:016x}", rows[at][0]) for row, value, at in zip(rows, prints, groups_by_all_pairs(prints))]
+    groups = groups_by_all_pairs(prints)
+    expected = [(row[0], f"{value:016x}", rows[at][0]) for row, value, at in zip(rows, prints, groups)]
     assert rows_of(near_duplicate_report(spark, medium_tables)) == expected
 
 
@@ -56,7 +57,7 @@ def test_the_search_loses_no_link_and_emits_few(spark, radius, n_partitions, til
 
 def test_thresholds_add_up_and_avoid_a_crowded_partition(spark):
     draw = random.Random(1)
-    points = list({draw.getrandbits(41) << 22 | draw.choice([0, 2**22 - 1]) for _ in range(20_000)})
+    points = list({draw.getrandbits(41) << 22 | draw.choice([0, 2**22 - 1]) for _ in range(60_000)})
     plan = SearchPlan.of(frame(spark, zip(points), "fingerprint long"), radius=4)
     thresholds = plan.thresholds(np.array(points, np.uint64))
     assert sorted(np.concatenate(plan.partitions[0])) == list(range(22))
@@ -84,7 +85,7 @@ def test_a_long_chain_becomes_one_star(spark):
 
 
 def test_odd_rows_are_grouped(odd_docs):
-    groups = [(1, 1), (2, 1), (3, 1), (9, 8), (None, None), (None, None), *((n, n) for n in (4, 5, 6, 7, 8, 10, 10, 10))]
+    groups = [(1, 1), (2, 1), (3, 1), (9, 8), *((n, n) for n in (None, None, 4, 5, 6, 7, 8, 10, 10, 10))]
     result = near_duplicate_groups(odd_docs)
     assert rows_of(result, "doc_id", "component_id") == in_order([*groups, (-(2**62), -(2**62))])
     prints = [value % 2**64 for (value,) in rows_of(result, "fingerprint")]
