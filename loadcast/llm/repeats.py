@@ -7,20 +7,22 @@ always meet in one index and the result is that of a single index of the corpus:
 2. An anchor found only once needs no index. The others get a *home*, named after one of the places where they occur,
    so that the anchors of a long repeat share it.
 3. Consecutive windows of one home are cut out as a *passage*, and equal passages are counted instead of kept.
-4. Whole homes are packed into shards and indexed. A home too large for that is cut again by longer anchors.
+4. Whole homes are packed into shards and indexed.
+5. A home too large for one shard is dealt over several. Each of these then names its distinct windows by digests,
+   which finds the repeats that have only one occurrence in it.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from loadcast.llm.batches import as_bytes, chunks, offsets_of, run_starts, whole_groups
-from loadcast.llm.corpus import rows_with, rows_without, whole_text
+from loadcast.llm.batches import as_bytes, chunks, offsets_of, ranges, run_starts, whole_groups
+from loadcast.llm.corpus import broadcast_if_small, rows_with, rows_without, whole_text
 from loadcast.llm.run_length_index import RunLengthIndex
 from loadcast.operators.joins import lookup
 from loadcast.sinks.scratch import materialize
@@ -35,13 +37,8 @@ _PASSAGE_WINDOWS = 3600
 _HASHED_WINDOWS = 2**15
 _BASE = 0x9E3779B97F4A7C15
 
-
-@dataclass(frozen=True)
-class _Routing:
-    """An anchor is the least of ``choices`` substrings, and places within ``span`` bytes name the same home."""
-
-    choices: int
-    span: int
+# Places within this many bytes of a text name the same home.
+_HOME_SPAN = 2**16
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -49,18 +46,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts elsewhere, in the same document or another. All
     occurrences go, overlapping ones count, and none crosses documents. Spans are maximal and end exclusively; they may
-    split a character, so ``kept`` is binary. A null, empty or short text loses nothing. Repeated rows repeat each other.
-    ``shard_bytes`` bounds a task's memory, at about a hundred times as much, and doesn't affect the result.
+    split a character, so ``kept`` is binary. A null, empty or short text loses nothing. Repeated rows repeat each
+    other. ``shard_bytes`` bounds a task's memory, at about two hundred times as much, and doesn't affect the result.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).withColumn("key", _digest())
-    # Finer and finer. By the last, a home is a single window's content.
-    routings = [_Routing(min_bytes * 2 // 3 + 1, 2**16), _Routing(min_bytes // 8 + 1, 1), _Routing(1, 1)]
-    suspects, found = _find(texts.select("key", "text", F.lit(1).alias("copies")), min_bytes, shard_bytes, routings)
-
-    covered = F.struct("start", (F.col("end") + min_bytes - 1).alias("end"))
-    spans = found.groupBy("key").agg(F.sort_array(F.collect_list(covered)).alias("spans"))
+    routes = materialize(_routes(materialize(_anchors(texts, min_bytes))))
+    routed = rows_with(texts, texts["key"], routes.select("key"))
+    suspects = materialize(_counted(routed.withColumn("copies", F.lit(1))))
+    found = _repeated_windows(materialize(_cut(suspects.join(routes, "key"), min_bytes)), min_bytes, shard_bytes)
+
+    # Pairing the starts and ends in their own orders covers the same bytes, and leaves no range inside another.
+    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in (F.col("start"), F.col("end") + min_bytes - 1))
+    spans = found.groupBy("key").agg(F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
     changed = materialize(suspects.join(spans, "key").select("key", "text", _merged("spans").alias("spans")))
 
     # Only the texts that change are shuffled, once each however many rows hold them.
@@ -71,29 +70,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     )
 
 
-def _find(
-    texts: DataFrame, min_bytes: int, shard_bytes: int, routings: Sequence[_Routing]
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts that share an anchor, and per ``key`` the ranges of starts of their repeated windows.
+def _repeated_windows(cuts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Per text's ``key``, the ranges of starts of its repeated windows.
 
-    Every window lies in exactly one passage, so a window repeats among the passages just if it does among the texts.
+    Every window lies in at most one cut, so it repeats among the cuts just if it does among the texts.
     """
-    routing, *finer = routings
-    anchors = materialize(_anchors(texts, min_bytes, routing.choices))
-    routes = materialize(_routes(anchors, routing.span))
-    suspects = materialize(_counted(rows_with(texts, texts["key"], routes.select("key"))))
-    cuts = materialize(_cut(suspects.join(routes, "key"), min_bytes))
-
     passages = materialize(_counted(cuts, "home"))
-    sizes = passages.groupBy("home").agg(F.sum(F.length("text") * F.col("copies")).alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > shard_bytes).select("home"))
-    if finer and not oversized.isEmpty():
-        _, found = _find(rows_with(passages, passages["home"], oversized).drop("home"), min_bytes, shard_bytes, finer)
-        found = found.union(_search(rows_without(passages, passages["home"], oversized), min_bytes, shard_bytes))
-    else:
-        found = _search(passages, min_bytes, shard_bytes)
+    n_shards = F.ceil(F.sum(F.length("text") * F.col("copies")) / shard_bytes).alias("n_shards")
+    oversized = materialize(passages.groupBy("home").agg(n_shards).where("n_shards > 1"))
+
+    def in_shards(how: str) -> DataFrame:
+        shard = F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_shards")).alias("shard")
+        dealt = passages.join(broadcast_if_small(oversized), "home", how).select(shard, "key", "text", "copies")
+        # The work is slow for the bytes read. Naming the number of partitions keeps small ones from being merged.
+        n_tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(n_tasks, "shard").sortWithinPartitions("shard")
+
+    found = _search(in_shards("left"), min_bytes, shard_bytes)
+    if not oversized.isEmpty():
+        found = found.union(_between_shards(in_shards("inner"), min_bytes))
     placed = lookup(cuts.select("key", "origin", "offset"), found, ["key"])
-    return suspects, placed.selectExpr("origin AS key", "offset + start AS start", "offset + end AS end")
+    return placed.selectExpr("origin AS key", "offset + start AS start", "offset + end AS end")
 
 
 def _digest() -> Column:
@@ -105,26 +102,27 @@ def _counted(texts: DataFrame, *more: str) -> DataFrame:
     return texts.groupBy("key", "text", *more).agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"))
 
 
-def _anchors(texts: DataFrame, min_bytes: int, choices: int) -> DataFrame:
+def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     """A row for each range of consecutive windows that share their ``anchor``, with whether it may repeat within."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _AnchorFinder(min_bytes, choices)
-        for chunk in chunks(batches, min(choices * 2**16, 2**22)):
+        finder = _AnchorFinder(min_bytes)
+        for chunk in chunks(batches):
             pieces = [(row, piece) for row, text in enumerate(as_bytes(chunk["text"])) for piece in finder.ranges(text)]
             rows = np.repeat([row for row, _ in pieces], [len(piece[0]) for _, piece in pieces])
             anchor, start, end, recurs = map(np.concatenate, zip(*(piece for _, piece in pieces)))
-            recurs |= chunk["copies"].to_numpy()[rows] > 1
             columns = [chunk["key"].take(rows), anchor, start.astype(np.int32), end.astype(np.int32), recurs]
             yield pa.record_batch(columns, ["key", "anchor", "start", "end", "recurs"])
 
-    long_enough = texts.where(F.length("text") >= min_bytes)
+    long_enough = texts.where(F.length("text") >= min_bytes).select("key", "text")
     return long_enough.mapInArrow(find, "key binary, anchor long, start int, end int, recurs boolean")
 
 
 class _AnchorFinder:
-    def __init__(self, min_bytes: int, choices: int):
-        self.min_bytes, self.choices = min_bytes, choices
+    """Chooses among a window's substrings of a third of its length."""
+
+    def __init__(self, min_bytes: int):
+        self.min_bytes, self.choices = min_bytes, min_bytes * 2 // 3 + 1
         self.powers, self.inverse_powers = (
             np.cumprod(np.full(_HASHED_WINDOWS + min_bytes, pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1)
         )
@@ -153,36 +151,37 @@ class _AnchorFinder:
         return ((hashes ^ hashes >> 32) * np.uint64(_BASE)).view(np.int64)
 
 
-def _routes(anchors: DataFrame, span: int) -> DataFrame:
+def _routes(anchors: DataFrame) -> DataFrame:
     """Per text, the ``ranges`` of windows whose anchors occur again, each with its ``home``."""
-    place = F.xxhash64("key", F.floor(F.col("start") / span))
+    place = F.xxhash64("key", F.floor(F.col("start") / _HOME_SPAN))
     is_shared = (F.count("*") > 1) | F.bool_or("recurs")
     homes = anchors.groupBy("anchor").agg(F.min(place).alias("home"), is_shared.alias("is_shared")).where("is_shared")
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end", "home")))
-    listed = lookup(anchors, homes, ["anchor"]).groupBy("key").agg(ranges.alias("ranges"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "home")))
+    listed = lookup(anchors, homes, ["anchor"]).groupBy("key").agg(in_order.alias("ranges"))
     return listed.select("key", _merged("ranges", "home").alias("ranges"))
 
 
 def _cut(routed: DataFrame, min_bytes: int) -> DataFrame:
     """The passages, each with the key of its ``origin`` and its ``offset`` there."""
-    ranges = routed.select("key", "text", "copies", F.inline("ranges"))
+    stretches = routed.select("key", "text", "copies", F.inline("ranges"))
     offset = F.explode(F.sequence("start", F.col("end") - 1, F.lit(_PASSAGE_WINDOWS)))
     n_windows = F.least(F.col("end") - F.col("offset"), F.lit(_PASSAGE_WINDOWS))
     text = F.substring("text", F.col("offset") + 1, n_windows + min_bytes - 1)
-    passages = ranges.withColumn("offset", offset).withColumnRenamed("key", "origin")
+    passages = stretches.withColumn("offset", offset).withColumnRenamed("key", "origin")
     return passages.select("origin", "offset", "home", "copies", text.alias("text")).withColumn("key", _digest())
 
 
-def _search(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """Index shards of whole homes, and give per passage the ranges where its matching statistics reach a window."""
+def _indexed_bytes(passages: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(passages["text"]).to_numpy() * passages["copies"].to_numpy()
+
 
-    def indexed_bytes(batch: pa.RecordBatch) -> np.ndarray:
-        return pc.binary_length(batch["text"]).to_numpy() * batch["copies"].to_numpy()
+def _search(sharded: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Index the shards, and give per passage the ranges where its matching statistics reach a window's length."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_groups(batches, "home", indexed_bytes, shard_bytes):
-            texts = as_bytes(shard["text"])
-            second_copies = as_bytes(shard["text"].filter(pc.greater(shard["copies"], 1)))
+        for passages in whole_groups(batches, "shard", _indexed_bytes, shard_bytes):
+            texts = as_bytes(passages["text"])
+            second_copies = as_bytes(passages["text"].filter(pc.greater(passages["copies"], 1)))
             statistics = RunLengthIndex.build(texts + second_copies, min_bytes).matching_statistics(len(texts))
             bounds = offsets_of([len(text) for text in texts])
             starts = np.union1d(run_starts(statistics == min_bytes), bounds[:-1])
@@ -190,12 +189,31 @@ def _search(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
             starts, ends = starts[is_long], np.append(starts[1:], bounds[-1])[is_long]
             rows = bounds.searchsorted(starts, "right") - 1
             within = [(edge - bounds[rows]).astype(np.int32) for edge in (starts, ends)]
-            yield pa.record_batch([shard["key"].take(rows), *within], ["key", "start", "end"])
+            yield pa.record_batch([passages["key"].take(rows), *within], ["key", "start", "end"])
+
+    return sharded.mapInArrow(mark, "key binary, start int, end int")
+
 
-    # Indexing is slow for the bytes read, so the partitions are named in number, which keeps them from being merged.
-    n_tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = passages.repartition(n_tasks, "home").sortWithinPartitions("home")
-    return shards.mapInArrow(mark, "key binary, start int, end int")
+def _between_shards(sharded: DataFrame, min_bytes: int) -> DataFrame:
+    """The windows that occur once in their own shard, which its index can't mark, and also in another."""
+
+    def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in whole_groups(batches, "shard", _indexed_bytes, 1):
+            texts = as_bytes(shard["text"])
+            counts = np.array([len(text) - min_bytes + 1 for text in texts])
+            windows = (text[start : start + min_bytes] for text, count in zip(texts, counts) for start in range(count))
+            named = pc.dictionary_encode(pa.array(map(xxh3_128_digest, windows), pa.binary()))
+            numbers, rows = named.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts)
+            firsts = np.unique(numbers, return_index=True)[1]
+            is_single = np.bincount(numbers, shard["copies"].to_numpy()[rows]) == 1
+            starts = ranges(np.zeros_like(counts), counts)[firsts].astype(np.int32)
+            keys = shard["key"].take(pa.array(rows[firsts], mask=~is_single))
+            yield pa.record_batch([named.dictionary, keys, starts], ["digest", "key", "start"])
+
+    windows = materialize(sharded.mapInArrow(name_windows, "digest binary, key binary, start int"))
+    in_several = materialize(windows.groupBy("digest").count().where("count > 1").select("digest"))
+    repeated = rows_with(windows, windows["digest"], in_several).where(F.col("key").isNotNull())
+    return repeated.select("key", "start", (F.col("start") + 1).alias("end"))
 
 
 def _merged(ranges: str, *alike: str) -> Column:
