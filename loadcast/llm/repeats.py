@@ -30,6 +30,9 @@ from loadcast.sinks.scratch import materialize
 MIN_BYTES = 400
 SHARD_BYTES = 2**20
 
+# Small homes are packed into shards of about this size, whose suffixes are sorted within the processor's cache.
+_PACKED_BYTES = 2**15
+
 # The most windows in one passage, which bounds the steps of streaming it through an index.
 _PASSAGE_WINDOWS = 3600
 
@@ -178,12 +181,16 @@ def _indexed_bytes(passages: pa.RecordBatch) -> np.ndarray:
 def _search(sharded: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Index the shards, and give per passage the ranges where its matching statistics reach a window's length."""
 
+    def index_of(shard: pa.RecordBatch) -> RunLengthIndex:
+        with_copies = shard["text"].take(np.repeat(np.arange(len(shard)), shard["copies"]))
+        return RunLengthIndex.build(as_bytes(with_copies), min_bytes)
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in whole_groups(batches, "shard", _indexed_bytes, shard_bytes):
-            texts = as_bytes(passages["text"])
-            second_copies = as_bytes(passages["text"].filter(pc.greater(passages["copies"], 1)))
-            statistics = RunLengthIndex.build(texts + second_copies, min_bytes).matching_statistics(len(texts))
-            bounds = offsets_of([len(text) for text in texts])
+        for passages in whole_groups(batches, "shard", _indexed_bytes, 4 * shard_bytes):
+            packs = whole_groups([passages], "shard", _indexed_bytes, min(shard_bytes, _PACKED_BYTES))
+            first_copies = offsets_of(passages["copies"].to_numpy())[:-1]
+            statistics = RunLengthIndex.side_by_side(list(map(index_of, packs))).matching_statistics(first_copies)
+            bounds = offsets_of(pc.binary_length(passages["text"]).to_numpy())
             starts = np.union1d(run_starts(statistics == min_bytes), bounds[:-1])
             is_long = statistics[starts] == min_bytes
             starts, ends = starts[is_long], np.append(starts[1:], bounds[-1])[is_long]

@@ -8,95 +8,111 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from loadcast.llm.batches import offsets_of, run_starts
-
-_COMPARED_AT_ONCE = 8
+from loadcast.llm.batches import offsets_of, ranges, run_starts
 
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """Rows are the sorted suffixes. Each passage ends in a mark of its own, and the mark of passage k is row k.
+    """Rows are the sorted suffixes. Each passage has one of ``lengths``, and ends in a mark at one of ``end_rows``.
 
-    Per run, ``bounds`` has the first row and ``targets`` the row to which a step back in the text leads from there.
-    After a step from a run's first row, the suffix shares ``above`` bytes with the row above it, and after one from its
-    last row ``below`` bytes with the row below. These are measured up to ``reach``.
+    Each of the ``runs`` has five numbers: its first and last row; how far a step back in the text moves its rows; and,
+    after such a step from its first or last row, how many bytes the suffix shares with the row above or below. Those
+    come from the suffix array's samples at the runs' ends, and are measured up to ``reach``.
     """
 
     reach: int
     lengths: np.ndarray
-    bounds: np.ndarray
-    targets: np.ndarray
-    above: np.ndarray
-    below: np.ndarray
+    end_rows: np.ndarray
+    runs: np.ndarray
 
     @classmethod
     def build(cls, passages: Sequence[bytes], reach: int) -> "RunLengthIndex":
-        lengths = np.array([len(passage) for passage in passages])
-        symbols = np.frombuffer(b"\0".join([*passages, b""]), np.uint8).astype(np.int32) + len(passages)
-        symbols[np.cumsum(lengths + 1) - 1] = np.arange(len(passages))
+        text, lengths = b"\0".join([*passages, b""]), np.array([len(passage) for passage in passages])
+        room = -ranges(-lengths, lengths + 1)
+        symbols = np.where(room > 0, np.frombuffer(text, np.uint8) + np.int16(1), 0)
 
         suffixes = suffix_array(symbols)
-        bounds = np.append(run_starts(symbols[suffixes - 1]), len(symbols))
-        # The only parts of the suffix array that are kept: where in the text each run's first and last symbol lie.
-        first_samples, last_samples = suffixes[bounds[:-1]] - 1, suffixes[bounds[1:] - 1] - 1
-        del suffixes
+        firsts = run_starts(symbols[suffixes - 1])
+        lasts = np.append(firsts[1:], len(text)) - 1
+        first_samples, last_samples = suffixes[firsts] - 1, suffixes[lasts] - 1
 
         # A step back lines the runs up by their symbols, so runs that follow each other in this order then touch.
         order = np.argsort(symbols[first_samples], kind="stable")
-        targets, above, below = np.zeros((3, len(order)), np.int32)
-        targets[order] = offsets_of(np.diff(bounds)[order])[:-1]
-        shared = _common_prefixes(symbols, last_samples[order[:-1]], first_samples[order[1:]], reach)
-        above[order[1:]] = below[order[:-1]] = shared
-        return cls(reach, lengths, bounds.astype(np.int32), targets, above, below)
+        targets, above, below = np.zeros((3, len(order)), int)
+        targets[order] = offsets_of((lasts - firsts + 1)[order])[:-1]
+        upper, lower = last_samples[order[:-1]], first_samples[order[1:]]
+        limits = np.minimum(room[upper], room[lower]).clip(max=reach)
+        above[order[1:]] = below[order[:-1]] = _common_prefixes(text, upper, lower, limits)
+        runs = np.stack([firsts, lasts, targets - firsts, above, below], axis=1, dtype=np.int32)
+        return cls(reach, lengths, np.argsort(suffixes[: len(passages)]), runs)
 
-    def matching_statistics(self, n_passages: int) -> np.ndarray:
-        """For each byte of the first passages, the longest string from there that also starts elsewhere, up to reach.
+    @classmethod
+    def side_by_side(cls, indexes: Sequence["RunLengthIndex"]) -> "RunLengthIndex":
+        """Separate indexes as one, to be streamed together. Passages still match only within their own."""
+        first_rows = offsets_of([index.runs[-1, 1] + 1 for index in indexes])
+        return cls(
+            indexes[0].reach,
+            np.concatenate([index.lengths for index in indexes]),
+            np.concatenate([index.end_rows + row for index, row in zip(indexes, first_rows)]),
+            np.concatenate([index.runs + np.int32([row, row, 0, 0, 0]) for index, row in zip(indexes, first_rows)]),
+        )
+
+    def matching_statistics(self, passages: np.ndarray) -> np.ndarray:
+        """For each byte of these passages, the longest string from there that also starts elsewhere, up to the reach.
 
         The passages are read backwards, all in step. The best match is always in a neighbouring row. Within a run the
         neighbour steps along and the match grows by a byte; at a run's end it is replaced by the sampled one.
         """
-        lengths = self.lengths[:n_passages]
-        statistics = np.zeros(lengths.sum(), np.int32)
-        rows = np.argsort(-lengths, kind="stable").astype(np.int32)
-        places = np.cumsum(lengths)[rows]
-        up, down = np.zeros((2, n_passages), np.int32)
-        for n_unread in np.searchsorted(-lengths[rows], -np.arange(lengths.max())).tolist():
+        lengths = self.lengths[passages]
+        longest_first = np.argsort(-lengths, kind="stable")
+        rows, places = self.end_rows[passages][longest_first], np.cumsum(lengths)[longest_first]
+        statistics, (up, down) = np.zeros(lengths.sum(), np.int32), np.zeros((2, len(rows)), np.int32)
+
+        # A bit for each row that begins a run. Counting those up to a row gives its run.
+        marks = np.zeros(self.runs[-1, 1] // 64 + 1, np.uint64)
+        np.add.at(marks, self.runs[:, 0] >> 6, np.uint64(1) << (self.runs[:, 0] & 63).astype(np.uint64))
+        runs_before = offsets_of(np.bitwise_count(marks)) - 1
+
+        for n_unread in np.searchsorted(-lengths[longest_first], -np.arange(lengths.max())).tolist():
             rows, places = rows[:n_unread], places[:n_unread] - 1
-            runs = self.bounds.searchsorted(rows, "right") - 1
-            depth = rows - self.bounds[runs]
-            up = np.where(depth == 0, self.above[runs], up[:n_unread] + 1)
-            down = np.where(rows + 1 == self.bounds[runs + 1], self.below[runs], down[:n_unread] + 1)
-            rows = self.targets[runs] + depth
+            run = runs_before[rows >> 6] + np.bitwise_count(marks[rows >> 6] << (~rows & 63).view(np.uint64))
+            first, last, move, above, below = self.runs.take(run, axis=0).T
+            up = np.where(rows == first, above, up[:n_unread] + 1)
+            down = np.where(rows == last, below, down[:n_unread] + 1)
             statistics[places] = np.maximum(up, down)
+            rows = rows + move
         return np.minimum(statistics, self.reach)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the sorted suffixes, by prefix doubling. The last symbol must occur only once."""
-    count = len(symbols)
-    order, ranks, width = np.arange(count, dtype=np.int32), symbols.astype(np.int32), 1
+    """The starts of the sorted suffixes. The symbols end in a zero, and no zero follows another.
+
+    As in prefix doubling, each round sorts by the ranks of the round before, but by as many of them as fit in a long.
+    """
+    order, ranks, width = np.arange(len(symbols)), symbols.astype(np.int64), 1
     while True:
-        keys = ranks.astype(np.int64) << 32
-        keys[:-width] |= ranks[width:]
+        bits, keys = max(int(ranks.max()).bit_length(), 1), np.zeros_like(ranks)
+        for part in range(63 // bits):
+            later = ranks[part * width :]
+            keys <<= bits
+            keys[: len(later)] |= later
         keys = keys[order]
         # The earlier order is nearly right already, which a merge sort exploits.
         refined = np.argsort(keys, kind="stable" if width > 1 else None)
-        order, keys = order[refined], keys[refined]
+        order, keys, width = order[refined], keys[refined], width * (63 // bits)
         ranks[order] = offsets_of(keys[1:] != keys[:-1])
-        if ranks[order[-1]] == count - 1:
+        if ranks[order[-1]] == len(symbols) - 1:
             return order
-        width *= 2
-
-
-def _common_prefixes(symbols: np.ndarray, first: np.ndarray, second: np.ndarray, reach: int) -> np.ndarray:
-    """How many symbols agree from each pair of places on, counted until that is ``reach`` or more."""
-    ahead = sliding_window_view(np.pad(symbols, (0, _COMPARED_AT_ONCE - 1)), _COMPARED_AT_ONCE)
-    shared, open_pairs = np.zeros(len(first), np.int32), np.arange(len(first))
-    for offset in range(0, reach, _COMPARED_AT_ONCE):
-        agree = ahead[first[open_pairs] + offset] == ahead[second[open_pairs] + offset]
-        go_on = agree.all(axis=1)
-        shared[open_pairs] += np.where(go_on, _COMPARED_AT_ONCE, agree.argmin(axis=1))
-        open_pairs = open_pairs[go_on]
-    return shared
+
+
+def _common_prefixes(text: bytes, first: np.ndarray, second: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many bytes agree from each pair of places on, up to its limit. Eight are compared at a time."""
+    ahead = np.ndarray(len(text), "<u8", text + bytes(7), strides=1).copy()
+    shared, pairs = np.zeros(len(first), int), np.flatnonzero(limits)
+    while len(pairs):
+        known = shared[pairs]
+        differing = ahead[first[pairs] + known] ^ ahead[second[pairs] + known]
+        shared[pairs] = known + (np.bitwise_count((differing - 1) & ~differing) >> 3)
+        pairs = pairs[(differing == 0) & (known + 8 < limits[pairs])]
+    return np.minimum(shared, limits)

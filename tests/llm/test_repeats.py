@@ -40,13 +40,13 @@ def removed(docs, *settings) -> list[tuple]:
 def test_matching_statistics_are_the_longest_strings_that_start_twice(passages, reach):
     seen = Counter(p[a:b] for p in passages for a in range(len(p)) for b in range(a + 1, len(p) + 1))
     longest = [sum(seen[p[a:b]] > 1 for b in range(a + 1, len(p) + 1)) for p in passages for a in range(len(p))]
-    statistics = RunLengthIndex.build(passages, reach).matching_statistics(len(passages))
-    assert statistics.tolist() == [min(length, reach) for length in longest]
+    twice = RunLengthIndex.side_by_side([RunLengthIndex.build(passages, reach)] * 2)
+    assert twice.matching_statistics(np.arange(2 * len(passages))).tolist() == [min(n, reach) for n in longest] * 2
 
 
 def test_copies_add_next_to_nothing_to_the_index():
     text = prose(300, 1).encode()
-    assert len(RunLengthIndex.build([text] * 50, 400).bounds) < len(RunLengthIndex.build([text], 400).bounds) + 60
+    assert len(RunLengthIndex.build([text] * 50, 400).runs) < len(RunLengthIndex.build([text], 400).runs) + 5
 
 
 def test_the_report_equals_counting_every_window(spark, small_tables):
@@ -65,7 +65,7 @@ def test_odd_rows_and_the_edges_of_a_repeat(spark):
     assert removed(documents(spark, rows)) == by_counting_windows(rows, 400)
 
 
-@pytest.mark.parametrize("shard_bytes", [2**20, 60])
+@pytest.mark.parametrize("shard_bytes", [2**20, 600])
 def test_a_crowd_of_near_copies_gives_the_same_in_shards_of_any_size(spark, configure, shard_bytes):
     configure({MAX_BROADCAST_BYTES: "0"})
     draw, rows = random.Random(1), []
