@@ -152,6 +152,8 @@ class RandomForest(TreeEnsemble):
             featureSubsetStrategy=_feature_share(grove["max_features"]),
             # Several groves grow at once, and each holds this much of statistics per task.
             maxMemoryInMB=64,
+            # Remembering each row's node spares sending large trees to the tasks at every level.
+            cacheNodeIds=grove["max_depth"] > 10,
             # MLlib seeds each task with the seed plus the task's number, so the groves' seeds lie far apart.
             seed=SEED + grove["number"] * 2**20,
         )
