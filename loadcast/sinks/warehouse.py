@@ -174,7 +174,7 @@ class Table:
         short, the next write completes it. The batch is read twice, so materialize one that is costly to compute.
         """
         self.recover()
-        n_keys, partitions = self._survey(batch)
+        n_keys, partitions = self._inspect(batch)
         if not self.exists():
             self._write(batch, "overwrite")
             return Upserted(n_keys, 0)
@@ -222,7 +222,7 @@ class Table:
         parse = date.fromisoformat if self.spec.time else int
         return frozenset(parse(name) for column, _, name in folders if column == self._column)
 
-    def _survey(self, batch: DataFrame) -> tuple[int, Partitions]:
+    def _inspect(self, batch: DataFrame) -> tuple[int, Partitions]:
         """The number of the batch's keys and its partitions, in the one pass that checks that no key repeats."""
         keys = batch.groupBy(*self.spec.key, self._partition().alias("_partition")).count()
         repeated = F.max(F.when(F.col("count") > 1, F.to_json(F.struct(*self.spec.key))))
