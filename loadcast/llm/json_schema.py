@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -35,18 +35,26 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     A schema may use type, enum, const, pattern, items, properties, required, additionalProperties, and the bounds on
     numbers, lengths and items. Any other rule is refused, rather than passed over in silence.
     """
-    return F.array_distinct(F.array_compact(F.concat(_none(), *_checks(value, schema, path))))
+    kinds = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+
+    def check(bound: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(kinds, F.left(F.to_json(bound), F.lit(1))), F.lit("number"))
+        found = _let(kind, lambda known: F.concat(_none(), *_checks(bound, known, schema, path)))
+        return F.when(bound.isNotNull(), found).otherwise(_none())
+
+    return F.array_distinct(F.array_compact(_let(value, check)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate the value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _none() -> Column:
     return F.array().cast("array<string>")
 
 
-def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
-    text = F.to_json(value)
-    kinds = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
-    kind = F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, F.left(text, F.lit(1))), F.lit("number")))
-
+def _checks(value: Column, kind: Column, schema: Schema, path: str) -> Iterator[Column]:
     def read(json_type: str, sql_type: str) -> Column:
         return F.when(kind == json_type, F.try_variant_get(value, "$", sql_type))
 
@@ -70,7 +78,7 @@ def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
             yield broken_if(~(kind.isin(allowed) | is_integer), keyword)
         elif keyword in ("enum", "const"):
             options = (F.lit(json.dumps(option)) for option in (rule if keyword == "enum" else [rule]))
-            yield broken_if(~text.isin(*(F.to_json(F.parse_json(option)) for option in options)), keyword)
+            yield broken_if(~F.to_json(value).isin(*(F.to_json(F.parse_json(option)) for option in options)), keyword)
         elif keyword == "pattern":
             yield broken_if(~string.rlike(rule), keyword)
         elif keyword == "items":

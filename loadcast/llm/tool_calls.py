@@ -19,7 +19,7 @@ from loadcast.sinks.scratch import materialize
 CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 ROLES = ("system", "user", "assistant", "tool")
 
-_CALL_KEY = ["conversation", "id"]
+_CALL_KEY, _MESSAGE_KEY = ["conversation", "id"], ["conversation", "moment"]
 _LAST = 2**63 - 1
 
 
@@ -48,7 +48,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     # One row per id, so that it is a safe side to hash however often an id is repeated.
     links = materialize(lookup(first_calls, first_results.hint("shuffle_hash"), _CALL_KEY, "left")).hint("shuffle_hash")
 
-    callers = lookup(rows.drop("tool_calls"), _checked_calls(calls, links), ["conversation", "moment"], "left")
+    callers = rows.drop("tool_calls").join(_checked_calls(calls, links), _MESSAGE_KEY, "left")
     linked = callers.where("is_result").transform(lookup, links, _CALL_KEY, "left")
     formatted = materialize(_formatted(linked.unionByName(callers.where("NOT is_result"), allowMissingColumns=True)))
     numbered = Groups.measure(formatted, ["conversation"]).numbered(formatted, ["order"], "position", "n_messages")
@@ -137,12 +137,14 @@ def _checked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
     problems = F.transform(F.concat(found, "faults"), lambda problem: F.concat_ws(":", "id", problem))
     joined = lookup(lookup(calls, links, _CALL_KEY, "left"), unmet, ["conversation", "place"], "left")
-    steps = F.sort_array(F.collect_list(F.struct("place.step", "entry", problems.alias("problems"))))
-    return (
-        joined.groupBy("conversation", "place.moment")
-        .agg(steps.alias("steps"))
-        .selectExpr("conversation", "moment", "steps.entry AS calls", "flatten(steps.problems) AS call_problems")
-    )
+
+    def per_message(frame: DataFrame, value: Column, name: str) -> DataFrame:
+        steps = F.sort_array(F.collect_list(F.struct("place.step", value.alias("value"))))
+        return frame.withColumn("moment", F.col("place.moment")).groupBy(*_MESSAGE_KEY).agg(steps["value"].alias(name))
+
+    # The calls' JSON stays out of the joins, so it is shuffled only once.
+    checked = per_message(calls, F.col("entry"), "calls").join(per_message(joined, problems, "found"), _MESSAGE_KEY)
+    return checked.withColumn("call_problems", F.flatten("found")).drop("found")
 
 
 def _formatted(rows: DataFrame) -> DataFrame:
