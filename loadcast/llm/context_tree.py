@@ -38,13 +38,16 @@ class ContextTree:
     def code_lengths(self, chunk: pa.RecordBatch, model: HashArrays) -> np.ndarray:
         """The bits that the model, as fitted, needs for each text and its end."""
 
-        def of_grams(grams: np.ndarray) -> np.ndarray:
+        def bit_by_bit(grams: np.ndarray) -> np.ndarray:
             bits = np.zeros(len(grams))
             for bit in range(8):
                 nodes, node_of_gram = np.unique(_nodes(grams, bit), return_inverse=True)
                 bits -= np.log2(self._mixture(nodes, model)[grams >> bit & 1, node_of_gram])
             return bits
 
+        def of_grams(grams: np.ndarray) -> np.ndarray:
+            return model.derive(grams, lambda is_new: bit_by_bit(grams[is_new]))
+
         return sum_over_grams(self.texts(chunk), self.depth + 1, of_grams)
 
     def keys_needed(self, chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
