@@ -27,6 +27,8 @@ MAX_BINS = 32
 # tasks first grow in number, then in size, then in number again.
 _SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _MANY_TASKS = 100_000, 2_000_000, 1000
 
+_LEVELS_PER_CHECKPOINT = 30
+
 
 class TreeEnsemble(TunableFamily):
     """Trees whose splits are chosen among ``max_bins`` quantiles of each feature. A deep tree's cost grows with those.
@@ -94,6 +96,8 @@ class BoostedTrees(TreeEnsemble):
             stepSize=params["learning_rate"] / 2,
             subsamplingRate=params["subsample"],
             featureSubsetStrategy=_feature_share(params["colsample"]),
+            # The trees since the last checkpoint travel with every task, so deep ones are checkpointed sooner.
+            checkpointInterval=max(2, _LEVELS_PER_CHECKPOINT // params["max_depth"]),
             seed=SEED,
         )
         return regressor.fit(training)
