@@ -25,8 +25,8 @@ _LIMITS = {
 # The keywords that only describe a value.
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
-# The type of a JSON value by the first character of its text. All others begin a number.
-_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON types by Spark's names for the types of a variant. All others are numbers.
+_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def violations(value: Column, schema: Schema, path: str = "$") -> Column:
@@ -35,14 +35,15 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     A schema may use type, enum, const, pattern, items, properties, required, additionalProperties, and the bounds on
     numbers, lengths and items. Any other rule is refused, rather than passed over in silence.
     """
-    kinds = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+    return F.array_distinct(F.array_compact(_let(value, lambda bound: _broken(bound, schema, path))))
 
-    def check(bound: Column) -> Column:
-        kind = F.coalesce(F.try_element_at(kinds, F.left(F.to_json(bound), F.lit(1))), F.lit("number"))
-        found = _let(kind, lambda known: F.concat(_none(), *_checks(bound, known, schema, path)))
-        return F.when(bound.isNotNull(), found).otherwise(_none())
 
-    return F.array_distinct(F.array_compact(_let(value, check)))
+def _broken(value: Column, schema: Schema, path: str) -> Column:
+    """The violations of a value that is already evaluated, with repeats, and with a null for each rule that holds."""
+    kinds = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+    kind = F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+    found = _let(kind, lambda known: F.concat(_none(), *_checks(value, known, schema, path)))
+    return F.when(value.isNotNull(), found).otherwise(_none())
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,7 +63,7 @@ def _checks(value: Column, kind: Column, schema: Schema, path: str) -> Iterator[
         return F.array(F.when(condition, f"{where}:{keyword}"))
 
     def in_each(values: Column, rule: Schema, where: str) -> Column:
-        return F.coalesce(F.flatten(F.transform(values, lambda each: violations(each, rule, where))), _none())
+        return F.coalesce(F.flatten(F.transform(values, lambda each: _broken(each, rule, where))), _none())
 
     number, string = read("number", "double"), read("string", "string")
     elements, fields = read("array", "array<variant>"), read("object", "map<string, variant>")
@@ -85,7 +86,7 @@ def _checks(value: Column, kind: Column, schema: Schema, path: str) -> Iterator[
             yield in_each(elements, rule, f"{path}[]")
         elif keyword == "properties":
             for name, inner in rule.items():
-                yield violations(F.try_element_at(fields, F.lit(name)), inner, f"{path}.{name}")
+                yield in_each(F.array(F.try_element_at(fields, F.lit(name))), inner, f"{path}.{name}")
         elif keyword == "required":
             yield from (broken_if(~F.map_contains_key(fields, name), keyword, f"{path}.{name}") for name in rule)
         elif keyword == "additionalProperties":

@@ -137,3 +137,18 @@ def test_each_schema_keyword(spark):
     assert dict(rows_of(checked)) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("json"), {"items": {"oneOf": []}})
+
+
+def test_every_json_value_has_just_its_own_type(spark):
+    examples = {
+        "object": ["{}", '{"<": [1, "a"], "A": 1, "a": null}'],
+        "array": ["[]", "[null]", '[1, 2.5, 1e300, "a", {"k": 1}, {"k": "b"}]'],
+        "string": ['""', '"{}"', '"1"', '"null"'],
+        "number": ["0", "-0.5", "1e300", "9" * 30],
+        "boolean": ["true", "false"],
+        "null": ["null"],
+    }
+    expected = {text: [kind] for kind, texts in examples.items() for text in texts}
+    fits = (F.when(F.size(violations(F.parse_json("json"), {"type": kind})) == 0, kind) for kind in examples)
+    typed = frame(spark, zip(expected), "json string").select("json", F.array_compact(F.array(*fits)))
+    assert dict(rows_of(typed)) == expected
