@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from loadcast.jobs import JOBS
@@ -16,27 +16,28 @@ _PLAIN_TYPES = {int: int, float: float, str: str, datetime: datetime.fromisoform
 _OPTION_TYPES = _PLAIN_TYPES | {kind | None: parse for kind, parse in _PLAIN_TYPES.items()}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "loadcast") -> None:
+    """Run one of the ``jobs``. Its help comes from its docstring, and its options from its signature."""
+    options = vars(_parser(jobs, program).parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadcast").setLevel(logging.INFO)
-    spark = session_builder(f"loadcast {name}").getOrCreate()
+    spark = session_builder(f"{program} {name}").getOrCreate()
     with scratch_scope():
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
         if output:
             result.write.parquet(output)
         else:
             result.show(25, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loadcast", description="Hourly load forecasting on Spark.")
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
