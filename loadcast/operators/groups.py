@@ -52,15 +52,19 @@ class Groups:
         return cls(tuple(keys), max_rows, tuple(row.key_hash for row in largest))
 
     def distinct(self, frame: DataFrame) -> DataFrame:
-        """Drop the copies of rows, in the shuffle that following work per group needs anyway.
+        """Drop the copies of rows, in the shuffle that following work per group needs anyway."""
+        return self.merged(frame, lambda rows: rows.distinct())
 
-        Only in an oversized group can one row have so many copies that they must be merged ahead of the shuffle.
+    def merged(self, frame: DataFrame, merge: Step) -> DataFrame:
+        """Apply an aggregation by the keys and further columns, in the shuffle that work per group needs anyway.
+
+        Only in an oversized group can so many rows fall together that they must be merged ahead of the shuffle.
         """
 
         def clustered(rows: DataFrame) -> DataFrame:
-            return (rows.repartition(*self.keys) if self.keys else rows).distinct()
+            return merge(rows.repartition(*self.keys) if self.keys else rows)
 
-        return self._by_size(frame, clustered, lambda rows: rows.distinct())
+        return self._by_size(frame, clustered, merge)
 
     def numbered(self, frame: DataFrame, order: Sequence[str], place: str, size: str) -> DataFrame:
         """Add each row's place in its group, counted from 0, and the group's size."""
