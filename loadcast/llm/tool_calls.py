@@ -3,6 +3,9 @@
 The log has a row per message: ``conv_id``, ``turn``, ``role``, ``text``, the ``tool_calls`` that it makes and, for a
 result, the ``tool_call_id`` that it answers. A call has an ``id``, the ``name`` of its tool, its ``arguments`` as JSON
 text, and the ids of the calls that it ``depends_on``.
+
+A message's JSON depends on no other message, so it is made in the scan. Only ids take part in the join. What that finds
+meets the messages in the shuffle that numbers them, which is the only one that an ordinary conversation's text takes.
 """
 
 from collections.abc import Mapping
@@ -22,6 +25,9 @@ ROLES = ("system", "user", "assistant", "tool")
 _CALL_KEY, _MESSAGE_KEY = ["conversation", "id"], ["conversation", "moment"]
 _LAST = 2**63 - 1
 
+# A message's calls are its steps from 0 on. This step is the message itself.
+_OWN_STEP = -1
+
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each distinct message with its ``position`` from 0, its canonical JSON as ``message``, and its ``problems``.
@@ -31,9 +37,9 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     at every depth and no spaces; it holds arguments as an object, or as a string if they aren't JSON. A conversation
     stays a row per message, so none is too long. ``tools`` gives the schema of each tool's arguments.
 
-    Nothing is dropped but exact repeats of a row. Null turns come last, ties are ordered by a hash, null ``conv_id``
-    values form one conversation, and a null text is an empty one. Of calls or results with one id the first counts.
-    Problems are named alone, or after their call's id:
+    Nothing is dropped but repeats of a message within its turn. Null turns come last, the messages of one turn are
+    told apart and ordered by a hash, null ``conv_id`` values form one conversation, and a null text is an empty one.
+    Of calls or results with one id the first counts. Problems are named alone, or after their call's id:
 
     - ``missing_turn``, ``unknown_role``
     - ``orphan_result``, ``duplicate_result``
@@ -41,61 +47,48 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     - ``unknown_dependency``, and ``cyclic_dependency`` if a call needs itself, one on a cycle, or a later message
     - the path and keyword of each rule of the schema that the arguments break
     """
-    rows = materialize(_distinct_messages(messages))
-    calls = materialize(_calls(rows, tools))
-    first_calls = calls.where(F.col("id").isNotNull()).groupBy(*_CALL_KEY).agg(F.min("place").alias("first_call"))
-    first_results = rows.where(F.col("id").isNotNull()).groupBy(*_CALL_KEY).agg(F.min("moment").alias("first_result"))
-    # One row per id, so that it is a safe side to hash however often an id is repeated.
-    links = materialize(lookup(first_calls, first_results.hint("shuffle_hash"), _CALL_KEY, "left")).hint("shuffle_hash")
-
-    callers = rows.drop("tool_calls").join(_checked_calls(calls, links), _MESSAGE_KEY, "left")
-    linked = callers.where("is_result").transform(lookup, links, _CALL_KEY, "left")
-    formatted = materialize(_formatted(linked.unionByName(callers.where("NOT is_result"), allowMissingColumns=True)))
-    numbered = Groups.measure(formatted, ["conversation"]).numbered(formatted, ["order"], "position", "n_messages")
+    rows = materialize(_serialised(_with_ordered_calls(_conformed(messages)), tools))
+    texts = rows.select(*_MESSAGE_KEY, "turn", "role", "message")
+    parts = texts.unionByName(_findings(_mentions(rows)), allowMissingColumns=True)
+    conversations = Groups.measure(rows, ["conversation"])
+    numbered = conversations.numbered(conversations.merged(parts, _assembled), ["order"], "position", "n_messages")
     return numbered.select("conversation.conv_id", "position", "n_messages", "turn", "role", "message", "problems")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """With a ``conversation`` that is never null, and a ``moment`` that orders and identifies the messages in it."""
+def _conformed(messages: DataFrame) -> DataFrame:
+    """With a ``conversation`` that is never null, and with the columns of tool use even if the log has none."""
 
     def call_of(given: Column) -> Column:
-        return F.struct(*(given[field].alias(field) for field in ("id", "name", "arguments", "depends_on")))
+        return _struct(**{field: given[field] for field in ("id", "name", "arguments", "depends_on")})
 
     calls = F.transform("tool_calls", call_of) if "tool_calls" in messages.columns else F.lit(None)
     answered = F.col("tool_call_id") if "tool_call_id" in messages.columns else F.lit(None)
-    rows = messages.select(
+    return messages.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").cast("long"),
         "role",
         "text",
         calls.cast(CALLS).alias("tool_calls"),
         answered.cast("string").alias("id"),
-    ).distinct()
-    content = F.xxhash64(F.to_json(F.struct("turn", "role", "text", "tool_calls", "id")))
-    moment = F.struct(F.coalesce("turn", F.lit(_LAST)).alias("turn"), content.alias("content"))
-    return rows.withColumns({"moment": moment, "is_result": F.col("role").eqNullSafe("tool") | F.col("id").isNotNull()})
-
-
-def _calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """A row per call, with its ``place`` in the conversation's order and the ``faults`` that show without a join."""
-    ordered = rows.select("conversation", "moment", "tool_calls", once(_schedule()).alias("schedule"))
-    numbers = F.transform("tool_calls", lambda _, number: number)
-    listed = ordered.select("*", F.posexplode(F.array_union("schedule", numbers)).alias("step", "number"))
-    calls = listed.select(
-        "conversation",
-        F.struct("moment", "step").alias("place"),
-        (F.col("step") >= F.size("schedule")).alias("is_stuck"),
-        F.get("tool_calls", "number").alias("call"),
-    ).select("*", "call.*", once(F.try_parse_json("call.arguments")).alias("parsed"))
-
-    faults = F.when(F.col("parsed").isNull(), F.lit(["malformed_arguments"]))
-    for name, schema in tools.items():
-        faults = faults.when(F.col("name") == name, violations(F.col("parsed"), schema))
-    arguments = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
-    needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
-    entry = F.struct(arguments, F.when(F.size(needs) > 0, needs).alias("depends_on"), "id", "name")
-    added = {"needs": needs, "entry": F.to_json(entry), "faults": faults.otherwise(F.lit(["unknown_tool"]))}
-    return calls.withColumns(added).select(*_CALL_KEY, "place", "is_stuck", *added)
+    )
+
+
+def _with_ordered_calls(rows: DataFrame) -> DataFrame:
+    """Add the ``calls`` as scheduled and then those that are stuck, each with its arguments ``parsed``."""
+
+    def read(number: Column, step: Column) -> Column:
+        call = F.get("tool_calls", number)
+        return _struct(
+            id=call["id"],
+            name=call["name"],
+            arguments=call["arguments"],
+            parsed=F.try_parse_json(call["arguments"]),
+            needs=F.sort_array(F.array_distinct(F.array_compact(F.coalesce(call["depends_on"], F.array())))),
+            is_stuck=step >= F.size("schedule"),
+        )
+
+    numbers = F.array_union("schedule", F.transform("tool_calls", lambda _, number: number))
+    return rows.withColumn("schedule", once(_schedule())).withColumn("calls", once(F.transform(numbers, read)))
 
 
 def _schedule() -> Column:
@@ -117,61 +110,98 @@ def _schedule() -> Column:
     return F.aggregate("tool_calls", start, release, lambda state: state["done"])
 
 
-def _checked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Per calling message, the JSON of its ``calls`` in order and their ``call_problems``."""
-    needs = calls.select("conversation", "place", F.explode("needs").alias("id"))
-    unmet = (
-        lookup(needs, links, _CALL_KEY, "left")
-        .groupBy("conversation", "place")
-        .agg(
-            F.bool_or(F.col("first_call").isNull()).alias("needs_unknown"),
-            F.bool_or(F.col("first_call.moment") > F.col("place.moment")).alias("needs_later"),
+def _serialised(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each row's JSON ``message``, the ``moment`` that orders and identifies it, and what linking needs to know."""
+
+    def entry(call: Column) -> Column:
+        return _struct(
+            arguments=F.coalesce(call["parsed"], call["arguments"].cast("variant")),
+            depends_on=F.when(F.size(call["needs"]) > 0, call["needs"]),
+            id=call["id"],
+            name=call["name"],
         )
+
+    def outline(call: Column) -> Column:
+        faults = F.when(call["parsed"].isNull(), F.lit(["malformed_arguments"]))
+        for name, schema in tools.items():
+            faults = faults.when(call["name"] == name, violations(call["parsed"], schema))
+        return _struct(
+            id=call["id"],
+            is_stuck=call["is_stuck"],
+            faults=faults.otherwise(F.lit(["unknown_tool"])),
+            needs_elsewhere=F.array_except(call["needs"], "calls.id"),
+        )
+
+    fields = _struct(
+        content=F.coalesce("text", F.lit("")),
+        role=F.col("role"),
+        tool_call_id=F.col("id"),
+        tool_calls=F.transform("calls", entry),
+    )
+    message = F.to_json(fields, {"ignoreNullFields": "true"}).alias("message")
+    written = rows.select("conversation", "turn", "role", "id", message, F.transform("calls", outline).alias("calls"))
+    moment = _struct(turn=F.coalesce("turn", F.lit(_LAST)), content=F.xxhash64("turn", "message"))
+    return written.withColumn("moment", moment)
+
+
+def _mentions(rows: DataFrame) -> DataFrame:
+    """A row for each ``use`` of an id: by its call, by a call of another message that needs it, or by a result."""
+    calls = rows.select(*_MESSAGE_KEY, F.posexplode("calls").alias("step", "call"))
+    ids = F.array_prepend("call.needs_elsewhere", F.col("call.id"))
+    added = {
+        "use": F.when(F.col("number") == 0, "call").otherwise("need"),
+        "call": F.col("call").dropFields("needs_elsewhere"),
+    }
+    by_calls = calls.select("*", F.posexplode(ids).alias("number", "id")).withColumns(added).drop("number")
+    results = rows.where((F.col("role") == "tool") | F.col("id").isNotNull())
+    by_results = results.select(*_MESSAGE_KEY, "id", F.lit(_OWN_STEP).alias("step"), F.lit("result").alias("use"))
+    return by_calls.unionByName(by_results, allowMissingColumns=True)
+
+
+def _findings(mentions: DataFrame) -> DataFrame:
+    """For a message, a row per ``problem``, and the place of the call that it ``answers``."""
+    is_call, is_need, is_result = (F.col("use") == use for use in ("call", "need", "result"))
+    moment, first_call, first_result = F.col("moment"), F.col("first_call"), F.col("first_result")
+    place = F.struct("moment", "step")
+    # One row per id, so that it is a safe side to hash however often an id is repeated.
+    links = (
+        mentions.where(F.col("id").isNotNull() & ~is_need)
+        .groupBy(*_CALL_KEY)
+        .agg(F.min(F.when(is_call, place)).alias("first_call"), F.min(F.when(is_result, moment)).alias("first_result"))
     )
     found = _named(
-        missing_id=F.col("id").isNull(),
-        duplicate_call=F.col("place") != F.col("first_call"),
-        unanswered=F.col("first_result").isNull(),
-        unknown_dependency=F.col("needs_unknown"),
-        cyclic_dependency=F.col("is_stuck") | F.col("needs_later"),
+        orphan_result=is_result & first_call.isNull(),
+        duplicate_result=is_result & (moment != first_result),
+        missing_id=is_call & F.col("id").isNull(),
+        duplicate_call=is_call & (place != first_call),
+        unanswered=is_call & first_result.isNull(),
+        unknown_dependency=is_need & first_call.isNull(),
+        cyclic_dependency=F.col("call.is_stuck") | (is_need & (first_call["moment"] > moment)),
     )
-    problems = F.transform(F.concat(found, "faults"), lambda problem: F.concat_ws(":", "id", problem))
-    joined = lookup(lookup(calls, links, _CALL_KEY, "left"), unmet, ["conversation", "place"], "left")
 
-    def per_message(frame: DataFrame, value: Column, name: str) -> DataFrame:
-        steps = F.sort_array(F.collect_list(F.struct("place.step", value.alias("value"))))
-        return frame.withColumn("moment", F.col("place.moment")).groupBy(*_MESSAGE_KEY).agg(steps["value"].alias(name))
+    def ranked(name: Column, rank: Column) -> Column:
+        return F.when(name.isNotNull(), _struct(step=F.col("step"), rank=rank, name=F.concat_ws(":", "call.id", name)))
 
-    # The calls' JSON stays out of the joins, so it is shuffled only once.
-    checked = per_message(calls, F.col("entry"), "calls").join(per_message(joined, problems, "found"), _MESSAGE_KEY)
-    return checked.withColumn("call_problems", F.flatten("found")).drop("found")
+    problems = F.array_compact(F.transform(F.concat(found, F.coalesce("call.faults", F.array())), ranked))
+    added = {"answers": F.when(is_result, first_call), "problem": F.explode_outer(problems)}
+    linked = lookup(mentions, links.hint("shuffle_hash"), _CALL_KEY, "left")
+    return linked.withColumns(added).select(*_MESSAGE_KEY, *added).dropna(how="all", subset=list(added))
 
 
-def _formatted(rows: DataFrame) -> DataFrame:
-    is_linked = F.col("first_call").isNotNull()
-    own_place = F.struct("moment", F.lit(-1).alias("step"))
-    message = F.struct(
-        F.coalesce("text", F.lit("")).alias("content"),
-        "role",
-        F.col("id").alias("tool_call_id"),
-        F.transform("calls", lambda entry: F.parse_json(entry)).alias("tool_calls"),
-    )
-    problems = _named(
-        missing_turn=F.col("turn").isNull(),
-        unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True),
-        orphan_result=F.col("is_result") & ~is_linked,
-        duplicate_result=F.col("moment") != F.col("first_result"),
-    )
-    return rows.select(
-        "conversation",
-        F.struct(F.coalesce("first_call", own_place).alias("place"), "moment").alias("order"),
-        "turn",
-        "role",
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("message"),
-        F.concat(problems, F.coalesce("call_problems", F.array())).alias("problems"),
-    )
+def _assembled(parts: DataFrame) -> DataFrame:
+    """One row of each message's copies and findings, with all its ``problems`` and its ``order``."""
+    fields = (F.first(name, ignorenulls=True).alias(name) for name in ("turn", "role", "message", "answers"))
+    rows = parts.groupBy(*_MESSAGE_KEY).agg(*fields, F.sort_array(F.collect_set("problem")).alias("found"))
+    own = _named(missing_turn=F.col("turn").isNull(), unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True))
+    place = F.coalesce("answers", F.struct("moment", F.lit(_OWN_STEP).alias("step")))
+    order = F.struct(place.alias("place"), "moment")
+    return rows.withColumns({"order": order, "problems": F.concat(F.array_compact(own), "found.name")})
 
 
 def _named(**conditions: Column) -> Column:
-    """The names of the conditions that hold."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    """For each condition its name if it holds, and otherwise null."""
+    return F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
