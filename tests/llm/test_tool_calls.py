@@ -105,6 +105,27 @@ def test_a_conversation_too_long_for_a_task_follows_kahns_order(spark, configure
     assert list(map(canonical, messages)) == list(messages) and not any(problems)
 
 
+@pytest.mark.parametrize("max_group_rows", ["100000", "50"])
+def test_a_message_logged_many_times_counts_once(spark, configure, max_group_rows):
+    configure({MAX_GROUP_ROWS: max_group_rows})
+    rows = [calling(1, call("a", "gone", "lost", name="add")), result(2, "a")] * 300
+    rows += [(1, 3, "user", None), (1, 3, "user", ""), (1, 3, "user", "other"), (2, 3, "user", "")]
+    assert formatted(spark, rows, "n_messages", "turn", "problems") == [
+        (4, 1, ["a:unknown_dependency", "a:$.a:required"]),
+        (4, 2, []),
+        *[(4, 3, [])] * 2,
+        (1, 3, []),
+    ]
+
+
+def test_messages_are_merged_and_numbered_in_one_shuffle_without_python(spark):
+    report = format_conversations(frame(spark, [calling(1, call("a")), result(2, "a")], MESSAGES), TOOLS)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    above_the_scan_of_the_messages = plan[: plan.index("FileScan")]
+    assert above_the_scan_of_the_messages.count("Exchange") == 1
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_conversations_without_tools_come_back_exactly(spark, small_tables):
     report = format_conversations(read_corpus_table(spark, small_tables, "conversations"), {})
     parsed = [(*place, json.loads(message)) for *place, message in rows_of(report, "conv_id", "position", "message")]
