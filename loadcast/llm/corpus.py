@@ -44,6 +44,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else stored
 
 
+def highest_that_fit(stored: DataFrame, level: str, room: int) -> DataFrame:
+    """At most ``room`` rows: all those of the highest values of ``level``, a column that takes only a few."""
+    levels = []
+    for value, size in sorted(stored.groupBy(level).count().collect(), reverse=True):
+        room -= size
+        if room >= 0:
+            levels.append(value)
+    return stored.where(F.col(level).isin(levels))
+
+
 def rows_with(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is in a materialized one-column table."""
     return frame.join(broadcast_if_small(keys), key == keys[0], "left_semi")

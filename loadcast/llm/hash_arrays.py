@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.batches import chunks
-from loadcast.llm.corpus import broadcast_budget
+from loadcast.llm.batches import chunks, run_starts, whole_groups
+from loadcast.llm.corpus import broadcast_budget, highest_that_fit
 from loadcast.sinks.scratch import materialize
 
 # The five primes of XXH64, and the seed that Spark gives it.
@@ -22,9 +22,15 @@ _SPARK_SEED = 42
 # The text that shares one extract of a model too large to broadcast.
 _BLOCK_BYTES = 8 * 2**20
 
+# So many blocks show which entries of such a model are in most demand. That decides only how an entry travels.
+_POLLED_BLOCKS = 64
+
 # A task stops remembering derived values once it has this many.
 _MOST_DERIVED = 2**20
 
+KeysNeeded = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
+Score = Callable[[pa.RecordBatch, "HashArrays"], pa.RecordBatch]
+
 
 def hash_longs(*columns: np.ndarray | int) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for these long columns, so that tasks can look up keys that SQL made."""
@@ -64,6 +70,14 @@ class HashArrays:
         found = self.keys[places] == keys
         return [np.where(found, self.values[name][places].astype(float), value) for name, value in defaults.items()]
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        return self.keys.searchsorted(keys) == self.keys.searchsorted(keys, "right")
+
+    def merged(self, other: "HashArrays") -> "HashArrays":
+        places = self.keys.searchsorted(other.keys)
+        values = {name: np.insert(column, places, other.values[name]) for name, column in self.values.items()}
+        return HashArrays(np.insert(self.keys, places, other.keys), values)
+
     def derive(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Values that follow from the model, by distinct keys. ``compute`` gets a mask of the new ones."""
         known = self._derived or HashArrays(np.empty(0, np.int64), {"value": np.empty(0)})
@@ -76,22 +90,16 @@ class HashArrays:
         return values
 
 
-def map_with_model(
-    rows: DataFrame,
-    model: DataFrame,
-    keys_needed: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-    score: Callable[[pa.RecordBatch, HashArrays], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
+def map_with_model(rows: DataFrame, model: DataFrame, keys_needed: KeysNeeded, score: Score, schema: str) -> DataFrame:
     """Apply ``score`` to chunks of rows with a ``text``, given a materialized model of a ``key`` and floats.
 
-    A model within the broadcast budget goes to every executor, and no text moves. Of a larger one, each block of texts
-    gets by a join just the entries that it needs. Both ways give the same scores.
+    A model within the broadcast budget goes to every executor, and no text moves. Of a larger one, the entries in most
+    demand fill that budget, and each block of texts gets by a join the others that it needs. The scores are the same.
     """
-    entry_bytes = 8 + 4 * (len(model.columns) - 1)
-    if model.count() * entry_bytes > broadcast_budget(rows.sparkSession):
-        return _map_with_extracts(rows, model, keys_needed, score, schema)
-    shared = rows.sparkSession.sparkContext.broadcast(vars(HashArrays.of(model.toArrow())))
+    room = broadcast_budget(rows.sparkSession) // (8 + 4 * (len(model.columns) - 1))
+    if model.count() > room:
+        return _map_with_extracts(_in_blocks(rows), model, room, keys_needed, score, schema)
+    shared = _broadcast(model)
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = HashArrays(**shared.value)
@@ -102,24 +110,58 @@ def map_with_model(
 
 
 def _map_with_extracts(
-    rows: DataFrame, model: DataFrame, keys_needed: Callable, score: Callable, schema: str
+    blocks: DataFrame, model: DataFrame, room: int, keys_needed: KeysNeeded, score: Score, schema: str
 ) -> DataFrame:
-    def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(chunks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-            yield block.append_column("block", pa.repeat(number, len(block)))
+    shared = _broadcast(_most_wanted(blocks, model, room, keys_needed))
 
-    def list_keys(block: pa.Table) -> pa.Table:
-        keys = np.empty(0, np.int64)
-        for chunk in chunks(block.to_batches()):
-            keys = np.unique(np.concatenate([keys, *map(np.unique, keys_needed(chunk))]))
-        return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
+    def keys_to_join(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (keys[HashArrays(**shared.value).lacks(keys)] for keys in map(_distinct, keys_needed(chunk)))
 
     def score_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-        extract = HashArrays.of(entries.drop_columns("block"))
+        extract = HashArrays(**shared.value).merged(HashArrays.of(entries.drop_columns("block")))
         texts = block.drop_columns("block").to_batches()
         return pa.Table.from_batches([score(chunk, extract) for chunk in chunks(texts)])
 
-    # Written down, so that both readers and any retried task see the same blocks.
-    blocks = materialize(rows.mapInArrow(number_blocks, rows.withColumn("block", F.lit(None).cast("long")).schema))
-    extracts = blocks.groupBy("block").applyInArrow(list_keys, "block long, key long").join(model, "key")
+    extracts = _requests(blocks, keys_to_join).join(model, "key")
     return blocks.groupBy("block").cogroup(extracts.groupBy("block")).applyInArrow(score_block, schema)
+
+
+def _broadcast(entries: DataFrame) -> Broadcast:
+    """Send every executor entries that were counted to fit the budget."""
+    return entries.sparkSession.sparkContext.broadcast(vars(HashArrays.of(entries.toArrow())))
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows with their ``block``, written down so that every reader and any retried task sees the same ones."""
+
+    def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(chunks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+            yield block.append_column("block", pa.repeat(number, len(block)))
+
+    return materialize(rows.mapInArrow(number_blocks, rows.withColumn("block", F.lit(None).cast("long")).schema))
+
+
+def _requests(blocks: DataFrame, keys_needed: KeysNeeded) -> DataFrame:
+    """Each ``key`` that a ``block`` needs, listed in the scan. A block that two tasks read may ask for one twice."""
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "block", lambda batch: np.ones(len(batch), int), 1):
+            keys = np.empty(0, np.int64)
+            for chunk in chunks([block]):
+                keys = _distinct(np.concatenate([keys, *map(_distinct, keys_needed(chunk))]))
+            yield pa.record_batch({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+    return blocks.mapInArrow(list_keys, "block long, key long")
+
+
+def _most_wanted(blocks: DataFrame, model: DataFrame, room: int, keys_needed: KeysNeeded) -> DataFrame:
+    """At most ``room`` entries: those that the most of some blocks ask for, found from a histogram of the demand."""
+    polled = blocks.select("block").distinct().orderBy(F.xxhash64("block")).limit(_POLLED_BLOCKS).collect()
+    requests = _requests(blocks.where(F.col("block").isin([row.block for row in polled])), keys_needed)
+    wanted = materialize(model.join(requests.groupBy("key").agg(F.count("*").alias("demand")), "key"))
+    return highest_that_fit(wanted, "demand", room).drop("demand")
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ascending = np.sort(keys, axis=None)
+    return ascending[run_starts(ascending)]

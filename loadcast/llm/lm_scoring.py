@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm.batches import chunks, offsets_of, with_columns
 from loadcast.llm.context_tree import ContextTree, fit_context_tree
-from loadcast.llm.corpus import broadcast_budget, whole_text
+from loadcast.llm.corpus import broadcast_budget, highest_that_fit, whole_text
 from loadcast.llm.hash_arrays import HashArrays, map_with_model
 from loadcast.sinks.scratch import materialize
 
@@ -101,12 +101,7 @@ def _common_words(vocabulary: DataFrame) -> pa.Table:
     """The most frequent short words that fit the broadcast budget, found from a histogram of the counts."""
     room = broadcast_budget(vocabulary.sparkSession) // _COMMON_WORD_CHARGE
     short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES).withColumn("band", F.floor(4 * F.log2("n")))
-    bands = []
-    for band, size in sorted(short.groupBy("band").count().collect(), reverse=True):
-        room -= size
-        if room >= 0:
-            bands.append(band)
-    return short.where(F.col("band").isin(bands)).select("word", "n").toArrow().combine_chunks()
+    return highest_that_fit(short, "band", room).select("word", "n").toArrow().combine_chunks()
 
 
 def _score_common_words(texts: pa.Array, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
