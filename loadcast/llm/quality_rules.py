@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.batches import as_bytes, with_columns
-from loadcast.llm.corpus import broadcast_if_small, row_key, rows_without, whole_text
+from loadcast.llm.corpus import broadcast_if_small, row_key, rows_with, rows_without, whole_text
 from loadcast.llm.hash_arrays import HashArrays, map_with_model
 from loadcast.llm.kneser_ney import KneserNey, fit_kneser_ney
 from loadcast.sinks.scratch import materialize
@@ -33,8 +33,8 @@ class QualityRules:
 
     A language's band reaches ``fence`` interquartile ranges of log10 perplexity beyond its quartiles. Unlike fixed
     percentiles, that rejects next to nothing from a clean corpus. The range counts as ``min_spread`` at least, so that
-    a mass of copies can't close the band around itself. A mean over few words is noisy, so for a text of n words the
-    reach grows by the root of 1 + ``noisy_words`` / n.
+    a mass of near copies can't close the band around itself. A mean over few words is noisy, so for a text of n words
+    the reach grows by the root of 1 + ``noisy_words`` / n.
     """
 
     min_words: int = 10
@@ -48,13 +48,14 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's word statistics, its perplexity with its language's band, and whether it is ``kept``.
 
-    All documents are counted into Kneser-Ney models, two per ``lang``. A hash of its text puts a document in one, and
+    All texts are counted into Kneser-Ney models, two per ``lang``. A hash of its text puts a document in one, and
     the other scores it, so that neither it nor its copies vouch for it. ``log_perplexity`` is the log10 of the
     perplexity per word, where a text's end counts as a word and mere punctuation doesn't. Above the band a text is
     noise or in another language; below it, boilerplate. ``reason`` names the first rule that a document fails.
 
     A null language is one of its own. An empty or null text has no words and fails. A perplexity right on a bound
-    passes. Repeated rows count as often as they occur and get the same verdict.
+    passes. A text counts once in its language's models and quartiles however often it occurs, so that copies can't
+    move the band. Every row is judged, and copies get the same verdict.
     """
     return _verdicts(docs, rules).drop("key")
 
@@ -125,14 +126,22 @@ def _measure(docs: DataFrame, estimator: KneserNey) -> DataFrame:
 
     counts = ", ".join(f"{name} long" for name in COUNTS)
     schema = f"key struct<doc_id long, content long>, band long, language long, {counts}, log_perplexity double"
-    models = fit_kneser_ney(with_model(other=False), estimator)
+    models = fit_kneser_ney(_distinct_texts(with_model(other=False)), estimator)
     return map_with_model(with_model(other=True), models, estimator.keys_needed, measure, schema)
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each ``text`` once per ``language``. Only the texts whose hash repeats are shuffled to be compared."""
+    texts, digest = rows.select("language", "text"), F.xxhash64("language", "text")
+    repeated = materialize(texts.groupBy(digest.alias("digest")).count().where(F.col("count") > 1).select("digest"))
+    return rows_without(texts, digest, repeated).union(rows_with(texts, digest, repeated).distinct())
+
+
 def _quartiles(measured: DataFrame) -> DataFrame:
-    """Each language's ``first`` and ``third`` quartile of log10 perplexity, from a histogram of all its documents."""
+    """Each language's ``first`` and ``third`` quartile of log10 perplexity, from a histogram of its distinct texts."""
+    texts = measured.groupBy("band", "key.content").agg(F.min("log_perplexity").alias("log_perplexity"))
     nearest_bin = F.round(F.log1p("log_perplexity") / _BIN_WIDTH) * _BIN_WIDTH
-    bins = measured.groupBy("band", F.expm1(nearest_bin).alias("bin")).count()
+    bins = texts.groupBy("band", F.expm1(nearest_bin).alias("bin")).count()
     language = Window.partitionBy("band")
     ranked = bins.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
 

@@ -96,6 +96,21 @@ def test_each_language_has_its_own_two_bounds(spark):
     assert rows_of(rejected, "doc_id", "reason") == [(300, "high_perplexity"), (302, "low_perplexity")]
 
 
+@pytest.mark.parametrize("copied", [0, 200], ids=["good", "junk"])
+def test_a_text_that_holds_a_third_of_the_rows_moves_no_score_or_bound(spark, copied):
+    # The junk is made up for the test, from syllables that the other texts lack.
+    noise = np.random.default_rng(1).choice(list("bcfghjpwxyz"), (4, 40, 2))
+    junk = [(n, prose(200, n, ["".join(pair) for pair in pairs]), "en") for n, pairs in enumerate(noise, 200)]
+    originals = [(n, prose(200, n), "en") for n in range(200)] + junk
+    copies = [(n, *originals[copied][1:]) for n in range(204, 306)]
+    report = judge_quality(documents(spark, originals + copies))
+    rejected = [(row[0], "high_perplexity") for row in junk + (copies if originals[copied] in junk else [])]
+    assert rows_of(report.where("NOT kept"), "doc_id", "reason") == rejected
+    figures = "doc_id", "log_perplexity", "band_lower", "band_upper"
+    alone = rows_of(judge_quality(documents(spark, originals)), *figures)
+    np.testing.assert_allclose(rows_of(report, *figures), alone + [(row[0], *alone[copied][1:]) for row in copies])
+
+
 def test_odd_rows_are_judged_alike_without_any_broadcast(odd_docs, configure):
     report = judge_quality(odd_docs)
     expected = in_order((row[0], *plain_counts(row[1])) for row in ODD_ROWS)
