@@ -37,10 +37,6 @@ class TreeEnsemble(TunableFamily):
     ensemble far more than a large one.
     """
 
-    # Every seed tries the same values of each range. This one doesn't pair the greatest depth with the smallest leaves,
-    # a forest that takes gigabytes even for a few series.
-    search_seed = 40
-
     def __init__(self, max_bins: int = MAX_BINS):
         self.max_bins = max_bins
 

@@ -139,6 +139,18 @@ def test_the_default_trials_span_every_range_and_all_differ_in_shape(kind):
     assert len({tuple((params | {"n_estimators": 0}).values()) for params in candidates}) == 20
 
 
+@pytest.mark.parametrize("kind", [ElasticNet, RandomForest, BoostedTrees, KernelSVR])
+def test_every_family_pairs_its_trials_by_the_common_seed(kind):
+    assert kind.search_seed == SEED
+
+
+def test_the_default_trials_include_a_large_forest_of_full_depth_and_smallest_leaves():
+    candidates = RandomForest().candidates(RandomForest.space, 20, RandomForest.search_seed)
+    deepest = max(candidates, key=lambda params: params["max_depth"])
+    assert (deepest["max_depth"], deepest["min_samples_leaf"]) == (20, 1)
+    assert deepest["n_estimators"] > np.median([params["n_estimators"] for params in candidates])
+
+
 def test_every_tree_of_a_forest_draws_from_all_rows_on_any_number_of_cores(spark, data, monkeypatch):
     fits, predictions = [], []
 
