@@ -1,6 +1,7 @@
 """The corpus jobs: each applies one operator to a whole table under ``data_dir``."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from loadcast.llm.decontamination import find_leaks
 from loadcast.llm.lm_scoring import every_tenth, score_documents
 from loadcast.llm.quality_rules import judge_quality
 from loadcast.llm.repeats import remove_repeats
-from loadcast.llm.secret_scan import BASE_RULES, find_secrets
+from loadcast.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from loadcast.llm.sentence_pieces import PieceModel, encode_documents
 from loadcast.llm.simhash import near_duplicate_groups
 from loadcast.llm.token_counts import ByteVocabulary, count_tokens
@@ -30,8 +31,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end`` lists that reveal none of them.
 
-    The counts and ``base_sha256`` cover only the base rules, so they stay comparable as formats are added.
+    The counts and ``base_sha256`` cover only the base rules, so they stay comparable as formats are added. A base
+    span is a whole match, so that of an assignment begins at its name.
     """
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -40,7 +43,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

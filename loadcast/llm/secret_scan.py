@@ -15,16 +15,18 @@ from loadcast.llm.corpus import whole_text
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``secret`` of at least ``min_length`` characters, right after a ``context`` that isn't part of it.
+    """A ``secret`` of at least ``min_length`` characters, right after a ``context`` that doesn't count towards those.
 
     Both are regular expressions over UTF-8 bytes, matched as far as they reach. A rule's matches are taken from the
-    left and don't overlap; those that are too short are dropped afterwards.
+    left and don't overlap; those that are too short are dropped afterwards. A match's span is its secret alone, or
+    with ``whole_match`` its context too.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal numbers.
@@ -52,6 +54,9 @@ MASK = "[SECRET]"
 # A secret's start, the number of its rule and its end, which is also the order of a text's secrets.
 Span = tuple[int, int, int]
 
+# The number of a match's rule, and the bytes at which its context begins, its secret begins, and it ends.
+_Match = tuple[int, int, int, int]
+
 
 class Scanner:
     """One automaton marks where matches of any rule begin. Only from those marks is a match's extent read."""
@@ -71,14 +76,14 @@ class Scanner:
         states = self.combined.states(data[::-1])[::-1]
         marks = np.flatnonzero(self.combined.accepts.any(axis=1)[states])
 
-        found: list[list[Span]] = [[] for _ in texts]
+        found: list[list[_Match]] = [[] for _ in texts]
         for number, is_start in enumerate(self.combined.accepts[states[marks]].T):
-            for start, end in self._matches(number, data, marks[is_start].tolist()):
+            for start, middle, end in self._matches(number, data, marks[is_start].tolist()):
                 row = bounds.searchsorted(start, "right") - 1
-                found[row].append((start - bounds[row], number, end - bounds[row]))
-        return [self._long_enough(text, spans) if spans else spans for text, spans in zip(texts, found)]
+                found[row].append((number, start - bounds[row], middle - bounds[row], end - bounds[row]))
+        return [self._long_enough(text, matches) if matches else [] for text, matches in zip(texts, found)]
 
-    def _matches(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int]]:
+    def _matches(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int, int]]:
         context, secret = self._parts[number]
         taken = 0
         for start in starts:
@@ -86,14 +91,17 @@ class Scanner:
                 continue
             for middle in reversed(list(context.match_ends(data, start))):
                 if end := max(secret.match_ends(data, middle), default=0):
-                    yield middle, end
+                    yield start, middle, end
                     taken = end
                     break
 
-    def _long_enough(self, text: bytes, byte_spans: list[Span]) -> list[Span]:
+    def _long_enough(self, text: bytes, matches: list[_Match]) -> list[Span]:
         before = offsets_of(starts_character(np.frombuffer(text, np.uint8)))
-        spans = ((int(before[start]), number, int(before[end])) for start, number, end in byte_spans)
-        return sorted(span for span in spans if span[2] - span[0] >= self.rules[span[1]].min_length)
+        return sorted(
+            (int(before[start if self.rules[number].whole_match else middle]), number, int(before[end]))
+            for number, start, middle, end in matches
+            if before[end] - before[middle] >= self.rules[number].min_length
+        )
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
