@@ -50,6 +50,12 @@ def test_a_backfill_reads_csv_files_from_a_folder(spark, data_dir, warehouse_dir
     assert rows_of(refused, "file_id", "line_number", "reason") == [(1, 4, "field_count")]
 
 
+def test_exports_can_lie_in_one_folder_and_be_known_by_their_names(spark, tmp_path):
+    exported_us = int(hour(3).timestamp()) * 10**6
+    (tmp_path / f"file_id=-7.series_id={2**40}.exported_us={exported_us}.csv").write_text("header\nline")
+    assert rows_of(read_csv_folder(spark, str(tmp_path))) == [(-7, 2**40, hour(3), "header\nline")]
+
+
 def test_a_very_long_csv_field_is_kept_whole(spark):
     name = 'a""' * 100_000
     body = f'{CSV_HEADER}\n2025-01-06T01,Q,"{name}",D,,7,'
