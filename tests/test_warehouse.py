@@ -6,10 +6,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.sinks.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from loadcast.sinks.warehouse import PARTITION_GRAIN, Table, TableSpec, Upserted, Warehouse
 from tests.support import frame, hour, rows_of
+from tests.task_figures import shuffled_rows
 
 PLAIN = TableSpec("plain", ("period",), "period")
 VERSIONED = TableSpec("versioned", ("period",), "period", ("version",))
@@ -63,6 +65,16 @@ def test_an_upsert_counts_its_keys_and_rewrites_and_logs_only_what_changes(spark
     assert set(table.read().inputFiles()) == after and table.changes.after(0) == [["2025-01-09", "2025-01-10"]]
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_near_its_keys(spark, warehouse_dir):
+    table = Warehouse(spark, warehouse_dir).table(TableSpec("readings", ("series_id", "period"), "period"))
+    columns = "id DIV 100 AS series_id", "timestamp_seconds(id % 100 * 3600) AS period", "1 AS value"
+    rows = spark.range(20_000).selectExpr(*columns)
+    table.create_if_absent(rows)
+    batch = rows.where("series_id = 7").withColumns({"value": F.lit(2), "series_id": F.lit(7)})
+    assert max(shuffled_rows(spark, lambda: table.upsert(batch))) < 500
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 19_900), (2, 100)]
+
+
 def test_a_batch_that_repeats_a_key_is_refused(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.create_if_absent(days(spark, {1: 1}))
