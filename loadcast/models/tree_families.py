@@ -30,6 +30,9 @@ _SMALL_TASK_ROWS, _LARGE_TASK_ROWS, _MANY_TASKS = 100_000, 2_000_000, 1000
 
 _LEVELS_PER_CHECKPOINT = 30
 
+# Every MLlib fit caches a copy of the rows. Fits run side by side only while their copies hold this many per core.
+_CACHED_ROWS_PER_CORE = 2_000_000
+
 
 class TreeEnsemble(TunableFamily):
     """Trees whose splits are chosen among ``max_bins`` quantiles of each feature. A deep tree's cost grows with those.
@@ -118,7 +121,8 @@ class RandomForest(TreeEnsemble):
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
         with self._vectors(data, splits) as training:
-            groves = concurrently(data.spark, lambda grove: self._grow(training, grove), _groves_of(params))
+            at_once = _fits_at_once(data, splits)
+            groves = concurrently(data.spark, lambda grove: self._grow(training, grove), _groves_of(params), at_once)
         total = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
         vote = SQLTransformer(statement=f"SELECT *, ({total}) / {params['n_estimators']} AS {PREDICTION} FROM __THIS__")
         return self.fitted(data, params, [_assembler(data), *groves, vote])
@@ -169,12 +173,18 @@ def _groves_of(params: Params) -> list[Params]:
 
 
 def _longest_first(data: Dataset, action: Callable[[Params], Outcome], fits: Sequence[Params]) -> list[Outcome]:
-    """Run fits side by side in an order that leaves no long one for last, and give their outcomes as listed."""
+    """Run trials side by side in an order that leaves no long one for last, and give their outcomes as listed."""
     order = sorted(range(len(fits)), key=lambda place: -fits[place]["n_estimators"] * fits[place]["max_depth"])
-    outcomes = dict(zip(order, concurrently(data.spark, lambda place: action(fits[place]), order)))
+    at_once = _fits_at_once(data, [TUNE_TRAIN])
+    outcomes = dict(zip(order, concurrently(data.spark, lambda place: action(fits[place]), order, at_once)))
     return [outcomes[place] for place in range(len(fits))]
 
 
+def _fits_at_once(data: Dataset, splits: Sequence[str]) -> int:
+    room = _CACHED_ROWS_PER_CORE * data.spark.sparkContext.defaultParallelism
+    return max(room // max(data.size(*splits), 1), 1)
+
+
 def _assembler(data: Dataset) -> VectorAssembler:
     return VectorAssembler(inputCols=list(data.features), outputCol="features")
 

@@ -1,7 +1,9 @@
 """Tree fits leave executor memory to MLlib's own copy of the rows."""
 
+import threading
+
 from loadcast.models.dataset import Dataset
-from loadcast.models.tree_families import BoostedTrees
+from loadcast.models.tree_families import BoostedTrees, RandomForest
 from loadcast.operators.splits import TRAINING
 from loadcast.sinks.scratch import materialize
 from tests.task_figures import cached_in_memory
@@ -13,3 +15,16 @@ def test_training_vectors_wait_on_disk(spark):
     with BoostedTrees()._vectors(data, TRAINING) as vectors:
         assert vectors.count() == data.size(*TRAINING)
         assert cached_in_memory(spark) <= earlier
+
+
+def test_the_groves_of_a_large_table_grow_one_after_the_other(spark, monkeypatch):
+    data, threads = Dataset(materialize(planted(spark, 600))), []
+
+    def watched(*args, grow=RandomForest._grow):
+        threads.append(threading.get_ident())
+        return grow(*args)
+
+    monkeypatch.setattr(RandomForest, "_grow", watched)
+    monkeypatch.setattr("loadcast.models.tree_families._CACHED_ROWS_PER_CORE", 1)
+    RandomForest().fit(data, TRAINING, RandomForest.defaults | {"n_estimators": 14})
+    assert len(threads) == 2 and len(set(threads)) == 1
