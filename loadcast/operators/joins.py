@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the largest table of per-series models or statistics that is sent to every executor.
+MAX_LOOKUP_BYTES = "spark.loadcast.maxLookupBytes"
+DEFAULT_MAX_LOOKUP_BYTES = 128 * 2**20
+
+# What a row of a few numbers takes in a broadcast hash table, and what an array of one number per feature adds.
+_ROW_BYTES, _ARRAY_BYTES = 96, 200
+
 _KEY_HASH = "_key_hash"
 
 # The most 64-bit words in a filter of keys. It lets one in ten other keys through once it holds 3.5 million.
@@ -26,6 +33,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined.drop(_KEY_HASH)
 
 
+def for_wide_rows(stored: DataFrame) -> DataFrame:
+    """Count a written table of models or statistics, and mark how feature rows should ``lookup`` it.
+
+    Those rows outweigh it hundreds of times, so it is broadcast while it is within the budget. Beyond that they have
+    to be shuffled, but a hash join still spares them the sort.
+    """
+    n_arrays = sum(kind.startswith("array") for _, kind in stored.dtypes)
+    budget = int(stored.sparkSession.conf.get(MAX_LOOKUP_BYTES, str(DEFAULT_MAX_LOOKUP_BYTES)))
+    fits = stored.count() * (_ROW_BYTES + n_arrays * _ARRAY_BYTES) <= budget
+    return stored.hint("broadcast" if fits else "shuffle_hash")
+
+
 def split_by_match(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` may occur among the ``others``, and the rows whose keys surely don't.
 

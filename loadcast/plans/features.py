@@ -15,6 +15,7 @@ from loadcast.operators.features import (
     join_weather,
 )
 from loadcast.operators.groups import Groups, first_rows
+from loadcast.operators.joins import for_wide_rows
 from loadcast.operators.lags import CLOCK_HISTORY, DAY_AHEAD_HISTORY, TABLE_HISTORY, History
 from loadcast.operators.scaling import fit_scalers, standardize
 from loadcast.operators.splits import is_training, is_usable, is_warm, split_at_shared_cutoffs, split_each_series
@@ -181,7 +182,7 @@ def standardize_features(spark: SparkSession, data_dir: str, warehouse_dir: str
     rows = usable_series_rows(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table(layout.FEATURE_SCALERS)
     scalers = table.replace(fit_scalers(rows.where(is_training()), ["series_id"]))
-    return standardize(rows, scalers, ["series_id"]).select(*SERIES_HOUR, "split", LABEL, *FEATURES)
+    return standardize(rows, for_wide_rows(scalers), ["series_id"]).select(*SERIES_HOUR, "split", LABEL, *FEATURES)
 
 
 def usable_series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
