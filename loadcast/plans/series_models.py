@@ -14,6 +14,7 @@ from loadcast.models.moments import Moments
 from loadcast.models.per_series import MIN_TRAINING_ROWS, fit_each_series
 from loadcast.models.series_registry import SeriesRegistry
 from loadcast.operators.champions import as_slopes, beats, predict
+from loadcast.operators.joins import for_wide_rows
 from loadcast.operators.latest import latest
 from loadcast.operators.splits import TEST, TUNE_TRAIN, TUNE_VAL, is_training
 from loadcast.plans.features import usable_series_rows
@@ -103,7 +104,7 @@ def _search_each_series(rows: DataFrame, series: DataFrame, n_trials: int) -> Da
     settings = settings.select("series_id", "trial_number", "penalty.*")
     tuning_rows = rows.where(F.col("split") == TUNE_TRAIN)
     fits = materialize(as_slopes(fit_each_series(tuning_rows, _solve, settings, min_rows=1)))
-    scored = predict(rows.where(F.col("split") == TUNE_VAL), fits)
+    scored = predict(rows.where(F.col("split") == TUNE_VAL), for_wide_rows(fits))
     return scored.groupBy(*settings.columns).agg(*error_metrics("mape")).withColumnRenamed("mape", "val_mape")
 
 
@@ -112,7 +113,7 @@ def _against_incumbents(models: DataFrame, test_rows: DataFrame, registry: Serie
     contenders = as_slopes(models.select("series_id", "family", "intercept", "terms")).unionByName(
         registry.in_service().select("series_id", F.lit("incumbent").alias("family"), "offset", "slopes")
     )
-    scored = predict(test_rows, contenders).groupBy("series_id", "family")
+    scored = predict(test_rows, for_wide_rows(contenders)).groupBy("series_id", "family")
     mape, is_incumbent, series = F.col("mape"), F.col("family") == "incumbent", Window.partitionBy("series_id")
     place = F.row_number().over(series.orderBy(is_incumbent, mape, F.col("family") != LeastSquares.name))
     errors = scored.agg(F.count("*").alias("n_test"), *error_metrics(*METRICS)).withColumns(
@@ -134,6 +135,7 @@ def _best_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_test_errors(models: DataFrame, rows: DataFrame, *more: Column) -> DataFrame:
-    scored = predict(rows.where(~is_training()), as_slopes(models.select("series_id", "intercept", "terms")))
+    slopes = as_slopes(models.select("series_id", "intercept", "terms"))
+    scored = predict(rows.where(~is_training()), for_wide_rows(slopes))
     errors = scored.groupBy("series_id").agg(F.count("*").alias("n_test"), *error_metrics(*_ERRORS), *more)
     return models.join(errors, "series_id")
