@@ -5,6 +5,7 @@ holds a large share of the table. ``Groups`` counts rows per key once. Ordinary
 oversized ones are cut into pieces along their order and stitched back together, with the very same results.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -18,6 +19,10 @@ from loadcast.sinks.scratch import materialize
 MAX_GROUP_ROWS = "spark.loadcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# About how many rows a task takes, in whole groups. Spark would size it by compressed bytes, which lets in millions of
+# readings, and ever more once the session's shuffle partitions are used up.
+_TASK_ROWS = 500_000
+
 # Only this many of the largest groups are cut. Any other holds under a ten-thousandth of the table, which is no more
 # than a core's share even on a large cluster, so it gains nothing from leaving the plain window.
 _MOST_OVERSIZED = 10_000
@@ -32,12 +37,13 @@ Step = Callable[[DataFrame], DataFrame]
 class Groups:
     """The groups of a table by non-null ``keys``; without keys the table is one group.
 
-    ``oversized`` holds the key hashes of the groups above ``max_rows``.
+    ``oversized`` holds the key hashes of the groups above ``max_rows``, and ``n_rows`` counts the rows of all.
     """
 
     keys: tuple[str, ...]
     max_rows: int
     oversized: tuple[int, ...]
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
@@ -47,9 +53,14 @@ class Groups:
         cheapest such frame: the raw table, not what is derived from it.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count().where(F.col("count") > max_rows)
-        largest = sizes.orderBy(F.desc("count")).limit(_MOST_OVERSIZED).collect()
-        return cls(tuple(keys), max_rows, tuple(row.key_hash for row in largest))
+        sizes = rows.groupBy(F.expr(_key_hash(keys)).alias("key_hash")).count()
+        # The ordinary groups are added up in one row without a hash, which comes first.
+        own_hash = F.when(F.col("count") > max_rows, F.col("key_hash")).alias("key_hash")
+        totals = sizes.groupBy(own_hash).agg(F.sum("count").alias("n_rows"))
+        largest = totals.orderBy(F.isnotnull("key_hash"), F.desc("n_rows")).limit(_MOST_OVERSIZED + 1).collect()
+        oversized = tuple(row.key_hash for row in largest if row.key_hash is not None)[:_MOST_OVERSIZED]
+        n_rows = rows.count() if len(largest) > _MOST_OVERSIZED else sum(row.n_rows for row in largest)
+        return cls(tuple(keys), max_rows, oversized, n_rows)
 
     def distinct(self, frame: DataFrame) -> DataFrame:
         """Drop the copies of rows, in the shuffle that following work per group needs anyway."""
@@ -62,7 +73,7 @@ class Groups:
         """
 
         def clustered(rows: DataFrame) -> DataFrame:
-            return merge(rows.repartition(*self.keys) if self.keys else rows)
+            return merge(self._dealt(rows) if self.keys else rows)
 
         return self._by_size(frame, clustered, merge)
 
@@ -120,6 +131,15 @@ class Groups:
 
         return self._by_size(frame, whole, in_pieces)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Whole groups in tasks of a bounded number of rows. For a small table Spark chooses how many."""
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        tasks = math.ceil(self.n_rows / _TASK_ROWS)
+        if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+            return rows.repartition(*self.keys)
+        return rows.repartition(cores * math.ceil(tasks / cores), *self.keys)
+
     def _by_size(self, frame: DataFrame, ordinary: Step, oversized: Step) -> DataFrame:
         """Treat the two kinds of group apart. The filters reach the scans, so chained steps handle each row once."""
         if not self.oversized:

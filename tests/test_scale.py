@@ -47,6 +47,15 @@ def test_an_oversized_group_is_cut_into_bounded_pieces_with_the_same_results(ske
     assert_same(*(groups.numbered(skewed, ["value", "id"], "place", "size") for groups in (cut, whole)))
 
 
+def test_tasks_grow_in_number_with_the_rows_whatever_the_sessions_partitions(spark, monkeypatch):
+    monkeypatch.setattr("loadcast.operators.groups._TASK_ROWS", 1000)
+    n_rows = 4000 * max(spark.sparkContext.defaultParallelism, 8)
+    rows = spark.range(n_rows).withColumn("key", F.expr("id DIV 10"))
+    dealt = Groups.measure(rows, ["key"]).distinct(rows)
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 1500
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(skewed, configure):
     configure(
         {
