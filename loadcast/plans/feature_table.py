@@ -54,7 +54,8 @@ class FeatureTable:
         """Replace the table by the features of all ``readings``, and return it."""
         n_changes, (demand, weather) = self._count_changes(), self.readings()
         with scratch_scope():
-            rows = self.table.replace(build_features(demand, self._locations(), weather, locale=self.locale))
+            features = build_features(demand, self._locations(), weather, locale=self.locale)
+            rows = self.table.replace(features, clustered=True)
         self._caught_up.append(n_changes)
         return rows
 

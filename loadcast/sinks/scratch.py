@@ -12,6 +12,9 @@ from loadcast.sinks.files import OwnFolder, SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# It makes smaller files than Snappy, Parquet's default.
+COMPRESSION = "zstd"
+
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -42,7 +45,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = OwnFolder(shared_folder(spark), "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    frame.write.parquet(folder.uri)
+    frame.write.parquet(folder.uri, compression=COMPRESSION)
     return spark.read.schema(frame.schema).parquet(folder.uri)
 
 

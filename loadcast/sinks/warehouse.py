@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadcast.functions.clock import utc_date
 from loadcast.operators.joins import split_by_match
 from loadcast.sinks.files import Journal, OwnFolder, SharedPath, unique_name
-from loadcast.sinks.scratch import shared_folder
+from loadcast.sinks.scratch import COMPRESSION, shared_folder
 from loadcast.sources.local import local_frame
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,9 @@ class Table:
     """A plain, optionally partitioned Parquet table that any Spark reader can open.
 
     ``changes`` has an entry for each upsert that changed a table with a time: the UTC days of the changed rows.
+
+    Rows are ``clustered`` if each task holds a bounded number of whole series, as ``Groups`` leaves them. Those tasks
+    then write them, without another shuffle, unless the partitions are single days and so too many for that.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
@@ -155,10 +158,10 @@ class Table:
         if not self.exists():
             self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Make these rows the table's whole content, and return it as read back."""
         self.recover()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", gather=self._must_gather(clustered))
         return self.read()
 
     def insert_new(self, batch: DataFrame) -> None:
@@ -199,7 +202,7 @@ class Table:
             F.collect_set(F.when(F.col("_is_changed"), day.cast("string"))).alias("days"),
         )
         content = merged.select(*stored.columns).unionByName(others)
-        content.write.option("maxRecordsPerFile", _STAGED_FILE_ROWS).parquet(staged.uri)
+        content.write.option("maxRecordsPerFile", _STAGED_FILE_ROWS).parquet(staged.uri, compression=COMPRESSION)
         outcome = seen.get
         if outcome["partitions"]:
             if outcome["days"]:
@@ -227,6 +230,9 @@ class Table:
             return self.warehouse.partition_of(self.spec.time)
         return F.pmod(F.hash(self.spec.key[0]), max(self.spec.buckets, 1))
 
+    def _must_gather(self, clustered: bool) -> bool:
+        return not clustered or self.warehouse.grain == "day"
+
     def _stored_partitions(self) -> Partitions:
         folders = (name.partition("=") for name in self.path.names())
         parse = date.fromisoformat if self.spec.time else int
@@ -282,6 +288,6 @@ class Table:
             # Sorting by key lets readers of a few series skip most row groups.
             ordered = placed.sortWithinPartitions(self._column, *self.spec.key)
             writer = ordered.write.partitionBy(self._column).option("partitionOverwriteMode", overwrite)
-        writer.mode(mode).parquet(self.path.uri)
+        writer.mode(mode).parquet(self.path.uri, compression=COMPRESSION)
         if not self.exists():
             self._schema_file.create_json(rows.schema.jsonValue())
