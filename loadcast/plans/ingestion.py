@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcast.columns import LOCATION_HOUR, SERIES_HOUR, WEATHER_VARIABLES
 from loadcast.functions.clock import LOCAL_ZONE, is_whole_hour
+from loadcast.operators.groups import Groups
 from loadcast.operators.joins import lookup
 from loadcast.operators.latest import latest
 from loadcast.session import concurrently, together
@@ -59,11 +60,15 @@ class Feed:
     def open_table(self, warehouse: Warehouse, data_dir: str) -> Table:
         """The live table. If it is absent it starts as the stored history, or empty where there is none."""
         spark, table = warehouse.spark, warehouse.table(self.table)
+        table.recover()
+        if table.exists():
+            return table
         if SharedPath(spark, f"{data_dir}/{self.history}.parquet").exists():
-            history = read_finite(spark, data_dir, self.history).distinct()
+            stored = read_finite(spark, data_dir, self.history)
+            history = Groups.measure(stored, self.table.key[:1]).distinct(stored)
         else:
             history = local_frame(spark, [], SCHEMAS[self.history])
-        table.create_if_absent(self.stamped(history))
+        table.create_if_absent(self.stamped(history), clustered=True)
         return table
 
     def stamped(self, readings: DataFrame, tier: int | None = None, **provenance: str) -> DataFrame:

@@ -152,11 +152,11 @@ class Table:
             return None
         return frozenset(name for (name,) in batch.select(self._partition()).distinct().collect())
 
-    def create_if_absent(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame, clustered: bool = False) -> None:
         """Start the table with these rows, unless it exists."""
         self.recover()
         if not self.exists():
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", gather=self._must_gather(clustered))
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Make these rows the table's whole content, and return it as read back."""
