@@ -12,6 +12,7 @@ N_SERIES, N_HOURS = 10, 1000
 WHOLE_SHUFFLES = {
     "build_feature_table": 2,
     "hourly_ingest_run": 1,
+    "feeds_to_predictions": 3,
 }
 
 
