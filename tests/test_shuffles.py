@@ -13,6 +13,7 @@ WHOLE_SHUFFLES = {
     "build_feature_table": 2,
     "hourly_ingest_run": 1,
     "feeds_to_predictions": 3,
+    "champion_attribution": 2,
 }
 
 
