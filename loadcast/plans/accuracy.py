@@ -9,11 +9,12 @@ from loadcast.functions.metrics import METRICS, error_metrics, mape
 from loadcast.models.series_registry import SeriesRegistry
 from loadcast.operators.champions import linear_sum
 from loadcast.operators.features import add_local_time, add_weather_features, has_all
-from loadcast.operators.joins import lookup
+from loadcast.operators.joins import lookup, split_by_match
 from loadcast.operators.latest import latest
 from loadcast.operators.splits import is_training, is_usable, split_each_series
 from loadcast.plans.features import derive_features
 from loadcast.plans.feeds import parse_weather_arrays
+from loadcast.sinks.scratch import materialize
 from loadcast.sinks.warehouse import Warehouse
 from loadcast.sources.tables import read_demand, read_finite, read_table, read_weather
 
@@ -74,10 +75,14 @@ def forecast_weather_impact(spark: SparkSession, data_dir: str, warehouse_dir: s
     earliest_pull = F.struct(-F.unix_micros("pulled_at"), "payload_id", "position")
     outlook = issued.groupBy(*LOCATION_HOUR).agg(F.max_by(F.struct(*WEATHER_VARIABLES), earliest_pull).alias("outlook"))
 
+    locations = read_table(spark, data_dir, "load_series").select("series_id", "location_id")
+    series_outlook = materialize(outlook.join(locations, "location_id").drop("location_id"))
+
+    # Few hours were ever forecast. The others are let go before a join has to shuffle their features.
     features, _ = derive_features(spark, data_dir)
-    located = lookup(features.where(is_usable()), read_table(spark, data_dir, "load_series"), ["series_id"])
+    candidates, _ = split_by_match(features.where(is_usable()), series_outlook, SERIES_HOUR)
     models = SeriesRegistry(Warehouse(spark, warehouse_dir), data_dir).in_service()
-    forecast_hours = lookup(located, outlook, LOCATION_HOUR)
+    forecast_hours = lookup(candidates, series_outlook, SERIES_HOUR)
     observed = lookup(forecast_hours, models, ["series_id"]).withColumn("observed", linear_sum())
     swapped = add_weather_features(observed.withColumns({name: F.col("outlook")[name] for name in WEATHER_VARIABLES}))
     return (

@@ -14,6 +14,7 @@ WHOLE_SHUFFLES = {
     "hourly_ingest_run": 1,
     "feeds_to_predictions": 3,
     "champion_attribution": 2,
+    "forecast_weather_impact": 2,
 }
 
 
