@@ -11,6 +11,7 @@ N_SERIES, N_HOURS = 10, 1000
 # The features take two shuffles: one to meet the weather, and one to line up each series.
 WHOLE_SHUFFLES = {
     "build_feature_table": 2,
+    "ols_forecast": 2,
     "hourly_ingest_run": 1,
     "feeds_to_predictions": 3,
     "champion_attribution": 2,
