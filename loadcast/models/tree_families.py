@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcast.columns import LABEL, PREDICTION, SERIES_HOUR
 from loadcast.functions.metrics import mape
-from loadcast.models.binned_rows import BinnedRows, Growth, subsample_weights
+from loadcast.models.binned_rows import BinnedRows, Growth, bootstrap_weights, subsample_weights
 from loadcast.models.dataset import Dataset
 from loadcast.models.family import SEED, FittedModel, Params, Range, TunableFamily
 from loadcast.models.tree_sums import TreeSumModel
@@ -157,6 +157,11 @@ class RandomForest(TreeEnsemble):
     }
 
     def fit(self, data: Dataset, splits: Sequence[str], params: Params) -> FittedModel:
+        if _is_large(data, splits):
+            # Rounding in the histograms must not carry a prediction beyond the labels.
+            bounds = [float(bound) for bound in data.rows(*splits).agg(F.min(LABEL), F.max(LABEL)).first()]
+            with self._binned(data, splits) as rows:
+                return self.fitted(data, params, [self._grow_from_files(rows, _groves_of(params), bounds)])
         with self._vectors(data, splits) as training:
             at_once = _fits_at_once(data, splits)
             groves = concurrently(data.spark, lambda grove: self._grow(training, grove), _groves_of(params), at_once)
@@ -166,23 +171,37 @@ class RandomForest(TreeEnsemble):
 
     def validation_errors(self, data: Dataset, candidates: Sequence[Params]) -> list[float]:
         groves = [{**grove, "trial": trial} for trial, params in enumerate(candidates) for grove in _groves_of(params)]
-        with (
-            self._vectors(data, [TUNE_TRAIN]) as training,
-            self._vectors(data, [TUNE_VAL]) as validation,
-            scratch_scope(),
-        ):
+        with self._trials(data) as validated, scratch_scope():
 
             def votes_of(grove: Params) -> DataFrame:
-                model = self._grow(training, grove)
                 share = grove["n_estimators"] / candidates[grove["trial"]]["n_estimators"]
-                vote = {"trial": F.lit(grove["trial"]), "vote": share * F.col(model.getPredictionCol())}
-                return materialize(model.transform(validation).withColumns(vote).select(*SERIES_HOUR, LABEL, *vote))
+                vote = {"trial": F.lit(grove["trial"]), "vote": share * F.col(PREDICTION)}
+                return materialize(validated(grove).withColumns(vote).select(*SERIES_HOUR, LABEL, *vote))
 
             votes = reduce(DataFrame.union, _longest_first(data, votes_of, groves))
             predictions = votes.groupBy("trial", *SERIES_HOUR, LABEL).agg(F.sum("vote").alias(PREDICTION))
             errors = predictions.groupBy("trial").agg(mape(F.col(LABEL), F.col(PREDICTION))).collect()
         return [error for _, error in sorted(errors)]
 
+    @contextmanager
+    def _trials(self, data: Dataset) -> Iterator[Callable[[Params], DataFrame]]:
+        """A function that grows a grove on the tuning rows and gives the validation rows with its prediction."""
+        if _is_large(data, [TUNE_TRAIN]):
+            with self._binned(data, [TUNE_TRAIN]) as rows:
+                yield lambda grove: self._grow_from_files(rows, [grove]).transform(data.rows(TUNE_VAL))
+        else:
+            with self._vectors(data, [TUNE_TRAIN]) as training, self._vectors(data, [TUNE_VAL]) as validation:
+                yield lambda grove: self._grow(training, grove).setPredictionCol(PREDICTION).transform(validation)
+
+    def _grow_from_files(
+        self, rows: BinnedRows, groves: Sequence[Params], bounds: Sequence[float] | None = None
+    ) -> TreeSumModel:
+        """The mean of the trees of one forest's groves, which share their passes over the rows."""
+        params = groves[0]
+        growth = Growth(params["max_depth"], params["max_features"], bootstrap_weights(), params["min_samples_leaf"])
+        seeds = [grove["number"] * 2**20 + place for grove in groves for place in range(grove["n_estimators"])]
+        return TreeSumModel.of(rows.binning, (tree.scaled(1 / len(seeds)) for tree in rows.grow(seeds, growth)), bounds)
+
     def _grow(self, training: DataFrame, grove: Params) -> RandomForestRegressionModel:
         regressor = RandomForestRegressor(
             labelCol=LABEL,
