@@ -21,3 +21,17 @@ def test_a_fit_and_a_search_keep_no_rows_in_executor_memory(spark, monkeypatch):
     KernelSVR(max_iterations=2).fit(data, TRAINING, KernelSVR.defaults)
     KernelSVR(max_iterations=2).validation_errors(data, [KernelSVR.defaults])
     assert held == [set()] * 4
+
+
+def test_the_sums_of_a_search_grow_in_number_with_the_rows_and_not_with_the_files(spark, configure, monkeypatch):
+    data, tasks = Dataset(materialize(planted(spark, 600).repartition(12))), []
+
+    def watched(rows, *args, one_pass=kernel_family._sum_over_blocks):
+        tasks.append(rows.rdd.getNumPartitions())
+        return one_pass(rows, *args)
+
+    monkeypatch.setattr(kernel_family, "_sum_over_blocks", watched)
+    monkeypatch.setattr(kernel_family, "_MOST_TASK_ROWS", 200)
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    KernelSVR(max_iterations=2).validation_errors(data, [KernelSVR.defaults])
+    assert tasks == [2, 2]
