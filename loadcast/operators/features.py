@@ -1,5 +1,6 @@
 """From load and weather to the feature table."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,13 +11,16 @@ from loadcast.columns import FEATURE_TABLE_COLUMNS, FEATURES, LABEL, LOCATION_HO
 from loadcast.functions.clock import LOCAL_ZONE, clock_date, clock_hour, local_date, wall_clock
 from loadcast.functions.holidays import SATURDAY, is_actual_holiday, is_federal_holiday
 from loadcast.functions.weather import BASE_FAHRENHEIT, fahrenheit, occurred, positive_part
-from loadcast.operators.groups import Groups
-from loadcast.operators.joins import lookup
+from loadcast.operators.groups import Groups, dealt
+from loadcast.operators.joins import for_wide_rows, lookup
 from loadcast.operators.lags import TABLE_HISTORY, History
 
 # The stored measurements from which every feature follows.
 READINGS = (LABEL, *WEATHER_VARIABLES)
 
+# About how many rows of load and weather a task of their join takes. It sorts those in memory, without spilling.
+_JOIN_TASK_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Locale:
@@ -118,12 +122,23 @@ def build_features(
 ) -> DataFrame:
     """The feature table: the label and the 22 features of every load hour that has weather.
 
-    ``demand`` may hold copies of a row; they are dropped in the shuffle that the lags need. Pass its ``series`` if
-    they are measured already.
+    ``demand`` and ``weather`` may hold copies of a row; they are dropped in the shuffles that the lags and the join
+    need. All three tables are counted first, so they should be written ones. Pass ``series`` if it is measured already.
     """
     series = series or Groups.measure(demand, ["series_id"])
-    joined = series.distinct(join_weather(demand, locations, weather).select(*SERIES_HOUR, *READINGS))
-    return add_hour_features(TABLE_HISTORY.add_to(joined, series), locale).select(*FEATURE_TABLE_COLUMNS)
+    joined = join_weather(demand, for_wide_rows(locations), _weather_to_join(weather, series.n_rows))
+    readings = series.distinct(joined.select(*SERIES_HOUR, *READINGS))
+    return add_hour_features(TABLE_HISTORY.add_to(readings, series), locale).select(*FEATURE_TABLE_COLUMNS)
+
+
+def _weather_to_join(weather: DataFrame, n_load_rows: int) -> DataFrame:
+    """One row per location and period, in as many tasks as the join needs. The load is dealt to the same ones."""
+    places = Groups.measure(weather, ["location_id"])
+    if places.oversized:
+        # Only then can one row have so many copies that they must be merged ahead of the shuffle.
+        weather = weather.dropDuplicates(list(LOCATION_HOUR))
+    tasks = math.ceil((places.n_rows + n_load_rows) / _JOIN_TASK_ROWS)
+    return dealt(weather, LOCATION_HOUR, tasks).dropDuplicates(list(LOCATION_HOUR))
 
 
 def holiday_calendar(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

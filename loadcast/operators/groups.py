@@ -73,7 +73,7 @@ class Groups:
         """
 
         def clustered(rows: DataFrame) -> DataFrame:
-            return merge(self._dealt(rows) if self.keys else rows)
+            return merge(dealt(rows, self.keys, math.ceil(self.n_rows / _TASK_ROWS)) if self.keys else rows)
 
         return self._by_size(frame, clustered, merge)
 
@@ -131,15 +131,6 @@ class Groups:
 
         return self._by_size(frame, whole, in_pieces)
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Whole groups in tasks of a bounded number of rows. For a small table Spark chooses how many."""
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        tasks = math.ceil(self.n_rows / _TASK_ROWS)
-        if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
-            return rows.repartition(*self.keys)
-        return rows.repartition(cores * math.ceil(tasks / cores), *self.keys)
-
     def _by_size(self, frame: DataFrame, ordinary: Step, oversized: Step) -> DataFrame:
         """Treat the two kinds of group apart. The filters reach the scans, so chained steps handle each row once."""
         if not self.oversized:
@@ -171,6 +162,15 @@ class Groups:
         return ranged.join(F.broadcast(summary), list(piece))
 
 
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Whole groups in at least so many tasks, in full waves of the cores. For a small table Spark chooses how many."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows.repartition(*keys)
+    return rows.repartition(cores * math.ceil(tasks / cores), *keys)
+
+
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, place: str) -> DataFrame:
     """The first ``n`` rows of each group, with their place counted from 0.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from loadcast.operators.features import Locale, build_features, join_weather
 from loadcast.operators.refresh import period_spans, refreshed_rows, touched_rows, widened_spans
-from loadcast.plans.ingestion import DEMAND_FEED, FEEDS, WEATHER_FEED
+from loadcast.plans.ingestion import DEMAND_FEED, FEEDS, WEATHER_FEED, Feed
 from loadcast.sinks import layout
 from loadcast.sinks.files import Journal
 from loadcast.sinks.scratch import materialize, scratch_scope
@@ -44,15 +44,13 @@ class FeatureTable:
 
     def readings(self) -> tuple[DataFrame, DataFrame]:
         """The load, perhaps with repeated rows, and the weather: each feed's live table, or else its stored input."""
-        is_live, inputs = {name: table.exists() for name, table in self._live.items()}, (self._spark, self._data_dir)
-        return (
-            DEMAND_FEED.readings(self.warehouse) if is_live["demand"] else read_finite(*inputs, "demand_hourly"),
-            WEATHER_FEED.readings(self.warehouse) if is_live["weather"] else read_weather(*inputs),
-        )
+        is_live = self._live[WEATHER_FEED.name].exists()
+        weather = self._stored(WEATHER_FEED) if is_live else read_weather(self._spark, self._data_dir)
+        return self._stored(DEMAND_FEED), weather
 
     def rebuild(self) -> DataFrame:
         """Replace the table by the features of all ``readings``, and return it."""
-        n_changes, (demand, weather) = self._count_changes(), self.readings()
+        n_changes, (demand, weather) = self._count_changes(), map(self._stored, FEEDS)
         with scratch_scope():
             features = build_features(demand, self._locations(), weather, locale=self.locale)
             rows = self.table.replace(features, clustered=True)
@@ -95,6 +93,12 @@ class FeatureTable:
         self.table.upsert(refreshed.drop("touched"))
         return refreshed
 
+    def _stored(self, feed: Feed) -> DataFrame:
+        """The feed's live table, or else its stored input with any repeated rows."""
+        if self._live[feed.name].exists():
+            return feed.readings(self.warehouse)
+        return read_finite(self._spark, self._data_dir, feed.history)
+
     def _locations(self) -> DataFrame:
         return read_table(self._spark, self._data_dir, "load_series")
 

@@ -33,8 +33,8 @@ def derive_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grou
     """The feature rows of the stored input tables as a lazy plan, and their series for further ordered work."""
     demand = read_finite(spark, data_dir, "demand_hourly")
     series = Groups.measure(demand, ["series_id"])
-    locations = read_table(spark, data_dir, "load_series")
-    return build_features(demand, locations, read_weather(spark, data_dir), series), series
+    locations, weather = read_table(spark, data_dir, "load_series"), read_finite(spark, data_dir, "weather_hourly")
+    return build_features(demand, locations, weather, series), series
 
 
 def build_feature_table(

@@ -37,3 +37,15 @@ def test_rows_are_written_and_scored_where_they_are(spark, even_tables, configur
     configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
     sizes = shuffled_rows(spark, lambda: JOBS[name](spark, even_tables).collect())
     assert sum(size > N_SERIES * N_HOURS / 2 for size in sizes) == WHOLE_SHUFFLES[name]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ols_forecast",
+    ],
+)
+def test_training_takes_two_shuffles_though_spark_would_not_broadcast_the_series(spark, even_tables, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = shuffled_rows(spark, lambda: JOBS[name](spark, even_tables).collect())
+    assert sum(size > N_SERIES * N_HOURS / 2 for size in sizes) == 2
