@@ -45,6 +45,7 @@ def test_rows_are_written_and_scored_where_they_are(spark, even_tables, configur
         "ols_forecast",
         "elastic_net_fit",
         "tune_elastic_net",
+        "ols_significance",
     ],
 )
 def test_training_takes_two_shuffles_though_spark_would_not_broadcast_the_series(spark, even_tables, configure, name):
