@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loadcast.operators.features import Locale, build_features, join_weather
+from loadcast.operators.joins import for_wide_rows
 from loadcast.operators.refresh import period_spans, refreshed_rows, touched_rows, widened_spans
 from loadcast.plans.ingestion import DEMAND_FEED, FEEDS, WEATHER_FEED, Feed
 from loadcast.sinks import layout
@@ -30,7 +31,8 @@ class FeatureTable:
     @property
     def locale(self) -> Locale:
         saved = self._locales.last() or {}
-        return Locale(series_zones=self._zones.read() if saved.pop("by_series", False) else None, **saved)
+        zones = for_wide_rows(self._zones.read()) if saved.pop("by_series", False) else None
+        return Locale(series_zones=zones, **saved)
 
     def change_locale(self, **changes: str | float | DataFrame | None) -> None:
         """Set some fields of the locale for good. The table should be rebuilt next."""

@@ -3,7 +3,8 @@
 import pytest
 
 from loadcast.jobs import JOBS
-from tests.support import hour, land, model_version, page, payload, record, term
+from loadcast.plans.upkeep import feeds_to_features
+from tests.support import frame, hour, land, model_version, page, payload, record, term
 from tests.task_figures import shuffled_rows
 
 N_SERIES, N_HOURS = 10, 1000
@@ -39,6 +40,13 @@ def test_rows_are_written_and_scored_where_they_are(spark, even_tables, configur
     assert sum(size > N_SERIES * N_HOURS / 2 for size in sizes) == WHOLE_SHUFFLES[name]
 
 
+def test_rows_are_not_shuffled_to_meet_their_time_zones(spark, even_tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    zones = frame(spark, [(1, "America/Denver")], "location_id bigint, time_zone string")
+    sizes = shuffled_rows(spark, lambda: feeds_to_features(spark, even_tables, location_zones=zones).collect())
+    assert sum(size > N_SERIES * N_HOURS / 2 for size in sizes) == 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
