@@ -65,9 +65,12 @@ class Moments:
         return np.sqrt(np.diag(self.scatter) / self.n)
 
 
-def moments_per_group(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row of packed ``moments`` per key, for any number of groups of any size. The columns hold no nulls."""
-    partial = _partly_merged(rows.sortWithinPartitions(key), key, columns)
+def moments_per_group(rows: DataFrame, key: str, columns: Sequence[str], clustered: bool = False) -> DataFrame:
+    """One row of packed ``moments`` per key, for any number of groups of any size. The columns hold no nulls.
+
+    Rows that are ``clustered`` in long runs of a key are streamed as they come. Others are sorted, which may spill.
+    """
+    partial = _partly_merged(rows if clustered else rows.sortWithinPartitions(key), key, columns)
     return _merge_in_tasks(partial.repartition(key).sortWithinPartitions(key), key, columns)
 
 

@@ -25,13 +25,15 @@ def fit_each_series(
     solve: Callable[[Moments, dict[str, Any]], LinearFit],
     settings: DataFrame | None = None,
     min_rows: int = MIN_TRAINING_ROWS,
+    clustered: bool = False,
 ) -> DataFrame:
     """One model row per series with enough training ``rows``, in the form in which the registry holds linear models.
 
     ``solve`` gets a series' moments, never its rows, so a series may be of any length. With ``settings`` (one row per
-    series) only the series listed there are fitted, and ``solve`` gets their row too.
+    series) only the series listed there are fitted, and ``solve`` gets their row too. Rows that come series by series
+    are ``clustered`` and need no sort.
     """
-    summaries = moments_per_group(rows, "series_id", _COLUMNS)
+    summaries = moments_per_group(rows, "series_id", _COLUMNS, clustered)
     if settings is not None:
         summaries = summaries.join(settings, "series_id")
     schema = StructType([*summaries.drop("moments").schema, *StructType.fromDDL(_FIT_SCHEMA)])

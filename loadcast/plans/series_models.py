@@ -48,7 +48,7 @@ def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def refit_best_elastic_net(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refit each series' elastic net with its best logged penalty, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
-    fitted = fit_each_series(rows.where(is_training()), _solve, _best_penalties(spark, data_dir))
+    fitted = fit_each_series(rows.where(is_training()), _solve, _best_penalties(spark, data_dir), clustered=True)
     models = Warehouse(spark, warehouse_dir).table(layout.SERIES_ELASTIC_NETS).replace(fitted)
     tested = _with_test_errors(models, rows)
     return tested.select("series_id", "trial_id", "alpha", "l1_ratio", "n_train", "n_test", *_ERRORS)
@@ -79,7 +79,7 @@ def retrain_series_models(
     best = F.min(F.struct("val_mape", "trial_number", "alpha", "l1_ratio")).alias("best")
     tuned = trials.groupBy("series_id").agg(best).select("series_id", F.lit(ElasticNet.name).alias("family"), "best.*")
     settings = tuned.unionByName(trained.withColumn("family", F.lit(LeastSquares.name)), allowMissingColumns=True)
-    models = materialize(fit_each_series(rows.where(is_training()), _solve, settings))
+    models = materialize(fit_each_series(rows.where(is_training()), _solve, settings, clustered=True))
 
     judged = materialize(_against_incumbents(models, rows.where(~is_training()), registry))
     registry.add_run(run_id, judged)
@@ -103,7 +103,7 @@ def _search_each_series(rows: DataFrame, series: DataFrame, n_trials: int) -> Da
     settings = series.select("series_id", F.posexplode(penalties).alias("trial_number", "penalty"))
     settings = settings.select("series_id", "trial_number", "penalty.*")
     tuning_rows = rows.where(F.col("split") == TUNE_TRAIN)
-    fits = materialize(as_slopes(fit_each_series(tuning_rows, _solve, settings, min_rows=1)))
+    fits = materialize(as_slopes(fit_each_series(tuning_rows, _solve, settings, min_rows=1, clustered=True)))
     scored = predict(rows.where(F.col("split") == TUNE_VAL), for_wide_rows(fits))
     return scored.groupBy(*settings.columns).agg(*error_metrics("mape")).withColumnRenamed("mape", "val_mape")
 
