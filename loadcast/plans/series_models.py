@@ -31,7 +31,7 @@ _ERRORS = ("rmse", "mae", "mape")
 def ols_per_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit least squares on each series' own training rows, write the models, and return their test errors."""
     rows = usable_series_rows(spark, data_dir)
-    fitted = fit_each_series(rows.where(is_training()), _solve)
+    fitted = fit_each_series(rows.where(is_training()), _solve, clustered=True)
     models = Warehouse(spark, warehouse_dir).table(layout.SERIES_OLS).replace(fitted)
 
     varies = (F.min(LABEL) < F.max(LABEL)).alias("varies")

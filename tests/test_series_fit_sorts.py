@@ -11,6 +11,7 @@ from tests.support import hour, land, rows_of
     "name",
     [
         "refit_best_elastic_net",
+        "ols_per_series",
     ],
 )
 def test_training_rows_are_summarized_as_they_are_read(spark, data_dir, monkeypatch, name):
