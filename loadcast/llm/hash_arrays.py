@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadcast.llm.batches import chunks, run_starts, whole_groups
 from loadcast.llm.corpus import broadcast_budget, highest_that_fit
@@ -25,6 +26,9 @@ _BLOCK_BYTES = 8 * 2**20
 # So many blocks show which entries of such a model are in most demand. That decides only how an entry travels.
 _POLLED_BLOCKS = 64
 
+# About so many entries of a model travel to the driver at a time.
+_PIECE_ENTRIES = 2**18
+
 # A task stops remembering derived values once it has this many.
 _MOST_DERIVED = 2**20
 
@@ -127,8 +131,24 @@ def _map_with_extracts(
 
 
 def _broadcast(entries: DataFrame) -> Broadcast:
-    """Send every executor entries that were counted to fit the budget."""
-    return entries.sparkSession.sparkContext.broadcast(vars(HashArrays.of(entries.toArrow())))
+    """Send every executor entries that were counted to fit the budget.
+
+    Spark sorts them and hands them over piece by piece, so the driver holds little more than the finished arrays.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [column.to_numpy(zero_copy_only=False).tobytes() for column in batch.columns]
+            yield pa.record_batch({"size": [len(batch)], "columns": [packed]})
+
+    n_entries, filled = entries.count(), 0
+    arrays = {each.name: np.empty(n_entries, each.type.to_pandas_dtype()) for each in to_arrow_schema(entries.schema)}
+    pieces = entries.repartitionByRange(n_entries // _PIECE_ENTRIES + 1, "key").sortWithinPartitions("key")
+    for size, columns in pieces.mapInArrow(pack, "size long, columns array<binary>").toLocalIterator(True):
+        for array, packed in zip(arrays.values(), columns):
+            array[filled : filled + size] = np.frombuffer(packed, array.dtype)
+        filled += size
+    return entries.sparkSession.sparkContext.broadcast(vars(HashArrays(arrays.pop("key"), arrays)))
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:

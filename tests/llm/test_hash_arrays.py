@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.llm.corpus import MAX_BROADCAST_BYTES, highest_that_fit
-from loadcast.llm.hash_arrays import map_with_model
+from loadcast.llm.hash_arrays import _broadcast, map_with_model
 from loadcast.sinks.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -35,6 +36,21 @@ def test_any_share_of_a_model_may_be_broadcast(spark, configure, monkeypatch, ro
     assert [len(arrays["keys"]) for arrays in sent] == [n_broadcast]
 
 
+def test_the_driver_holds_a_model_only_once_to_broadcast_it(spark):
+    n_entries = 1_000_000
+    model = materialize(spark.range(n_entries).selectExpr("xxhash64(id) AS key", "float(xxhash64(id) & 255) AS weight"))
+    _broadcast(model.limit(1)).destroy()
+    tracemalloc.start()
+    try:
+        shared = _broadcast(model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    keys, weights = shared.value["keys"], shared.value["values"]["weight"]
+    assert len(keys) == n_entries and (keys[:-1] < keys[1:]).all() and (weights == keys & 255).all()
+    assert peak < 1.4 * n_entries * ENTRY_BYTES
+
+
 def test_a_level_is_taken_whole_and_only_below_levels_that_were(spark):
     rows = frame(spark, zip([9, 9, 5, 5, 5, 1]), "level int")
     taken = [Counter(level for (level,) in rows_of(highest_that_fit(rows, "level", room))) for room in (1, 4, 5)]
