@@ -2,11 +2,14 @@
 
 Each stage gets all that the one before it kept. All but the last return rows of their input with all their columns.
 The operators' docstrings say what becomes of null, empty and repeated rows; no rows in gives no rows out.
+
+The stages share executors, whose heaps the first ones fill. So texts go to Python in small batches, which leaves little
+to be held beside the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.llm.corpus import read_corpus_table
+from loadcast.llm.corpus import batch_limit_scope, in_small_batches, read_corpus_table
 from loadcast.llm.decontamination import drop_contaminated
 from loadcast.llm.jobs import PIECE_MODEL, tokenizer_file
 from loadcast.llm.quality_rules import drop_low_quality
@@ -18,12 +21,12 @@ from loadcast.sinks.scratch import materialize
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive, or outside their language's band of perplexity."""
-    return drop_low_quality(docs)
+    return drop_low_quality(in_small_batches(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that fingerprints of 4-word shingles link within 4 bits."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +36,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
-    return mask_secrets(docs)
+    return mask_secrets(in_small_batches(docs))
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's best segmentations, and whether the best decodes to its text."""
-    return encode_documents(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    return encode_documents(in_small_batches(docs), PieceModel.load(tokenizer_file(PIECE_MODEL)))
 
 
 STAGES = [
@@ -53,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with batch_limit_scope(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs

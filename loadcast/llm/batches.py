@@ -47,7 +47,9 @@ def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, budget)
+    yield from slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, budget)
+    # Arrow keeps the memory that it has freed, and a Python worker outlives its task.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,6 +58,23 @@ def chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iter
         yield from (batch[rows] for rows in text_slices(batch["text"], budget))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Put small batches together until they hold so many bytes, for work that gains from seeing much at once."""
+
+    def emptied(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        parts.clear()
+        return whole
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield emptied(held)
+    if held:
+        yield emptied(held)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, weigh: Callable[[pa.RecordBatch], np.ndarray], budget: int
 ) -> Iterator[pa.RecordBatch]:

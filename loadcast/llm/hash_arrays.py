@@ -89,8 +89,7 @@ class HashArrays:
         is_new = np.isnan(values)
         values[is_new] = compute(is_new)
         if len(known.keys) < _MOST_DERIVED:
-            merged = np.append(known.keys, keys[is_new]), np.append(known.values["value"], values[is_new])
-            self._derived = HashArrays.of(pa.table(list(merged), ["key", "value"]))
+            self._derived = known.merged(HashArrays.of(pa.table({"key": keys[is_new], "value": values[is_new]})))
         return values
 
 

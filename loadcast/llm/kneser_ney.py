@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.batches import as_bytes, chunks, run_starts
+from loadcast.llm.batches import as_bytes, chunks, gathered, run_starts
 from loadcast.llm.corpus import broadcast_if_small
 from loadcast.llm.hash_arrays import HashArrays, hash_longs
 from loadcast.llm.ngrams import START, check_order, gram_counts, last_bytes, sum_over_grams
@@ -98,7 +98,7 @@ def _adjusted_counts(rows: DataFrame, longest: int) -> DataFrame:
     """Occurrences for the longest grams and those that open a text; else how many distinct bytes come before."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 16 * 2**20):
+        for chunk in chunks(gathered(batches, 4 * 2**20), 16 * 2**20):
             for language, _, texts in _by_language(chunk):
                 for grams, counts in gram_counts(texts, longest):
                     yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "n": counts})

@@ -1,9 +1,12 @@
 """The documents, the benchmark item and the credential here are made up for the tests."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadcast.llm.corpus import SCHEMAS
+from loadcast.llm.batches import gathered
+from loadcast.llm.corpus import MAX_BATCH_BYTES, SCHEMAS, batch_limit_scope, in_small_batches
 from loadcast.llm.sentence_pieces import decoded
 from loadcast.sinks.scratch import materialize
 from tests.llm.texts import prose
@@ -12,6 +15,12 @@ from tests.support import arrow_table, land, rows_of
 ITEM = prose(20, 1000)
 
 
+@pytest.fixture(autouse=True)
+def lifted_batch_limit(spark):
+    with batch_limit_scope(spark):
+        yield
+
+
 @pytest.fixture
 def corpus_dir(data_dir) -> str:
     land(data_dir, "benchmark", arrow_table([(1, ITEM)], SCHEMAS["benchmark"]))
@@ -44,3 +53,40 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, odd_docs, no_d
         given = set(rows_of(odd_docs))
         assert {row for row in given if row[0] in (None, 8, 10)} <= set(rows_of(result)) <= given
     assert materialize(stage(spark, no_docs, corpus_dir)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, operator",
+    [
+        ("quality_rules", "drop_low_quality"),
+        ("near_duplicates", "drop_near_duplicates"),
+        ("secret_scan", "mask_secrets"),
+        ("sentence_pieces", "encode_documents"),
+    ],
+)
+def test_a_stages_operator_gets_texts_a_megabyte_at_a_time(spark, corpus_dir, monkeypatch, name, operator):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    monkeypatch.setattr(corpus_pipeline, operator, lambda docs, *_: docs.select(batch_bytes("text")))
+    docs = spark.range(1000, 2000, numPartitions=1).selectExpr("repeat(string(id), 2000) AS text")
+    sizes = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir))
+    assert len(sizes) == 1000 and max(sizes) < (2**20,)
+
+
+def test_the_session_keeps_its_own_batch_limit_or_its_lack_of_one(spark, no_docs, configure):
+    with batch_limit_scope(spark):
+        in_small_batches(no_docs)
+    assert spark.conf.get(MAX_BATCH_BYTES, None) is None
+
+    configure({MAX_BATCH_BYTES: "8m"})
+    with batch_limit_scope(spark):
+        in_small_batches(no_docs)
+    assert spark.conf.get(MAX_BATCH_BYTES) == "8m"
+
+
+def test_small_batches_are_gathered_without_losing_a_row():
+    rows = pa.record_batch({"number": range(25)})
+    batches = list(gathered([rows[:12], rows[12:16], rows[16:22], rows[22:]], 80))
+    assert list(map(len, batches)) == [12, 10, 3] and pa.concat_batches(batches) == rows
