@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadcast.llm.corpus import MAX_BROADCAST_BYTES
+from loadcast.llm.corpus import MAX_BROADCAST_BYTES, SCHEMAS
 from loadcast.llm.jobs import repeat_report
 from loadcast.llm.repeats import remove_repeats
 from loadcast.llm.run_length_index import RunLengthIndex
 from tests.llm.texts import ODD_ROWS, documents, in_order, prose, sample_rows
-from tests.support import rows_of
+from tests.support import arrow_table, land, rows_of
 
 
 def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
@@ -58,6 +58,15 @@ def test_the_report_equals_counting_every_window(spark, small_tables):
     assert rows_of(repeat_report(spark, small_tables)) == expected
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, data_dir):
+    short, long = (" ".join(f"{number:0{digits}}" for number in range(60)) for digits in (5, 6))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", prose(200, 30)]
+    land(data_dir, "documents", arrow_table(enumerate(texts), SCHEMAS["documents"]))
+    assert (len(short), len(long)) == (359, 419)
+    expected = list(zip(range(5), (len(text.encode()) for text in texts), [0, 0, 419, 419, 0]))
+    assert rows_of(repeat_report(spark, data_dir), "doc_id", "n_bytes", "n_removed") == expected
+
+
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
     exact, short, split = prose(99, 20).replace("ö", "o")[:400], prose(99, 21).replace("ö", "o")[:399], prose(200, 22)
     texts = [f"é{exact}é", f"©{exact}è", f"<{short}>", f"[{short}]", split[:300], split[300:600], split, "z" * 401]
