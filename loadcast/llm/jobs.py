@@ -11,11 +11,12 @@ from loadcast.llm.cotraining import classify_quality
 from loadcast.llm.decontamination import find_leaks
 from loadcast.llm.lm_scoring import every_tenth, score_documents
 from loadcast.llm.quality_rules import judge_quality
-from loadcast.llm.repeats import remove_repeats
+from loadcast.llm.repeats import remove_repeats, repeated_word_spans
 from loadcast.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from loadcast.llm.sentence_pieces import PieceModel, encode_documents
 from loadcast.llm.simhash import near_duplicate_groups
 from loadcast.llm.token_counts import ByteVocabulary, count_tokens
+from loadcast.operators.joins import lookup
 from loadcast.sources.tables import spread
 
 # The vocabulary files that the jobs take from the folder in $TOKENIZER_DIR, unless they are given a path.
@@ -68,14 +69,22 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(_documents(spark, data_dir)).select(
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in passages of over 50 words that occur twice, be they removed or too short.
+    """
+    docs = _documents(spark, data_dir)
+    n_words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    by_words = repeated_word_spans(docs).select("key", n_words.alias("n_repeated_words"))
+    by_bytes = remove_repeats(docs).select(
+        "key",
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return lookup(by_bytes, by_words, ["key"], "left").fillna({"n_repeated_words": 0}).drop("key")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

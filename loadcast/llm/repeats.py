@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_digest
 
 from loadcast.llm.batches import as_bytes, chunks, offsets_of, ranges, run_starts, whole_groups
 from loadcast.llm.corpus import broadcast_if_small, rows_with, rows_without, whole_text
@@ -28,8 +28,12 @@ from loadcast.operators.joins import lookup
 from loadcast.sinks.scratch import materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SHARD_BYTES = 2**20
 
+# Where repeats are measured in words, each word is indexed as a hash of this size.
+_WORD_BYTES = 4
+
 # Small homes are packed into shards of about this size, whose suffixes are sorted within the processor's cache.
 _PACKED_BYTES = 2**15
 
@@ -51,28 +55,66 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     occurrences go, overlapping ones count, and none crosses documents. Spans are maximal and end exclusively; they may
     split a character, so ``kept`` is binary. A null, empty or short text loses nothing. Repeated rows repeat each
     other. ``shard_bytes`` bounds a task's memory, at about two hundred times as much, and doesn't affect the result.
+    ``key`` is a digest of the input text, by which a row finds its ``repeated_word_spans``.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).withColumn("key", _digest())
-    routes = materialize(_routes(materialize(_anchors(texts, min_bytes))))
-    routed = rows_with(texts, texts["key"], routes.select("key"))
-    suspects = materialize(_counted(routed.withColumn("copies", F.lit(1))))
-    found = _repeated_windows(materialize(_cut(suspects.join(routes, "key"), min_bytes)), min_bytes, shard_bytes)
-
-    # Pairing the starts and ends in their own orders covers the same bytes, and leaves no range inside another.
-    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in (F.col("start"), F.col("end") + min_bytes - 1))
-    spans = found.groupBy("key").agg(F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
-    changed = materialize(suspects.join(spans, "key").select("key", "text", _merged("spans").alias("spans")))
+    texts = _keyed(docs)
+    changed = materialize(_with_spans(texts, min_bytes, shard_bytes))
 
     # Only the texts that change are shuffled, once each however many rows hold them.
     whole = rows_without(texts, texts["key"], changed.select("key")).withColumn("spans", F.array())
     cut = lookup(texts.drop("text"), changed.withColumn("kept", _outside("spans")), ["key"])
     return cut.unionByName(whole.withColumn("kept", F.col("text"))).select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "kept"
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", "kept", "key"
     )
 
 
+def repeated_word_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The ``key`` of each distinct text with runs of ``min_words`` that also start elsewhere, and their ``spans``.
+
+    This finds the passages of many short words that a limit in bytes lets pass. Words end at ASCII white space, whose
+    kind and amount don't matter. Spans count words and are otherwise like those of ``remove_repeats``. Words are
+    compared by their hashes, so two different ones pass for equal once in four billion times.
+    """
+    if min_words < 1:
+        raise ValueError("a repeat has at least one word")
+
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _WORD_BYTES), F.floor(span["end"] / _WORD_BYTES)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    found = _with_spans(_keyed(docs), min_words * _WORD_BYTES, shard_bytes, by_words=True)
+    return materialize(found.select("key", F.transform("spans", whole_words).alias("spans")))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", whole_text().cast("binary").alias("text")).withColumn("key", _digest())
+
+
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of the rows in which each ``text`` has become the hashes of its words."""
+    for chunk in chunks(batches):
+        hashed = [b"".join(map(xxh32_digest, text.split())) for text in as_bytes(chunk["text"])]
+        yield chunk.set_column(chunk.schema.get_field_index("text"), "text", pa.array(hashed, chunk["text"].type))
+
+
+def _with_spans(texts: DataFrame, min_bytes: int, shard_bytes: int, by_words: bool = False) -> DataFrame:
+    """Once each, the ``key`` and ``text`` of those that hold a repeated window, and the ``spans`` that those cover.
+
+    With ``by_words``, the hashes of a text's words are searched and returned in its place.
+    """
+    routes = materialize(_routes(materialize(_anchors(texts, min_bytes, by_words))))
+    routed = _counted(rows_with(texts, texts["key"], routes.select("key")).withColumn("copies", F.lit(1)))
+    suspects = materialize(routed.mapInArrow(_hashed_words, routed.schema) if by_words else routed)
+    found = _repeated_windows(materialize(_cut(suspects.join(routes, "key"), min_bytes)), min_bytes, shard_bytes)
+
+    # Pairing the starts and ends in their own orders covers the same bytes, and leaves no range inside another.
+    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in (F.col("start"), F.col("end") + min_bytes - 1))
+    spans = found.groupBy("key").agg(F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
+    return suspects.join(spans, "key").select("key", "text", _merged("spans").alias("spans"))
+
+
 def _repeated_windows(cuts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Per text's ``key``, the ranges of starts of its repeated windows.
 
@@ -105,19 +147,23 @@ def _counted(texts: DataFrame, *more: str) -> DataFrame:
     return texts.groupBy("key", "text", *more).agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"))
 
 
-def _anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _anchors(texts: DataFrame, min_bytes: int, by_words: bool) -> DataFrame:
     """A row for each range of consecutive windows that share their ``anchor``, with whether it may repeat within."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _AnchorFinder(min_bytes)
-        for chunk in chunks(batches):
+        for chunk in _hashed_words(batches) if by_words else chunks(batches):
             pieces = [(row, piece) for row, text in enumerate(as_bytes(chunk["text"])) for piece in finder.ranges(text)]
+            if not pieces:
+                continue
             rows = np.repeat([row for row, _ in pieces], [len(piece[0]) for _, piece in pieces])
             anchor, start, end, recurs = map(np.concatenate, zip(*(piece for _, piece in pieces)))
             columns = [chunk["key"].take(rows), anchor, start.astype(np.int32), end.astype(np.int32), recurs]
             yield pa.record_batch(columns, ["key", "anchor", "start", "end", "recurs"])
 
-    long_enough = texts.where(F.length("text") >= min_bytes).select("key", "text")
+    # A word has at least one byte.
+    shortest = min_bytes // _WORD_BYTES if by_words else min_bytes
+    long_enough = texts.where(F.length("text") >= shortest).select("key", "text")
     return long_enough.mapInArrow(find, "key binary, anchor long, start int, end int, recurs boolean")
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from loadcast.llm.corpus import MAX_BROADCAST_BYTES, SCHEMAS
 from loadcast.llm.jobs import repeat_report
-from loadcast.llm.repeats import remove_repeats
+from loadcast.llm.repeats import remove_repeats, repeated_word_spans
 from loadcast.llm.run_length_index import RunLengthIndex
 from tests.llm.texts import ODD_ROWS, documents, in_order, prose, sample_rows
 from tests.support import arrow_table, land, rows_of
@@ -30,6 +30,20 @@ def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
     return in_order(results)
 
 
+def by_counting_word_runs(rows: list[tuple], length: int) -> list[list[list[int]]]:
+    """Per row, in the given order, the spans of words that lie in a run which starts twice."""
+    texts = [tuple((row[1] or "").encode().split()) for row in rows]
+    seen = Counter(words[at : at + length] for words in texts for at in range(len(words) - length + 1))
+    results = []
+    for words in texts:
+        repeated = np.zeros(len(words), bool)
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                repeated[at : at + length] = True
+        results.append(np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).tolist())
+    return results
+
+
 def removed(docs, *settings) -> list[tuple]:
     rows = remove_repeats(docs, *settings).collect()
     return in_order((row.doc_id, row.n_bytes, list(map(list, row.spans)), bytes(row.kept)) for row in rows)
@@ -50,9 +64,11 @@ def test_copies_add_next_to_nothing_to_the_index():
 
 
 def test_the_report_equals_counting_every_window(spark, small_tables):
+    rows = sample_rows(small_tables)
+    n_words = {row[0]: sum(b - a for a, b in spans) for row, spans in zip(rows, by_counting_word_runs(rows, 51))}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_counting_windows(sample_rows(small_tables), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words[doc_id])
+        for doc_id, size, spans, kept in by_counting_windows(rows, 400)
     ]
     assert any(0 < row[2] < row[1] for row in expected)
     assert rows_of(repeat_report(spark, small_tables)) == expected
@@ -67,6 +83,22 @@ def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, dat
     assert rows_of(repeat_report(spark, data_dir), "doc_id", "n_bytes", "n_removed") == expected
 
 
+def test_a_shared_passage_of_over_50_words_is_reported_though_too_short_to_be_removed(spark, data_dir):
+    over, exact = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    rows = [(1, f"x {over} y"), (None, over.replace(" ", " \n")), (1, f"x {exact} y"), (2, f"z {exact}"), (3, None)]
+    land(data_dir, "documents", arrow_table(rows, SCHEMAS["documents"]))
+    reported = rows_of(repeat_report(spark, data_dir), "doc_id", "n_removed", "n_repeated_words")
+    assert reported == [(None, 0, 51), (1, 0, 0), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+
+
+def test_the_word_spans_of_odd_rows_equal_counting_every_run(spark):
+    rows = [*ODD_ROWS, (100, ODD_ROWS[5][1][30_000:31_000] + " apart " + ODD_ROWS[5][1][500:900])]
+    digests = (hashlib.sha256((row[1] or "").encode()).digest()[:16] for row in rows)
+    expected = {key: spans for key, spans in zip(digests, by_counting_word_runs(rows, 7)) if spans}
+    found = repeated_word_spans(documents(spark, rows), 7).collect()
+    assert sorted((bytes(row.key), list(map(list, row.spans))) for row in found) == sorted(expected.items())
+
+
 def test_odd_rows_and_the_edges_of_a_repeat(spark):
     exact, short, split = prose(99, 20).replace("ö", "o")[:400], prose(99, 21).replace("ö", "o")[:399], prose(200, 22)
     texts = [f"é{exact}é", f"©{exact}è", f"<{short}>", f"[{short}]", split[:300], split[300:600], split, "z" * 401]
